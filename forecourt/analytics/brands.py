@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import percent
-from forecourt.observations import priced, read_observations
+from forecourt.observations import complete, priced, read_observations
 from forecourt.operators.columns import filter_known
 from forecourt.operators.quantiles import distributed_median, histogram
 from forecourt.operators.skew import Lookup
@@ -18,7 +18,7 @@ from forecourt.workspace import scratch_path
 def _daily_brands(observations: DataFrame) -> DataFrame:
     """Each station's smallest brand per day, which bounds its history by the calendar."""
     day = ["station_id", "collected_on"]
-    return filter_known(observations, *day, "brand").groupBy(*day).agg(F.min("brand").alias("brand"))
+    return complete(observations, *day, "brand").groupBy(*day).agg(F.min("brand").alias("brand"))
 
 
 def brand_versions(observations: DataFrame) -> DataFrame:

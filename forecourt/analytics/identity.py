@@ -31,8 +31,8 @@ def namesakes(rows: DataFrame, max_edits: int = 3) -> DataFrame:
 def identity_clusters(rows: DataFrame) -> DataFrame:
     """Each id's cluster: all ids that it reaches through equal digits or a shared address.
 
-    Ids that share a clue are each linked to the smallest of them, not to one another, so a clue that
-    very many share adds only as many edges.
+    Ids that share a clue are each linked to the smallest of them, not to one another, so a clue
+    that very many share adds only as many edges.
     """
     places = ("station_id", "postal_code", "street", "street_number")
     sightings = checkpoint(filter_known(rows, "station_id").select(*places).distinct())

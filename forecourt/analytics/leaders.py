@@ -48,7 +48,8 @@ def _count_followers(members: DataFrame) -> DataFrame:
     word = F.shiftright("node", 6)
     bit = F.expr("shiftleft(1L, CAST(node & 63 AS INT))")
     masks = members.where("follows").groupBy("wave", word.alias("word"))
-    others = F.col("mask").bitwiseAND(F.bitwise_not(F.when(F.col("word") == word, bit).otherwise(0)))
+    own_bit = F.when(F.col("word") == word, bit).otherwise(0)
+    others = F.col("mask").bitwiseAND(F.bitwise_not(own_bit))
     return (
         join_on(members.where("leads"), masks.agg(F.bit_or(bit).alias("mask")), ["wave"])
         .groupBy("node", "word")
@@ -59,30 +60,37 @@ def _count_followers(members: DataFrame) -> DataFrame:
 
 
 def _page_rank(nodes: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each node's `score`. Nodes that follow nobody spread theirs evenly over all."""
-    followers, leaders = members.where("follows"), members.where("leads").select("wave", "node")
+    """Each node's `score`."""
+    total = max(nodes.count(), 1)
     # A node that both leads and follows a wave must not be paid by itself.
-    degrees = followers.groupBy("node").agg(
-        (F.sum("leaders") - F.count_if("leads")).alias("out_weight"),
-        F.count_if("leads").alias("own_waves"),
+    degrees = (
+        members.where("follows")
+        .groupBy("node")
+        .agg(F.sum("leaders").alias("offered"), F.count_if("leads").alias("own_waves"))
+        .select("node", (F.col("offered") - F.col("own_waves")).alias("out_weight"), "own_waves")
+        .where("out_weight > 0")
     )
-    total = max(nodes.count(), 1)
-    start = nodes.join(degrees, "node", "left").fillna(0).withColumn("score", F.lit(1 / total))
-    state, pools = Lookup(start, ["node"]), None
-    per_edge = F.coalesce(F.try_divide("score", "out_weight"), F.lit(0.0))
-
+    # Nodes that follow nobody pay into one more wave, which all nodes lead.
+    everyone = nodes.withColumn("wave", F.lit(-1))
+    paying = members.where("follows").join(degrees, "node", "left_semi").select("node", "wave")
+    followers = checkpoint(paying.union(everyone.join(degrees, "node", "left_anti")))
+    leaders = members.where("leads").select("node", "wave").union(everyone)
+
+    start = nodes.join(degrees, "node", "left").fillna({"out_weight": total, "own_waves": 0})
+    state, pools = Lookup(start.withColumn("score", F.lit(1 / total)), ["node"]), None
+    per_edge = F.col("score") / F.col("out_weight")
     for _ in range(iterations):
         paid_in = state.attach(followers).groupBy("wave").agg(F.sum(per_edge).alias("received"))
         pools = pools.with_values(paid_in) if pools else Lookup(paid_in, ["wave"])
-        unspent = state.table.where("out_weight = 0").agg(F.sum("score")).scalar()
-        evenly = (1 - damping + damping * F.coalesce(unspent, F.lit(0.0))) / total
         scores = (
             state.table.withColumn("received", -per_edge * F.col("own_waves"))
             .unionByName(pools.attach(leaders), allowMissingColumns=True)
             .groupBy("node")
-            .agg(*(F.sum(name).alias(name) for name in ("out_weight", "own_waves", "received")))
-            .withColumn("score", damping * F.col("received") + evenly)
-            .drop("received")
+            .agg(
+                F.max("out_weight").alias("out_weight"),
+                F.max("own_waves").alias("own_waves"),
+                (damping * F.sum("received") + (1 - damping) / total).alias("score"),
+            )
         )
         state = state.with_values(checkpoint(scores))
     return state.table.select("node", "score")

@@ -1,7 +1,7 @@
 """Each station's price series over time.
 
-Every window here runs over days or weeks, never over raw rows, so a chain that reports all of its
-outlets under one id costs no more than any other station.
+Rows are reduced to days before any window runs, so a chain that reports all of its outlets under
+one id does not flood a task.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from forecourt.functions.dates import days_between, period_start
 from forecourt.functions.numbers import exact_product
 from forecourt.functions.text import column_label
 from forecourt.observations import (
+    complete,
     daily_prices,
     latest_prices,
     priced,
@@ -59,7 +60,7 @@ def visit_gaps(observations: DataFrame, long_gap_days: int = 28) -> DataFrame:
     """Each series' visits, the gaps between them, and its distance from the newest visit of all."""
     before = F.lag("collected_on").over(Window.partitionBy(*SERIES).orderBy("collected_on"))
     regularity = checkpoint(
-        filter_known(observations, *VISIT)
+        complete(observations, *VISIT)
         .select(*VISIT)
         .distinct()
         .withColumn("gap", days_between("collected_on", before))
@@ -97,24 +98,20 @@ def weekly_grid(observations: DataFrame, max_carried_weeks: int = 4) -> DataFram
 def trailing_prices(observations: DataFrame, days: int = 28) -> DataFrame:
     """Every priced row beside the count, mean and extremes of its series over the last `days`.
 
-    Equal rows travel as one count and are only repeated at the end.
+    The window holds one count per day and distinct price. The rows are only repeated at the end.
     """
-    points = histogram(priced(observations, "station_id"), *VISIT, "sale_price")
-    daily = points.groupBy(*VISIT).agg(
-        F.sum("row_count").alias("rows"),
-        F.sum(F.col("row_count") * F.col("sale_price")).alias("total"),
-        F.min("sale_price").alias("low"),
-        F.max("sale_price").alias("high"),
-    )
-    span = Window.partitionBy(*SERIES).orderBy(F.unix_date("collected_on")).rangeBetween(1 - days, 0)
-    trailing = daily.select(
-        *VISIT,
-        F.sum("rows").over(span).alias("window_rows"),
-        (F.sum("total").over(span) / F.sum("rows").over(span)).alias(f"avg_{days}d"),
-        F.min("low").over(span).alias(f"min_{days}d"),
-        F.max("high").over(span).alias(f"max_{days}d"),
-    )
-    return repeat_rows(points.join(trailing.hint("merge"), list(VISIT)), "row_count")
+    price, count = F.col("sale_price"), F.col("row_count")
+    timeline = Window.partitionBy(*SERIES).orderBy("day")
+    span = timeline.rangeBetween(1 - days, Window.currentRow)
+    figures = {
+        "window_rows": F.sum(count).over(span),
+        f"avg_{days}d": F.sum(count * price).over(span) / F.sum(count).over(span),
+        f"min_{days}d": F.min(price).over(span),
+        f"max_{days}d": F.max(price).over(span),
+    }
+    points = histogram(priced(observations, "station_id"), *VISIT, price)
+    trailing = points.withColumn("day", F.unix_date("collected_on")).withColumns(figures)
+    return repeat_rows(trailing.drop("day"), "row_count")
 
 
 def fuel_parity(

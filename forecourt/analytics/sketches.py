@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
-from forecourt.observations import priced, read_observations
-from forecourt.operators.columns import filter_known
+from forecourt.observations import complete, priced, read_observations
 from forecourt.sinks.parquet import write_snapshot
 from forecourt.workspace import scratch_path
 
@@ -22,7 +21,7 @@ def station_sketches(observations: DataFrame) -> DataFrame:
     """One HyperLogLog summary of station ids per month and brand."""
     # Hashed first, because the sketch would pass over an id that is empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("station_id"), _HLL_LOG_REGISTERS)
-    known = filter_known(observations, "station_id", "brand", "collected_on")
+    known = complete(observations, "station_id", "brand", "collected_on")
     return known.groupBy(period_start("month"), "brand").agg(sketch.alias("sketch"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
-from forecourt.observations import current_stations, read_observations
+from forecourt.observations import complete, current_stations, read_observations
 from forecourt.operators.columns import filter_known
 from forecourt.operators.quantiles import histogram, most_frequent
 from forecourt.operators.windows import latest_per_key, running_total
@@ -21,44 +21,41 @@ def month_end_counts(observations: DataFrame) -> DataFrame:
     Stations are not copied into every later month. A station enters its state and brand in a month
     in which it is seen and leaves them in the next such month; the counts are running sums of that.
     """
-    dated = filter_known(observations, "station_id", "collected_on")
-    monthly = dated.select("*", period_start("month"))
-    seen = latest_per_key(monthly, ["station_id", "month_start"], "collected_on", ["brand", "state"])
-    next_seen = F.lead("month_start").over(Window.partitionBy("station_id").orderBy("month_start"))
+    dated = complete(observations, "station_id", "collected_on")
+    monthly = dated.withColumn("month_end", F.last_day("collected_on"))
+    seen = latest_per_key(monthly, ["station_id", "month_end"], "collected_on", ["brand", "state"])
+    next_seen = F.lead("month_end").over(Window.partitionBy("station_id").orderBy("month_end"))
     moves = seen.withColumn("next_seen", next_seen).select(
-        "state", "brand", F.expr("stack(2, month_start, 1, next_seen, -1) AS (moved_in, change)")
+        "state", "brand", F.expr("stack(2, month_end, 1, next_seen, -1) AS (moved_in, change)")
     )
     changes = checkpoint(
         filter_known(moves, "moved_in")
-        .groupBy("state", "brand", "moved_in")
+        .groupBy("state", "brand", F.col("moved_in").alias("month_end"))
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("seen"))
     )
 
-    months = changes.select(F.col("moved_in").alias("month_start")).distinct()
-    group = Window.partitionBy("state", "brand").orderBy("moved_in")
-    holds_until = F.coalesce(F.add_months("next_move", -1), months.agg(F.max("month_start")).scalar())
-    later = F.sequence(F.lit(0), F.months_between("holds_until", "moved_in").cast("int"))
+    numbering = {
+        "month_no": F.row_number().over(Window.orderBy("month_end")),
+        "month_count": F.count("*").over(Window.partitionBy()),
+    }
+    calendar = changes.select("month_end").distinct().withColumns(numbering)
+    group = Window.partitionBy("state", "brand").orderBy("month_no")
     return (
-        changes.withColumn("stations", F.sum("change").over(group))
-        .withColumn("next_move", F.lead("moved_in").over(group))
+        changes.join(calendar, "month_end")
+        .withColumn("stations", F.sum("change").over(group))
+        .withColumn("holds_until", F.coalesce(F.lead("month_no").over(group) - 1, "month_count"))
         .where(F.col("stations") > 0)
-        .withColumn("holds_until", holds_until)
-        .withColumn("months_later", F.explode(later))
-        .withColumn("month_start", F.add_months("moved_in", "months_later"))
-        .join(months, "month_start", "left_semi")
-        .select(
-            F.last_day("month_start").alias("month_end"),
-            "state",
-            "brand",
-            "stations",
-            F.when(F.col("months_later") == 0, F.col("seen")).otherwise(0).alias("seen_in_month"),
-        )
+        .withColumn("shown_no", F.explode(F.sequence("month_no", "holds_until")))
+        .withColumn("seen_in_month", F.expr("IF(shown_no = month_no, seen, 0)"))
+        .drop("month_end")
+        .join(calendar.select("month_end", F.col("month_no").alias("shown_no")), "shown_no")
+        .select("month_end", "state", "brand", "stations", "seen_in_month")
     )
 
 
 def quarterly_turnover(observations: DataFrame) -> DataFrame:
-    """Per state and quarter, the active stations that entered, stayed, returned or were last seen."""
-    known = filter_known(observations, "state", "station_id", "collected_on")
+    """Per state and quarter, the stations that entered, stayed, returned or were last seen."""
+    known = complete(observations, "state", "station_id", "collected_on")
     career = Window.partitionBy("state", "station_id").orderBy("quarter_start")
     before, last_quarter = F.col("before"), F.add_months("quarter_start", -3)
     return (

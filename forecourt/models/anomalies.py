@@ -21,7 +21,8 @@ from forecourt.schema import SERIES, VISIT
 from forecourt.sinks.parquet import write_snapshot
 from forecourt.workspace import scratch_path, spill
 
-VIEWS = ("history_deviation", "fuels_deviation", "neighbours_deviation")
+_EXPECTATIONS = ("history", "fuels", "neighbours")
+VIEWS = tuple(f"{name}_deviation" for name in _EXPECTATIONS)
 
 _POINT = (*VISIT, "state", "city", "sale_price")
 _NEARBY_VISITS = 4
@@ -48,6 +49,7 @@ def price_deviations(observations: DataFrame) -> DataFrame:
     )
 
     # A visit's premium is its log price less the country's, which makes weeks and fuels comparable.
+    log_mean = F.avg(F.log("sale_price"))
     series = Window.partitionBy(*SERIES).orderBy("collected_on")
     nearby = F.concat(
         F.collect_list("premium").over(series.rowsBetween(-_NEARBY_VISITS, -1)),
@@ -56,7 +58,7 @@ def price_deviations(observations: DataFrame) -> DataFrame:
     same_day = Window.partitionBy("station_id", "collected_on")
     other_fuels = F.filter("fuels", lambda fuel: fuel["product"] != F.col("product"))["premium"]
     visits = (
-        country.attach(points.groupBy(*VISIT, "week_start").agg(log_median.alias("log_price")))
+        country.attach(points.groupBy(*VISIT, "week_start").agg(log_mean.alias("log_price")))
         .withColumn("premium", F.col("log_price") - F.col("country"))
         .repartition("station_id")
         .withColumn("nearby", nearby)
@@ -68,8 +70,8 @@ def price_deviations(observations: DataFrame) -> DataFrame:
         )
     )
     expected = join_on(join_on(points, visits, VISIT), cities, market, "left")
-    deviations = [(F.log("sale_price") - F.col(v.removesuffix("_deviation"))).alias(v) for v in VIEWS]
-    return expected.select(*_POINT, "row_count", *deviations)
+    deviations = {f"{name}_deviation": F.log("sale_price") - F.col(name) for name in _EXPECTATIONS}
+    return expected.withColumns(deviations).select(*_POINT, "row_count", *VIEWS)
 
 
 def _bin(deviation: Column) -> Column:
@@ -95,11 +97,11 @@ def rank_anomalies(deviations: DataFrame, tails: DataFrame) -> DataFrame:
         F.coalesce(F.get(F.lit(curve), _bin(F.col(view))), F.lit(_NEUTRAL_SURPRISE))
         for view, curve in curves.items()
     )
-    scored = deviations.withColumn("anomaly_score", score).withColumn("rank_key", -F.col("anomaly_score"))
+    scored = deviations.withColumn("rank_key", -score)
     section = F.floor(F.col("rank_key") * 1000)
     ranked = running_total(scored, [], ["rank_key", *_POINT], F.lit(1), section)
     rank = (F.col("total_before") + 1).alias("review_rank")
-    return ranked.select(*deviations.columns, "anomaly_score", rank)
+    return ranked.select(*deviations.columns, (-F.col("rank_key")).alias("anomaly_score"), rank)
 
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from forecourt.models.fitting import (
     report_losses,
     with_features,
 )
-from forecourt.observations import priced, read_observations
+from forecourt.observations import complete, priced, read_observations
 from forecourt.operators.columns import filter_known
 from forecourt.operators.quantiles import distributed_median, histogram
 from forecourt.operators.skew import Lookup
@@ -38,7 +38,7 @@ def pass_through(observations: DataFrame, min_rows: int = 30) -> DataFrame:
     """
     sale, cost = F.col("sale_price"), F.col("purchase_price")
     return (
-        filter_known(observations, "state", "product")
+        complete(observations, "state", "product", "sale_price", "purchase_price")
         .where((cost > 0) & sale.between(cost / 2, cost * 2))
         .groupBy("state", "product")
         .agg(
@@ -118,7 +118,8 @@ def estimate_costs(visits: DataFrame, folder: str) -> DataFrame:
     sale = F.when(F.isnull("premium"), F.exp("level")).otherwise(F.col("sale_price"))
     estimate = sale * F.exp(clip(F.col("prediction"), IMPLAUSIBLE_LOG_RATIO))
     scored = model.transform(with_features(_with_effects(visits, folder), COST_FEATURES))
-    return scored.select(*VISIT, "sale_price", "purchase_price", estimate.alias("estimated_purchase"))
+    prices = ["sale_price", "purchase_price", estimate.alias("estimated_purchase")]
+    return scored.select(*VISIT, *prices)
 
 
 def backtest_costs(observations: DataFrame, folder: str, start: date = HOLDOUT_START) -> DataFrame:

@@ -24,16 +24,16 @@ def station_effects(observations: DataFrame, iterations: int = 10) -> DataFrame:
         .sortWithinPartitions(*SERIES)
         .persist()
     )
-    y = F.col("y")
+    y, series = F.col("y"), Window.partitionBy(*SERIES)
     effect = F.avg(y - F.col("level"))
     try:
         levels = Lookup(cells.groupBy(*_WEEK).agg(F.avg(y).alias("level")), _WEEK)
         for _ in range(iterations - 1):
-            fitted = levels.attach(cells).withColumn("effect", effect.over(Window.partitionBy(*SERIES)))
+            fitted = levels.attach(cells).withColumn("effect", effect.over(series))
             means = fitted.groupBy(*_WEEK).agg(F.avg(y - F.col("effect")).alias("level"))
             levels = levels.with_values(checkpoint(means))
-        series = levels.attach(cells).groupBy(*SERIES)
-        return checkpoint(series.agg(F.count("*").alias("weeks"), F.exp(effect).alias("price_factor")))
+        factors = [F.count("*").alias("weeks"), F.exp(effect).alias("price_factor")]
+        return checkpoint(levels.attach(cells).groupBy(*SERIES).agg(*factors))
     finally:
         cells.unpersist()
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -57,6 +58,15 @@ def fit_classifier(rows: DataFrame, names: Sequence[str], label: Column) -> Logi
     return learner.fit(_examples(rows, names, label, 2))
 
 
+def store_model(model: Model, folder: str) -> Model:
+    """Save a model as `<folder>/model` and return it as stored.
+
+    A freshly fitted model drags its training summary, and with that the session, into every task.
+    """
+    model.save(f"{folder}/model")
+    return type(model).load(f"{folder}/model")
+
+
 def capped_loss(estimate: Column, actual: Column, power: int) -> Column:
     """The mean relative error to a `power`, each capped at 20% so that typos do not dominate."""
     return F.avg(F.pow(F.abs(clip(estimate / actual - 1, _ERROR_CAP)), power))

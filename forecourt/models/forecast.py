@@ -19,6 +19,7 @@ from forecourt.models.fitting import (
     fit_regression,
     plausible,
     report_losses,
+    store_model,
     with_features,
 )
 from forecourt.observations import priced, read_observations
@@ -94,8 +95,8 @@ def backtest_weeks(observations: DataFrame, folder: str, start: date = HOLDOUT_S
     """Forecast one week ahead from every week since `start`; store the model and its loss."""
     weeks = checkpoint(week_features(observations))
     # A training week's label is the week after it, which must have ended before `start` as well.
-    model = fit_forecast_model(weeks.where(F.date_add("week_start", 14) <= start))
-    model.save(f"{folder}/model")
+    past = weeks.where(F.date_add("week_start", 14) <= start)
+    model = store_model(fit_forecast_model(past), folder)
     forecasts = forecast_weeks(model, weeks.where(F.col("week_start") >= start))
     report_losses(forecasts, "actual_next", "forecast_next", F.col("current_price"), 2, folder)
     return forecasts

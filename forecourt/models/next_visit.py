@@ -20,6 +20,7 @@ from forecourt.models.fitting import (
     fit_regression,
     plausible,
     report_losses,
+    store_model,
     with_features,
     write_report,
 )
@@ -89,7 +90,8 @@ def visit_features(observations: DataFrame) -> DataFrame:
         "market_pace": F.abs(trend),
     }
     described = filter_known(visits.withColumns(outcomes).withColumns(past), "prev_sale_price")
-    return described.withColumns(outlook).withColumns(features).drop("level", "trend", "premium", *past)
+    facts = [*VISIT, "sale_price", "prev_sale_price", "days_since_prev", "changed"]
+    return described.withColumns(outlook).withColumns(features).select(*facts, *outlook, *features)
 
 
 def fit_price_model(visits: DataFrame) -> LinearRegressionModel:
@@ -140,18 +142,18 @@ def _split(observations: DataFrame, start: date) -> tuple[DataFrame, DataFrame]:
 def backtest_prices(observations: DataFrame, folder: str, start: date = HOLDOUT_START) -> DataFrame:
     """Fit before `start` and predict from then on; store the model and its loss in `folder`."""
     past, held_out = _split(observations, start)
-    model = fit_price_model(past)
-    model.save(f"{folder}/model")
+    model = store_model(fit_price_model(past), folder)
     predictions = predict_prices(model, held_out)
     report_losses(predictions, "sale_price", "predicted_price", F.col("prev_sale_price"), 2, folder)
     return predictions
 
 
-def backtest_changes(observations: DataFrame, folder: str, start: date = HOLDOUT_START) -> DataFrame:
+def backtest_changes(
+    observations: DataFrame, folder: str, start: date = HOLDOUT_START
+) -> DataFrame:
     """Fit before `start` and predict from then on; store the model and its AUC in `folder`."""
     past, held_out = _split(observations, start)
-    model = fit_change_model(past)
-    model.save(f"{folder}/model")
+    model = store_model(fit_change_model(past), folder)
     predictions = predict_changes(model, held_out)
     write_report(area_under_curve(predictions), folder)
     return predictions

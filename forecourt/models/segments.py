@@ -43,26 +43,33 @@ def station_traits(observations: DataFrame, min_steps: int = 20) -> DataFrame:
     )
 
 
+def _cluster(points: DataFrame, segments: int) -> tuple[DataFrame, list[list[float]]]:
+    """The points with their `segment`, and the segments' centres."""
+    different = points.select("features").distinct().take(2)
+    if len(different) < 2:
+        return points.withColumn("segment", F.lit(0)), [row.features.tolist() for row in different]
+    fits = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in _SEEDS]
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(points), [centre.tolist() for centre in best.clusterCenters()]
+
+
 def segment_stations(traits: DataFrame, folder: str, segments: int = 4) -> DataFrame:
     """Cluster stations on their standardised traits; store the `scaling` and the `centres`."""
     traits = checkpoint(traits)
-    if traits.isEmpty():
-        return traits.withColumn("segment", F.lit(0))
     spread = (
         traits.unpivot([], list(TRAITS), "trait", "value")
         .groupBy("trait")
         .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("stddev"))
     )
-    scaling = {row.trait: row for row in write_snapshot(spread, f"{folder}/scaling").collect()}
-    scaled = {f"scaled_{t}": (F.col(t) - scaling[t].mean) / (scaling[t].stddev or 1) for t in TRAITS}
-    points = with_features(traits.withColumns(scaled), list(scaled))
+    stored = write_snapshot(spread, f"{folder}/scaling").take(len(TRAITS))
+    standard = {name: (F.col(name) - mean) / (unit or 1) for name, mean, unit in stored}
+    scaled = {f"scaled_{name}": standard.get(name, F.col(name)) for name in TRAITS}
 
-    fits = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in _SEEDS]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = [(segment, *map(float, centre)) for segment, centre in enumerate(best.clusterCenters())]
-    table = traits.sparkSession.createDataFrame(centres, ["segment", *scaled])
-    write_snapshot(table.coalesce(1), f"{folder}/centres")
-    return best.transform(points).select(*traits.columns, "segment")
+    labelled, centres = _cluster(with_features(traits.withColumns(scaled), list(scaled)), segments)
+    schema = ", ".join(["segment INT", *(f"{name} DOUBLE" for name in scaled)])
+    rows = [(number, *centre) for number, centre in enumerate(centres)]
+    write_snapshot(traits.sparkSession.createDataFrame(rows, schema), f"{folder}/centres")
+    return labelled.select(*traits.columns, "segment")
 
 
 def station_segments(spark: SparkSession, data_dir: str) -> DataFrame:

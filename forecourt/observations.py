@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import days_between, period_start
 from forecourt.functions.parsing import parse_date, parse_decimal_comma
-from forecourt.operators.columns import add_year_month, filter_known, require_columns
+from forecourt.operators.columns import (
+    add_year_month,
+    evaluate_once,
+    filter_known,
+    require_columns,
+)
 from forecourt.operators.windows import latest_per_key
 from forecourt.schema import SERIES, STATION_COLUMNS, SURVEY_COLUMNS, VISIT
 from forecourt.sources.tables import read_table
@@ -24,11 +29,15 @@ STATION_ATTRIBUTES = (
 )
 
 
+def parse_columns(raw: DataFrame) -> DataFrame:
+    """Parse those of the date and the two prices that a table has."""
+    return raw.withColumns({name: PARSERS[name](name) for name in raw.columns if name in PARSERS})
+
+
 def type_observations(bronze: DataFrame) -> DataFrame:
     """Parse the date and both prices, and add `year` and `month`. No row or column is dropped."""
     require_columns(bronze, SURVEY_COLUMNS)
-    parsed = {column: parse(column) for column, parse in PARSERS.items()}
-    return add_year_month(bronze.withColumns(parsed), "collected_on")
+    return add_year_month(parse_columns(bronze), "collected_on")
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +50,15 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_observations(read_table(spark, data_dir, "survey_updates"))
 
 
+def complete(observations: DataFrame, *columns: str) -> DataFrame:
+    """Typed rows with a value in each of `columns`."""
+    parsed = (column for column in columns if column in PARSERS)
+    return filter_known(evaluate_once(observations, *parsed), *columns)
+
+
 def priced(observations: DataFrame, *known: str) -> DataFrame:
     """Rows with a product, a date, a sale price above 0 and a value in each `known` column."""
-    rows = filter_known(observations, *known, "product", "collected_on")
+    rows = complete(observations, *known, "product", "collected_on", "sale_price")
     return rows.where(F.col("sale_price") > 0)
 
 

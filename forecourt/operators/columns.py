@@ -49,6 +49,18 @@ def filter_known(df: DataFrame, *columns: str) -> DataFrame:
     return df.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
+def evaluate_once(df: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with later filters on `columns` kept above the step that computes them.
+
+    Spark pushes a filter through a projection by copying the column's expression into it, and would
+    parse every value twice. A one-row generator stops that, while other filters still pass.
+    """
+    if not columns:
+        return df
+    others = [name for name in df.columns if name not in columns]
+    return df.select(*others, F.inline(F.array(F.struct(*columns)))).select(*df.columns)
+
+
 def distinct_values(df: DataFrame, *columns: str) -> DataFrame:
     """Each column's distinct values, null included, as `column_name` and `value`, in one scan."""
     return df.unpivot([], list(columns), "column_name", "value").distinct()

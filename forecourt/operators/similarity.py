@@ -39,10 +39,10 @@ def edit_distance_pairs(
 ) -> DataFrame:
     """Pairs of keys, `a` before `b`, with texts at most `max_edits` apart in a common group.
 
-    `distance` is the pair's smallest. A text is cut into `max_edits` + 1 segments, of which at least
-    one must recur unchanged, and hardly shifted, in any text that is close and no shorter (Li, Deng,
-    Wang and Feng, "Pass-Join", VLDB 2012). Only texts that share such a segment are compared. The
-    join is salted by group size, so a common segment is spread over many tasks.
+    `distance` is the pair's smallest. A text is cut into `max_edits` + 1 segments, of which at
+    least one must recur unchanged, and hardly shifted, in any text that is close and no shorter
+    (Li et al., "Pass-Join", VLDB 2012). Only texts that share such a segment are compared. The join
+    is salted by group size, so a common segment is spread over many tasks.
     """
     parts = max_edits + 1
     blocked = _in_blocks(items.select(*group, key, text).distinct(), group, block_size)

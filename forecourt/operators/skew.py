@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from forecourt.workspace import checkpoint
 
-# Session settings, under `spark.forecourt.`, and their defaults. They choose between plans and
-# never change a result.
-_LIMITS = {
-    "crowdedKeyRows": 100_000,
-    "maxCrowdedKeys": 100_000,
-    "maxBroadcastBytes": 32 * 1024 * 1024,
-}
+# Session settings that override the limits below. They choose between plans, never between results.
+CROWDED_ROWS_SETTING = "spark.forecourt.crowdedKeyRows"
+BROADCAST_BYTES_SETTING = "spark.forecourt.maxBroadcastBytes"
 
+_MIN_CROWDED_ROWS = 50_000
+_MAX_CROWDED_KEYS = 100_000
+_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-def _limit(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(f"spark.forecourt.{name}", str(_LIMITS[name])))
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
@@ -32,33 +32,33 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner")
 def crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, ready to broadcast; None if there are none.
 
-    Only the `maxCrowdedKeys` largest are listed, which bounds the broadcast. A key beyond them
-    holds less than one part in `maxCrowdedKeys` of the rows, and is handled as an ordinary key.
+    A key is crowded if it alone holds over half the rows of an average shuffle task, so there are
+    at most two for each task. A fixed limit also bounds the broadcast under any setting; keys
+    beyond it are small, and simply count as ordinary.
     """
-    spark = df.sparkSession
+    spark, rows = df.sparkSession, F.col("_rows")
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    largest = checkpoint(
-        sizes.where(F.col("_rows") > _limit(spark, "crowdedKeyRows"))
-        .orderBy(F.desc("_rows"))
-        .limit(_limit(spark, "maxCrowdedKeys"))
-        .select(*keys)
-    )
-    return None if largest.isEmpty() else F.broadcast(largest)
+    if setting := spark.conf.get(CROWDED_ROWS_SETTING, None):
+        threshold = F.lit(int(setting))
+    else:
+        task_rows = sizes.agg(F.sum(rows)).scalar() / _shuffle_tasks(spark)
+        threshold = F.greatest(task_rows / 2, F.lit(_MIN_CROWDED_ROWS))
+    largest = sizes.where(rows > threshold).orderBy(rows.desc()).limit(_MAX_CROWDED_KEYS)
+    crowded = checkpoint(largest.select(*keys))
+    return None if crowded.isEmpty() else F.broadcast(crowded)
 
 
-def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, chunk_rows: int = _MIN_CROWDED_ROWS) -> DataFrame:
     """Undo a count: emit each row as often as its `times` column says, and drop that column.
 
     A large count is first cut into chunks that are shuffled to different tasks.
     """
-    size = _limit(df.sparkSession, "crowdedKeyRows")
-    starts = F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(size))
+    starts = F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(chunk_rows))
     chunks = df.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
-    copies = F.least(F.col(times) - F.col("_start"), F.lit(size)).cast("int")
+    copies = F.least(F.col(times) - F.col("_start"), F.lit(chunk_rows)).cast("int")
     # An explicit count, because adaptive execution would merge the tiny, unexpanded chunks again.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.repartition(tasks, *chunks.columns)
+        chunks.repartition(_shuffle_tasks(df.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
         .drop(times, "_start", "_copy")
     )
@@ -73,9 +73,10 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES))
         self.table = checkpoint(table)
         self.keys = keys
-        self.is_small = _size_bytes(self.table) <= _limit(table.sparkSession, "maxBroadcastBytes")
+        self.is_small = _size_bytes(self.table) <= int(limit)
 
     def with_values(self, table: DataFrame) -> Self:
         """A lookup of new values for the same keys, as in an iteration, without measuring again."""

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import crowded_keys, join_on, repeat_rows
+from forecourt.operators.skew import crowded_keys, join_on
+from forecourt.workspace import spill
 
 
 def top_per_key(
@@ -62,23 +63,24 @@ def _previous_values_by_point(
     """Lags for crowded keys, from their distinct points (a date and price, say) alone.
 
     Of the rows that share a point only the first looks back to another point. All the others
-    follow a row with their own values, so they need no sorting at all.
+    follow a row with their own values, so they need no place in the order. The links return to
+    the rows by a stored row number, which even identical rows do not share.
     """
-    firsts = first_per_key(df, [*keys, *point], [*ties, *(c for c in df.columns if c not in ties)])
-    tally = df.withColumn("_rows", F.lit(1)).unionByName(firsts.withColumn("_rows", F.lit(-1)))
-    followers = repeat_rows(tally.groupBy(*df.columns).agg(F.sum("_rows").alias("_rows")), "_rows")
+    rows = spill(df.withColumn("_row", F.monotonically_increasing_id()))
+    firsts = first_per_key(rows, [*keys, *point], [*ties, "_row"]).select(*keys, *point, "_row")
 
     day = [*keys, point[0]]
-    day_ends = firsts.groupBy(*day).agg(F.max(F.struct(*point)).alias("_end"))
+    day_ends = rows.groupBy(*day).agg(F.max(F.struct(*point)).alias("_end"))
     earlier_end = F.lag("_end").over(Window.partitionBy(*keys).orderBy(point[0]))
-    carried = day_ends.select(*day, earlier_end.alias("_before"))
     same_day = F.lag(F.struct(*point)).over(Window.partitionBy(*day).orderBy(*point))
+    carried = join_on(firsts, day_ends.select(*day, earlier_end.alias("_carried")), day)
+    links = carried.select("_row", F.coalesce(same_day, "_carried").alias("_before"))
+
+    before = F.when(F.col("_is_first"), F.col("_before")).otherwise(F.struct(*point))
     return (
-        join_on(firsts, carried, day)
-        .withColumn("_before", F.coalesce(same_day, "_before"))
-        .withColumns({f"prev_{name}": F.col("_before")[name] for name in point})
-        .drop("_before")
-        .unionByName(followers.withColumns({f"prev_{name}": F.col(name) for name in point}))
+        rows.join(links.withColumn("_is_first", F.lit(True)), "_row", "left")
+        .withColumns({f"prev_{name}": before[name] for name in point})
+        .drop("_row", "_before", "_is_first")
     )
 
 

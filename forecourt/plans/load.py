@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.lake import Lake
 from forecourt.operators.columns import filter_known
 from forecourt.plans.gold import rebuild_gold
-from forecourt.plans.publish import published_history, send_history, send_stations
+from forecourt.plans.publish import published_history, send_gold
 from forecourt.plans.silver import write_silver
 from forecourt.quality.files import check_files
 from forecourt.quality.history import record_outcomes
@@ -36,8 +36,7 @@ def run_load(files: DataFrame, lake: Lake, warehouse: Warehouse | None = None) -
     write_silver(loadable_records(files), lake.silver)
     rebuild_gold(spark, lake)
     if warehouse:
-        send_history(spark, lake, warehouse)
-        send_stations(spark, lake, warehouse)
+        send_gold(spark, lake, warehouse)
 
 
 def ingest_passing_files(files: DataFrame, lake: Lake) -> DataFrame:
@@ -53,7 +52,8 @@ def ingest_passing_files(files: DataFrame, lake: Lake) -> DataFrame:
         )
         .withColumn("admitted", F.col("failed_rules") == 0)
     )
-    held = write_snapshot(verdicts.where("NOT admitted").select("path", "reason"), lake.skipped_files)
+    failed = verdicts.where("NOT admitted").select("path", "reason")
+    held = write_snapshot(failed, lake.skipped_files)
     silver = write_silver(loadable_records(files.join(held, "path", "left_anti")), lake.silver)
     stored_rows = F.coalesce("count", F.lit(0)).alias("silver_rows")
     fates = verdicts.join(silver.groupBy("path").count(), "path", "left")

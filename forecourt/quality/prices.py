@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import exact_difference, exact_product
-from forecourt.observations import priced, read_observations
-from forecourt.operators.columns import filter_known
+from forecourt.observations import complete, priced, read_observations
 from forecourt.operators.quantiles import histogram, quantile
 from forecourt.operators.skew import Lookup
 
@@ -25,7 +24,7 @@ def outlying_prices(
     fences of each group come from its price counts, and the rows are only compared with them.
     """
     group = ["state", "product", "week_start"]
-    known = filter_known(observations, "state", "product", "collected_on", "sale_price")
+    known = complete(observations, "state", "product", "collected_on", "sale_price")
     rows = known.select("*", period_start("week"))
     price, median, mad = F.col("sale_price"), F.col("median_price"), F.col("mad")
     reach = F.greatest(exact_product(mad, mads), exact_product(F.abs(median), median_share))

@@ -43,11 +43,12 @@ def check_stored_suites(bronze: DataFrame, definitions: DataFrame) -> DataFrame:
         name: F.get(F.lit([row[name] for row in listed]).cast(f"array<{kind}>"), "rule_no")
         for name, kind in (("rule_id", "bigint"), ("suite", "string"))
     }
+    file_suite = Window.partitionBy("file_name", "suite")
     return (
         add_batch_name(rules.run_suite(bronze, suite, by=["file_name"]))
         .where(F.col("rule_no") < len(listed))
         .withColumns(labels)
-        .withColumn("suite_success", F.min("success").over(Window.partitionBy("file_name", "suite")))
+        .withColumn("suite_success", F.bool_and("success").over(file_suite))
         .drop("batch_success")
     )
 

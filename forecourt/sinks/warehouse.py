@@ -65,9 +65,8 @@ class JdbcTarget:
             return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties)
         span = f"SELECT MIN({column}) AS first_day, MAX({column}) AS last_day FROM {table}"
         first, last = self._query(spark, span)
-        reader = spark.read
-        if first is not None:
-            reader = reader.options(partitionColumn=split_by.name, lowerBound=first, upperBound=last)
+        ranges = {"partitionColumn": split_by.name, "lowerBound": first, "upperBound": last}
+        reader = spark.read.options(**ranges) if first else spark.read
         return reader.jdbc(self.url, table, properties=self._properties)
 
     def _query(self, spark: SparkSession, sql: str):

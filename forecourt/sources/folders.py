@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 from collections import defaultdict
 from functools import reduce
 from urllib.parse import quote, urlsplit
@@ -18,6 +19,8 @@ from forecourt.schema import HEADER_NAMES
 from forecourt.sources.raw_files import take_header
 from forecourt.sources.tables import INPUT_SCHEMAS
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path with which a Python task reaches one of Spark's paths."""
@@ -85,7 +88,8 @@ def read_csv_folder(
             for column, name in HEADER_NAMES.items()
             if name in header
         }
-        return spark.read.csv(paths, schema, header=True, **options).select(
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
+        return spark.read.csv(literal_paths, schema, header=True, **options).select(
             unescape_uri("_metadata.file_name").alias("file_name"),
             *(fields.get(c, F.lit(None).cast("string")).alias(c) for c in HEADER_NAMES),
         )

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import exact_product
-from forecourt.observations import latest_prices, priced, read_observations, type_observations
-from forecourt.operators.columns import filter_known
+from forecourt.observations import complete, latest_prices, parse_columns, priced, read_observations
+from forecourt.operators.columns import add_year_month
 from forecourt.operators.windows import first_per_key
 from forecourt.plans.history_updates import revise_history
 from forecourt.schema import LAG_COLUMNS, MONTH, SERIES, VISIT, layout
@@ -24,7 +24,7 @@ VISIT_HISTORY = layout(*VISIT, "sale_price", *LAG_COLUMNS, "delivery_no", *MONTH
 def weekly_totals(bronze: DataFrame) -> DataFrame:
     """The count and mean of prices per week and product. Its state is one row for each."""
     return (
-        filter_known(type_observations(bronze), "product", "collected_on", "sale_price")
+        complete(parse_columns(bronze), "product", "collected_on", "sale_price")
         .groupBy(period_start("week"), "product")
         .agg(F.count("*").alias("priced_rows"), F.avg("sale_price").alias("avg_price"))
     )
@@ -46,7 +46,7 @@ def keep_price_history(updates: DataFrame, table: StreamTable) -> DataStreamWrit
     The stored table is the only state. Arrival order and repeated batches do not affect it.
     """
     return table.per_batch(
-        filter_known(type_observations(updates), *VISIT),
+        add_year_month(complete(parse_columns(updates), *VISIT), "collected_on"),
         lambda batch, _: revise_history(batch, table.path, VISIT_HISTORY, _one_per_visit),
     )
 
@@ -66,7 +66,7 @@ def price_alerts(updates: DataFrame, bands: DataFrame) -> DataFrame:
     """
     price = F.col("sale_price")
     return (
-        priced(type_observations(updates), "station_id")
+        priced(parse_columns(updates), "station_id")
         .join(bands, list(SERIES))
         .where((F.col("collected_on") > F.col("base_date")) & ~price.between(bands.low, bands.high))
         .select("received_at", *VISIT, price, "base_date", "base_price")
@@ -76,21 +76,24 @@ def price_alerts(updates: DataFrame, bands: DataFrame) -> DataFrame:
 
 def stream_weekly_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's weekly mean price after all bronze rows have been streamed in."""
-    bronze, table = read_table(spark, data_dir, "survey_rows"), StreamTable.scratch(spark)
+    columns, table = ("product", "collected_on", "sale_price"), StreamTable.scratch(spark)
+    bronze = read_table(spark, data_dir, "survey_rows").select(*columns)
     backfill(bronze, partial(keep_weekly_prices, table=table))
     return table.read(spark, weekly_totals(bronze).schema)
 
 
 def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the delivered visits after they have arrived out of order."""
-    table = StreamTable.scratch(spark)
-    backfill(read_table(spark, data_dir, "survey_updates"), partial(keep_price_history, table=table))
+    columns, table = ("delivery_no", *VISIT, "sale_price"), StreamTable.scratch(spark)
+    updates = read_table(spark, data_dir, "survey_updates").select(*columns)
+    backfill(updates, partial(keep_price_history, table=table))
     return table.read(spark, VISIT_HISTORY).drop("delivery_no", *MONTH)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by delivered prices more than 15% from the station's last loaded price."""
     updates, alerts = read_table(spark, data_dir, "survey_updates"), StreamTable.scratch(spark)
-    bands = write_snapshot(alert_bands(read_observations(spark, data_dir)), f"{alerts.folder}/bands")
+    loaded = read_observations(spark, data_dir)
+    bands = write_snapshot(alert_bands(loaded), f"{alerts.folder}/bands")
     backfill(updates, lambda stream: alerts.appending(price_alerts(stream, bands)))
     return alerts.read(spark, price_alerts(updates, bands).schema)

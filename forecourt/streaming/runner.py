@@ -1,7 +1,7 @@
 """What the streaming jobs share: their output tables, and ways to feed and run them.
 
-A job is a function from a streaming DataFrame to unstarted writers, so the caller chooses the source
-and the trigger. Every job writes in such a way that a batch which Spark repeats counts once.
+A job is a function from a streaming DataFrame to an unstarted writer, so the caller chooses the
+source and the trigger. Every job writes in such a way that a batch which Spark repeats counts once.
 """
 
 from collections.abc import Callable, Sequence
@@ -54,7 +54,9 @@ class StreamTable:
         """Hand each batch and its number to `write`, which must be safe to repeat."""
         return self._writer(stream).outputMode(mode).foreachBatch(write)
 
-    def upserting(self, totals: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataStreamWriter:
+    def upserting(
+        self, totals: DataFrame, keys: Sequence[str], by: Sequence[str]
+    ) -> DataStreamWriter:
         """Store the rows of a streaming aggregation that each batch changes."""
         return self.per_batch(
             totals, lambda changed, _: upsert(checkpoint(changed), self.path, keys, by), "update"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.dates import utc_midnight
-from forecourt.observations import current_stations, read_observations, type_observations
+from forecourt.observations import complete, current_stations, parse_columns, read_observations
 from forecourt.operators.columns import conform_columns, filter_known
 from forecourt.plans.station_merge import SHARD, add_shard
 from forecourt.schema import STATION_COLUMNS, layout
@@ -38,7 +38,7 @@ def absorb_stations(observations: DataFrame, table: StreamTable) -> None:
 
 def keep_stations(updates: DataFrame, table: StreamTable) -> DataStreamWriter:
     """Keep a stored station table current from arriving raw rows."""
-    typed = type_observations(updates)
+    typed = parse_columns(updates)
     return table.per_batch(typed, lambda batch, _: absorb_stations(batch, table))
 
 
@@ -47,7 +47,7 @@ def route_sessions(bronze: DataFrame, max_gap_days: int = 21) -> DataFrame:
     # The extra half day keeps a gap of exactly `max_gap_days` inside, also across a clock change.
     session = F.session_window(utc_midnight("collected_on"), f"{max_gap_days} days 12 hours")
     return (
-        filter_known(type_observations(bronze), "station_id", "collected_on")
+        complete(parse_columns(bronze), "station_id", "collected_on")
         .groupBy("station_id", session)
         .agg(
             F.min("collected_on").alias("first_date"),
@@ -78,6 +78,7 @@ def stream_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_survey_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods during which each station was on the route, from streamed rows."""
-    bronze, table = read_table(spark, data_dir, "survey_rows"), StreamTable.scratch(spark)
+    bronze = read_table(spark, data_dir, "survey_rows").select("station_id", "collected_on")
+    table = StreamTable.scratch(spark)
     backfill(bronze, partial(keep_sessions, table=table))
     return table.read(spark, route_sessions(bronze).schema)

@@ -33,9 +33,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def spill(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table, whose size Spark knows instead of estimating it.
+    """Like `checkpoint`, but as a Parquet table: compact, and readable column by column.
 
-    A loop of self-joins needs this, because its size estimates would multiply without end.
+    Spark also knows a table's size, whereas its estimates multiply without end in a loop of joins.
     """
     path = scratch_path(df.sparkSession, "spill")
     df.write.parquet(path)
