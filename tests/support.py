@@ -1,16 +1,109 @@
 """Helpers that build small inputs and compare results."""
 
+import io
 import math
+import zipfile
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.observations import type_observations
+from forecourt.schema import HEADER_NAMES, SURVEY_COLUMNS
 from forecourt.sources.tables import INPUT_SCHEMAS
 
+HEADER = ";".join(HEADER_NAMES.values())
+
+# A station made up for the tests.
+CLEAN_ROW = {
+    "region": "SE",
+    "state": "SP",
+    "city": "CAMPINAS",
+    "station_name": "POSTO ALFA",
+    "station_id": "001",
+    "street": "RUA UM",
+    "street_number": "10",
+    "address_extra": None,
+    "district": "CENTRO",
+    "postal_code": "13000-001",
+    "product": "GASOLINA",
+    "collected_on": "04/01/2021",
+    "sale_price": "4,50",
+    "purchase_price": None,
+    "unit": "R$ / litro",
+    "brand": "BRANCA",
+}
+
+
+def visit(day: str | None, price: str | None = "4,50", **changes) -> dict:
+    """The columns in which a row differs from `CLEAN_ROW`."""
+    return {"collected_on": day, "sale_price": price, **changes}
+
+
+def _frame(spark: SparkSession, rows: Iterable[dict], first: pa.Field, default) -> DataFrame:
+    schema = pa.schema([first, *((name, pa.string()) for name in SURVEY_COLUMNS)])
+    filled = [{first.name: default, **CLEAN_ROW, **row} for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(filled, schema))
+
+
+def bronze(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Raw rows with a file name."""
+    return _frame(spark, rows, pa.field("file_name", pa.string()), "a.csv")
+
+
+def deliveries(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Raw rows with a delivery number."""
+    return _frame(spark, rows, pa.field("delivery_no", pa.int32()), 1)
+
+
+def typed(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Typed observations."""
+    return type_observations(bronze(spark, *rows))
+
+
+def csv_file(*rows: dict) -> bytes:
+    """A well-formed file with the full header."""
+    lines = (";".join({**CLEAN_ROW, **row}[name] or "" for name in SURVEY_COLUMNS) for row in rows)
+    return "\n".join([HEADER, *lines, ""]).encode()
+
+
+def zip_file(members: dict[str, bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """An archive with the members in the given order."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", compression) as archive:
+        for name, content in members.items():
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def fetched(spark: SparkSession, contents: dict[str, bytes]) -> DataFrame:
+    """A table of fetched files."""
+    table = pa.table({"path": list(contents), "content": list(contents.values())})
+    return spark.createDataFrame(table)
+
+
+def data_files(table: Path | str) -> dict[str, set[str]]:
+    """The names of a stored table's data files, by partition folder."""
+    found = {}
+    for path in Path(table).rglob("*.parquet"):
+        folder = path.parent.relative_to(table).as_posix()
+        if not folder.startswith("_"):
+            found.setdefault(folder, set()).add(path.name)
+    return found
+
+
+def rewritten(before: dict[str, set[str]], table: Path | str) -> set[str]:
+    """The partition folders whose files are no longer those of `before`."""
+    return {folder for folder, names in data_files(table).items() if before.get(folder) != names}
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each input table of a data folder."""
@@ -52,3 +145,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(surplus) == len(lacking), f"surplus {surplus[:3]}, lacking {lacking[:3]}"
     for left, right in zip(surplus, lacking):
         assert len(left) == len(right) and all(map(_close, left, right)), f"{left} != {right}"
+
+
+def components(edges: Iterable[tuple]) -> list[set]:
+    """The connected sets of nodes, by merging sets one edge at a time."""
+    found = []
+    for edge in edges:
+        touching = [nodes for nodes in found if not nodes.isdisjoint(edge)]
+        found = [nodes for nodes in found if nodes.isdisjoint(edge)] + [set(edge).union(*touching)]
+    return found
