@@ -10,7 +10,7 @@ from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import percent
 from forecourt.functions.text import column_label
 from forecourt.observations import current_stations, read_observations
-from forecourt.operators.columns import distinct_values, filter_in, filter_known
+from forecourt.operators.columns import distinct_values, evaluate_once, filter_in, filter_known
 from forecourt.sinks.parquet import write_snapshot
 from forecourt.sources.tables import read_table
 from forecourt.workspace import checkpoint, scratch_path
@@ -47,7 +47,7 @@ def yearly_counts(observations: DataFrame, brands: Sequence[str] | None = None)
 
 def last_points(series: DataFrame, label: str, period: str, amount: str) -> DataFrame:
     """Each label's last point that has both a period and an amount."""
-    points = filter_known(series, period, amount).groupBy(label)
+    points = filter_known(evaluate_once(series, period), period, amount).groupBy(label)
     return points.agg(F.max(period).alias(period), F.max_by(amount, period).alias(amount))
 
 

@@ -1,6 +1,6 @@
 """The population of stations: past counts, turnover, concentration and an audit sample."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
@@ -30,25 +30,23 @@ def month_end_counts(observations: DataFrame) -> DataFrame:
     )
     changes = checkpoint(
         filter_known(moves, "moved_in")
-        .groupBy("state", "brand", F.col("moved_in").alias("month_end"))
+        .groupBy("state", "brand", "moved_in")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("seen"))
     )
 
-    numbering = {
-        "month_no": F.row_number().over(Window.orderBy("month_end")),
-        "month_count": F.count("*").over(Window.partitionBy()),
-    }
-    calendar = changes.select("month_end").distinct().withColumns(numbering)
-    group = Window.partitionBy("state", "brand").orderBy("month_no")
+    calendar = changes.agg(F.collect_set("moved_in")).scalar()
+    group = Window.partitionBy("state", "brand").orderBy("moved_in")
+
+    def still_holds(month: Column) -> Column:
+        return (month >= F.col("moved_in")) & (F.isnull("next_move") | (month < F.col("next_move")))
+
     return (
-        changes.join(calendar, "month_end")
-        .withColumn("stations", F.sum("change").over(group))
-        .withColumn("holds_until", F.coalesce(F.lead("month_no").over(group) - 1, "month_count"))
+        changes.withColumn("stations", F.sum("change").over(group))
+        .withColumn("next_move", F.lead("moved_in").over(group))
         .where(F.col("stations") > 0)
-        .withColumn("shown_no", F.explode(F.sequence("month_no", "holds_until")))
-        .withColumn("seen_in_month", F.expr("IF(shown_no = month_no, seen, 0)"))
-        .drop("month_end")
-        .join(calendar.select("month_end", F.col("month_no").alias("shown_no")), "shown_no")
+        .withColumn("calendar", calendar)
+        .withColumn("month_end", F.explode(F.filter("calendar", still_holds)))
+        .withColumn("seen_in_month", F.expr("IF(month_end = moved_in, seen, 0)"))
         .select("month_end", "state", "brand", "stations", "seen_in_month")
     )
 

@@ -11,7 +11,7 @@ from forecourt.analytics import dashboard
 from forecourt.lake import Lake
 from forecourt.plans.gold import rebuild_gold
 from forecourt.plans.landing import land_files
-from forecourt.plans.load import run_load
+from forecourt.plans.load import run_load, run_manifests
 from forecourt.plans.publish import send_gold
 from forecourt.plans.resume import finished_files, load_new_files
 from forecourt.plans.silver import ingest_folder
@@ -25,6 +25,13 @@ from forecourt.sources.raw_files import with_endings
 from forecourt.sources.tables import read_stored
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take the fetched files that the manifests name all the way to the warehouse."""
+    manifests, files = read_manifest_files(spark, args.manifests), spark.read.parquet(args.fetched)
+    run_manifests(manifests, files, Lake.under(args.lake), Warehouse.from_settings(spark))
+    return _verdicts(spark, args)
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill the landing folder with the fetched files that the manifests name."""
     entries = manifest_entries(read_manifest_files(spark, args.manifests))
@@ -86,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
+    command("run", _run, "manifests", "fetched", "lake")
     command("land", _land, "manifests", "fetched", "landing")
     command("load", _load, "landing", "lake")
     command("update", _update, "landing", "lake")

@@ -3,20 +3,21 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -24,20 +25,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if they are absent."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.createNewFile(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's parents."""
-    system, location = _resolve(spark, source)
-    _, destination = _resolve(spark, target)
+    system, location = resolve(spark, source)
+    _, destination = resolve(spark, target)
     system.mkdirs(destination.getParent())
     if not system.rename(location, destination):
         raise OSError(f"Could not move {source} to {target}.")

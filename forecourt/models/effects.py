@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.observations import read_observations, weekly_lows
 from forecourt.operators.skew import Lookup
 from forecourt.schema import SERIES
+from forecourt.session import shuffle_tasks
 from forecourt.workspace import checkpoint
 
 _WEEK = ("product", "week_start")
@@ -20,7 +21,7 @@ def station_effects(observations: DataFrame, iterations: int = 10) -> DataFrame:
     cells = (
         weekly_lows(observations)
         .select(*SERIES, "week_start", F.log("sale_price").alias("y"))
-        .repartition(*SERIES)
+        .repartition(shuffle_tasks(observations.sparkSession), *SERIES)
         .sortWithinPartitions(*SERIES)
         .persist()
     )

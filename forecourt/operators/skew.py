@@ -4,9 +4,10 @@ import copy
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.session import shuffle_tasks
 from forecourt.workspace import checkpoint
 
 # Session settings that override the limits below. They choose between plans, never between results.
@@ -18,10 +19,6 @@ _MAX_CROWDED_KEYS = 100_000
 _MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
     """An inner or left-sided join in which null is a key like any other."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -41,7 +38,7 @@ def crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     if setting := spark.conf.get(CROWDED_ROWS_SETTING, None):
         threshold = F.lit(int(setting))
     else:
-        task_rows = sizes.agg(F.sum(rows)).scalar() / _shuffle_tasks(spark)
+        task_rows = sizes.agg(F.sum(rows)).scalar() / shuffle_tasks(spark)
         threshold = F.greatest(task_rows / 2, F.lit(_MIN_CROWDED_ROWS))
     largest = sizes.where(rows > threshold).orderBy(rows.desc()).limit(_MAX_CROWDED_KEYS)
     crowded = checkpoint(largest.select(*keys))
@@ -58,7 +55,7 @@ def repeat_rows(df: DataFrame, times: str, chunk_rows: int = _MIN_CROWDED_ROWS)
     copies = F.least(F.col(times) - F.col("_start"), F.lit(chunk_rows)).cast("int")
     # An explicit count, because adaptive execution would merge the tiny, unexpanded chunks again.
     return (
-        chunks.repartition(_shuffle_tasks(df.sparkSession), *chunks.columns)
+        chunks.repartition(shuffle_tasks(df.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
         .drop(times, "_start", "_copy")
     )

@@ -15,11 +15,10 @@ from pyspark.sql.types import StructType
 from forecourt import filesystem
 from forecourt.lake import Lake
 from forecourt.observations import read_updates
-from forecourt.operators.columns import conform_columns
 from forecourt.operators.quantiles import histogram
 from forecourt.operators.skew import Lookup, join_on
 from forecourt.plans.silver import control_totals, write_silver
-from forecourt.schema import MONTH, SILVER
+from forecourt.schema import MONTH, SILVER, TRACED_SILVER
 from forecourt.sinks.parquet import append_rows, in_partitions, partitions_of
 from forecourt.sources.tables import read_stored, read_table
 from forecourt.workspace import checkpoint
@@ -28,7 +27,7 @@ ROWS_PER_FILE = 1_000_000
 _WORK_FOLDER = "_compaction"
 
 
-def file_usage(spark: SparkSession, path: str, schema: StructType = SILVER) -> DataFrame:
+def file_usage(spark: SparkSession, path: str, schema: StructType = TRACED_SILVER) -> DataFrame:
     """The `row_count` and number of data `files` of each month. No data column is read."""
     files = histogram(spark.read.schema(schema).parquet(path), *MONTH, "_metadata.file_path")
     months = files.groupBy(*MONTH)
@@ -58,7 +57,10 @@ def recover(spark: SparkSession, path: str) -> None:
 
 
 def compact(
-    spark: SparkSession, path: str, schema: StructType = SILVER, rows_per_file: int = ROWS_PER_FILE
+    spark: SparkSession,
+    path: str,
+    schema: StructType = TRACED_SILVER,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Rewrite the months that have more files than their rows need; return the usage before."""
     recover(spark, path)
@@ -90,10 +92,10 @@ def compact(
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each delivery to silver, compact it, and give totals and file counts per month."""
     path, updates = Lake.scratch(spark).silver, read_updates(spark, data_dir)
-    write_silver(read_table(spark, data_dir, "survey_rows").drop("file_name"), path)
+    write_silver(read_table(spark, data_dir, "survey_rows"), path)
     for delivery in partitions_of(updates, ["delivery_no"]):
         rows = updates.where(F.col("delivery_no") == int(delivery))
-        append_rows(conform_columns(rows, SILVER), path, MONTH)
+        append_rows(rows.drop("received_at"), path, MONTH)
 
     before = compact(spark, path).select(*MONTH, F.col("files").alias("files_before"))
     after = file_usage(spark, path).select(*MONTH, F.col("files").alias("files_after"))

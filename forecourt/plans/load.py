@@ -18,11 +18,6 @@ from forecourt.sources.raw_files import loadable_records, read_source_files, wit
 from forecourt.sources.tables import read_table
 
 
-def listed_files(manifests: DataFrame, files: DataFrame) -> DataFrame:
-    """The CSV and ZIP files that a manifest names, each once however often it is named."""
-    return with_endings(files).join(manifest_entries(manifests).select("path"), "path", "left_semi")
-
-
 def run_load(files: DataFrame, lake: Lake, warehouse: Warehouse | None = None) -> None:
     """Check files, load them into silver, rebuild gold and, given a warehouse, publish it.
 
@@ -39,6 +34,14 @@ def run_load(files: DataFrame, lake: Lake, warehouse: Warehouse | None = None) -
         send_gold(spark, lake, warehouse)
 
 
+def run_manifests(
+    manifests: DataFrame, files: DataFrame, lake: Lake, warehouse: Warehouse | None = None
+) -> None:
+    """The whole load of the CSV and ZIP files that manifests name. Each is loaded once."""
+    listed = manifest_entries(manifests).select("path")
+    run_load(with_endings(files).join(listed, "path", "left_semi"), lake, warehouse)
+
+
 def ingest_passing_files(files: DataFrame, lake: Lake) -> DataFrame:
     """Load only the files that pass every rule but the row count; return each file's fate."""
     outcomes = record_outcomes(check_files(files), lake.outcomes)
@@ -63,9 +66,9 @@ def ingest_passing_files(files: DataFrame, lake: Lake) -> DataFrame:
 def survey_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load of the manifests' files into an empty lake; return what was published."""
     manifests = read_table(spark, data_dir, "manifests")
-    files = listed_files(manifests, read_table(spark, data_dir, "source_files"))
+    files = read_table(spark, data_dir, "source_files")
     warehouse = Warehouse.configured_or_scratch(spark)
-    run_load(files, Lake.scratch(spark), warehouse)
+    run_manifests(manifests, files, Lake.scratch(spark), warehouse)
     return published_history(spark, warehouse)
 
 

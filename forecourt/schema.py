@@ -23,6 +23,14 @@ HEADER_NAMES = {
 }
 SURVEY_COLUMNS = tuple(HEADER_NAMES)
 
+# The same names for a warehouse, with those of the three columns that the history adds.
+PUBLISHED_HEADER_NAMES = {
+    **HEADER_NAMES,
+    "prev_sale_price": "Valor de Venda Anterior",
+    "prev_collected_on": "Data da Coleta Anterior",
+    "days_since_prev": "Dias entre Coletas",
+}
+
 # Columns that every record is expected to fill.
 REQUIRED_COLUMNS = (
     "region",
@@ -80,6 +88,8 @@ def layout(*columns: str) -> StructType:
 
 SILVER = layout(*SURVEY_COLUMNS, *MONTH)
 SOURCED_SILVER = layout("path", *SURVEY_COLUMNS, *MONTH)
+# Silver with every column in which a job may note where a row came from. Rewrites keep them all.
+TRACED_SILVER = layout(*SURVEY_COLUMNS, "path", "file_name", "delivery_no", *MONTH)
 HISTORY = layout(*SURVEY_COLUMNS, *MONTH, *LAG_COLUMNS)
 STATIONS = layout(*STATION_COLUMNS)
 PUBLISHED_HISTORY = layout(

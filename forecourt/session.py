@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     # Adaptive execution sizes the output files and splits skewed shuffle partitions.
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +16,11 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state that never expires, such as the rows seen so far, must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -22,7 +29,7 @@ _SETTINGS = {
 def _single_machine(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_SETTING: str(cores),
         # Price rows compress about twentyfold, so the usual floors of 4 MB per scan task and
         # 1 MB per shuffle task would leave most cores idle on a small table.
         "spark.sql.files.openCostInBytes": "256k",
@@ -30,6 +37,15 @@ def _single_machine(cores: int) -> dict[str, str]:
     }
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution cannot choose, as for stream state.
+
+    It is the session's setting, but on a single machine no more than its cores.
+    """
+    tasks, context = int(spark.conf.get(SHUFFLE_SETTING)), spark.sparkContext
+    return min(tasks, context.defaultParallelism) if context.master.startswith("local") else tasks
+
+
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -4,7 +4,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from forecourt import filesystem
 from forecourt.operators.skew import Lookup
 from forecourt.sources.tables import read_stored
 
@@ -16,6 +18,14 @@ def _writer(df: DataFrame, by: Sequence[str], overwrite_mode: str) -> DataFrameW
     return writer.partitionBy(*by)
 
 
+def _require_folders_by(df: DataFrame, path: str, column: str) -> None:
+    """Refuse to mix two folder layouts in one table, which Spark could no longer read."""
+    for name in filesystem.child_names(df.sparkSession, path):
+        key, is_partition, _ = name.partition("=")
+        if is_partition and key != column:
+            raise ValueError(f"{path} is stored in folders by {key}, not by {column}.")
+
+
 def write_snapshot(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole table, optionally in folders `by` some columns, and return it as stored."""
     _writer(df, by, "static").parquet(path)
@@ -27,11 +37,13 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
 
     Spark swaps the folders only after every task has finished, so `df` may read the same table.
     """
+    _require_folders_by(df, path, by[0])
     _writer(df, by, "dynamic").parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+def append_rows(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Add files to a table. Unlike the other writers, repeating this repeats the rows."""
+    _require_folders_by(df, path, by[0])
     _writer(df, by, "static").mode("append").parquet(path)
 
 
@@ -40,6 +52,7 @@ def append_load(df: DataFrame, path: str, load_no: int, by: Sequence[str] = ())
 
     A second attempt under the same number replaces whatever the first one left.
     """
+    _require_folders_by(df, path, "load_no")
     _writer(df, by, "static").parquet(f"{path}/load_no={load_no}")
 
 
@@ -58,15 +71,22 @@ def in_partitions(labels: Collection[str], by: Sequence[str]) -> Column:
     return partition_label(by).isin(list(labels))
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], by: Sequence[str]) -> None:
+def upsert(
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    by: Sequence[str],
+    schema: StructType | None = None,
+) -> None:
     """Replace all stored rows of each key in `changes`, and insert the keys that are new.
 
     A key must determine its partition. Only the partitions with a change are read and rewritten.
+    `schema` is the table's, if it has more columns than the changes bring.
     """
     columns = list(dict.fromkeys([*keys, *by]))
     changed = Lookup(changes.select(*columns).distinct(), columns)
     touched = partitions_of(changed.table, by)
     if touched:
-        stored = read_stored(changes.sparkSession, path, changes.schema)
+        stored = read_stored(changes.sparkSession, path, schema or changes.schema)
         kept = changed.attach(stored.where(in_partitions(touched, by)), "left_anti")
-        overwrite_partitions(kept.unionByName(changes), path, by)
+        overwrite_partitions(kept.unionByName(changes, allowMissingColumns=True), path, by)

@@ -1,17 +1,20 @@
 """Replacing tables in a relational warehouse."""
 
 import logging
+import os
 import re
 import string
-import tempfile
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField
 
+from forecourt import filesystem
+from forecourt.schema import PUBLISHED_HEADER_NAMES
 from forecourt.workspace import scratch_path
 
 log = logging.getLogger(__name__)
@@ -108,9 +111,9 @@ class CatalogTarget:
         return spark.table(table)
 
 
-def embedded_database(spark: SparkSession) -> JdbcTarget:
-    """A new Derby database inside this JVM: no server, and no use beyond a single process."""
-    folder = tempfile.mkdtemp(prefix="forecourt-warehouse-")
+def embedded_database(spark: SparkSession, folder: str) -> JdbcTarget:
+    """A Derby database in a local folder. It needs no server, and only this JVM can reach it."""
+    filesystem.make_folder(spark, f"file:{folder}")
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     return JdbcTarget(f"jdbc:derby:{folder}/db;create=true")
@@ -118,17 +121,33 @@ def embedded_database(spark: SparkSession) -> JdbcTarget:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the two gold tables are published, and under which names."""
+    """Where the two gold tables are published, and under which names.
+
+    With `header_names` the columns are called as in the files, for SQL that expects those names.
+    """
 
     target: JdbcTarget | CatalogTarget
     history_table: str = "price_history"
     stations_table: str = "stations"
+    header_names: bool = False
+
+    def replace(self, df: DataFrame, table: str) -> None:
+        """Create a table or replace it in full."""
+        self.target.replace(df.toDF(*map(self._column_name, df.columns)), table)
+
+    def read(self, spark: SparkSession, table: str, split_by: StructField) -> DataFrame:
+        """Read a published table, in parallel parts by one of its columns."""
+        column = StructField(self._column_name(split_by.name), split_by.dataType)
+        return self.target.read(spark, table, column)
+
+    def _column_name(self, name: str) -> str:
+        return PUBLISHED_HEADER_NAMES[name] if self.header_names else name
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Self | None:
         """The warehouse that the session's `spark.forecourt.warehouse.*` settings name, if any.
 
-        They are `url`, `historyTable` and `stationsTable`; any others are JDBC options.
+        They are `url`, `historyTable`, `stationsTable` and `headerNames`; others are JDBC options.
         """
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
@@ -139,16 +158,21 @@ class Warehouse:
             return None
         history = settings.pop("historyTable", cls.history_table)
         stations = settings.pop("stationsTable", cls.stations_table)
-        return cls(JdbcTarget(settings.pop("url"), settings), history, stations)
+        header_names = settings.pop("headerNames", "false").lower() == "true"
+        return cls(JdbcTarget(settings.pop("url"), settings), history, stations, header_names)
 
     @classmethod
     def configured_or_scratch(cls, spark: SparkSession) -> Self:
-        """The warehouse of the settings, or else a new and empty one for a trial run."""
+        """The warehouse of the settings, or else a new and empty one for a trial run.
+
+        That is an embedded database if Spark runs in one process, and catalog tables otherwise.
+        """
         if configured := cls.from_settings(spark):
             return configured
         log.info("%surl is not set: publishing to a scratch warehouse", SETTINGS_PREFIX)
-        if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            return cls(embedded_database(spark))
-        suffix = uuid.uuid4().hex
-        target = CatalogTarget(scratch_path(spark, "warehouse"))
+        folder = scratch_path(spark, "warehouse")
+        is_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if is_one_process and urlsplit(folder).scheme in ("", "file"):
+            return cls(embedded_database(spark, os.path.abspath(urlsplit(folder).path)))
+        target, suffix = CatalogTarget(folder), uuid.uuid4().hex
         return cls(target, f"{cls.history_table}_{suffix}", f"{cls.stations_table}_{suffix}")

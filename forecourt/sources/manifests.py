@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import base_name, batch_name, file_type
+from forecourt.operators.columns import evaluate_once
 from forecourt.sources.tables import read_table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,17 +20,21 @@ def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _members(body: Column) -> Column:
-    """The members of a JSON object as a map, or null if `body` is anything else.
+def _objects(manifests: DataFrame) -> DataFrame:
+    """The manifests whose body is a valid JSON object, with its `members` as a map of texts.
 
     Spark's reader turns every JSON value into text and stops after the first one. So each string
     is given a leading mark, which tells it from a number or an object, and an end marker is parsed
     after the body, which shows that nothing was left over.
     """
-    marked = F.regexp_replace(body, _JSON_STRING, f'"{_TEXT_MARK}$1"')
+    marked = F.regexp_replace("body", _JSON_STRING, f'"{_TEXT_MARK}$1"')
     document = F.concat(F.lit("["), marked, F.lit(f', {{"{_END_MARK}": ""}}]'))
     parsed = F.from_json(document, "ARRAY<MAP<STRING, STRING>>", _STRICT_JSON)
-    return F.when(F.map_contains_key(F.get(parsed, 1), _END_MARK), F.get(parsed, 0))
+    return (
+        evaluate_once(manifests.withColumn("parsed", parsed), "parsed")
+        .where(F.map_contains_key(F.get("parsed", 1), _END_MARK))
+        .select("manifest_id", F.get("parsed", 0).alias("members"))
+    )
 
 
 def _text(value: Column) -> Column:
@@ -43,23 +48,22 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
     Bodies that are not valid JSON objects give no rows, nor do periods whose value is not an
     object. If a period is given twice the last one counts. Nothing is shuffled.
     """
-    members = manifests.select("manifest_id", _members(F.col("body")).alias("members"))
-    periods = members.select(
+    backwards = _objects(manifests).select(
         "manifest_id",
-        F.reverse(F.map_keys("members")).alias("keys"),
-        F.posexplode(F.reverse(F.map_entries("members"))).alias("place", "member"),
+        F.reverse(F.map_keys("members")).alias("periods"),
+        F.reverse(F.map_values("members")).alias("values"),
     )
-    period, value = F.col("member.key"), F.col("member.value")
-    is_last = F.array_position("keys", period) == F.col("place") + 1
-    entry = F.from_json(value, f"`{_TEXT_MARK}path` STRING, `{_TEXT_MARK}name` STRING")
+    period, value = F.get("periods", "place"), F.col("value")
+    is_last = F.array_position("periods", period) == F.col("place") + 1
+    fields = {name: _text(F.col("entry")[_TEXT_MARK + name]) for name in ("path", "name")}
+    entry = F.from_json(value, ", ".join(f"`{_TEXT_MARK}{name}` STRING" for name in fields))
     return (
-        periods.where(is_last & value.startswith("{"))
-        .select(
-            "manifest_id",
-            _text(period).alias("period"),
-            *(_text(entry[_TEXT_MARK + field]).alias(field) for field in ("path", "name")),
-        )
+        backwards.select("*", F.posexplode("values").alias("place", "value"))
+        .where(is_last & value.startswith("{"))
+        .select("manifest_id", _text(period).alias("period"), entry.alias("entry"))
+        .withColumns(fields)
         .withColumns({"file_type": file_type("path"), "batch": batch_name("name")})
+        .drop("entry")
     )
 
 

@@ -10,10 +10,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from forecourt import filesystem
+from forecourt.session import SHUFFLE_SETTING, shuffle_tasks
 from forecourt.sinks.parquet import upsert
 from forecourt.sources.tables import read_stored
 from forecourt.workspace import checkpoint, scratch_path
@@ -63,10 +64,22 @@ class StreamTable:
         )
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    # A new stream takes its number of state stores from this setting, and keeps it for good.
+    configured = spark.conf.get(SHUFFLE_SETTING)
+    spark.conf.set(SHUFFLE_SETTING, shuffle_tasks(spark))
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, configured)
+
+
 def run_available(stream: DataFrame, *jobs: Job) -> None:
     """Start jobs from their stored progress, let them work off what has arrived, and stop."""
-    queries = [job(stream).trigger(availableNow=True).start() for job in jobs]
+    queries = []
     try:
+        for job in jobs:
+            queries.append(_start(job(stream), stream.sparkSession))
         for query in queries:
             query.awaitTermination()
     finally:

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,7 +38,11 @@ def spill(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table: compact, and readable column by column.
 
     Spark also knows a table's size, whereas its estimates multiply without end in a loop of joins.
+    The folder that this call makes is removed when the application ends.
     """
-    path = scratch_path(df.sparkSession, "spill")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, "spill")
+    df.write.mode("errorifexists").parquet(path)
+    system, own_folder = filesystem.resolve(spark, path)
+    system.deleteOnExit(own_folder)
+    return spark.read.schema(df.schema).parquet(path)

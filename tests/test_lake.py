@@ -12,7 +12,6 @@ from forecourt.observations import type_observations
 from forecourt.operators.columns import conform_columns
 from forecourt.plans.compaction import compact, compact_silver
 from forecourt.plans.deliveries import (
-    CORRECTED_SILVER,
     correct_weekly_prices,
     merge_corrections,
     replace_delivered_months,
@@ -22,8 +21,8 @@ from forecourt.plans.gold import write_history
 from forecourt.plans.history_updates import revise_history
 from forecourt.plans.silver import write_silver, write_with_quarantine
 from forecourt.plans.station_merge import merge_stations
-from forecourt.schema import HISTORY, MONTH, SILVER
-from forecourt.sinks.parquet import append_rows
+from forecourt.schema import HISTORY, MONTH, SILVER, TRACED_SILVER
+from forecourt.sinks.parquet import append_load, append_rows
 from forecourt.sources.tables import between_dates, read_stored
 from forecourt.statements import statement
 from tests.support import (
@@ -55,6 +54,10 @@ def lake(spark, tmp_path) -> Lake:
     return lake
 
 
+def append(spark, lake, *rows) -> None:
+    append_rows(conform_columns(typed(spark, *rows), SILVER), lake.silver, MONTH)
+
+
 def one_by_one_and_the_last_twice(spark) -> list:
     return [deliveries(spark, *CORRECTIONS).where(F.col("delivery_no") == n) for n in (1, 2, 2)]
 
@@ -106,12 +109,27 @@ def test_corrections_replace_only_their_visits(spark, lake):
     for delivery in one_by_one_and_the_last_twice(spark):
         merge_corrections(delivery, lake)
     assert rewritten(before, lake.silver) == {JANUARY}
-    january = read_stored(spark, lake.silver, CORRECTED_SILVER).where("month = 1")
+    january = read_stored(spark, lake.silver, TRACED_SILVER).where("month = 1")
     expected = [(7.0, 2), (7.0, 2), (4.5, None), (6.0, 1)]
     assert_same_rows(january.select("sale_price", "delivery_no"), expected)
     assert rows_of(spark.read.parquet(lake.rejected_rows).select("sale_price")) == [("8",)]
 
 
+def test_rewrites_keep_the_source_of_each_row(spark, tmp_path):
+    lake = Lake.under(str(tmp_path))
+    write_silver(bronze(spark, *STORED).withColumn("path", F.lit("in/a.csv")), lake.silver)
+    merge_corrections(deliveries(spark, visit("20/01/2021")), lake)
+    append(spark, lake, visit("21/01/2021"))
+    compact(spark, lake.silver)
+    sources = read_stored(spark, lake.silver, TRACED_SILVER).groupBy("path", "file_name").count()
+    assert_same_rows(sources, [("in/a.csv", "a.csv", len(STORED)), (None, None, 2)])
+
+
+def test_folder_layouts_are_never_mixed(spark, lake):
+    with pytest.raises(ValueError, match="by year, not by load_no"):
+        append_load(typed(spark, *STORED), lake.silver, 1, MONTH)
+
+
 def test_weekly_figures_follow_corrections(spark, tmp_path):
     store_weekly_prices(typed(spark, *STORED), str(tmp_path))
     before = data_files(tmp_path / "weeks")
@@ -155,10 +173,6 @@ def test_compact_silver(spark, rough_dir, rough_db):
     assert {row[6] for row in result} == {1}
 
 
-def append(spark, lake, *rows) -> None:
-    append_rows(conform_columns(typed(spark, *rows), SILVER), lake.silver, MONTH)
-
-
 def test_compaction_rewrites_only_scattered_months_to_the_size_asked(spark, lake):
     for _ in range(3):
         append(spark, lake, *[visit("09/01/2021")] * 50)

@@ -96,7 +96,7 @@ def test_held_files_are_listed_with_their_failed_rules(spark, tmp_path):
 
 
 def test_a_second_run_changes_no_row_and_adds_to_the_check_history(spark, tmp_path):
-    lake, warehouse = Lake.under(str(tmp_path)), Warehouse(embedded_database(spark))
+    lake, warehouse = Lake.under(str(tmp_path)), Warehouse(embedded_database(spark, str(tmp_path)))
 
     def run(files: dict) -> list[list[tuple]]:
         run_load(fetched(spark, files), lake, warehouse)
@@ -152,6 +152,7 @@ def test_command_line_from_manifest_to_dashboard(spark, data_dir, tmp_path, monk
     assert run("land @manifest.json @fetched @landing").count("landed") == 3
     assert run("land @manifest.json @fetched @landing").count("present") == 3
     assert "narrow" in run("load @landing @lake")
+    assert "broken" in run("run @manifest.json @fetched @direct_lake")
     assert run("update @landing @ledger_lake").count("loaded") == 2
     assert "b.csv" in run("ingest @landing @plain_lake")
     run("dashboard @lake --products GASOLINA --out @panels")

@@ -8,12 +8,12 @@ from forecourt.plans.publish import publish_stations
 from forecourt.schema import SILVER
 from forecourt.sinks.warehouse import SETTINGS_PREFIX, CatalogTarget, Warehouse, embedded_database
 from forecourt.statements import statement
-from tests.support import assert_same_rows, typed, visit
+from tests.support import HEADER, assert_same_rows, typed, visit
 
 
 @pytest.fixture(scope="module")
-def database(spark):
-    return embedded_database(spark)
+def database(spark, tmp_path_factory):
+    return embedded_database(spark, str(tmp_path_factory.mktemp("warehouse")))
 
 
 @pytest.fixture
@@ -47,6 +47,15 @@ def test_values_survive_in_either_target(spark, database, rows, tmp_path, split_
         assert_same_rows(target.read(spark, "prices", SILVER[split_by]), rows)
 
 
+@pytest.mark.parametrize("split_by", ["collected_on", "station_id"])
+def test_columns_can_keep_their_header_names(spark, database, rows, split_by):
+    warehouse, observations = Warehouse(database, header_names=True), rows.drop("year", "month")
+    warehouse.replace(observations, "prices")
+    published = warehouse.read(spark, "prices", SILVER[split_by])
+    assert ";".join(published.columns) == HEADER
+    assert_same_rows(published, observations)
+
+
 def test_repeated_tasks_do_not_double_rows(spark, database, rows, monkeypatch):
     double_the_first_loads(monkeypatch, 1)
     database.replace(rows, "prices")
