@@ -5,7 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *\z"
+# A whole part of more than 308 digits would turn into an infinite double.
+_DECIMAL = r"\A *[+-]?(?:\d{1,308}(?:[.,]\d*)?|[.,]\d+) *\z"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 

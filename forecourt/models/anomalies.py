@@ -16,7 +16,6 @@ from forecourt.functions.numbers import array_median
 from forecourt.observations import priced, read_observations
 from forecourt.operators.quantiles import histogram, quantile
 from forecourt.operators.skew import Lookup, join_on
-from forecourt.operators.windows import running_total
 from forecourt.schema import SERIES, VISIT
 from forecourt.sinks.parquet import write_snapshot
 from forecourt.workspace import scratch_path, spill
@@ -89,7 +88,7 @@ def fit_tails(deviations: DataFrame) -> DataFrame:
 
 
 def rank_anomalies(deviations: DataFrame, tails: DataFrame) -> DataFrame:
-    """Add each price's `anomaly_score` and its `review_rank`, 1 for the most suspicious."""
+    """Add each price's `anomaly_score` and `review_rank`: 1 for the worst, shared on ties."""
     curves = {view: [0.0] * _BINS for view in VIEWS}
     for view, place, surprise in sorted(tails.take(len(VIEWS) * _BINS)):
         curves[view][place:] = [surprise] * (_BINS - place)
@@ -97,11 +96,12 @@ def rank_anomalies(deviations: DataFrame, tails: DataFrame) -> DataFrame:
         F.coalesce(F.get(F.lit(curve), _bin(F.col(view))), F.lit(_NEUTRAL_SURPRISE))
         for view, curve in curves.items()
     )
-    scored = deviations.withColumn("rank_key", -score)
-    section = F.floor(F.col("rank_key") * 1000)
-    ranked = running_total(scored, [], ["rank_key", *_POINT], F.lit(1), section)
-    rank = (F.col("total_before") + 1).alias("review_rank")
-    return ranked.select(*deviations.columns, (-F.col("rank_key")).alias("anomaly_score"), rank)
+    # Three decimals leave some tens of thousands of different scores, and only those are sorted.
+    scored = deviations.withColumn("anomaly_score", F.floor(score * 1000) / 1000)
+    at_least = F.sum("row_count").over(Window.orderBy(F.desc("anomaly_score")))
+    rank = (at_least - F.col("row_count") + 1).alias("review_rank")
+    ranks = histogram(scored, "anomaly_score").select("anomaly_score", rank)
+    return Lookup(ranks, ["anomaly_score"]).attach(scored)
 
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

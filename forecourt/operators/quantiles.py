@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.windows import running_total
+from forecourt.operators.skew import Lookup
+from forecourt.workspace import spill
 
 # Sections per unit of the natural logarithm: neighbours differ by about 0.006%.
 _SECTIONS_PER_LOG_UNIT = 2**14
@@ -32,20 +33,28 @@ def most_frequent(value: Column, count: Column) -> Column:
     return F.min(F.when(value.isNotNull(), ranked))["value"]
 
 
+def _at_the_middle(counts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+    """The one or two counts that hold the middle of `_total` rows, after `_below` earlier ones."""
+    count = F.col("row_count")
+    earlier = F.sum(count).over(Window.partitionBy(*within).orderBy(order)) - count
+    placed = counts.withColumn("_below", F.col("_below") + earlier)
+    return placed.where(F.col("_total").between(2 * F.col("_below"), 2 * (F.col("_below") + count)))
+
+
 def distributed_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact `median` and total `row_count` per key of positive values with a `row_count`.
 
-    The values are ranked in narrow logarithmic sections, so a key of any size is spread over many
-    tasks and only its one or two middle values reach the last aggregation.
+    The values are first only counted, in narrow logarithmic sections. Then just the distinct values
+    of the section that holds a key's middle are shuffled and sorted.
     """
-    section = F.floor(F.log(value) * _SECTIONS_PER_LOG_UNIT)
-    ranked = running_total(counts, keys, [value], F.col("row_count"), section)
-    below, through = F.col("total_before"), F.col("total_before") + F.col("row_count")
+    section, rows = [*keys, "_section"], F.sum("row_count").alias("row_count")
+    values = spill(counts.withColumn("_section", F.floor(F.log(value) * _SECTIONS_PER_LOG_UNIT)))
+    start = {"_below": F.lit(0), "_total": F.sum("row_count").over(Window.partitionBy(*keys))}
+    middle = _at_the_middle(values.groupBy(*section).agg(rows).withColumns(start), keys, "_section")
+    nearby = Lookup(middle.drop("row_count"), section).attach(values)
+    distinct = nearby.groupBy(*section, *start, value).agg(rows)
     return (
-        ranked.where(F.col("key_total").between(2 * below, 2 * through))
+        _at_the_middle(distinct, section, value)
         .groupBy(*keys)
-        .agg(
-            F.max("key_total").alias("row_count"),
-            ((F.min(value) + F.max(value)) / 2).alias("median"),
-        )
+        .agg(F.max("_total").alias("row_count"), F.avg(value).alias("median"))
     )

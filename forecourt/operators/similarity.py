@@ -1,7 +1,6 @@
 """Exact searches for similar pairs within groups that never list all of a group's pairs."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.quantiles import histogram
 from forecourt.operators.skew import Lookup
 from forecourt.workspace import checkpoint
 
@@ -16,63 +16,63 @@ from forecourt.workspace import checkpoint
 _CONSTANT_SPREAD = 1e-12
 
 
-def _in_blocks(items: DataFrame, group: Sequence[str], block_size: int) -> DataFrame:
-    """Hash each group's items into `_blocks` blocks of about `block_size`; drop lone items."""
-    items = checkpoint(items)
-    sizes = items.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    blocks = sizes.select(*group, F.ceil(F.col("_size") / block_size).alias("_blocks"))
-    block = F.pmod(F.xxhash64(*items.columns), "_blocks")
-    return Lookup(blocks, group).attach(items).withColumn("_block", block)
-
-
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
+def _block_counts(rows: DataFrame, keys: Sequence[str], block_size: int, above: int) -> Lookup:
+    """How many `_blocks` of about `block_size` each key needs, for keys with over `above` rows."""
+    sizes = histogram(rows, *keys).where(F.col("row_count") > above)
+    blocks = F.ceil(F.col("row_count") / block_size).alias("_blocks")
+    return Lookup(sizes.select(*keys, blocks), keys)
+
+
 def edit_distance_pairs(
     items: DataFrame,
     group: Sequence[str],
     key: str,
     text: str,
     max_edits: int,
-    block_size: int = 500,
+    block_size: int = 100,
 ) -> DataFrame:
     """Pairs of keys, `a` before `b`, with texts at most `max_edits` apart in a common group.
 
     `distance` is the pair's smallest. A text is cut into `max_edits` + 1 segments, of which at
     least one must recur unchanged, and hardly shifted, in any text that is close and no shorter
-    (Li et al., "Pass-Join", VLDB 2012). Only texts that share such a segment are compared. The join
-    is salted by group size, so a common segment is spread over many tasks.
+    (Li et al., "Pass-Join", VLDB 2012). Only texts that share such a segment are compared. A
+    segment that more than `block_size` texts have is salted, so that many tasks share its work.
     """
     parts = max_edits + 1
-    blocked = _in_blocks(items.select(*group, key, text).distinct(), group, block_size)
-    segments = blocked.withColumn("_part", _each(0, max_edits))
+    segments = items.select(*group, key, text).distinct().withColumn("_part", _each(0, max_edits))
     part, length, shift = F.col("_part"), F.col("_length"), F.col("_shift")
     start = F.floor(length * part / parts).cast("int")
     width = F.floor(length * (part + 1) / parts).cast("int") - start
 
     def signatures(rows: DataFrame, side: str) -> DataFrame:
-        segment = F.substr(text, start + shift + 1, width)
         return rows.select(
             *group,
-            F.xxhash64("_block", length, part, segment).alias("_signature"),
+            F.xxhash64(length, part, F.substr(text, start + shift + 1, width)).alias("_signature"),
             F.col(key).alias(f"{side}_key"),
             F.col(text).alias(f"{side}_text"),
         )
 
-    shorter = segments.withColumns({"_length": F.length(text), "_shift": F.lit(0)}).withColumn(
-        "_block", _each(0, F.col("_blocks") - 1)
-    )
+    own_segments = segments.withColumns({"_length": F.length(text), "_shift": F.lit(0)})
     # Some intact segment has at most `part` edits on its left and the remaining ones on its right.
     surplus = F.length(text) - length
-    longer = (
+    possible_segments = (
         segments.withColumn("_length", _each(F.length(text) - max_edits, F.length(text)))
         .withColumn("_shift", _each(-part, part))
         .where((length >= 0) & (start + shift >= 0) & (F.abs(surplus - shift) <= max_edits - part))
     )
+    shorter, longer = signatures(own_segments, "short"), signatures(possible_segments, "long")
+
+    signature, blocks = [*group, "_signature"], F.coalesce("_blocks", F.lit(1))
+    common = _block_counts(shorter, signature, block_size, above=block_size)
+    own_block = F.pmod(F.xxhash64("long_key", "long_text"), blocks)
+    in_one_block = common.attach(longer, "left").withColumn("_block", own_block)
+    in_every_block = common.attach(shorter, "left").withColumn("_block", _each(0, blocks - 1))
     return (
-        signatures(longer, "long")
-        .join(signatures(shorter, "short").hint("merge"), [*group, "_signature"])
+        in_one_block.join(in_every_block.hint("merge"), [*signature, "_block"])
         .where("long_key <> short_key")
         .withColumn("distance", F.levenshtein("long_text", "short_text", max_edits))
         .where(F.col("distance") >= 0)
@@ -133,7 +133,7 @@ def correlated_pairs(
     could rule pairs out exactly. A group is instead cut into blocks, one task compares two blocks
     as matrices of bounded size, and only the pairs that qualify ever become rows.
     """
-    series = (
+    series = checkpoint(
         points.groupBy(*group, key)
         .agg(F.sort_array(F.collect_list(F.struct(step, value))).alias("_points"))
         .withColumns({"_steps": F.col("_points")[step], "_values": F.col("_points")[value]})
@@ -144,18 +144,17 @@ def correlated_pairs(
     key_type = points.schema[key].dataType
     result = StructType([points.schema[name] for name in group])
     result.add("a", key_type).add("b", key_type).add("shared", "long").add("correlation", "double")
-    correlate = partial(
-        _correlate_tile,
-        group=group,
-        key=key,
-        min_shared=min_shared,
-        min_correlation=min_correlation,
-    )
+
+    def correlate(tile: pa.Table) -> pa.Table:
+        return _correlate_tile(tile, group, key, min_shared, min_correlation)
+
     return (
-        _in_blocks(series, group, block_size)
+        _block_counts(series, group, block_size, above=1)
+        .attach(series)
+        .withColumn("_block", F.pmod(F.xxhash64(key), "_blocks"))
         .withColumn("_other", _each(0, F.col("_blocks") - 1))
         .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
         .groupBy(*group, "_low", "_high")
-        .applyInArrow(lambda tile: correlate(tile), result)
+        .applyInArrow(correlate, result)
         .withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
     )

@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The iterative and streaming jobs repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state that never expires, such as the rows seen so far, must not live on the heap.

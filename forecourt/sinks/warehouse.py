@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.forecourt.warehouse."
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 _LOAD_ATTEMPTS = 3
-_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
+_DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000"}
 
 
 @dataclass(frozen=True)

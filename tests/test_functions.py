@@ -22,7 +22,7 @@ NOT_DATES = [
 ]
 NOT_PRICES = [
     *("4.199,00", "R$ 4,59", "n/d", "NaN", "Infinity", "1e3", "5d", "0x10", "4, 5", "\t4", "4\n"),
-    *(",", "-", "", None),
+    *(",", "-", "9" * 400, "", None),
 ]
 
 

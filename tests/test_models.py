@@ -191,9 +191,8 @@ def test_planted_typos_rank_above_a_station_that_is_always_dear(spark):
 
 
 def test_anomaly_scores_rank_every_price_and_put_tenfold_ones_first(spark, data_dir, ask):
-    rows = anomalies.price_anomaly_scores(spark, data_dir).toPandas().sort_values("review_rank")
+    rows = anomalies.price_anomaly_scores(spark, data_dir).toPandas()
     [(usable,)] = ask("SELECT count(station_id) FROM {{priced_rows}}")
     assert rows.row_count.sum() == usable
-    assert list(rows.review_rank) == list(range(1, len(rows) + 1))
-    assert rows.anomaly_score.is_monotonic_decreasing
+    assert list(rows.review_rank) == list(rows.anomaly_score.rank(method="min", ascending=False))
     assert (rows.review_rank[rows.sale_price > 20] <= len(rows) / 100).all()

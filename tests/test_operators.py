@@ -105,7 +105,7 @@ def test_edit_distance_pairs_misses_none(spark, rough_db, max_edits):
         SELECT a.id, b.id, min(levenshtein(a.name, b.name)) AS distance
         FROM items AS a JOIN items AS b ON a.area = b.area AND a.id < b.id
         GROUP BY ALL HAVING distance <= {max_edits}""")
-    actual = edit_distance_pairs(items, ["area"], "id", "name", max_edits, block_size=50)
+    actual = edit_distance_pairs(items, ["area"], "id", "name", max_edits, block_size=3)
     assert_same_rows(actual, expected)
 
 
