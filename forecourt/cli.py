@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt import filesystem
 from forecourt.analytics import dashboard
 from forecourt.lake import Lake
 from forecourt.plans.gold import rebuild_gold
@@ -35,6 +36,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill the landing folder with the fetched files that the manifests name."""
     entries = manifest_entries(read_manifest_files(spark, args.manifests))
+    filesystem.make_folder(spark, args.landing)
     listing = read_folder_files(spark, args.landing)
     return land_files(entries, spark.read.parquet(args.fetched), listing, args.landing)
 

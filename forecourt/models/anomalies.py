@@ -15,7 +15,7 @@ from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import array_median
 from forecourt.observations import priced, read_observations
 from forecourt.operators.quantiles import histogram, quantile
-from forecourt.operators.skew import Lookup, join_on
+from forecourt.operators.skew import Lookup
 from forecourt.schema import SERIES, VISIT
 from forecourt.sinks.parquet import write_snapshot
 from forecourt.workspace import scratch_path, spill
@@ -68,7 +68,8 @@ def price_deviations(observations: DataFrame) -> DataFrame:
             (F.col("country") + array_median(other_fuels)).alias("fuels"),
         )
     )
-    expected = join_on(join_on(points, visits, VISIT), cities, market, "left")
+    with_neighbours = Lookup(cities, market).attach(points, "left")
+    expected = with_neighbours.join(visits.hint("merge"), list(VISIT))
     deviations = {f"{name}_deviation": F.log("sale_price") - F.col(name) for name in _EXPECTATIONS}
     return expected.withColumns(deviations).select(*_POINT, "row_count", *VIEWS)
 

@@ -86,7 +86,8 @@ class Lookup:
         keys = self.keys
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), keys, how)
-        crowded = crowded_keys(rows, keys)
+        # A stream cannot be counted beforehand; adaptive execution splits its crowded keys.
+        crowded = None if rows.isStreaming else crowded_keys(rows, keys)
         shuffled = self.table.hint("merge")
         if crowded is None:
             return join_on(rows, shuffled, keys, how)

@@ -19,7 +19,7 @@ from forecourt.sources.archives import UnreadableArchive, chunks, open_payload
 from forecourt.sources.folders import task_filesystem
 from forecourt.sources.manifests import landed_names, read_manifest
 from forecourt.sources.tables import read_table
-from forecourt.workspace import checkpoint, scratch_path
+from forecourt.workspace import checkpoint, scratch_path, spill
 
 _REPORT = pa.schema(
     {
@@ -96,17 +96,18 @@ def land_files(entries: DataFrame, files: DataFrame, listing: DataFrame, folder:
         .when(unsupported, "unsupported")
         .when(F.col("is_served").isNull(), "missing")
     )
-    plan = checkpoint(
+    plan = spill(
         wanted.join(landed_names(listing).withColumn("is_present", F.lit(True)), "name", "left")
         .join(files.select("path", F.lit(True).alias("is_served")), "path", "left")
         .select("name", "path", "file_type", obstacle.alias("status"))
     )
     filesystem.make_folder(entries.sparkSession, folder)
+    land = partial(_land, folder=filesystem.qualified(entries.sparkSession, folder))
     attempts = (
         plan.where(F.col("status").isNull())
         .join(files, "path")
         .select("name", "path", (F.col("file_type") == "zip").alias("zipped"), "content")
-        .mapInArrow(partial(_land, folder=folder), from_arrow_schema(_REPORT))
+        .mapInArrow(land, from_arrow_schema(_REPORT))
     )
     # The checkpoint writes the files now, and keeps readers of the report from doing it again.
     passed_over = filter_known(plan, "status").drop("file_type")

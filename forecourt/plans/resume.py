@@ -25,7 +25,7 @@ from forecourt.sources.raw_files import (
     read_source_files,
     skip_reason,
 )
-from forecourt.sources.tables import read_stored
+from forecourt.sources.tables import read_or_empty, read_stored
 
 _LEDGER = "path STRING, status STRING, reason STRING, done_in_run INT, load_no INT"
 
@@ -48,7 +48,7 @@ def _next_load_no(spark: SparkSession, lake: Lake) -> int:
 
 def finished_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """The committed ledger: each finished file, as `loaded` or `skipped`, and by which run."""
-    ledger = read_stored(spark, lake.ledger, StructType.fromDDL(_LEDGER))
+    ledger = read_or_empty(spark, lake.ledger, StructType.fromDDL(_LEDGER))
     return ledger.where(F.col("load_no") < _next_load_no(spark, lake))
 
 

@@ -8,7 +8,7 @@ from forecourt.observations import STATION_ATTRIBUTES, current_stations, read_ob
 from forecourt.operators.columns import filter_known
 from forecourt.schema import STATION_COLUMNS, STATIONS
 from forecourt.sinks.parquet import overwrite_partitions, write_snapshot
-from forecourt.sources.tables import read_stored, read_table
+from forecourt.sources.tables import read_or_empty, read_stored, read_table
 
 # A table that is merged into lies in folders by a hash of the station id. Spark can then stage the
 # new files while it reads the old ones, and a small change rewrites only some of the folders.
@@ -40,7 +40,7 @@ def merge_stations(source: DataFrame, path: str) -> DataFrame:
         .otherwise("updated")
     )
     merged = (
-        side(read_stored(spark, path, STATIONS), "old")
+        side(read_or_empty(spark, path, STATIONS), "old")
         .join(side(source, "new"), "station_id", "full")
         .select("station_id", F.coalesce(new, old).alias("kept"), change_type.alias("change_type"))
         .select("station_id", "kept.*", "change_type")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from forecourt import filesystem
 from forecourt.operators.skew import Lookup
-from forecourt.sources.tables import read_stored
+from forecourt.sources.tables import read_or_empty, read_stored
 
 
 def _writer(df: DataFrame, by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
@@ -87,6 +87,6 @@ def upsert(
     changed = Lookup(changes.select(*columns).distinct(), columns)
     touched = partitions_of(changed.table, by)
     if touched:
-        stored = read_stored(changes.sparkSession, path, schema or changes.schema)
+        stored = read_or_empty(changes.sparkSession, path, schema or changes.schema)
         kept = changed.attach(stored.where(in_partitions(touched, by)), "left_anti")
         overwrite_partitions(kept.unionByName(changes, allowMissingColumns=True), path, by)

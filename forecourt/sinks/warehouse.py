@@ -141,7 +141,7 @@ class Warehouse:
         return self.target.read(spark, table, column)
 
     def _column_name(self, name: str) -> str:
-        return PUBLISHED_HEADER_NAMES[name] if self.header_names else name
+        return PUBLISHED_HEADER_NAMES.get(name, name) if self.header_names else name
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Self | None:

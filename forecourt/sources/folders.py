@@ -1,41 +1,35 @@
 """Reading files straight from a folder, on any file system that the cluster shares."""
 
 import io
-import os
 import re
 from collections import defaultdict
 from functools import reduce
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt import filesystem
 from forecourt.functions.parsing import split_fields
 from forecourt.functions.text import empty_to_null, unescape_uri
 from forecourt.schema import HEADER_NAMES
 from forecourt.sources.raw_files import take_header
-from forecourt.sources.tables import INPUT_SCHEMAS
+from forecourt.sources.tables import INPUT_SCHEMAS, no_rows
 
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and inner path with which a Python task reaches one of Spark's paths."""
-    if not urlsplit(path).scheme:
-        return fs.LocalFileSystem(), os.path.abspath(path)
+    """The file system and inner path with which a Python task reaches a qualified path."""
     return fs.FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def read_folder_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's non-empty files as `path`, `size_bytes`, `modified_at` and `content`.
 
-    The bytes are read only if `content` is used. A folder that is absent has no files.
+    The bytes are read only if `content` is used.
     """
-    if not filesystem.exists(spark, folder):
-        return spark.createDataFrame([], f"{INPUT_SCHEMAS['landing_listing']}, content BINARY")
     files = spark.read.format("binaryFile").load(folder)
     return files.select(
         "path",
@@ -76,7 +70,8 @@ def read_csv_folder(
 
     Spark's CSV reader splits large files between tasks but binds columns by position. So the files
     are grouped by header, with one scan for each of the few layouts. `multiline` allows line breaks
-    inside quotes, at the price of one task per file.
+    inside quotes, at the price of one task per file. Unlike the reader of fetched files, this one
+    skips a line of only spaces and also ends a line at a lone CR.
     """
     files = read_folder_files(spark, folder).where(F.col("path").endswith(".csv"))
     options = {"sep": sep, "encoding": encoding, "multiLine": multiline, "escape": '"'}
@@ -95,5 +90,4 @@ def read_csv_folder(
         )
 
     scans = [scan(*group) for group in _paths_by_header(files, sep, encoding).items()]
-    nothing = spark.createDataFrame([], INPUT_SCHEMAS["survey_rows"]).limit(0)
-    return reduce(DataFrame.unionByName, scans, nothing)
+    return reduce(DataFrame.unionByName, scans, no_rows(spark, INPUT_SCHEMAS["survey_rows"]))

@@ -39,12 +39,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a lake table. Partition columns come from its folder names; no folder means no rows."""
-    if not filesystem.exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
+    """Read a lake table. Its partition columns come back from the folder names."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that its first writer has perhaps not created yet."""
+    if filesystem.exists(spark, path):
+        return read_stored(spark, path, schema)
+    return no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimiser see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def between_dates(table: DataFrame, first: date, last: date) -> DataFrame:
     """The rows of a table stored by year and month that are dated `first` to `last`, inclusive.
 

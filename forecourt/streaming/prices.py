@@ -11,6 +11,7 @@ from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import exact_product
 from forecourt.observations import complete, latest_prices, parse_columns, priced, read_observations
 from forecourt.operators.columns import add_year_month
+from forecourt.operators.skew import Lookup
 from forecourt.operators.windows import first_per_key
 from forecourt.plans.history_updates import revise_history
 from forecourt.schema import LAG_COLUMNS, MONTH, SERIES, VISIT, layout
@@ -59,21 +60,21 @@ def alert_bands(observations: DataFrame, tolerance: Decimal = Decimal("0.15")) -
     return latest_prices(observations).withColumnsRenamed(names).withColumns(band)
 
 
-def price_alerts(updates: DataFrame, bands: DataFrame) -> DataFrame:
-    """The raw rows, batch or stream, that are newer than their base and priced outside its band.
-
-    The join keeps no state, so adaptive execution applies and splits a crowded series.
-    """
-    price = F.col("sale_price")
+def price_alerts(updates: DataFrame, bands: Lookup) -> DataFrame:
+    """The raw rows, batch or stream, that are newer than their base and priced outside its band."""
     return (
-        priced(parse_columns(updates), "station_id")
-        .join(bands, list(SERIES))
-        .where((F.col("collected_on") > F.col("base_date")) & ~price.between(bands.low, bands.high))
-        .select("received_at", *VISIT, price, "base_date", "base_price")
-        .withColumn("price_ratio", price / F.col("base_price"))
+        bands.attach(priced(parse_columns(updates), "station_id"))
+        .where("collected_on > base_date AND sale_price NOT BETWEEN low AND high")
+        .select("received_at", *VISIT, "sale_price", "base_date", "base_price")
+        .withColumn("price_ratio", F.col("sale_price") / F.col("base_price"))
     )
 
 
+def raise_alerts(updates: DataFrame, table: StreamTable, bands: Lookup) -> DataStreamWriter:
+    """Append an alert for each arriving row outside its band. The job keeps no state."""
+    return table.appending(price_alerts(updates, bands))
+
+
 def stream_weekly_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's weekly mean price after all bronze rows have been streamed in."""
     columns, table = ("product", "collected_on", "sale_price"), StreamTable.scratch(spark)
@@ -94,6 +95,6 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by delivered prices more than 15% from the station's last loaded price."""
     updates, alerts = read_table(spark, data_dir, "survey_updates"), StreamTable.scratch(spark)
     loaded = read_observations(spark, data_dir)
-    bands = write_snapshot(alert_bands(loaded), f"{alerts.folder}/bands")
-    backfill(updates, lambda stream: alerts.appending(price_alerts(stream, bands)))
+    bands = Lookup(write_snapshot(alert_bands(loaded), f"{alerts.folder}/bands"), SERIES)
+    backfill(updates, partial(raise_alerts, table=alerts, bands=bands))
     return alerts.read(spark, price_alerts(updates, bands).schema)

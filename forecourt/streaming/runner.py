@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from forecourt import filesystem
 from forecourt.session import SHUFFLE_SETTING, shuffle_tasks
 from forecourt.sinks.parquet import upsert
-from forecourt.sources.tables import read_stored
+from forecourt.sources.tables import read_or_empty
 from forecourt.workspace import checkpoint, scratch_path
 
 Job = Callable[[DataFrame], DataStreamWriter]
@@ -40,7 +40,7 @@ class StreamTable:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows stored so far."""
-        return read_stored(spark, self.path, schema)
+        return read_or_empty(spark, self.path, schema)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.option("checkpointLocation", f"{self.folder}/progress")

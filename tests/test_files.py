@@ -128,6 +128,7 @@ def test_landing_stays_in_its_folder_and_writes_nothing_twice(spark, tmp_path):
         [(1, name, path, name, path[-3:]) for name, path in names.items()],
         "manifest_id long, period string, path string, name string, file_type string",
     )
+    folder.mkdir()
     nothing_listed = read_folder_files(spark, str(folder))
 
     def land() -> dict:

@@ -28,6 +28,7 @@ QUERIES = _stated_queries()
 
 # Queries that choose their plan by the size or skew of the data.
 ADAPTIVE = [
+    "brand_premium",
     "duplicate_observations",
     "incremental_price_history",
     "price_comovement_pairs",
@@ -35,6 +36,7 @@ ADAPTIVE = [
     "price_outliers",
     "rebrand_price_effect",
     "similar_station_names",
+    "stream_price_alerts",
     "upsert_corrections",
 ]
 

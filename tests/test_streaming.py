@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators.skew import Lookup
+from forecourt.schema import SERIES
 from forecourt.streaming import intake, prices, stations
 from forecourt.streaming.runner import StreamTable, run_available
 from tests.support import (
@@ -91,8 +93,8 @@ def test_a_late_visit_and_a_correction_revise_the_rows_after_them(feed):
 
 
 def test_each_row_alerts_once(spark, feed):
-    bands = prices.alert_bands(typed(spark, visit("01/12/2020")))
-    stored = feed(lambda updates, table: table.appending(prices.price_alerts(updates, bands)))
+    bands = Lookup(prices.alert_bands(typed(spark, visit("01/12/2020"))), SERIES)
+    stored = feed(lambda updates, table: prices.raise_alerts(updates, table, bands))
     assert_same_rows(stored.select("sale_price"), [(6.0,), (7.0,)])
 
 

@@ -1,10 +1,12 @@
 """Publishing, against a Derby database inside the test's own JVM."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
+from forecourt.lake import Lake
 from forecourt.operators.columns import conform_columns
-from forecourt.plans.publish import publish_stations
+from forecourt.plans.publish import publish_stations, send_gold
 from forecourt.schema import SILVER
 from forecourt.sinks.warehouse import SETTINGS_PREFIX, CatalogTarget, Warehouse, embedded_database
 from forecourt.statements import statement
@@ -70,6 +72,13 @@ def test_a_failed_load_leaves_the_published_table(spark, database, rows, monkeyp
     assert database.read(spark, "prices", SILVER["station_id"]).count() == 1
 
 
+def test_a_mistyped_lake_does_not_empty_the_warehouse(spark, database, rows, tmp_path):
+    database.replace(rows, "price_history")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        send_gold(spark, Lake.under(f"{tmp_path}/nowhere"), Warehouse(database))
+    assert_same_rows(database.read(spark, "price_history", SILVER["station_id"]), rows)
+
+
 def test_table_names_cannot_carry_sql(database, rows):
     with pytest.raises(ValueError, match="plain table name"):
         database.replace(rows, "prices; DROP TABLE stations")
