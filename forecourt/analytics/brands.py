@@ -1,6 +1,6 @@
 """Brands over time: who changed brand, and what a brand does to the price."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
@@ -65,7 +65,7 @@ def local_premium(observations: DataFrame) -> DataFrame:
     counts = histogram(rows, *market, "brand", F.year("collected_on").alias("year"), "sale_price")
     everyone, own_brand = Window.partitionBy(*market), Window.partitionBy(*market, "brand")
 
-    def of_rivals(amount):
+    def of_rivals(amount: Column) -> Column:
         return F.sum(amount).over(everyone) - F.sum(amount).over(own_brand)
 
     rivals = {

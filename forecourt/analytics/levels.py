@@ -1,40 +1,69 @@
 """Price levels of areas and periods: bulletins, percentiles, indices and margins."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import month_number, period_start
+from forecourt.functions.dates import month_number, period_start, time_bucket
 from forecourt.functions.numbers import exact_difference
 from forecourt.observations import priced, read_observations
+from forecourt.operators.columns import filter_known
 from forecourt.operators.quantiles import histogram, quantile
+from forecourt.operators.skew import join_on
 from forecourt.schema import SERIES
 
 _AREAS = ("region", "state", "city")
+_BULLETIN_LINE = ("week_start", "product", "area_level", *_AREAS)
+_MEASURES = {"avg_price": F.avg, "min_price": F.min, "max_price": F.max, "stddev_price": F.stddev}
 _PERCENTILES = (10, 25, 50, 75, 90)
 
 
-def weekly_bulletin(observations: DataFrame) -> DataFrame:
-    """Weekly price statistics per product for the country and every region, state and city."""
-    levels = [["week_start", "product", *_AREAS[:depth]] for depth in range(len(_AREAS) + 1)]
+def _per_area(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Aggregate by `keys` for the country and every region, state and city, with `area_level`."""
+    levels = [[*keys, *_AREAS[:depth]] for depth in range(len(_AREAS) + 1)]
     finest_first = [F.when(F.grouping(area) == 0, area) for area in reversed(_AREAS)]
-    figures = {
-        "row_count": F.count("*"),
-        "stations": F.count_distinct("station_id"),
-        "avg_price": F.avg("sale_price"),
-        "min_price": F.min("sale_price"),
-        "max_price": F.max("sale_price"),
-        "stddev_price": F.stddev_samp("sale_price"),
-    }
+    area_level = F.coalesce(*finest_first, F.lit("country")).alias("area_level")
+    return rows.groupingSets(levels, *levels[-1]).agg(area_level, *figures)
+
+
+def _weekly_stations(rows: DataFrame) -> DataFrame:
+    """The exact distinct `stations` per bulletin line.
+
+    A distinct count at four levels would shuffle every station and week four times. Here a station
+    travels once per year, with the weeks in which it was seen as the bits of one number.
+    """
+    week_bit = F.expr("shiftleft(1L, CAST((dayofyear(week_start) - 1) DIV 7 AS INT))")
+    station = ["product", "station_id", "year_start"]
+    seen = (
+        filter_known(rows, "station_id")
+        .withColumn("year_start", time_bucket("week_start", "year"))
+        .groupBy(*station, *_AREAS)
+        .agg(F.bit_or(week_bit).alias("weeks"))
+    )
+    last_possible_monday = F.date_add("year_start", 7 * F.col("week_no") + 6)
     return (
-        priced(observations)
-        .select("*", period_start("week"))
-        .groupingSets(levels, *levels[-1])
-        .agg(
-            F.coalesce(*finest_first, F.lit("country")).alias("area_level"),
-            *(figure.alias(name) for name, figure in figures.items()),
-        )
-        .select("week_start", "product", "area_level", *_AREAS, *figures)
+        _per_area(seen, station, F.bit_or("weeks").alias("weeks"))
+        .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(52))))
+        .where(F.getbit("weeks", "week_no") == 1)
+        .withColumn("week_start", time_bucket(last_possible_monday, "week"))
+        .groupBy(*_BULLETIN_LINE)
+        .agg(F.count("*").alias("stations"))
+    )
+
+
+def weekly_bulletin(observations: DataFrame) -> DataFrame:
+    """Weekly price statistics per product for the country and every region, state and city."""
+    rows = priced(observations).select("*", period_start("week"))
+    prices = _per_area(
+        rows,
+        ["week_start", "product"],
+        F.count("*").alias("row_count"),
+        *(measure("sale_price").alias(name) for name, measure in _MEASURES.items()),
     )
+    lines = join_on(prices, _weekly_stations(rows).hint("merge"), _BULLETIN_LINE, "left")
+    stations = F.coalesce("stations", F.lit(0)).alias("stations")
+    return lines.select(*_BULLETIN_LINE, "row_count", stations, *_MEASURES)
 
 
 def monthly_percentiles(observations: DataFrame) -> DataFrame:
@@ -55,7 +84,7 @@ def monthly_ratios(observations: DataFrame) -> DataFrame:
     """Each state's monthly mean price, over that of the calendar month and the year before."""
     months = Window.partitionBy("state", "product").orderBy(month_number("month_start"))
 
-    def ratio_to(back: int):
+    def ratio_to(back: int) -> Column:
         return F.col("avg_price") / F.max("avg_price").over(months.rangeBetween(-back, -back))
 
     return (
@@ -85,7 +114,7 @@ def matched_index(observations: DataFrame) -> DataFrame:
     months = Window.partitionBy("product").orderBy(month_number("month_start"))
     previous_month = F.max("month_start").over(months.rangeBetween(Window.unboundedPreceding, -1))
 
-    def matched(column: str):
+    def matched(column: str) -> Column:
         return F.sum(F.when(F.col("is_link"), F.col(column)).otherwise(0))
 
     return (

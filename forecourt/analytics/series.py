@@ -7,7 +7,7 @@ one id does not flood a task.
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import days_between, period_start
@@ -122,7 +122,7 @@ def fuel_parity(
     Ethanol yields about 70% of gasoline's mileage, so it pays up to that share of the price.
     """
 
-    def lowest(product: str):
+    def lowest(product: str) -> Column:
         return F.min(F.when(F.col("product") == product, F.col("sale_price")))
 
     days = (

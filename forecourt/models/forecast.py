@@ -8,7 +8,7 @@ all series, weighs the two.
 from datetime import date
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
@@ -63,7 +63,7 @@ def week_features(observations: DataFrame) -> DataFrame:
         )
     )
 
-    def pull(week_count: int):
+    def pull(week_count: int) -> Column:
         recent = F.collect_list("premium").over(weeks.rowsBetween(1 - week_count, 0))
         return array_median(recent) - F.col("premium")
 

@@ -16,6 +16,8 @@ TRAITS = ("price_level", "change_rate", "diesel_share")
 
 # k-means finds a local optimum, so it is started from each of these seeds and the best one is kept.
 _SEEDS = (1, 2, 3)
+# It stops once no centre moves by more than this many standard deviations.
+_SETTLED_DISTANCE = 0.01
 
 
 def station_traits(observations: DataFrame, min_steps: int = 20) -> DataFrame:
@@ -48,7 +50,8 @@ def _cluster(points: DataFrame, segments: int) -> tuple[DataFrame, list[list[flo
     different = points.select("features").distinct().take(2)
     if len(different) < 2:
         return points.withColumn("segment", F.lit(0)), [row.features.tolist() for row in different]
-    fits = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in _SEEDS]
+    learner = KMeans(k=segments, tol=_SETTLED_DISTANCE, predictionCol="segment")
+    fits = [learner.setSeed(seed).fit(points) for seed in _SEEDS]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points), [centre.tolist() for centre in best.clusterCenters()]
 

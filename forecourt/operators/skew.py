@@ -19,7 +19,9 @@ _MAX_CROWDED_KEYS = 100_000
 _MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left-sided join in which null is a key like any other."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
@@ -61,7 +61,7 @@ def monthly_drift(observations: DataFrame) -> DataFrame:
     )
     month = Window.partitionBy("product", "month_start")
 
-    def share_so_far(side: str):
+    def share_so_far(side: str) -> Column:
         return F.try_divide(F.sum(side).over(month.orderBy("sale_price")), F.sum(side).over(month))
 
     return (

@@ -1,5 +1,6 @@
 """Quality rules on untyped rows. A whole suite is evaluated in one aggregation."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,13 +20,14 @@ def _within(value: Column, low: float | None, high: float | None) -> Column:
 
 
 @dataclass(frozen=True)
-class ColumnRule:
+class ColumnRule(ABC):
     """A rule that passes when no value of `column` is unexpected, and fails if it is absent."""
 
     column: str
 
+    @abstractmethod
     def is_unexpected(self, value: Column) -> Column:
-        raise NotImplementedError
+        """Whether one value breaks the rule."""
 
 
 @dataclass(frozen=True)
@@ -62,13 +64,14 @@ class PriceRange(ColumnRule):
         return value.isNotNull() & (price.isNull() | ~_within(price, self.low, self.high))
 
 
-class BatchRule:
+class BatchRule(ABC):
     """A rule on a batch as a whole. It has no column and no count of unexpected values."""
 
     column = None
 
+    @abstractmethod
     def passes(self, row_count: Column, columns: Column) -> Column:
-        raise NotImplementedError
+        """Whether a batch of that size, with that list of columns, keeps the rule."""
 
 
 @dataclass(frozen=True)

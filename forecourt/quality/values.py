@@ -5,7 +5,7 @@ Each starts by counting distinct values, so a value that fills a third of the ta
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import percent
@@ -33,7 +33,7 @@ def profile_columns(bronze: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS)
     """Nulls, padding, distinct values, lengths and the commonest value per file and column."""
     value, count = F.col("value"), F.col("row_count")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.when(condition, count).otherwise(0)
 
     return (

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DateType, StructField
 
 from forecourt import filesystem
@@ -72,7 +72,7 @@ class JdbcTarget:
         reader = spark.read.options(**ranges) if first else spark.read
         return reader.jdbc(self.url, table, properties=self._properties)
 
-    def _query(self, spark: SparkSession, sql: str):
+    def _query(self, spark: SparkSession, sql: str) -> Row:
         return spark.read.jdbc(self.url, f"({sql}) q", properties=self._properties).first()
 
     def _rename(self, old: str, new: str) -> str:

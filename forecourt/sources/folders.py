@@ -40,7 +40,10 @@ def read_folder_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _paths_by_header(files: DataFrame, sep: str, encoding: str) -> dict[tuple, list[str]]:
-    """Group file paths by their header names. Tasks read only the first line of each file."""
+    """Group file paths by their header names. Tasks read only the first line of each file.
+
+    One path and header per file is collected, about what Spark's own file listing holds.
+    """
 
     def first_line(path: str) -> str | None:
         system, inner_path = task_filesystem(path)
