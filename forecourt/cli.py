@@ -49,7 +49,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load only a folder's new files, resuming after any stop; rebuild gold and publish it."""
+    """Load only a folder's new files, unchecked, resuming after a stop; rebuild and publish."""
     lake = Lake.under(args.lake)
     load_new_files(with_endings(read_folder_files(spark, args.landing)), lake)
     if warehouse := Warehouse.from_settings(spark):

@@ -1,5 +1,5 @@
 import os
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 from pathlib import Path
 
 import pytest
@@ -14,12 +14,13 @@ from tests.support import connect
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         # A zone behind UTC that has had clock changes at midnight: no result may depend on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session(4, settings)
+    # Started elsewhere, the Python workers cannot import this repository, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
