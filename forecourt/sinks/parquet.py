@@ -11,9 +11,11 @@ from forecourt.operators.skew import Lookup
 from forecourt.sources.tables import read_or_empty, read_stored
 
 
-def _writer(df: DataFrame, by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
+def _writer(
+    df: DataFrame, by: Sequence[str], overwrite_mode: str, rebalance: bool = True
+) -> DataFrameWriter:
     # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-    sized = df.hint("rebalance", *by) if by else df
+    sized = df.hint("rebalance", *by) if by and rebalance else df
     writer = sized.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
     return writer.partitionBy(*by)
 
@@ -32,13 +34,16 @@ def write_snapshot(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFram
     return read_stored(df.sparkSession, path, df.schema)
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, by: Sequence[str], rebalance: bool = True
+) -> None:
     """Replace the partitions in which `df` has rows, and leave the files of all others alone.
 
     Spark swaps the folders only after every task has finished, so `df` may read the same table.
+    Rows that lie together by partition already need no `rebalance`, which saves their shuffle.
     """
     _require_folders_by(df, path, by[0])
-    _writer(df, by, "dynamic").parquet(path)
+    _writer(df, by, "dynamic", rebalance).parquet(path)
 
 
 def append_rows(df: DataFrame, path: str, by: Sequence[str]) -> None:

@@ -13,7 +13,6 @@ from tests.support import connect
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         # A zone behind UTC that has had clock changes at midnight: no result may depend on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -22,6 +21,8 @@ def spark(tmp_path_factory):
     with chdir(tmp_path_factory.mktemp("elsewhere")):
         session = build_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 

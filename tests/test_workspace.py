@@ -1,21 +1,42 @@
 """Where scratch data goes."""
 
+import tempfile
 from unittest.mock import Mock
 
 import pytest
 
+from forecourt.sinks.warehouse import CatalogTarget, Warehouse
 from forecourt.workspace import CHECKPOINT_SETTING, scratch_path
 
 
-def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
-    first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
+def stand_in_session(master: str, shared_folder: str | None) -> Mock:
+    session = Mock()
+    session.conf.get.return_value, session.conf.getAll = shared_folder, {}
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_scratch_paths_are_new_and_lie_in_the_shared_folder():
+    cluster = stand_in_session("yarn", "hdfs:///shared/")
+    first, second = scratch_path(cluster, "x"), scratch_path(cluster, "x")
     assert first != second
-    assert first.startswith(spark.conf.get(CHECKPOINT_SETTING))
+    assert first.startswith("hdfs:///shared/x-")
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_path(cluster, "x")
+        scratch_path(stand_in_session("yarn", None), "x")
+
+
+def test_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    machine = stand_in_session("local[2]", None)
+    assert scratch_path(machine, "x").startswith(str(tmp_path))
+    machine.sparkContext.setCheckpointDir.assert_called_once()
+
+
+def test_a_cluster_never_gets_a_database_that_only_one_process_sees():
+    warehouse = Warehouse.configured_or_scratch(stand_in_session("yarn", "/mnt/shared"))
+    assert isinstance(warehouse.target, CatalogTarget)
+    assert warehouse.target.location.startswith("/mnt/shared/")
