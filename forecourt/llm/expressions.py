@@ -1,0 +1,16 @@
+"""Two ways to keep Spark from evaluating a costly expression more than once."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once for `body`. Spark would evaluate it anew in every lambda call."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def once(value: Column) -> Column:
+    """`value` as a generated column, which is not inlined into later filters and projections."""
+    return F.explode(F.array(value))
