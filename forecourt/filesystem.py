@@ -1,11 +1,14 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+from urllib.parse import quote, unquote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,12 +18,51 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and inner path with which a Python task reaches a qualified path."""
+    return fs.FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = resolve(spark, path)
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as `DataFrame.inputFiles` names it."""
+    system, location = resolve(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if it is absent."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file, and its parents."""
+    system, location = resolve(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     system, location = resolve(spark, folder)

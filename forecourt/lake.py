@@ -16,9 +16,13 @@ class Lake:
     history: str
     stations: str
     outcomes: str
+    findings: str
     skipped_files: str
     rejected_rows: str
+    withdrawn_files: str
+    differences: str
     ledger: str
+    publications: str
 
     @classmethod
     def under(cls, root: str) -> Self:
@@ -28,9 +32,13 @@ class Lake:
             history=f"{root}/gold/price_history",
             stations=f"{root}/gold/stations",
             outcomes=f"{root}/quality/outcomes",
+            findings=f"{root}/quality/findings",
             skipped_files=f"{root}/quality/skipped_files",
             rejected_rows=f"{root}/quality/rejected_rows",
+            withdrawn_files=f"{root}/quality/withdrawn_files",
+            differences=f"{root}/quality/warehouse_differences",
             ledger=f"{root}/silver/ledger",
+            publications=f"{root}/gold/publications",
         )
 
     @classmethod

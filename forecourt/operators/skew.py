@@ -1,14 +1,15 @@
 """Building blocks for data in which one key may hold a large share of all rows."""
 
 import copy
+import math
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.session import shuffle_tasks
-from forecourt.workspace import checkpoint
+from forecourt.workspace import checkpoint, spill
 
 # Session settings that override the limits below. They choose between plans, never between results.
 CROWDED_ROWS_SETTING = "spark.forecourt.crowdedKeyRows"
@@ -47,19 +48,22 @@ def crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if crowded.isEmpty() else F.broadcast(crowded)
 
 
-def repeat_rows(df: DataFrame, times: str, chunk_rows: int = _MIN_CROWDED_ROWS) -> DataFrame:
+def repeat_rows(df: DataFrame, times: str, chunk_rows: int = 1_000) -> DataFrame:
     """Undo a count: emit each row as often as its `times` column says, and drop that column.
 
-    A large count is first cut into chunks that are shuffled to different tasks.
+    Only a count above `chunk_rows` is shuffled, as chunks that go to different tasks.
     """
-    starts = F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(chunk_rows))
-    chunks = df.where(F.col(times) > 0).withColumn("_start", F.explode(starts))
-    copies = F.least(F.col(times) - F.col("_start"), F.lit(chunk_rows)).cast("int")
+    counted, count = spill(df), F.col(times)
+    starts = F.sequence(F.lit(0).cast("long"), count - 1, F.lit(chunk_rows))
+    chunks = counted.where(count > chunk_rows).withColumn("_start", F.explode(starts))
     # An explicit count, because adaptive execution would merge the tiny, unexpanded chunks again.
     return (
         chunks.repartition(shuffle_tasks(df.sparkSession), *chunks.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        .drop(times, "_start", "_copy")
+        .withColumn(times, F.least(count - F.col("_start"), F.lit(chunk_rows)))
+        .drop("_start")
+        .union(counted.where(count <= chunk_rows))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
+        .drop(times, "_copy")
     )
 
 
@@ -75,7 +79,9 @@ class Lookup:
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES))
         self.table = checkpoint(table)
         self.keys = keys
-        self.is_small = _size_bytes(self.table) <= int(limit)
+        size = _size_bytes(self.table)
+        self.is_small = size <= int(limit)
+        self.broadcasts_needed = max(1, math.ceil(size / max(1, int(limit))))
 
     def with_values(self, table: DataFrame) -> Self:
         """A lookup of new values for the same keys, as in an iteration, without measuring again."""
@@ -100,10 +106,14 @@ class Lookup:
 
 
 def _size_bytes(df: DataFrame) -> int:
-    """The size of a flat table in memory: a word per field and per row, and its text."""
-    texts = [
-        F.coalesce(F.octet_length(name), F.lit(0))
-        for name, kind in df.dtypes
-        if kind in ("string", "binary")
-    ]
-    return df.agg(F.sum(sum(texts, F.lit(8 * (len(df.columns) + 1))))).first()[0] or 0
+    """The size of a table in memory: a word per row, field and listed number, and its text."""
+
+    def beyond_a_word(name: str, kind: str) -> Column:
+        if kind in ("array<double>", "array<bigint>"):
+            return 8 * F.array_size(name).cast("long")
+        if kind in ("string", "binary") or "<" in kind:
+            return F.octet_length(F.col(name).cast("string"))
+        return F.lit(0)
+
+    fields = (8 + F.coalesce(beyond_a_word(*column), F.lit(0)) for column in df.dtypes)
+    return df.agg(F.sum(sum(fields, F.lit(8).cast("long")))).first()[0] or 0

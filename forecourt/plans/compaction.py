@@ -1,61 +1,31 @@
-"""Merging the small files that appends leave in a table stored by year and month.
-
-Compacted months are first written in full to a hidden folder of the table. Each is then swapped in
-by two renames: the old month to `retired`, the new one into its place. Nothing is deleted, so a
-stop at any point loses no row, and the next run completes a swap that was cut short. Retired
-files are left to the storage's own expiry rules. The table must have one writer at a time.
-"""
-
-import uuid
+"""Merging the small files that appends leave in a table stored by year and month."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt import filesystem
+from forecourt import swaps
 from forecourt.lake import Lake
 from forecourt.observations import read_updates
 from forecourt.operators.quantiles import histogram
 from forecourt.operators.skew import Lookup, join_on
 from forecourt.plans.silver import control_totals, write_silver
 from forecourt.schema import MONTH, SILVER, TRACED_SILVER
-from forecourt.sinks.parquet import append_rows, in_partitions, partitions_of
+from forecourt.sinks.parquet import append_rows, in_partitions, overwrite_partitions, partitions_of
 from forecourt.sources.tables import read_stored, read_table
 from forecourt.workspace import checkpoint
 
 ROWS_PER_FILE = 1_000_000
-_WORK_FOLDER = "_compaction"
 
 
 def file_usage(spark: SparkSession, path: str, schema: StructType = TRACED_SILVER) -> DataFrame:
     """The `row_count` and number of data `files` of each month. No data column is read."""
+    swaps.finish(spark, path)
     files = histogram(spark.read.schema(schema).parquet(path), *MONTH, "_metadata.file_path")
     months = files.groupBy(*MONTH)
     return months.agg(F.sum("row_count").alias("row_count"), F.count("*").alias("files"))
 
 
-def _month_folders(spark: SparkSession, root: str) -> list[str]:
-    return [
-        f"{year}/{month}"
-        for year in filesystem.child_names(spark, root)
-        if year.startswith("year=")
-        for month in filesystem.child_names(spark, f"{root}/{year}")
-    ]
-
-
-def recover(spark: SparkSession, path: str) -> None:
-    """Bring back every month that a stopped compaction had retired but not yet replaced.
-
-    The files move one by one, because an append may have created the month's folder again.
-    """
-    for run in filesystem.child_names(spark, f"{path}/{_WORK_FOLDER}"):
-        work = f"{path}/{_WORK_FOLDER}/{run}"
-        for month in _month_folders(spark, f"{work}/new"):
-            if filesystem.exists(spark, f"{work}/retired/{month}"):
-                for name in filesystem.child_names(spark, f"{work}/new/{month}"):
-                    filesystem.move(spark, f"{work}/new/{month}/{name}", f"{path}/{month}/{name}")
-
-
 def compact(
     spark: SparkSession,
     path: str,
@@ -63,7 +33,6 @@ def compact(
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Rewrite the months that have more files than their rows need; return the usage before."""
-    recover(spark, path)
     usage = checkpoint(file_usage(spark, path, schema))
     targets = usage.withColumn("_needed", F.ceil(F.col("row_count") / rows_per_file))
     scattered = Lookup(targets.where("files > _needed").select(*MONTH, "_needed"), MONTH)
@@ -75,17 +44,12 @@ def compact(
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
     rows = spark.read.schema(schema).parquet(path).where(in_partitions(months, MONTH))
     file_count = scattered.table.agg(F.sum("_needed")).first()[0]
-    work = f"{path}/{_WORK_FOLDER}/{uuid.uuid4().hex}"
-    (
+    merged = (
         scattered.attach(rows.select("*", place))
         .repartition(file_count, *MONTH, F.pmod("_place", "_needed"))
         .select(*schema.names)
-        .write.option("maxRecordsPerFile", 0)
-        .parquet(f"{work}/new", partitionBy=list(MONTH))
     )
-    for month in _month_folders(spark, f"{work}/new"):
-        filesystem.move(spark, f"{path}/{month}", f"{work}/retired/{month}")
-        filesystem.move(spark, f"{work}/new/{month}", f"{path}/{month}")
+    overwrite_partitions(merged, path, MONTH, rebalance=False)
     return usage
 
 

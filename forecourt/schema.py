@@ -77,7 +77,6 @@ _NON_TEXT_TYPES = {
     "days_since_prev": IntegerType(),
     "delivery_no": IntegerType(),
     "last_collected_on": DateType(),
-    "shard": IntegerType(),
 }
 
 
@@ -89,7 +88,7 @@ def layout(*columns: str) -> StructType:
 SILVER = layout(*SURVEY_COLUMNS, *MONTH)
 SOURCED_SILVER = layout("path", *SURVEY_COLUMNS, *MONTH)
 # Silver with every column in which a job may note where a row came from. Rewrites keep them all.
-TRACED_SILVER = layout(*SURVEY_COLUMNS, "path", "file_name", "delivery_no", *MONTH)
+TRACED_SILVER = layout(*SURVEY_COLUMNS, "path", "file_name", "load_id", "delivery_no", *MONTH)
 HISTORY = layout(*SURVEY_COLUMNS, *MONTH, *LAG_COLUMNS)
 STATIONS = layout(*STATION_COLUMNS)
 PUBLISHED_HISTORY = layout(

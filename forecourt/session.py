@@ -48,6 +48,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return min(tasks, context.defaultParallelism) if context.master.startswith("local") else tasks
 
 
+def scan_task_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that the session lets one task read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

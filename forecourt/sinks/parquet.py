@@ -1,79 +1,145 @@
-"""Ways to write a Parquet table: in full, by partition, by load or by key."""
+"""Ways to write a Parquet table: in full, by partition, by load or by key.
 
-from collections.abc import Collection, Sequence
+Every write takes effect as a whole or not at all (see `forecourt.swaps`), and may read its table.
+"""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+import json
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt import filesystem
+from forecourt import filesystem, swaps
 from forecourt.operators.skew import Lookup
 from forecourt.sources.tables import read_or_empty, read_stored
 
+_NULL_LABEL, _NULL_FOLDER = "-", "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_label(by: Sequence[str]) -> Column:
+    """One text for a row's partition, such as `2021/3`. Filters on it prune folders."""
+    return F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit(_NULL_LABEL)) for c in by))
+
 
-def _writer(
-    df: DataFrame, by: Sequence[str], overwrite_mode: str, rebalance: bool = True
-) -> DataFrameWriter:
+def partitions_of(df: DataFrame, by: Sequence[str]) -> list[str]:
+    """The labels of the partitions in which `df` has rows: one short text per folder."""
+    return [row[0] for row in df.select(partition_label(by)).distinct().collect()]
+
+
+def in_partitions(labels: Collection[str], by: Sequence[str]) -> Column:
+    """Whether a row belongs to one of the labelled partitions."""
+    return partition_label(by).isin(list(labels))
+
+
+def label_of(folder: str) -> str:
+    """The label of a partition's folder."""
+    values = (part.partition("=")[2] for part in folder.split("/"))
+    return "/".join(_NULL_LABEL if value == _NULL_FOLDER else value for value in values)
+
+
+def _folder_of(label: str, by: Sequence[str]) -> str:
+    values = (_NULL_FOLDER if value == _NULL_LABEL else value for value in label.split("/"))
+    return "/".join(f"{column}={value}" for column, value in zip(by, values))
+
+
+def stage(df: DataFrame, folder: str, by: Sequence[str], rebalance: bool = True) -> None:
+    """Write the new files of a change."""
     # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
     sized = df.hint("rebalance", *by) if by and rebalance else df
-    writer = sized.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    return writer.partitionBy(*by)
+    sized.write.parquet(folder, partitionBy=list(by))
+
+
+def stage_partitions(
+    change: swaps.Change,
+    df: DataFrame,
+    by: Sequence[str],
+    rebalance: bool = True,
+    emptied: Collection[str] = (),
+    below: str = "",
+) -> None:
+    """Let a change replace the partitions of `df`, and those labelled in `emptied` in any case.
+
+    `below` is a hidden folder of the table, with its slash, for a side table that changes with it.
+    """
+    folder = f"{change.folder}/{below}"
+    stage(df, folder, by, rebalance)
+    written = swaps.partition_folders(df.sparkSession, folder, len(by))
+    replaced = [*written, *(_folder_of(label, by) for label in emptied)]
+    change.superseded.update(below + partition for partition in replaced)
 
 
 def _require_folders_by(df: DataFrame, path: str, column: str) -> None:
     """Refuse to mix two folder layouts in one table, which Spark could no longer read."""
-    for name in filesystem.child_names(df.sparkSession, path):
-        key, is_partition, _ = name.partition("=")
-        if is_partition and key != column:
+    for name in swaps.partition_folders(df.sparkSession, path, depth=1):
+        if (key := name.partition("=")[0]) != column:
             raise ValueError(f"{path} is stored in folders by {key}, not by {column}.")
 
 
 def write_snapshot(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole table, optionally in folders `by` some columns, and return it as stored."""
-    _writer(df, by, "static").parquet(path)
+    with swaps.changing(df.sparkSession, path) as change:
+        stage(df, change.folder, by)
+        change.superseded.add(swaps.WHOLE_TABLE)
     return read_stored(df.sparkSession, path, df.schema)
 
 
 def overwrite_partitions(
-    df: DataFrame, path: str, by: Sequence[str], rebalance: bool = True
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    rebalance: bool = True,
+    emptied: Collection[str] = (),
+    notes: Mapping[str, str] | None = None,
 ) -> None:
     """Replace the partitions in which `df` has rows, and leave the files of all others alone.
 
-    Spark swaps the folders only after every task has finished, so `df` may read the same table.
-    Rows that lie together by partition already need no `rebalance`, which saves their shuffle.
+    Rows that lie together by partition already need no `rebalance`, which saves their shuffle. The
+    partitions labelled in `emptied` go even without new rows. `notes` are stored with the rows.
     """
     _require_folders_by(df, path, by[0])
-    _writer(df, by, "dynamic", rebalance).parquet(path)
+    with swaps.changing(df.sparkSession, path) as change:
+        stage_partitions(change, df, by, rebalance, emptied)
+        for name, text in (notes or {}).items():
+            change.note(name, text)
 
 
 def append_rows(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Add files to a table. Unlike the other writers, repeating this repeats the rows."""
     _require_folders_by(df, path, by[0])
-    _writer(df, by, "static").mode("append").parquet(path)
+    with swaps.changing(df.sparkSession, path) as change:
+        stage(df, change.folder, by)
 
 
-def append_load(df: DataFrame, path: str, load_no: int, by: Sequence[str] = ()) -> None:
-    """Add rows to a table exactly once, in a folder of their own.
+def append_once(
+    df: DataFrame, path: str, load_id: str, by: Sequence[str], schema: StructType
+) -> None:
+    """Add rows to the partitions of a table exactly once, marked with their `load_id`.
 
-    A second attempt under the same number replaces whatever the first one left.
+    A second attempt under the same id also takes out the rows of the first, even if they have been
+    compacted since. `schema` is the table's.
     """
-    _require_folders_by(df, path, "load_no")
-    _writer(df, by, "static").parquet(f"{path}/load_no={load_no}")
-
-
-def partition_label(by: Sequence[str]) -> Column:
-    """One text for a row's partition, such as `2021/3`. Filters on it prune folders."""
-    return F.concat_ws("/", *(F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in by))
-
+    spark, note = df.sparkSession, f"_loads/{load_id}.json"
+    _require_folders_by(df, path, by[0])
+    with swaps.changing(spark, path) as change:
+        rows = df.withColumn("load_id", F.lit(load_id))
+        if earlier := json.loads(filesystem.read_text(spark, f"{path}/{note}") or "[]"):
+            shared = in_partitions([label_of(folder) for folder in earlier], by)
+            is_other = shared & ~F.col("load_id").eqNullSafe(load_id)
+            others = read_stored(spark, path, schema).where(is_other)
+            rows = others.unionByName(rows, allowMissingColumns=True)
+            change.superseded.update(earlier)
+        stage(rows, change.folder, by)
+        change.note(note, json.dumps(swaps.partition_folders(spark, change.folder, len(by))))
 
-def partitions_of(df: DataFrame, by: Sequence[str]) -> list[str]:
-    """The labels of the partitions in which `df` has rows: one short text per folder."""
-    return [row[0] for row in df.select(partition_label(by)).distinct().collect()]
 
+def append_load(df: DataFrame, path: str, load_no: int) -> None:
+    """Add rows to a log exactly once, in a folder of their own.
 
-def in_partitions(labels: Collection[str], by: Sequence[str]) -> Column:
-    """Whether a row belongs to one of the labelled partitions."""
-    return partition_label(by).isin(list(labels))
+    A second attempt under the same number replaces whatever the first one left.
+    """
+    _require_folders_by(df, path, "load_no")
+    write_snapshot(df, f"{path}/load_no={load_no}")
 
 
 def upsert(
@@ -82,6 +148,7 @@ def upsert(
     keys: Sequence[str],
     by: Sequence[str],
     schema: StructType | None = None,
+    notes: Mapping[str, str] | None = None,
 ) -> None:
     """Replace all stored rows of each key in `changes`, and insert the keys that are new.
 
@@ -90,8 +157,9 @@ def upsert(
     """
     columns = list(dict.fromkeys([*keys, *by]))
     changed = Lookup(changes.select(*columns).distinct(), columns)
-    touched = partitions_of(changed.table, by)
-    if touched:
+    if touched := partitions_of(changed.table, by):
+        swaps.finish(changes.sparkSession, path)
         stored = read_or_empty(changes.sparkSession, path, schema or changes.schema)
         kept = changed.attach(stored.where(in_partitions(touched, by)), "left_anti")
-        overwrite_partitions(kept.unionByName(changes, allowMissingColumns=True), path, by)
+        rows = kept.unionByName(changes, allowMissingColumns=True)
+        overwrite_partitions(rows, path, by, notes=notes)

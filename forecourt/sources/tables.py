@@ -1,12 +1,14 @@
 """Readers for the input tables and for the Parquet tables of the lake."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt import filesystem
+from forecourt import filesystem, swaps
+from forecourt.operators.columns import conform_columns
 from forecourt.schema import STATION_COLUMNS, SURVEY_COLUMNS
 
 
@@ -33,19 +35,29 @@ INPUT_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the input table `<data_dir>/<name>.parquet` with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared columns and types. A missing column is an error."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return conform_columns(stored, StructType.fromDDL(INPUT_SCHEMAS[name]))
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a lake table. Its partition columns come back from the folder names."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """Read a lake table as last committed. Partition columns come back from the folder names."""
+    parts = (
+        spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
+        for root, folders in swaps.committed_folders(spark, path).items()
+    )
+    return reduce(DataFrame.union, parts)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that its first writer has perhaps not created yet."""
-    if filesystem.exists(spark, path):
+    if any(filesystem.exists(spark, root) for root in swaps.committed_folders(spark, path)):
         return read_stored(spark, path, schema)
     return no_rows(spark, schema)
 

@@ -29,7 +29,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The supplied tables at the middle scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return str(Path(folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session")
