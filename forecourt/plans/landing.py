@@ -1,6 +1,8 @@
 """Filling the landing folder with the files that the manifests name."""
 
+import errno
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -16,8 +18,8 @@ from forecourt import filesystem
 from forecourt.operators.columns import filter_known
 from forecourt.operators.windows import first_per_key
 from forecourt.sources.archives import UnreadableArchive, chunks, open_payload
-from forecourt.sources.folders import task_filesystem
 from forecourt.sources.manifests import landed_names, read_manifest
+from forecourt.sources.raw_files import join_files
 from forecourt.sources.tables import read_table
 from forecourt.workspace import checkpoint, scratch_path, spill
 
@@ -32,7 +34,8 @@ _REPORT = pa.schema(
 )
 # Names that would leave the folder, or that no file can have.
 _UNSAFE_NAME = r"[/\x00]|\A\.{0,2}\z"
-_MAX_NAME_BYTES = 255
+# How HDFS and S3 say what a local file system says with ENAMETOOLONG.
+_TOO_LONG = re.compile("PathComponentTooLong|KeyTooLong")
 
 
 def _fingerprint(stream: BinaryIO) -> dict:
@@ -63,54 +66,56 @@ def _store(payload: BinaryIO, system: fs.FileSystem, folder: str, name: str) ->
     return wanted
 
 
-def _land(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    system, inner_folder = task_filesystem(folder)
+def _land_one(system: fs.FileSystem, folder: str, entry: dict) -> dict:
+    try:
+        # Asking after the name lets the folder refuse it before anything else is looked at.
+        system.get_file_info(f"{folder}/{entry['name']}")
+        if entry["content"] is None:
+            return {"status": "missing"}
+        _, payload = open_payload(entry["content"], entry["zipped"])
+        return {"status": "landed", **_store(payload, system, folder, entry["name"])}
+    except UnreadableArchive:
+        return {"status": "unreadable"}
+    except OSError as error:
+        if error.errno == errno.ENAMETOOLONG or _TOO_LONG.search(str(error)):
+            return {"status": "unsupported"}
+        raise
 
-    def land_one(name: str, path: str, zipped: bool, content: bytes) -> dict:
-        try:
-            _, payload = open_payload(content, zipped)
-        except UnreadableArchive:
-            return {"name": name, "path": path, "status": "unreadable"}
-        stored = _store(payload, system, inner_folder, name)
-        return {"name": name, "path": path, "status": "landed", **stored}
 
+def _land(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    target = filesystem.task_filesystem(folder)
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([land_one(**row) for row in batch.to_pylist()], _REPORT)
+        reports = [entry | _land_one(*target, entry) for entry in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
 
-def land_files(entries: DataFrame, files: DataFrame, listing: DataFrame, folder: str) -> DataFrame:
+def land_files(entries: DataFrame, files: DataFrame, present: DataFrame, folder: str) -> DataFrame:
     """Write each manifest name's file to `folder`, unpacked, and report what became of every name.
 
-    The status is `present` (in `listing` already), `unsupported`, `missing` (not among `files`),
+    The status is `present` (a `name` in that table), `unsupported`, `missing` (not among `files`),
     `unreadable` or `landed`. Of entries that share a name, the first manifest's latest period wins.
     """
     order = ["manifest_id", F.desc("period")]
     wanted = first_per_key(filter_known(entries, "path", "name"), ["name"], order)
-    unsupported = (
-        ~F.col("file_type").isin("csv", "zip")
-        | F.col("name").rlike(_UNSAFE_NAME)
-        | (F.octet_length("name") > _MAX_NAME_BYTES)
-    )
-    obstacle = (
-        F.when(F.col("is_present"), "present")
-        .when(unsupported, "unsupported")
-        .when(F.col("is_served").isNull(), "missing")
-    )
+    unsupported = ~F.col("file_type").isin("csv", "zip") | F.col("name").rlike(_UNSAFE_NAME)
+    obstacle = F.when(F.col("is_present"), "present").when(unsupported, "unsupported")
+    zipped = F.col("file_type") == "zip"
     plan = spill(
-        wanted.join(landed_names(listing).withColumn("is_present", F.lit(True)), "name", "left")
+        wanted.join(present.withColumn("is_present", F.lit(True)), "name", "left")
         .join(files.select("path", F.lit(True).alias("is_served")), "path", "left")
-        .select("name", "path", "file_type", obstacle.alias("status"))
+        .select("name", "path", zipped.alias("zipped"), "is_served", obstacle.alias("status"))
     )
     filesystem.make_folder(entries.sparkSession, folder)
     land = partial(_land, folder=filesystem.qualified(entries.sparkSession, folder))
+    due = plan.where(F.col("status").isNull())
     attempts = (
-        plan.where(F.col("status").isNull())
-        .join(files, "path")
-        .select("name", "path", (F.col("file_type") == "zip").alias("zipped"), "content")
+        join_files(files, due)
+        .unionByName(due.where(F.col("is_served").isNull()), allowMissingColumns=True)
+        .select("name", "path", "zipped", "content")
         .mapInArrow(land, from_arrow_schema(_REPORT))
     )
     # The checkpoint writes the files now, and keeps readers of the report from doing it again.
-    passed_over = filter_known(plan, "status").drop("file_type")
+    passed_over = filter_known(plan, "status").drop("zipped", "is_served")
     return checkpoint(attempts).unionByName(passed_over, allowMissingColumns=True)
 
 
@@ -119,6 +124,6 @@ def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_files(
         read_manifest(spark, data_dir),
         read_table(spark, data_dir, "source_files"),
-        read_table(spark, data_dir, "landing_listing"),
+        landed_names(read_table(spark, data_dir, "landing_listing")),
         scratch_path(spark, "landing"),
     )

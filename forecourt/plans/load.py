@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.lake import Lake
-from forecourt.operators.columns import filter_known
+from forecourt.operators.skew import Lookup
 from forecourt.plans.gold import rebuild_gold
 from forecourt.plans.publish import published_history, send_gold
 from forecourt.plans.silver import write_silver
-from forecourt.quality.files import check_files
-from forecourt.quality.history import record_outcomes
+from forecourt.quality.files import record_file_checks
 from forecourt.quality.rules import RowCount
 from forecourt.sinks.parquet import write_snapshot
 from forecourt.sinks.warehouse import Warehouse
 from forecourt.sources.manifests import manifest_entries
-from forecourt.sources.raw_files import loadable_records, read_source_files, with_endings
+from forecourt.sources.raw_files import (
+    decode_once,
+    join_files,
+    loadable_records,
+    read_source_files,
+    skipped_files,
+    with_endings,
+)
 from forecourt.sources.tables import read_table
 
 
@@ -24,11 +30,10 @@ def run_load(files: DataFrame, lake: Lake, warehouse: Warehouse | None = None) -
     Failed rules only report. A file is skipped if it is unreadable or lacks a column. All files are
     written together, so a month that they share keeps all its rows and gold is built only once.
     """
-    spark = files.sparkSession
-    outcomes = record_outcomes(check_files(files), lake.outcomes)
-    reasons = outcomes.select("path", F.col("skip_reason").alias("reason"))
-    write_snapshot(filter_known(reasons, "reason").distinct(), lake.skipped_files)
-    write_silver(loadable_records(files), lake.silver)
+    spark, lines = files.sparkSession, decode_once(files)
+    outcomes, _ = record_file_checks(lines, lake)
+    write_snapshot(skipped_files(outcomes), lake.skipped_files)
+    write_silver(loadable_records(lines), lake.silver)
     rebuild_gold(spark, lake)
     if warehouse:
         send_gold(spark, lake, warehouse)
@@ -38,13 +43,14 @@ def run_manifests(
     manifests: DataFrame, files: DataFrame, lake: Lake, warehouse: Warehouse | None = None
 ) -> None:
     """The whole load of the CSV and ZIP files that manifests name. Each is loaded once."""
-    listed = manifest_entries(manifests).select("path")
-    run_load(with_endings(files).join(listed, "path", "left_semi"), lake, warehouse)
+    listed = manifest_entries(manifests).select("path").distinct()
+    run_load(join_files(with_endings(files), listed), lake, warehouse)
 
 
 def ingest_passing_files(files: DataFrame, lake: Lake) -> DataFrame:
     """Load only the files that pass every rule but the row count; return each file's fate."""
-    outcomes = record_outcomes(check_files(files), lake.outcomes)
+    lines = decode_once(files)
+    outcomes, _ = record_file_checks(lines, lake)
     blocks = ~F.col("success") & (F.col("rule") != RowCount.name)
     failures = F.collect_list(F.when(blocks, F.concat_ws(":", "rule", "column_name")))
     verdicts = (
@@ -56,8 +62,8 @@ def ingest_passing_files(files: DataFrame, lake: Lake) -> DataFrame:
         .withColumn("admitted", F.col("failed_rules") == 0)
     )
     failed = verdicts.where("NOT admitted").select("path", "reason")
-    held = write_snapshot(failed, lake.skipped_files)
-    silver = write_silver(loadable_records(files.join(held, "path", "left_anti")), lake.silver)
+    held = Lookup(write_snapshot(failed, lake.skipped_files).select("path"), ["path"])
+    silver = write_silver(held.attach(loadable_records(lines), "left_anti"), lake.silver)
     stored_rows = F.coalesce("count", F.lit(0)).alias("silver_rows")
     fates = verdicts.join(silver.groupBy("path").count(), "path", "left")
     return fates.select("path", "admitted", "failed_rules", stored_rows)

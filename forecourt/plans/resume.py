@@ -1,6 +1,6 @@
 """A load that takes only new files and can be stopped at any point.
 
-Each load writes its rows to a numbered folder of silver, by year and month, and then lists its
+Each load checks its files, adds their rows to silver's months under its number, and then lists the
 files under the same number in a ledger. A marker in the ledger folder is the commit. Until it
 exists the next run takes the same number again, and so replaces whatever a stopped run left.
 """
@@ -17,24 +17,22 @@ from forecourt import filesystem
 from forecourt.lake import Lake
 from forecourt.observations import type_observations
 from forecourt.plans.gold import rebuild_gold
-from forecourt.schema import MONTH, SOURCED_SILVER
-from forecourt.sinks.parquet import append_load
-from forecourt.sources.raw_files import (
-    file_headers,
-    loadable_records,
-    read_source_files,
-    skip_reason,
-)
+from forecourt.quality.files import record_file_checks
+from forecourt.schema import MONTH, SOURCED_SILVER, TRACED_SILVER
+from forecourt.sinks.parquet import append_load, append_once
+from forecourt.sources.raw_files import decode_once, join_files, loadable_records, read_source_files
 from forecourt.sources.tables import read_or_empty, read_stored
 
-_LEDGER = "path STRING, status STRING, reason STRING, done_in_run INT, load_no INT"
+_LEDGER = (
+    "path STRING, status STRING, reason STRING, failed_rules INT, done_in_run INT, load_no INT"
+)
 
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """Files whose rows are in silver but which the ledger does not list yet."""
+    """The rule outcomes of files whose rows are in silver but not yet in the ledger."""
 
-    files: DataFrame
+    outcomes: DataFrame
     load_no: int
 
 
@@ -53,21 +51,23 @@ def finished_files(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def stage_new_files(files: DataFrame, lake: Lake) -> StagedLoad:
-    """Write the rows of all unfinished files to silver, beside those of earlier loads."""
+    """Check all unfinished files, and write their rows to silver beside those of earlier loads."""
     spark = files.sparkSession
-    new_files = files.join(finished_files(spark, lake), "path", "left_anti")
-    staged = StagedLoad(new_files, _next_load_no(spark, lake))
-    append_load(type_observations(loadable_records(new_files)), lake.silver, staged.load_no, MONTH)
+    unfinished = files.select("path").join(finished_files(spark, lake), "path", "left_anti")
+    lines = decode_once(join_files(files, unfinished.distinct()))
+    staged = StagedLoad(record_file_checks(lines, lake)[0], _next_load_no(spark, lake))
+    typed = type_observations(loadable_records(lines))
+    append_once(typed, lake.silver, f"ledger-{staged.load_no}", MONTH, TRACED_SILVER)
     return staged
 
 
 def commit_load(staged: StagedLoad, lake: Lake, run_no: int) -> None:
     """Record the staged files as finished."""
-    entries = file_headers(staged.files).select(
-        "path",
-        F.when(skip_reason().isNull(), "loaded").otherwise("skipped").alias("status"),
-        skip_reason().alias("reason"),
-        F.lit(run_no).alias("done_in_run"),
+    status = F.when(F.isnull("reason"), "loaded").otherwise("skipped")
+    entries = (
+        staged.outcomes.groupBy("path", F.col("skip_reason").alias("reason"))
+        .agg(F.count_if(~F.col("success")).cast("int").alias("failed_rules"))
+        .withColumns({"status": status, "done_in_run": F.lit(run_no)})
     )
     append_load(entries, lake.ledger, staged.load_no)
     filesystem.touch(entries.sparkSession, _commit_marker(lake, staged.load_no))
@@ -94,7 +94,7 @@ def reconcile_files(spark: SparkSession, lake: Lake) -> DataFrame:
             F.max("collected_on").alias("last_date"),
         )
     )
-    ledger = finished_files(spark, lake).select("path", "status", "done_in_run")
+    ledger = finished_files(spark, lake).select("path", "status", "done_in_run", "failed_rules")
     return ledger.join(holdings, "path", "left").fillna({"silver_rows": 0})
 
 
@@ -105,4 +105,4 @@ def survey_etl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     load_new_files(files.where(fetched_at < datetime(2020, 7, 1, tzinfo=UTC)), lake, run_no=1)
     stage_new_files(files.where(fetched_at < datetime(2021, 7, 1, tzinfo=UTC)), lake)
     load_new_files(files, lake, run_no=3)
-    return reconcile_files(spark, lake)
+    return reconcile_files(spark, lake).drop("failed_rules")

@@ -7,16 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.parsing import parse_decimal_comma
+from forecourt.operators.skew import join_on
 from forecourt.schema import CODE_LISTS, REQUIRED_COLUMNS, SURVEY_COLUMNS
 
 OUTCOME_COLUMNS = ("rule", "column_name", "success", "row_count", "unexpected_count")
 
 
-def _within(value: Column, low: float | None, high: float | None) -> Column:
-    """Inclusive bounds, of which either may be open."""
-    above = F.lit(True) if low is None else value >= low
-    return above if high is None else above & (value <= high)
+def within(value: Column, low: Column | float | None, high: Column | float | None) -> Column:
+    """Inclusive bounds, of which a null one is open."""
+    return F.coalesce(value.between(F.lit(low), F.lit(high)), F.lit(True))
 
 
 @dataclass(frozen=True)
@@ -51,19 +50,6 @@ class InSet(ColumnRule):
         return value.isNotNull() & ~value.isin(list(self.allowed))
 
 
-@dataclass(frozen=True)
-class PriceRange(ColumnRule):
-    """Every non-null value is a price from `low` to `high`."""
-
-    name = "price_range"
-    low: float | None = None
-    high: float | None = None
-
-    def is_unexpected(self, value: Column) -> Column:
-        price = parse_decimal_comma(value)
-        return value.isNotNull() & (price.isNull() | ~_within(price, self.low, self.high))
-
-
 class BatchRule(ABC):
     """A rule on a batch as a whole. It has no column and no count of unexpected values."""
 
@@ -73,6 +59,10 @@ class BatchRule(ABC):
     def passes(self, row_count: Column, columns: Column) -> Column:
         """Whether a batch of that size, with that list of columns, keeps the rule."""
 
+    @abstractmethod
+    def observed(self, row_count: Column, header: Column) -> Column:
+        """What the rule saw in a batch, as text."""
+
 
 @dataclass(frozen=True)
 class RowCount(BatchRule):
@@ -83,7 +73,10 @@ class RowCount(BatchRule):
     high: float | None = None
 
     def passes(self, row_count: Column, columns: Column) -> Column:
-        return _within(row_count, self.low, self.high)
+        return within(row_count, self.low, self.high)
+
+    def observed(self, row_count: Column, header: Column) -> Column:
+        return row_count.cast("string")
 
 
 @dataclass(frozen=True)
@@ -96,15 +89,8 @@ class Columns(BatchRule):
     def passes(self, row_count: Column, columns: Column) -> Column:
         return columns == F.lit(list(self.expected))
 
-
-@dataclass(frozen=True)
-class Invalid(BatchRule):
-    """A rule that cannot be evaluated. It fails, so that a mistyped rule does not go unnoticed."""
-
-    name: str
-
-    def passes(self, row_count: Column, columns: Column) -> Column:
-        return F.lit(False)
+    def observed(self, row_count: Column, header: Column) -> Column:
+        return header
 
 
 Rule = ColumnRule | BatchRule
@@ -124,26 +110,30 @@ def run_suite(
     by: Sequence[str] = (),
     columns: Column | None = None,
     is_record: Column | None = None,
+    header: Column | None = None,
 ) -> DataFrame:
     """Check each batch, the rows that share the columns `by`, against every rule.
 
-    Returns `by`, `rule_no` (the rule's place in `rules`), `OUTCOME_COLUMNS` and `batch_success`.
-    Only one row of counters per batch and task is shuffled. `rows` may be a stream.
+    Returns `by`, `rule_no` (the rule's place in `rules`), `OUTCOME_COLUMNS`, `batch_success` and
+    what a batch rule `observed`. Only one row of counters per batch and task is shuffled. `rows`
+    may be a stream.
 
     `columns` is an expression over `by` that lists the columns a batch really came with, by default
-    those of `rows`. `is_record` marks the rows to count, where a placeholder row stands for a batch
-    that may be empty.
+    those of `rows`, and `header` spells them as the batch did. `is_record` marks the rows to count,
+    where a placeholder row stands for a batch that may be empty.
     """
     available = [name for name in rows.columns if name not in by]
     columns = F.lit(available) if columns is None else columns
+    header = F.array_join(columns, ";") if header is None else header
     is_record = F.lit(True) if is_record is None else is_record
 
     counters = [F.count_if(is_record).alias("row_count")]
     outcomes = []
     for rule_no, rule in enumerate(rules):
-        success, unexpected = F.lit(False), F.lit(None)
+        success, unexpected, observed = F.lit(False), F.lit(None), F.lit(None)
         if isinstance(rule, BatchRule):
             success = rule.passes(F.col("row_count"), columns)
+            observed = rule.observed(F.col("row_count"), header)
         elif rule.column in available:
             counter = f"_unexpected_{rule_no}"
             violations = is_record & rule.is_unexpected(F.col(rule.column))
@@ -157,10 +147,44 @@ def run_suite(
                 F.lit(rule.column).cast("string").alias("column_name"),
                 success.alias("success"),
                 unexpected.cast("long").alias("unexpected_count"),
+                observed.cast("string").alias("observed"),
             )
         )
 
     batches = rows.groupBy(*by).agg(*counters).withColumn("_outcomes", F.array(*outcomes))
     verdict = F.array_min("_outcomes.success").alias("batch_success")
     listed = batches.select(*by, "row_count", verdict, F.inline("_outcomes"))
-    return listed.select(*by, "rule_no", *OUTCOME_COLUMNS, "batch_success")
+    return listed.select(*by, "rule_no", *OUTCOME_COLUMNS, "observed", "batch_success")
+
+
+def findings(
+    rows: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], by: Sequence[str], place: Column
+) -> DataFrame:
+    """What each failed rule among the `outcomes` of `run_suite` saw.
+
+    A column rule has a row for every distinct offending value, which is `observed`, with its
+    `record_count` and the smallest `place` of a row that holds it. Any other failure has one row.
+    """
+    broken = {
+        rule_no: (rule.is_unexpected(F.col(rule.column)), F.col(rule.column).alias("value"))
+        for rule_no, rule in enumerate(rules)
+        if rule.column in rows.columns
+    }
+    cases = [
+        F.when(is_broken, F.struct(F.lit(rule_no).alias("rule_no"), value))
+        for rule_no, (is_broken, value) in broken.items()
+    ]
+    offences = (
+        rows.where(F.coalesce(*cases).isNotNull())
+        .select(*by, place.alias("place"), F.inline(F.array_compact(F.array(*cases))))
+        .groupBy(*by, "rule_no", "value")
+        .agg(F.count("*").alias("record_count"), F.min("place").alias("place"))
+    )
+    # A rule whose column is absent counted nothing, and has no offences to show.
+    failed = outcomes.where("NOT success").withColumn(
+        "rule_no", F.when(F.isnotnull("unexpected_count"), F.col("rule_no"))
+    )
+    observed = F.coalesce("value", "observed").alias("observed")
+    return join_on(failed, offences, [*by, "rule_no"], "left").select(
+        *by, "rule", "column_name", observed, "record_count", "place"
+    )

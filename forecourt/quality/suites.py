@@ -2,55 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.parsing import parse_decimal_comma
 from forecourt.lake import Lake
 from forecourt.operators.columns import add_batch_name
+from forecourt.operators.quantiles import histogram
 from forecourt.quality import rules
 from forecourt.quality.history import record_outcomes
 from forecourt.schema import SURVEY_COLUMNS
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_table, table_path
 
-# Rules are configuration and become expressions of one plan, so their number has to be modest.
-MAX_STORED_RULES = 2_000
-
-
-def parse_rule(definition: Row) -> rules.Rule:
-    """The rule that a row of the `quality_rules` table defines."""
-    kind, column = definition.rule, definition.column_name
-    bounds = (definition.min_value, definition.max_value)
-    if kind == rules.RowCount.name:
-        return rules.RowCount(*bounds)
-    if column in SURVEY_COLUMNS:
-        if kind == rules.NotNull.name:
-            return rules.NotNull(column)
-        if kind == rules.InSet.name:
-            return rules.InSet(column, tuple(v for v in definition.allowed or () if v is not None))
-        if kind == rules.PriceRange.name:
-            return rules.PriceRange(column, *bounds)
-    return rules.Invalid(kind)
+# A constant column that every row is given, for the rules that look at no column of their own.
+_WHOLE_ROW = "whole_row"
 
 
 def check_stored_suites(bronze: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Check every file against suites that are kept as data. All suites share one scan."""
-    listed = definitions.orderBy("rule_id").take(MAX_STORED_RULES + 1)
-    if len(listed) > MAX_STORED_RULES:
-        raise ValueError(f"More than {MAX_STORED_RULES} rules: check the suites in several runs.")
-    # Without any rule, a stand-in gives the result its columns and is filtered out again.
-    suite = [parse_rule(definition) for definition in listed] or [rules.RowCount()]
-    labels = {
-        name: F.get(F.lit([row[name] for row in listed]).cast(f"array<{kind}>"), "rule_no")
-        for name, kind in (("rule_id", "bigint"), ("suite", "string"))
+    """Check every file against any number of rules that are kept as data, in one scan.
+
+    The rules are joined to each file's counts of values. One that cannot be evaluated fails.
+    """
+    kind, value, price = F.col("rule"), F.col("value"), parse_decimal_comma("value")
+    bounds = F.col("min_value"), F.col("max_value")
+    is_unexpected = {
+        "not_null": value.isNull(),
+        "in_set": value.isNotNull() & ~F.array_contains("allowed", value).eqNullSafe(True),
+        "price_range": value.isNotNull() & (price.isNull() | ~rules.within(price, *bounds)),
     }
-    file_suite = Window.partitionBy("file_name", "suite")
-    return (
-        add_batch_name(rules.run_suite(bronze, suite, by=["file_name"]))
-        .where(F.col("rule_no") < len(listed))
-        .withColumns(labels)
-        .withColumn("suite_success", F.bool_and("success").over(file_suite))
-        .drop("batch_success")
+    has_column = kind.isin(*is_unexpected) & F.col("column_name").isin(*SURVEY_COLUMNS)
+    subject = F.when(has_column, F.col("column_name")).otherwise(_WHOLE_ROW)
+    definitions = definitions.withColumn("subject", subject)
+    subjects = sorted({_WHOLE_ROW, *definitions.agg(F.collect_set("subject")).first()[0]})
+
+    marked = bronze.withColumn(_WHOLE_ROW, F.lit(""))
+    cells = marked.unpivot("file_name", subjects, "subject", "value")
+    is_broken = F.coalesce(*(F.when(kind == name, test) for name, test in is_unexpected.items()))
+    unexpected = F.sum(F.when(has_column, is_broken.cast("long") * F.col("row_count")))
+    fits = (kind == rules.RowCount.name) & rules.within(F.col("row_count"), *bounds)
+    outcomes = (
+        histogram(cells, *cells.columns)
+        .join(definitions, "subject")
+        .groupBy("file_name", "rule_id", "suite", "rule", "column_name", *bounds)
+        .agg(F.sum("row_count").alias("row_count"), unexpected.alias("unexpected_count"))
+        .withColumn("success", F.coalesce(F.col("unexpected_count") == 0, fits))
     )
+    suite_success = F.bool_and("success").over(Window.partitionBy("file_name", "suite"))
+    stored_as = {"rule_no": F.col("rule_id").try_cast("int"), "suite_success": suite_success}
+    return add_batch_name(outcomes.withColumns(stored_as).drop("min_value", "max_value"))
 
 
 def run_rule_suites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +62,9 @@ def run_rule_suites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _check_bronze(spark: SparkSession, data_dir: str, suite: Sequence[rules.Rule]) -> DataFrame:
-    outcomes = rules.run_suite(read_table(spark, data_dir, "survey_rows"), suite, ["file_name"])
-    named = add_batch_name(outcomes)
+    """Check the table as it is stored, so that a missing, extra or moved column fails its rules."""
+    bronze = spark.read.parquet(table_path(data_dir, "survey_rows"))
+    named = add_batch_name(rules.run_suite(bronze, suite, ["file_name"]))
     return named.select("file_name", "batch", *rules.OUTCOME_COLUMNS, "batch_success")
 
 

@@ -1,96 +1,57 @@
 """Reading files straight from a folder, on any file system that the cluster shares."""
 
-import io
-import re
-from collections import defaultdict
-from functools import reduce
-from urllib.parse import quote
+from collections.abc import Iterator
 
-import pandas as pd
-from pyarrow import fs
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecourt.functions.parsing import split_fields
-from forecourt.functions.text import empty_to_null, unescape_uri
-from forecourt.schema import HEADER_NAMES
-from forecourt.sources.raw_files import take_header
-from forecourt.sources.tables import INPUT_SCHEMAS, no_rows
+from forecourt import filesystem
+from forecourt.functions.text import base_name, unescape_line_breaks
+from forecourt.schema import SURVEY_COLUMNS
+from forecourt.sources.raw_files import file_records, with_endings
+from forecourt.workspace import checkpoint
 
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
-
-
-def task_filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and inner path with which a Python task reaches a qualified path."""
-    return fs.FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+_LISTING = pa.schema(
+    {"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+)
 
 
 def read_folder_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's non-empty files as `path`, `size_bytes`, `modified_at` and `content`.
+    """The `path`, `size_bytes` and `modified_at` of every file that is now in a folder.
 
-    The bytes are read only if `content` is used.
+    A task asks the file system itself, because Spark's own listing leaves out empty files and names
+    that begin with `_` or `.`. The readers of `raw_files` take the result as a table of files.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        "path",
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-
+    root = filesystem.qualified(spark, folder)
 
-def _paths_by_header(files: DataFrame, sep: str, encoding: str) -> dict[tuple, list[str]]:
-    """Group file paths by their header names. Tasks read only the first line of each file.
-
-    One path and header per file is collected, about what Spark's own file listing holds.
-    """
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inner_path = filesystem.task_filesystem(root)
+        files = [
+            {"path": f"{root}/{info.base_name}", "size_bytes": info.size, "modified_at": info.mtime}
+            for info in system.get_file_info(FileSelector(inner_path))
+            if info.is_file
+        ]
+        yield from pa.Table.from_pylist(files, _LISTING).to_batches(max_chunksize=10_000)
 
-    def first_line(path: str) -> str | None:
-        system, inner_path = task_filesystem(path)
-        with io.BufferedReader(system.open_input_stream(inner_path)) as stream:
-            return take_header(stream, encoding)[0]
-
-    @F.pandas_udf("string")
-    def first_lines(paths: pd.Series) -> pd.Series:
-        return paths.map(first_line)
-
-    lines = files.select("path", first_lines("path").alias("line"))
-    groups = defaultdict(list)
-    for path, header in lines.select("path", split_fields(F.col("line"), sep)).collect():
-        if header:
-            groups[tuple(header)].append(path)
-    return groups
+    one_task = spark.range(1, numPartitions=1)
+    return checkpoint(one_task.mapInArrow(listing, from_arrow_schema(_LISTING)))
 
 
 def read_csv_folder(
     spark: SparkSession,
     folder: str,
     sep: str = ";",
-    encoding: str = "UTF-8",
-    multiline: bool = False,
+    encoding: str = "utf-8",
+    backslash_escapes: bool = False,
 ) -> DataFrame:
-    """Read a folder of delimited files of any size as `file_name` and the 16 columns as text.
+    r"""Read a folder's CSV files, of any size, as `file_name` and the 16 columns as text.
 
-    Spark's CSV reader splits large files between tasks but binds columns by position. So the files
-    are grouped by header, with one scan for each of the few layouts. `multiline` allows line breaks
-    inside quotes, at the price of one task per file. Unlike the reader of fetched files, this one
-    skips a line of only spaces and also ends a line at a lone CR.
+    Large files are split between tasks, so a record is always one line. With `backslash_escapes`,
+    `\n`, `\r` and `\\` in a value stand for the line breaks and the backslash.
     """
-    files = read_folder_files(spark, folder).where(F.col("path").endswith(".csv"))
-    options = {"sep": sep, "encoding": encoding, "multiLine": multiline, "escape": '"'}
-
-    def scan(header: tuple, paths: list[str]) -> DataFrame:
-        schema = ", ".join(f"_{place} STRING" for place in range(len(header)))
-        fields = {
-            column: empty_to_null(F.col(f"_{header.index(name)}"))
-            for column, name in HEADER_NAMES.items()
-            if name in header
-        }
-        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
-        return spark.read.csv(literal_paths, schema, header=True, **options).select(
-            unescape_uri("_metadata.file_name").alias("file_name"),
-            *(fields.get(c, F.lit(None).cast("string")).alias(c) for c in HEADER_NAMES),
-        )
-
-    scans = [scan(*group) for group in _paths_by_header(files, sep, encoding).items()]
-    return reduce(DataFrame.unionByName, scans, no_rows(spark, INPUT_SCHEMAS["survey_rows"]))
+    records = file_records(with_endings(read_folder_files(spark, folder), ".csv"), sep, encoding)
+    if backslash_escapes:
+        records = records.withColumns({name: unescape_line_breaks(name) for name in SURVEY_COLUMNS})
+    return records.select(base_name("path").alias("file_name"), *SURVEY_COLUMNS)

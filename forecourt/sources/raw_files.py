@@ -1,97 +1,32 @@
-"""Reading a table of fetched files (`path`, `content`) into untyped records.
+"""Reading a table of files into untyped records.
 
-Python only unpacks each file and cuts it into blocks of whole lines. The blocks are spread over
-the cluster, so a large file is parsed by many tasks, and Spark splits their lines and fields.
-Every block carries its file's header, because columns go by name and headers differ.
+A table of files has a `path` and either the fetched `content` or, if it lists a folder, the
+`size_bytes` of files that tasks open themselves. A column `zipped`, if there is one, overrides the
+ending. Python only unpacks files into blocks of lines; Spark splits lines and fields in the same
+task. Every block carries its file's header, because columns go by name and headers differ.
 """
 
-import codecs
 import re
-from collections.abc import Iterator
-from functools import partial
-from typing import BinaryIO
+from functools import partial, reduce
 
-import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from forecourt import filesystem
 from forecourt.functions.parsing import split_fields
 from forecourt.functions.text import empty_to_null
+from forecourt.operators.columns import filter_known
+from forecourt.operators.skew import Lookup
 from forecourt.schema import HEADER_NAMES, SURVEY_COLUMNS
+from forecourt.session import scan_task_bytes, shuffle_tasks
 from forecourt.sinks.parquet import write_snapshot
-from forecourt.sources.archives import UnreadableArchive, open_payload
+from forecourt.sources.blocks import BLOCK, cut_blocks
 from forecourt.sources.tables import read_table
-from forecourt.workspace import scratch_path
+from forecourt.workspace import scratch_path, spill
 
 BLOCK_BYTES = 256 * 1024
-_BLOCKS_PER_BATCH = 128
-_UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
-_BLOCK = pa.schema(
-    {
-        "path": pa.string(),
-        "member_name": pa.string(),
-        "error": pa.string(),
-        "header": pa.string(),
-        "first_line_no": pa.int64(),
-        "text": pa.string(),
-    }
-)
-
-
-def _decode(data: bytes, encoding: str = "utf-8") -> str:
-    """Text with LF line ends and one U+FFFD for each undecodable byte."""
-    data = data.replace(b"\r\n", b"\n")
-    try:
-        return data.decode(encoding)
-    except UnicodeDecodeError:
-        return _UNDECODABLE_BYTE.sub("\ufffd", data.decode(encoding, "surrogateescape"))
-
-
-def take_header(stream: BinaryIO, encoding: str = "utf-8") -> tuple[str | None, int]:
-    """Consume a stream through its first non-empty line; return that line and its number."""
-    for number, line in enumerate(stream, 1):
-        unmarked = line.removeprefix(codecs.BOM_UTF8) if number == 1 else line
-        if header := _decode(unmarked, encoding).removesuffix("\n"):
-            return header, number
-    return None, 0
-
-
-def _file_blocks(path: str, content: bytes, block_bytes: int | None) -> Iterator[dict]:
-    """At least one block for any file; exactly one, without text, if `block_bytes` is None."""
-    try:
-        member_name, stream = open_payload(content, zipped=path.endswith(".zip"))
-    except UnreadableArchive as error:
-        yield {"path": path, "error": str(error), "text": ""}
-        return
-    header, lines_read = take_header(stream)
-    described = {"path": path, "member_name": member_name, "header": header}
-    while True:
-        data = stream.read(block_bytes) + stream.readline() if block_bytes else b""
-        yield {**described, "first_line_no": lines_read + 1, "text": _decode(data)}
-        if not block_bytes or len(data) < block_bytes:
-            return
-        lines_read += data.count(b"\n")
-
-
-def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int | None) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            for block in _file_blocks(path.as_py(), content.as_py(), block_bytes):
-                pending.append(block)
-                if len(pending) == _BLOCKS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, _BLOCK)
-                    pending = []
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, _BLOCK)
-
-
-def _blocks(files: DataFrame, sep: str, block_bytes: int | None) -> DataFrame:
-    cut = partial(_cut, block_bytes=block_bytes)
-    blocks = files.select("path", "content").mapInArrow(cut, from_arrow_schema(_BLOCK))
-    names = F.coalesce(split_fields(F.col("header"), sep), F.array().cast("array<string>"))
-    return blocks.withColumn("header", names)
 
 
 def with_endings(files: DataFrame, *endings: str) -> DataFrame:
@@ -105,30 +40,111 @@ def read_source_files(spark: SparkSession, data_dir: str, *endings: str) -> Data
     return with_endings(read_table(spark, data_dir, "source_files"), *endings)
 
 
-def file_headers(files: DataFrame, sep: str = ";") -> DataFrame:
-    """One row per file: `path`, `member_name`, its `header` names, and `error` if unreadable."""
-    return _blocks(files, sep, None).select("path", "member_name", "error", "header")
+def join_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join files with the rows of `wanted` by `path`, without shuffling their bytes.
+
+    The matches are settled on the paths alone, measured, and broadcast to the scan. If they are too
+    many for one broadcast, the table's own storage files are scanned in several slices.
+    """
+    if "content" not in files.columns:
+        return files.join(wanted, "path")
+    try:
+        home = F.xxhash64(files.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        home = F.xxhash64("path")
+    homes = files.select("path", home.alias("_home")).distinct()
+    matches = Lookup(homes.join(wanted, "path"), ["path", "_home"])
+    count = matches.broadcasts_needed
+    if count > 1:
+        count = min(count, matches.table.select("_home").distinct().count())
+
+    def one_slice(number: int) -> DataFrame:
+        in_slice = F.pmod("_home", F.lit(count)) == number
+        scanned = files.withColumn("_home", home).where(in_slice)
+        return scanned.join(F.broadcast(matches.table.where(in_slice)), ["path", "_home"])
+
+    return reduce(DataFrame.union, map(one_slice, range(count))).drop("_home")
+
+
+def _parts(files: DataFrame, split: bool) -> DataFrame:
+    """The byte ranges, from `part` to `end`, that tasks read. Only plain listed files are split."""
+    zipped = F.col("zipped") if "zipped" in files.columns else F.col("path").endswith(".zip")
+    whole = files.withColumns(
+        {"zipped": zipped, "part": F.lit(0).cast("long"), "end": F.lit(None).cast("long")}
+    )
+    if "content" in files.columns:
+        return whole.select("path", "zipped", "part", "end", "content")
+    spark, size = files.sparkSession, scan_task_bytes(files.sparkSession)
+    is_split = F.lit(split) & ~F.col("zipped") & (F.col("size_bytes") > size)
+    starts = F.sequence("part", F.when(is_split, F.col("size_bytes") - 1).otherwise(0), F.lit(size))
+    return (
+        whole.withColumn("part", F.explode(starts))
+        .select("path", "zipped", "part", F.when(is_split, F.col("part") + size).alias("end"))
+        .repartition(shuffle_tasks(spark))
+    )
+
 
+def _leaves_cores_idle(files: DataFrame) -> bool:
+    """Whether the scan of fetched files has tasks for at most half of the cores."""
+    spark = files.sparkSession
+    few, stored = spark.sparkContext.defaultParallelism // 2, files.inputFiles()
+    if "content" not in files.columns or not 0 < len(stored) <= few:
+        return False
+    return sum(filesystem.size(spark, uri) // scan_task_bytes(spark) + 1 for uri in stored) <= few
 
-def file_lines(files: DataFrame, sep: str = ";", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+
+def header_names(sep: str = ";") -> Column:
+    """The names in a file's `header_line`; none if it has no header."""
+    return F.coalesce(split_fields(F.col("header_line"), sep), F.array().cast("array<string>"))
+
+
+def _blocks(parts: DataFrame, sep: str, block_bytes: int, encoding: str) -> DataFrame:
+    cut = partial(cut_blocks, block_bytes=block_bytes, encoding=encoding)
+    absent = F.array_except(F.lit(list(HEADER_NAMES.values())), "header")
+    lacking = F.concat(F.lit("header lacks: "), F.array_join(absent, ", "))
+    return (
+        parts.mapInArrow(cut, from_arrow_schema(BLOCK))
+        .withColumn("header", header_names(sep))
+        .withColumn("skip_reason", F.coalesce("error", F.when(F.array_size(absent) > 0, lacking)))
+    )
+
+
+def file_headers(files: DataFrame, sep: str = ";", encoding: str = "utf-8") -> DataFrame:
+    """One row per file, from its first line: its `header` names and `error` if it is unreadable.
+
+    `skip_reason` says why a file cannot be loaded, and is null if it can.
+    """
+    blocks = _blocks(_parts(files, split=False), sep, 0, encoding)
+    return blocks.drop("part", "first_line_no", "text")
+
+
+def file_lines(
+    files: DataFrame,
+    sep: str = ";",
+    block_bytes: int = BLOCK_BYTES,
+    encoding: str = "utf-8",
+    split: bool = True,
+) -> DataFrame:
     """Every line below a header, split into `fields` and bound to the 16 columns by header name.
 
     Empty lines stay, with `is_record` false, and even an unreadable file has one. An aggregation
-    by `path` therefore sees every file. `line_no` is the physical line, from 1.
+    by `path` therefore sees every file. `line_no` is the physical line, from 1, within the `part`.
+    Only a large file in a folder has several parts, and only if it may be `split`.
     """
+    blocks = _blocks(_parts(files, split), sep, block_bytes, encoding)
     places = F.array(*(F.array_position("header", name) - 1 for name in HEADER_NAMES.values()))
-    lines = (
-        _blocks(files, sep, block_bytes)
-        .withColumn("places", places.cast("array<int>"))
-        .repartition("path", "first_line_no")
-        .select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
-        .withColumn("fields", split_fields(F.col("line"), sep))
-    )
+    blocks = blocks.withColumn("places", places.cast("array<int>"))
+    if _leaves_cores_idle(files):
+        blocks = blocks.repartition("path", "first_line_no")
+    numbered = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")
+    lines = blocks.select("*", numbered).withColumn("fields", split_fields(F.col("line"), sep))
     return lines.select(
         "path",
         "member_name",
-        "error",
+        "skip_reason",
+        "header_line",
         "header",
+        "part",
         (F.col("first_line_no") + F.col("offset")).alias("line_no"),
         "line",
         (F.col("line") != "").alias("is_record"),
@@ -140,34 +156,31 @@ def file_lines(files: DataFrame, sep: str = ";", block_bytes: int = BLOCK_BYTES)
     )
 
 
-def file_records(files: DataFrame, sep: str = ";") -> DataFrame:
-    """One row per record: `path`, `member_name` and the 16 columns as text, null where absent."""
-    records = file_lines(files, sep).where("is_record")
-    return records.select("path", "member_name", *SURVEY_COLUMNS)
+def decode_once(files: DataFrame) -> DataFrame:
+    """The `file_lines` as a compact scratch table, for a job that both checks and loads them."""
+    return spill(file_lines(files).drop("member_name", "header", "line", "fields"))
 
 
-def skip_reason() -> Column:
-    """Why a file cannot be loaded, from its `error` and `header`; null if it can."""
-    absent = F.array_except(F.lit(list(HEADER_NAMES.values())), "header")
-    lacking = F.concat(F.lit("header lacks: "), F.array_join(absent, ", "))
-    return F.coalesce("error", F.when(F.array_size(absent) > 0, lacking))
+def file_records(files: DataFrame, sep: str = ";", encoding: str = "utf-8") -> DataFrame:
+    """One row per record: `path`, `member_name` and the 16 columns as text, null where absent."""
+    records = file_lines(files, sep, encoding=encoding).where("is_record")
+    return records.select("path", "member_name", *SURVEY_COLUMNS)
 
 
-def loadable_records(files: DataFrame) -> DataFrame:
+def loadable_records(lines: DataFrame) -> DataFrame:
     """The `path` and 16 columns of all records in readable files whose header has every name."""
-    records = file_lines(files).where(F.col("is_record") & skip_reason().isNull())
-    return records.select("path", *SURVEY_COLUMNS)
+    return lines.where("is_record AND skip_reason IS NULL").select("path", *SURVEY_COLUMNS)
 
 
-def skipped_files(files: DataFrame) -> DataFrame:
+def skipped_files(described: DataFrame) -> DataFrame:
     """The `path` and `reason` of the files that `loadable_records` leaves out."""
-    reasons = file_headers(files).select("path", skip_reason().alias("reason"))
-    return reasons.where(F.col("reason").isNotNull())
+    reasons = described.select("path", F.col("skip_reason").alias("reason"))
+    return filter_known(reasons, "reason").distinct()
 
 
 def unpack_archives(archives: DataFrame, report_path: str) -> DataFrame:
     """The records of each archive's first member. Unreadable archives are listed in a report."""
-    unreadable = file_headers(archives).where(F.col("error").isNotNull())
+    unreadable = filter_known(file_headers(archives), "error")
     write_snapshot(unreadable.select("path", F.col("error").alias("reason")), report_path)
     return file_records(archives)
 

@@ -41,6 +41,7 @@ class PlainFile:
     content: bytes
     member_name: str | None = None
     payload: bytes | None = None
+    header_line: str | None = None
     header: list[str] = field(default_factory=list)
     lines: list[tuple[int, str]] = field(default_factory=list)
 
@@ -58,7 +59,8 @@ class PlainFile:
         text = "".join("\ufffd" if "\udc80" <= c <= "\udcff" else c for c in escaped)
         numbered = enumerate(text.replace("\r\n", "\n").split("\n"), 1)
         if filled := [(number, line) for number, line in numbered if line]:
-            self.header, self.lines = split(filled[0][1]), filled[1:]
+            self.header_line, self.lines = filled[0][1], filled[1:]
+            self.header = split(self.header_line)
 
     @property
     def is_loadable(self) -> bool:

@@ -2,19 +2,33 @@
 
 import codecs
 import hashlib
+import re
+from collections import defaultdict
 from pathlib import PurePosixPath
 
+import pytest
+
+from forecourt.functions.text import base_name
+from forecourt.lake import Lake
+from forecourt.operators.skew import BROADCAST_BYTES_SETTING
 from forecourt.plans.landing import land_files, land_source_files
 from forecourt.quality.files import (
     check_columns,
+    failed_rule_evidence,
     header_drift,
     malformed_lines,
+    record_file_checks,
     transcode_source_files,
     validate_source_files,
 )
+from forecourt.schema import CODE_LISTS
 from forecourt.sources.folders import read_csv_folder, read_folder_files
+from forecourt.sources.manifests import landed_names
 from forecourt.sources.raw_files import (
+    decode_once,
     file_lines,
+    file_records,
+    join_files,
     read_delimited,
     read_source_files,
     read_zipped_csv,
@@ -23,7 +37,7 @@ from forecourt.sources.raw_files import (
 from forecourt.statements import statement
 from tests.plain_files import EXPECTED_HEADER, PlainFile, plain_files, split
 from tests.rough_data import MOMENT, odd_files
-from tests.support import assert_same_rows, csv_file, fetched, rows_of, visit, zip_file
+from tests.support import assert_same_rows, csv_file, fetched, plan_of, rows_of, visit, zip_file
 
 
 def describe(data: bytes) -> tuple:
@@ -83,7 +97,8 @@ def test_validate_source_files(spark, rough_dir):
         verdict = all(outcome[2] for outcome in outcomes)
         expected += [(f.path, batch, *o[:3], len(f.lines), o[3], verdict) for o in outcomes]
     assert_same_rows(validate_source_files(spark, rough_dir), expected)
-    headers = [row[:-1] for row in expected if row[2] == "columns"]
+    lines = {f.path: f.header_line for f in plain_files(rough_dir)}
+    headers = [(*row[:3], row[4], lines[row[0]]) for row in expected if row[2] == "columns"]
     assert_same_rows(check_columns(spark, rough_dir), headers)
 
 
@@ -129,7 +144,7 @@ def test_landing_stays_in_its_folder_and_writes_nothing_twice(spark, tmp_path):
         "manifest_id long, period string, path string, name string, file_type string",
     )
     folder.mkdir()
-    nothing_listed = read_folder_files(spark, str(folder))
+    nothing_listed = landed_names(read_folder_files(spark, str(folder)))
 
     def land() -> dict:
         land_files(entries, files, nothing_listed, f"file:{folder}")
@@ -156,5 +171,87 @@ def test_csv_folder_binds_columns_by_name_and_splits_large_files(spark, settings
     plain = [PlainFile(name, MOMENT, content) for name, content in files.items()]
     with settings({"spark.sql.files.maxPartitionBytes": "32k"}):
         rows = read_csv_folder(spark, str(tmp_path))
-        assert rows.rdd.getNumPartitions() > 8
+        parts = file_lines(read_folder_files(spark, str(tmp_path))).where("path LIKE '%large.csv'")
+        assert parts.select("part").distinct().count() > 8
+        assert parts.selectExpr("spark_partition_id()").distinct().count() > 2
         assert_same_rows(rows, [(f.path, *r.values()) for f in plain for r in f.records])
+
+
+def plain_findings(file: PlainFile) -> list[tuple]:
+    found, records = [], file.records
+    for rule, column, success, unexpected in file.outcomes:
+        whole_file = {"row_count": str(len(records)), "columns": file.header_line}
+        if not success and not unexpected:
+            found.append((rule, column, whole_file.get(rule), None, None))
+        elif not success:
+            lines = defaultdict(list)
+            for (number, _), record in zip(file.lines, records):
+                lines[record[column]].append(number)
+            offending = lines.keys() - {None, *CODE_LISTS[column]} if rule == "in_set" else [None]
+            found += [(rule, column, v, len(lines[v]), lines[v][0]) for v in offending]
+    return [(file.path, *finding) for finding in found]
+
+
+def test_failed_rule_evidence(spark, rough_dir):
+    expected = [finding for file in plain_files(rough_dir) for finding in plain_findings(file)]
+    assert_same_rows(failed_rule_evidence(spark, rough_dir), expected)
+
+
+@pytest.mark.parametrize("task_bytes", ["61", "128m"])
+def test_a_folder_gives_the_rows_and_checks_of_fetched_files(spark, settings, tmp_path, task_bytes):
+    usual = [visit("04/01/2021")] * 9
+    files = {name.removeprefix("odd/"): content for name, content in odd_files().items()}
+    files = {name: content for name, content in files.items() if len(content) < 20_000}
+    files |= {
+        "empty.csv": b"",
+        "_b.csv": csv_file(*usual, visit("05/01/2021", state="XX", city="lone\rCR")) + b"   \n",
+        ".c.csv": b"\r\n" * 70 + csv_file(*usual, visit(None)).replace(b"\n", b"\r\n\r\n"),
+    }
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    with settings({"spark.sql.files.maxPartitionBytes": task_bytes}):
+        lines = decode_once(read_folder_files(spark, str(folder)))
+    lines = lines.withColumn("path", base_name("path"))
+    outcomes, findings = record_file_checks(lines, Lake.under(f"{tmp_path}/lake"))
+
+    plain = [PlainFile(name, MOMENT, content) for name, content in files.items()]
+    assert_same_rows(
+        lines.where("is_record").select("path", *lines.columns[-16:]),
+        [(f.path, *record.values()) for f in plain for record in f.records],
+    )
+    assert_same_rows(
+        outcomes.select("path", "rule", "column_name", "success", "unexpected_count"),
+        [(f.path, *outcome) for f in plain for outcome in f.outcomes],
+    )
+    assert_same_rows(findings, [finding for f in plain for finding in plain_findings(f)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["300", "1000000"])
+def test_a_table_of_many_files_is_read_unshuffled(spark, settings, tmp_path, broadcast_bytes):
+    contents = {f"{n}.csv": csv_file(visit("04/01/2021", str(n))) for n in range(40)}
+    fetched(spark, contents).repartition(8).write.parquet(f"{tmp_path}/files")
+    wanted = spark.range(10, 50).selectExpr("concat(id, '.csv') AS path")
+    limits = {BROADCAST_BYTES_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(limits):
+        records = file_records(join_files(spark.read.parquet(f"{tmp_path}/files"), wanted))
+        assert not re.search(r"\bExchange", plan_of(records))
+        assert ("Union" in plan_of(records)) == (broadcast_bytes == "300")
+        assert_same_rows(records.select("sale_price"), [(str(n),) for n in range(10, 40)])
+
+
+def test_the_header_check_reads_no_line_below_the_header(spark, rough_dir):
+    assert not re.search("Exchange|Generate", plan_of(check_columns(spark, rough_dir)))
+
+
+def test_the_folder_decides_which_names_are_too_long(spark, tmp_path):
+    names = {"x" * 200: "a.csv", "y" * 5000: "a.csv", "z" * 5000: "absent.csv"}
+    entries = spark.createDataFrame(
+        [(1, name, path, name, "csv") for name, path in names.items()],
+        "manifest_id long, period string, path string, name string, file_type string",
+    )
+    files, nothing = fetched(spark, {"a.csv": b"plain"}), entries.select("name").limit(0)
+    report = land_files(entries, files, nothing, str(tmp_path)).orderBy("name")
+    assert rows_of(report.select("status")) == [("landed",), ("unsupported",), ("unsupported",)]
+    assert [path.name for path in tmp_path.iterdir()] == ["x" * 200]
