@@ -38,8 +38,3 @@ def utc_hour(instant: Column | str) -> Column:
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
-
-
-def utc_midnight(day: Column | str) -> Column:
-    """The timestamp at which a date begins in UTC."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * _DAY_SECONDS)

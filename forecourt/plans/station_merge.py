@@ -7,26 +7,18 @@ from forecourt.lake import Lake
 from forecourt.observations import STATION_ATTRIBUTES, current_stations, read_observations
 from forecourt.operators.columns import filter_known
 from forecourt.schema import STATION_COLUMNS, STATIONS
-from forecourt.sinks.parquet import overwrite_partitions, write_snapshot
-from forecourt.sources.tables import read_or_empty, read_stored, read_table
-
-# A table that is merged into lies in folders by a hash of the station id. Spark can then stage the
-# new files while it reads the old ones, and a small change rewrites only some of the folders.
-SHARD = ("shard",)
-_SHARDS = 16
-
-
-def add_shard(stations: DataFrame) -> DataFrame:
-    """Add the folder key of a merged station table."""
-    return stations.withColumn("shard", F.pmod(F.hash("station_id"), F.lit(_SHARDS)))
+from forecourt.sinks.sharded import ShardedTable
+from forecourt.sources.tables import read_table
+from forecourt.workspace import spill
 
 
 def merge_stations(source: DataFrame, path: str) -> DataFrame:
     """Upsert stations into a sharded table and return it, with each row's `change_type`.
 
     That is `inserted`, `updated`, `unchanged`, or `retained` for a station absent from `source`.
+    Only the shards of inserted and updated stations are rewritten.
     """
-    spark = source.sparkSession
+    table = ShardedTable(source.sparkSession, path, STATIONS)
 
     def side(stations: DataFrame, name: str) -> DataFrame:
         attributes = F.struct(*STATION_ATTRIBUTES).alias(name)
@@ -34,25 +26,21 @@ def merge_stations(source: DataFrame, path: str) -> DataFrame:
 
     old, new = F.col("old"), F.col("new")
     change_type = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "retained")
-        .when(old == new, "unchanged")
-        .otherwise("updated")
+        F.when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
     )
-    merged = (
-        side(read_or_empty(spark, path, STATIONS), "old")
-        .join(side(source, "new"), "station_id", "full")
-        .select("station_id", F.coalesce(new, old).alias("kept"), change_type.alias("change_type"))
-        .select("station_id", "kept.*", "change_type")
-        .select(*STATION_COLUMNS, "change_type")
+    merged = spill(
+        side(table.read_near(source), "old")
+        .join(side(source, "new"), "station_id", "right")
+        .select("station_id", "new.*", change_type.alias("change_type"))
     )
-    overwrite_partitions(add_shard(merged), path, SHARD)
-    return read_stored(spark, path, merged.schema)
+    table.replace_keys(merged.where("change_type <> 'unchanged'"))
+    stored = table.read().join(merged.select("station_id", "change_type"), "station_id", "left")
+    return stored.select(*STATION_COLUMNS, "change_type").fillna({"change_type": "retained"})
 
 
 def merge_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current stations into a stored copy of `warehouse_stations`."""
     path = Lake.scratch(spark).stations
     target = filter_known(read_table(spark, data_dir, "warehouse_stations"), "station_id")
-    write_snapshot(add_shard(target), path, SHARD)
+    ShardedTable(spark, path, STATIONS).write(target)
     return merge_stations(current_stations(read_observations(spark, data_dir)), path)

@@ -3,6 +3,7 @@
 None sets a watermark. A delivery may correct or repeat a row of any age, and every row must count.
 """
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,23 +14,36 @@ from forecourt.functions.dates import days_between, utc_day, utc_hour
 from forecourt.functions.parsing import parse_date
 from forecourt.observations import type_observations
 from forecourt.quality.rules import OUTCOME_COLUMNS, ROW_SUITE, run_suite
-from forecourt.schema import MONTH, SOURCED_SILVER, SURVEY_COLUMNS
-from forecourt.sinks.parquet import append_load, overwrite_partitions
-from forecourt.sources.raw_files import loadable_records, skipped_files, with_endings
+from forecourt.schema import MONTH, SOURCED_SILVER, SURVEY_COLUMNS, TRACED_SILVER
+from forecourt.sinks.parquet import append_load, append_once, overwrite_partitions
+from forecourt.sources.raw_files import (
+    file_headers,
+    file_lines,
+    loadable_records,
+    skipped_files,
+    with_endings,
+)
 from forecourt.sources.tables import read_table
 from forecourt.streaming.runner import StreamTable, backfill
 
 LATE_AFTER_DAYS = 21
 
 
-def ingest_files(files: DataFrame, silver: StreamTable) -> DataStreamWriter:
-    """Append arriving files to silver by year and month, and list the skipped ones beside it."""
+def ingest_files(
+    files: DataFrame, table: StreamTable, silver: str | None = None
+) -> DataStreamWriter:
+    """Append arriving files to silver by year and month, and list the skipped ones in `table`.
+
+    `silver` is the path of a lake's silver table; by default the rows stay in `table` too.
+    """
+    stream_id = hashlib.sha256(table.folder.encode()).hexdigest()[:16]
 
     def write(batch: DataFrame, number: int) -> None:
-        append_load(type_observations(loadable_records(batch)), silver.path, number, MONTH)
-        append_load(skipped_files(batch), f"{silver.folder}/skipped_files", number)
+        typed = type_observations(loadable_records(file_lines(batch)))
+        append_once(typed, silver or table.path, f"{stream_id}-{number}", MONTH, TRACED_SILVER)
+        append_load(skipped_files(file_headers(batch)), f"{table.folder}/skipped_files", number)
 
-    return silver.per_batch(with_endings(files), write)
+    return table.per_batch(with_endings(files), write)
 
 
 def delivery_outcomes(updates: DataFrame) -> DataFrame:
@@ -97,21 +111,21 @@ def set_aside_late_rows(updates: DataFrame, late_rows: StreamTable) -> DataStrea
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after every fetched file has been streamed into it exactly once."""
     silver = StreamTable.scratch(spark)
-    backfill(read_table(spark, data_dir, "source_files"), partial(ingest_files, silver=silver))
+    backfill(spark, data_dir, "source_files", partial(ingest_files, table=silver))
     return silver.read(spark, SOURCED_SILVER)
 
 
 def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's quality outcomes after all of its rows have arrived."""
     updates, outcomes = read_table(spark, data_dir, "survey_updates"), StreamTable.scratch(spark)
-    backfill(updates, partial(check_deliveries, outcomes=outcomes))
+    backfill(spark, data_dir, "survey_updates", partial(check_deliveries, outcomes=outcomes))
     return outcomes.read(spark, delivery_outcomes(updates).schema)
 
 
 def stream_dedup_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered observation once, although deliveries send rows again."""
     updates, table = read_table(spark, data_dir, "survey_updates"), StreamTable.scratch(spark)
-    backfill(updates, partial(keep_first_copies, table=table))
+    backfill(spark, data_dir, "survey_updates", partial(keep_first_copies, table=table))
     return table.read(spark, updates.select(*SURVEY_COLUMNS).schema)
 
 
@@ -119,7 +133,9 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly arrival figures of all deliveries; late rows are set aside as they pass."""
     updates, figures = read_table(spark, data_dir, "survey_updates"), StreamTable.scratch(spark)
     backfill(
-        updates,
+        spark,
+        data_dir,
+        "survey_updates",
         partial(watch_arrivals, figures=figures),
         partial(set_aside_late_rows, late_rows=StreamTable.scratch(spark)),
     )

@@ -78,16 +78,16 @@ def raise_alerts(updates: DataFrame, table: StreamTable, bands: Lookup) -> DataS
 def stream_weekly_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's weekly mean price after all bronze rows have been streamed in."""
     columns, table = ("product", "collected_on", "sale_price"), StreamTable.scratch(spark)
-    bronze = read_table(spark, data_dir, "survey_rows").select(*columns)
-    backfill(bronze, partial(keep_weekly_prices, table=table))
-    return table.read(spark, weekly_totals(bronze).schema)
+    job = partial(keep_weekly_prices, table=table)
+    backfill(spark, data_dir, "survey_rows", job, columns=columns)
+    return table.read(spark, weekly_totals(read_table(spark, data_dir, "survey_rows")).schema)
 
 
 def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the delivered visits after they have arrived out of order."""
     columns, table = ("delivery_no", *VISIT, "sale_price"), StreamTable.scratch(spark)
-    updates = read_table(spark, data_dir, "survey_updates").select(*columns)
-    backfill(updates, partial(keep_price_history, table=table))
+    job = partial(keep_price_history, table=table)
+    backfill(spark, data_dir, "survey_updates", job, columns=columns)
     return table.read(spark, VISIT_HISTORY).drop("delivery_no", *MONTH)
 
 
@@ -96,5 +96,5 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     updates, alerts = read_table(spark, data_dir, "survey_updates"), StreamTable.scratch(spark)
     loaded = read_observations(spark, data_dir)
     bands = Lookup(write_snapshot(alert_bands(loaded), f"{alerts.folder}/bands"), SERIES)
-    backfill(updates, partial(raise_alerts, table=alerts, bands=bands))
+    backfill(spark, data_dir, "survey_updates", partial(raise_alerts, table=alerts, bands=bands))
     return alerts.read(spark, price_alerts(updates, bands).schema)

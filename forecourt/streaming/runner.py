@@ -4,19 +4,20 @@ A job is a function from a streaming DataFrame to an unstarted writer, so the ca
 source and the trigger. Every job writes in such a way that a batch which Spark repeats counts once.
 """
 
+import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from forecourt import filesystem
 from forecourt.session import SHUFFLE_SETTING, shuffle_tasks
 from forecourt.sinks.parquet import upsert
-from forecourt.sources.tables import read_or_empty
+from forecourt.sources.tables import read_or_empty, read_table, table_path
 from forecourt.workspace import checkpoint, scratch_path
 
 Job = Callable[[DataFrame], DataStreamWriter]
@@ -87,18 +88,26 @@ def run_available(stream: DataFrame, *jobs: Job) -> None:
             query.stop()
 
 
-def backfill(table: DataFrame, *jobs: Job, instalments: int = 3) -> None:
-    """Feed a stored table to streaming jobs in several instalments, in no particular order.
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    *jobs: Job,
+    columns: Sequence[str] = ("*",),
+    instalments: int = 3,
+) -> None:
+    """Feed some `columns` of an input table to streaming jobs in instalments, in no special order.
 
-    The jobs stop after each instalment and resume from their stored progress for the next.
+    The jobs stop after the first instalment and resume from their stored progress. A table of
+    enough files is streamed in place. The rows of any other are first dealt into more files.
     """
-    spark = table.sparkSession
-    folder = scratch_path(spark, "backfill")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    instalment = F.pmod(F.xxhash64(*table.columns), F.lit(instalments))
-    table.withColumn("instalment", instalment).write.parquet(waiting, partitionBy="instalment")
-    for name in filesystem.child_names(spark, waiting):
-        if name.startswith("instalment="):
-            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
-            run_available(stream, *jobs)
+    table, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    if len(table.inputFiles()) < instalments:
+        folder = scratch_path(spark, "backfill")
+        table.repartition(instalments).write.parquet(folder)
+    files = spark.read.schema(table.schema).parquet(folder).inputFiles()
+    first_name = re.sub(r"[][{}*?,\\]", r"\\\g<0>", unquote(min(files).rpartition("/")[2]))
+    per_batch = math.ceil(len(files) / instalments)
+    for names in (first_name, "*"):
+        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+        run_available(reader.parquet(folder, pathGlobFilter=names), *jobs)

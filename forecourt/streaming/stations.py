@@ -1,39 +1,42 @@
-"""Streams that follow stations: their current attributes, and their periods on the route."""
+"""Streams that follow stations: their current attributes, and their periods on the route.
+
+The stored table is each job's only state, and a batch rewrites only the shards that it changes.
+"""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from forecourt.functions.dates import utc_midnight
+from forecourt.functions.dates import days_between
 from forecourt.observations import complete, current_stations, parse_columns, read_observations
-from forecourt.operators.columns import conform_columns, filter_known
-from forecourt.plans.station_merge import SHARD, add_shard
+from forecourt.operators.columns import filter_known
+from forecourt.operators.quantiles import histogram
+from forecourt.operators.skew import join_on
 from forecourt.schema import STATION_COLUMNS, layout
-from forecourt.sinks.parquet import (
-    in_partitions,
-    overwrite_partitions,
-    partitions_of,
-    write_snapshot,
-)
-from forecourt.sources.tables import read_table
+from forecourt.sinks.sharded import ShardedTable
 from forecourt.streaming.runner import StreamTable, backfill
+from forecourt.workspace import checkpoint
 
-DATED_STATIONS = layout(*STATION_COLUMNS, "last_collected_on", *SHARD)
+DATED_STATIONS = layout(*STATION_COLUMNS, "last_collected_on")
+_SESSIONS = "station_id STRING, first_date DATE, last_date DATE, row_count BIGINT"
+_BATCH_NOTE = "_last_batch"
 
 
 def absorb_stations(observations: DataFrame, table: StreamTable) -> None:
-    """Upsert typed rows into a stored station table, rewriting only the shards that they touch.
+    """Upsert the stations that typed rows change into a stored station table.
 
     A stored station competes with the new rows by its own date, so a late row undoes nothing.
     """
-    rows = filter_known(observations, "station_id").select(*STATION_COLUMNS, "collected_on")
-    touched = in_partitions(partitions_of(add_shard(rows), SHARD), SHARD)
-    stored = table.read(rows.sparkSession, DATED_STATIONS).where(touched).drop(*SHARD)
-    merged = current_stations(rows.union(stored))
-    dated = merged.withColumnRenamed("collected_on", "last_collected_on")
-    overwrite_partitions(conform_columns(add_shard(dated), DATED_STATIONS), table.path, SHARD)
+    stations = ShardedTable(observations.sparkSession, table.path, DATED_STATIONS)
+    columns = [*STATION_COLUMNS, "collected_on"]
+    rows = checkpoint(current_stations(filter_known(observations, "station_id")).select(*columns))
+    stored = stations.read_near(rows).toDF(*columns)
+    winners = current_stations(rows.unionByName(stored.join(rows, "station_id", "left_semi")))
+    changed = join_on(winners, stored, columns, "left_anti")
+    stations.replace_keys(changed.withColumnRenamed("collected_on", "last_collected_on"))
 
 
 def keep_stations(updates: DataFrame, table: StreamTable) -> DataStreamWriter:
@@ -42,43 +45,65 @@ def keep_stations(updates: DataFrame, table: StreamTable) -> DataStreamWriter:
     return table.per_batch(typed, lambda batch, _: absorb_stations(batch, table))
 
 
-def route_sessions(bronze: DataFrame, max_gap_days: int = 21) -> DataFrame:
-    """Each station's periods without a gap above `max_gap_days`, from a batch or a stream."""
-    # The extra half day keeps a gap of exactly `max_gap_days` inside, also across a clock change.
-    session = F.session_window(utc_midnight("collected_on"), f"{max_gap_days} days 12 hours")
+def _visit_days(bronze: DataFrame) -> DataFrame:
+    """Each station's days as periods of their own."""
+    day = F.col("collected_on")
+    visits = complete(parse_columns(bronze), "station_id", "collected_on")
+    return histogram(visits, "station_id", day.alias("first_date"), day.alias("last_date"))
+
+
+def _join_periods(periods: DataFrame, max_gap_days: int) -> DataFrame:
+    """Unite each station's periods that overlap or lie at most `max_gap_days` apart."""
+    in_order = Window.partitionBy("station_id").orderBy("first_date")
+    reach = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        complete(parse_columns(bronze), "station_id", "collected_on")
-        .groupBy("station_id", session)
+        periods.withColumn("opens", days_between("first_date", reach) > max_gap_days)
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .groupBy("station_id", "session")
         .agg(
-            F.min("collected_on").alias("first_date"),
-            F.max("collected_on").alias("last_date"),
-            F.count("*").alias("row_count"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("row_count").alias("row_count"),
         )
-        .drop("session_window")
+        .drop("session")
     )
 
 
-def keep_sessions(bronze: DataFrame, table: StreamTable) -> DataStreamWriter:
-    """Keep the current sessions in a stored table. The state is one row per session.
+def route_sessions(bronze: DataFrame, max_gap_days: int = 21) -> DataFrame:
+    """Each station's periods without a gap above `max_gap_days`."""
+    return _join_periods(_visit_days(bronze), max_gap_days)
+
+
+def keep_sessions(
+    bronze: DataFrame, table: StreamTable, max_gap_days: int = 21
+) -> DataStreamWriter:
+    """Keep the current sessions in a stored table, by merging each batch's into its stations'.
 
-    A late row can merge two sessions of any age, so every batch stores the complete set.
+    The batch's number is stored in the same step as its rows, so a repeated batch is recognised.
     """
-    return table.per_batch(
-        route_sessions(bronze), lambda sessions, _: write_snapshot(sessions, table.path), "complete"
-    )
+
+    def write(batch: DataFrame, number: int) -> None:
+        sessions = ShardedTable(batch.sparkSession, table.path, StructType.fromDDL(_SESSIONS))
+        if sessions.note(_BATCH_NOTE) != str(number):
+            new = checkpoint(route_sessions(batch, max_gap_days))
+            stored = sessions.read_near(new).join(new, "station_id", "left_semi")
+            merged = _join_periods(stored.unionByName(new), max_gap_days)
+            sessions.replace_keys(merged, {_BATCH_NOTE: str(number)})
+
+    return table.per_batch(bronze, write)
 
 
 def stream_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station table after the deliveries have been streamed into that of the bronze rows."""
     table = StreamTable.scratch(spark)
     absorb_stations(read_observations(spark, data_dir), table)
-    backfill(read_table(spark, data_dir, "survey_updates"), partial(keep_stations, table=table))
-    return table.read(spark, DATED_STATIONS).drop(*SHARD)
+    backfill(spark, data_dir, "survey_updates", partial(keep_stations, table=table))
+    return table.read(spark, DATED_STATIONS)
 
 
 def stream_survey_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods during which each station was on the route, from streamed rows."""
-    bronze = read_table(spark, data_dir, "survey_rows").select("station_id", "collected_on")
     table = StreamTable.scratch(spark)
-    backfill(bronze, partial(keep_sessions, table=table))
-    return table.read(spark, route_sessions(bronze).schema)
+    job = partial(keep_sessions, table=table)
+    backfill(spark, data_dir, "survey_rows", job, columns=("station_id", "collected_on"))
+    return table.read(spark, StructType.fromDDL(_SESSIONS))

@@ -18,11 +18,12 @@ from forecourt.plans.deliveries import (
     store_weekly_prices,
 )
 from forecourt.plans.gold import write_history
-from forecourt.plans.history_updates import revise_history
-from forecourt.plans.silver import write_silver, write_with_quarantine
+from forecourt.plans.history_updates import index_history, revise_history
+from forecourt.plans.silver import silver_observations, write_silver, write_with_quarantine
 from forecourt.plans.station_merge import merge_stations
-from forecourt.schema import HISTORY, MONTH, SILVER, TRACED_SILVER
+from forecourt.schema import HISTORY, MONTH, SILVER, STATIONS, TRACED_SILVER
 from forecourt.sinks.parquet import append_load, append_rows
+from forecourt.sinks.sharded import ShardedTable
 from forecourt.sources.tables import between_dates, read_stored
 from forecourt.statements import statement
 from tests.support import (
@@ -58,8 +59,16 @@ def append(spark, lake, *rows) -> None:
     append_rows(conform_columns(typed(spark, *rows), SILVER), lake.silver, MONTH)
 
 
-def one_by_one_and_the_last_twice(spark) -> list:
-    return [deliveries(spark, *CORRECTIONS).where(F.col("delivery_no") == n) for n in (1, 2, 2)]
+def spoil_all_but(table: str, *folders: str) -> None:
+    for folder, names in data_files(table).items():
+        if folder not in folders:
+            for name in names:
+                with open(f"{table}/{folder}/{name}", "wb") as file:
+                    file.write(b"deliberately unreadable")
+
+
+def in_turn_with_repeats(spark) -> list:
+    return [deliveries(spark, *CORRECTIONS).where(F.col("delivery_no") == n) for n in (1, 2, 2, 1)]
 
 
 def test_writing_silver_replaces_its_own_months_only(spark, lake):
@@ -72,14 +81,13 @@ def test_writing_silver_replaces_its_own_months_only(spark, lake):
 def test_a_missing_column_stops_the_load(spark, tmp_path):
     with pytest.raises(ValueError, match="Missing columns: brand"):
         write_silver(bronze(spark).drop("brand"), str(tmp_path))
+    bronze(spark, *STORED).drop("unit").write.parquet(f"{tmp_path}/survey_rows.parquet")
+    with pytest.raises(ValueError, match="Missing columns: unit"):
+        silver_observations(spark, str(tmp_path))
 
 
 def test_a_date_range_opens_no_other_month(spark, lake):
-    for folder, names in data_files(lake.silver).items():
-        if folder != JANUARY:
-            for name in names:
-                with open(f"{lake.silver}/{folder}/{name}", "wb") as file:
-                    file.write(b"deliberately unreadable")
+    spoil_all_but(lake.silver, JANUARY)
     silver = read_stored(spark, lake.silver, SILVER)
     assert between_dates(silver, date(2021, 1, 5), date(2021, 2, 28)).count() == 1
 
@@ -95,18 +103,18 @@ def test_every_row_goes_to_silver_or_to_quarantine(spark, tmp_path):
 
 def test_deliveries_replace_whole_months(spark, lake):
     before = data_files(lake.silver)
-    for delivery in one_by_one_and_the_last_twice(spark):
+    for delivery in in_turn_with_repeats(spark):
         replace_delivered_months(delivery, lake)
     assert rewritten(before, lake.silver) == {JANUARY}
     january = spark.read.parquet(lake.history).where("month = 1").select("sale_price")
     assert_same_rows(january, [(7.0,), (7.0,), (8.0,)])
     assert spark.read.parquet(lake.stations).count() == 2
-    assert spark.read.parquet(lake.outcomes).count() == 3 * 15
+    assert spark.read.parquet(lake.outcomes).count() == 4 * 15
 
 
 def test_corrections_replace_only_their_visits(spark, lake):
     before = data_files(lake.silver)
-    for delivery in one_by_one_and_the_last_twice(spark):
+    for delivery in in_turn_with_repeats(spark):
         merge_corrections(delivery, lake)
     assert rewritten(before, lake.silver) == {JANUARY}
     january = read_stored(spark, lake.silver, TRACED_SILVER).where("month = 1")
@@ -127,13 +135,13 @@ def test_rewrites_keep_the_source_of_each_row(spark, tmp_path):
 
 def test_folder_layouts_are_never_mixed(spark, lake):
     with pytest.raises(ValueError, match="by year, not by load_no"):
-        append_load(typed(spark, *STORED), lake.silver, 1, MONTH)
+        append_load(typed(spark, *STORED), lake.silver, 1)
 
 
 def test_weekly_figures_follow_corrections(spark, tmp_path):
     store_weekly_prices(typed(spark, *STORED), str(tmp_path))
     before = data_files(tmp_path / "weeks")
-    for delivery in one_by_one_and_the_last_twice(spark):
+    for delivery in in_turn_with_repeats(spark):
         figures = correct_weekly_prices(type_observations(delivery), str(tmp_path))
     assert rewritten(before, tmp_path / "weeks") == {JANUARY}
     assert_same_rows(figures.select("row_count", "avg_price"), [(4, 6.125), (1, 4.5), (1, 4.5)])
@@ -159,6 +167,29 @@ def test_a_late_visit_rewrites_only_the_months_that_it_changes(spark, tmp_path,
     assert_same_rows(read_stored(spark, path, HISTORY), rebuilt)
 
 
+def test_an_increment_opens_no_month_that_it_leaves_alone(spark, tmp_path):
+    path = f"{tmp_path}/history"
+    write_history(typed(spark, *STORED), path)
+    index_history(spark, path)
+    spoil_all_but(path, MARCH)
+    revise_history(typed(spark, visit("10/02/2021", "9")), path)
+    revised = read_stored(spark, path, HISTORY).where("month IN (2, 3)")
+    assert_same_rows(revised.select("prev_sale_price", "days_since_prev"), [(4.5, 36), (9.0, 19)])
+
+
+def test_a_merge_rewrites_only_the_shards_of_changed_stations(spark, tmp_path):
+    path = f"{tmp_path}/stations"
+    stations = [{"station_id": str(number)} for number in range(50)]
+    ShardedTable(spark, path, STATIONS).write(bronze(spark, *stations), shards=7)
+    before = data_files(path)
+    merge_stations(bronze(spark, *stations), path)
+    assert len(before) == 7 and data_files(path) == before
+    merged = merge_stations(bronze(spark, *stations[2:], {"station_id": "0", "city": None}), path)
+    assert len(rewritten(before, path)) == 1
+    expected = [("retained", 1), ("updated", 1), ("unchanged", 48)]
+    assert_same_rows(merged.groupBy("change_type").count(), expected)
+
+
 def test_merging_the_same_stations_again_changes_no_value(spark, tmp_path):
     stations = bronze(spark, {"street": None}, {"station_id": None})
     first = rows_of(merge_stations(stations, str(tmp_path)))

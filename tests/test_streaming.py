@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from forecourt.operators.skew import Lookup
 from forecourt.schema import SERIES
 from forecourt.streaming import intake, prices, stations
-from forecourt.streaming.runner import StreamTable, run_available
+from forecourt.streaming.runner import StreamTable, backfill, run_available
 from tests.support import (
     assert_same_rows,
+    bronze,
     csv_file,
+    data_files,
     deliveries,
     fetched,
     rows_of,
@@ -104,5 +106,27 @@ def test_late_rows_do_not_undo_newer_facts(feed):
 
 
 def test_a_late_visit_bridges_two_sessions(feed):
-    sessions = feed(stations.keep_sessions)
+    sessions = feed(stations.keep_sessions).drop("shard")
     assert rows_of(sessions) == [("001", date(2021, 1, 1), date(2021, 2, 12), 5)]
+
+
+def test_a_batch_that_changes_no_station_writes_no_file(spark, table):
+    stations.absorb_stations(typed(spark, *FIRST), table)
+    before = data_files(table.path)
+    stations.absorb_stations(typed(spark, *FIRST, *SECOND), table)
+    assert data_files(table.path) == before
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, table, tmp_path):
+    rows = bronze(spark, *({"station_id": str(number)} for number in range(60)))
+    rows.repartition(6).write.parquet(f"{tmp_path}/survey_rows.parquet")
+    batches = []
+
+    def job(stream):
+        traced = stream.select("station_id", "_metadata.file_path")
+        return table.per_batch(traced, lambda batch, _: batches.append(batch.collect()))
+
+    backfill(spark, str(tmp_path), "survey_rows", job)
+    seen = [row for batch in batches for row in batch]
+    assert len(batches) >= 3 and sorted(int(row.station_id) for row in seen) == list(range(60))
+    assert all("/survey_rows.parquet/" in row.file_path for row in seen)
