@@ -1,20 +1,26 @@
 """Replacing tables in a relational warehouse."""
 
+import calendar
+import hashlib
 import logging
+import math
 import os
 import re
 import string
-import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import accumulate, pairwise
 from typing import Self
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField
 
-from forecourt import filesystem
+from forecourt import filesystem, swaps
 from forecourt.schema import PUBLISHED_HEADER_NAMES
+from forecourt.sinks.parquet import write_snapshot
 from forecourt.workspace import scratch_path
 
 log = logging.getLogger(__name__)
@@ -22,7 +28,49 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.forecourt.warehouse."
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 _LOAD_ATTEMPTS = 3
-_DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000"}
+_DEFAULT_OPTIONS = {"numPartitions": "32", "batchsize": "10000", "fetchsize": "10000"}
+
+# A year and month, or None for the undated rows.
+Month = tuple[int, int] | None
+
+
+def _plain(table: str) -> str:
+    if not _TABLE_NAME.fullmatch(table):
+        raise ValueError(f"Not a plain table name: {table!r}")
+    return table
+
+
+def _day(day: date) -> str:
+    return f"CAST('{day.isoformat()}' AS DATE)"
+
+
+def _in_months(column: str, months: Sequence[Month]) -> str:
+    """A condition in standard SQL on a date column."""
+
+    def dated(year: int, month: int) -> str:
+        last = date(year, month, calendar.monthrange(year, month)[1])
+        return f"{column} BETWEEN {_day(last.replace(day=1))} AND {_day(last)}"
+
+    return " OR ".join(dated(*month) if month else f"{column} IS NULL" for month in months)
+
+
+def _even_date_ranges(column: str, rows_by_day: dict[date | None, int], parts: int) -> list[str]:
+    """Conditions that cut a table at the quantiles of a date, so that stray dates do no harm."""
+    days = sorted(day for day in rows_by_day if day)
+    before = list(accumulate((rows_by_day[day] for day in days), initial=rows_by_day.get(None, 0)))
+    part_of = [rows * parts // max(before[-1], 1) for rows in before]
+    cuts = [_day(day) for day, (old, new) in zip(days, pairwise([0, *part_of])) if new > old]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    return [f"{column} IS NULL OR {column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def _by_first_digit(column: str, parts: int) -> list[str]:
+    """Conditions that deal the ids of a table to at most ten parts."""
+    dealt = [string.digits[part::parts] for part in range(1, min(parts, 10))]
+    tests = [" OR ".join(f"{column} LIKE '{digit}%'" for digit in digits) for digits in dealt]
+    return [*tests, f"{column} IS NULL OR NOT ({' OR '.join(tests) or '1 = 0'})"]
 
 
 @dataclass(frozen=True)
@@ -30,50 +78,74 @@ class JdbcTarget:
     """A database with transactional DDL, such as PostgreSQL.
 
     `options` are Spark's JDBC options: `user`, `password`, `numPartitions` (the most connections
-    to open at once) and so on.
+    to open at once) and so on. A table is read back in one scan for every `rows_per_read`.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    rows_per_read: int = 100_000
+
+    @property
+    def address(self) -> str:
+        """What tells this target from others."""
+        return self.url
 
     @property
     def _properties(self) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options}
 
     def replace(self, df: DataFrame, table: str) -> None:
-        """Load a staging table and swap it in, so that readers never see a partial table.
+        """Load a staging table and swap it in, so that readers never see a partial table."""
+        staging = self._stage(df, table)
+        df.limit(0).write.jdbc(self.url, table, "ignore", self._properties)
+        self._transact(df.sparkSession, f"DROP TABLE {table}", self._rename(staging, table))
+
+    def replace_months(self, df: DataFrame, table: str, by: str, months: Sequence[Month]) -> None:
+        """Stage `df`, and let it replace some months of the date `by` in one transaction."""
+        staging, outdated = self._stage(df, table), _in_months(f'"{by}"', months)
+        self._transact(
+            df.sparkSession,
+            f"DELETE FROM {table} WHERE {outdated}",
+            f"INSERT INTO {table} SELECT * FROM {staging}",
+            f"DROP TABLE {staging}",
+        )
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """A table's rows, as counted by the database."""
+        return self._query(spark, f"SELECT COUNT(*) AS n FROM {_plain(table)}")[0][0]
+
+    def read(self, spark: SparkSession, table: str, split_by: StructField) -> DataFrame:
+        """Read a table in parallel: by even ranges of a date, or by the first digit of an id."""
+        column = f'"{split_by.name}"'
+
+        def parts(rows: int) -> int:
+            return min(math.ceil(rows / self.rows_per_read), int(self._properties["numPartitions"]))
+
+        if split_by.dataType == DateType():
+            # One row for each day, so the calendar bounds what is collected.
+            daily = f"SELECT {column}, COUNT(*) AS n FROM {_plain(table)} GROUP BY {column}"
+            rows_by_day = dict(self._query(spark, daily))
+            predicates = _even_date_ranges(column, rows_by_day, parts(sum(rows_by_day.values())))
+        else:
+            predicates = _by_first_digit(column, parts(self.count(spark, table)))
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._properties)
+
+    def _stage(self, df: DataFrame, table: str) -> str:
+        """Load rows into the staging table of `table`, and return its name.
 
         Every task commits on its own, and one whose executor is lost just after its commit runs
         twice. The staged rows are therefore counted, and loaded afresh if there are too many.
         """
-        if not _TABLE_NAME.fullmatch(table):
-            raise ValueError(f"Not a plain table name: {table!r}")
-        spark, staging, expected = df.sparkSession, f"{table}_staging", df.count()
+        staging, expected = f"{_plain(table)}_staging", df.count()
         for _ in range(_LOAD_ATTEMPTS):
             df.write.jdbc(self.url, staging, "overwrite", self._properties)
-            if self._query(spark, f"SELECT COUNT(*) AS n FROM {staging}")[0] == expected:
-                break
+            if self.count(df.sparkSession, staging) == expected:
+                return staging
             log.warning("%s does not hold the expected %d rows", staging, expected)
-        else:
-            raise RuntimeError(f"Could not stage exactly {expected} rows; {table} is unchanged.")
-        df.limit(0).write.jdbc(self.url, table, "ignore", self._properties)
-        self._transact(spark, f"DROP TABLE {table}", self._rename(staging, table))
+        raise RuntimeError(f"Could not stage exactly {expected} rows; {table} is unchanged.")
 
-    def read(self, spark: SparkSession, table: str, split_by: StructField) -> DataFrame:
-        """Read a table in parallel: by ranges of a date, or by the first digit of a text id."""
-        column = f'"{split_by.name}"'
-        if split_by.dataType != DateType():
-            by_digit = [f"{column} LIKE '{digit}%'" for digit in string.digits]
-            parts = [*by_digit, f"{column} IS NULL OR NOT ({' OR '.join(by_digit)})"]
-            return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties)
-        span = f"SELECT MIN({column}) AS first_day, MAX({column}) AS last_day FROM {table}"
-        first, last = self._query(spark, span)
-        ranges = {"partitionColumn": split_by.name, "lowerBound": first, "upperBound": last}
-        reader = spark.read.options(**ranges) if first else spark.read
-        return reader.jdbc(self.url, table, properties=self._properties)
-
-    def _query(self, spark: SparkSession, sql: str) -> Row:
-        return spark.read.jdbc(self.url, f"({sql}) q", properties=self._properties).first()
+    def _query(self, spark: SparkSession, sql: str) -> list[Row]:
+        return spark.read.jdbc(self.url, f"({sql}) q", properties=self._properties).collect()
 
     def _rename(self, old: str, new: str) -> str:
         bare = new.rpartition(".")[2]
@@ -98,17 +170,33 @@ class JdbcTarget:
 
 @dataclass(frozen=True)
 class CatalogTarget:
-    """Tables in the session's own SQL catalog, with their files below `location`."""
+    """Tables in the session's own SQL catalog, with their files below the folder `address`."""
 
-    location: str
+    address: str
 
     def replace(self, df: DataFrame, table: str) -> None:
         """Create the table, or replace it in full."""
-        df.write.saveAsTable(table, "parquet", "overwrite", path=f"{self.location}/{table}")
-
-    def read(self, spark: SparkSession, table: str, split_by: StructField) -> DataFrame:
+        spark = df.sparkSession
+        path = filesystem.qualified(spark, f"{self.address}/{_plain(table)}")
+        write_snapshot(df, path)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path, "parquet")
+
+    def replace_months(self, df: DataFrame, table: str, by: str, months: Sequence[Month]) -> None:
+        """Let `df` replace some months of the date `by`."""
+        outdated = F.expr(_in_months(f"`{by}`", months)).eqNullSafe(True)
+        self.replace(self.read(df.sparkSession, table).where(~outdated).union(df), table)
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """A table's rows."""
+        return self.read(spark, table).count()
+
+    def read(
+        self, spark: SparkSession, table: str, split_by: StructField | None = None
+    ) -> DataFrame:
         """Read a table; its files split by themselves."""
-        return spark.table(table)
+        swaps.finish(spark, f"{self.address}/{table}")
+        return spark.read.parquet(f"{self.address}/{table}")
 
 
 def embedded_database(spark: SparkSession, folder: str) -> JdbcTarget:
@@ -116,7 +204,8 @@ def embedded_database(spark: SparkSession, folder: str) -> JdbcTarget:
     filesystem.make_folder(spark, f"file:{folder}")
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return JdbcTarget(f"jdbc:derby:{folder}/db;create=true")
+    # Derby stores text of any length as CLOB, which it cannot compare, so Spark does the filtering.
+    return JdbcTarget(f"jdbc:derby:{folder}/db;create=true", {"pushDownPredicate": "false"})
 
 
 @dataclass(frozen=True)
@@ -135,6 +224,17 @@ class Warehouse:
         """Create a table or replace it in full."""
         self.target.replace(df.toDF(*map(self._column_name, df.columns)), table)
 
+    def replace_months(self, df: DataFrame, table: str, by: str, months: Sequence[Month]) -> None:
+        """Let `df` replace some months of a table's date `by`, even those where it has no row."""
+        named = df.toDF(*map(self._column_name, df.columns))
+        self.target.replace_months(named, table, self._column_name(by), months)
+
+    @property
+    def history_id(self) -> str:
+        """A name for the published history that gives away nothing of the address."""
+        described = f"{self.target.address} {self.history_table} {self.header_names}"
+        return hashlib.sha256(described.encode()).hexdigest()
+
     def read(self, spark: SparkSession, table: str, split_by: StructField) -> DataFrame:
         """Read a published table, in parallel parts by one of its columns."""
         column = StructField(self._column_name(split_by.name), split_by.dataType)
@@ -147,32 +247,34 @@ class Warehouse:
     def from_settings(cls, spark: SparkSession) -> Self | None:
         """The warehouse that the session's `spark.forecourt.warehouse.*` settings name, if any.
 
-        They are `url`, `historyTable`, `stationsTable` and `headerNames`; others are JDBC options.
+        They are `url` or `catalogFolder`, `historyTable`, `stationsTable` and `headerNames`; others
+        are JDBC options.
         """
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        if "url" not in settings:
+        url, folder = settings.pop("url", None), settings.pop("catalogFolder", None)
+        if not (url or folder):
             return None
         history = settings.pop("historyTable", cls.history_table)
         stations = settings.pop("stationsTable", cls.stations_table)
         header_names = settings.pop("headerNames", "false").lower() == "true"
-        return cls(JdbcTarget(settings.pop("url"), settings), history, stations, header_names)
+        target = JdbcTarget(url, settings) if url else CatalogTarget(folder)
+        return cls(target, history, stations, header_names)
 
     @classmethod
     def configured_or_scratch(cls, spark: SparkSession) -> Self:
-        """The warehouse of the settings, or else a new and empty one for a trial run.
+        """The warehouse of the settings, or else a new embedded database for a trial run.
 
-        That is an embedded database if Spark runs in one process, and catalog tables otherwise.
+        Only a Spark that runs in one process can reach such a database; any other needs settings.
         """
         if configured := cls.from_settings(spark):
             return configured
-        log.info("%surl is not set: publishing to a scratch warehouse", SETTINGS_PREFIX)
-        folder = scratch_path(spark, "warehouse")
+        folder = urlsplit(scratch_path(spark, "warehouse"))
         is_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
-        if is_one_process and urlsplit(folder).scheme in ("", "file"):
-            return cls(embedded_database(spark, os.path.abspath(urlsplit(folder).path)))
-        target, suffix = CatalogTarget(folder), uuid.uuid4().hex
-        return cls(target, f"{cls.history_table}_{suffix}", f"{cls.stations_table}_{suffix}")
+        if not is_one_process or folder.scheme not in ("", "file"):
+            raise RuntimeError(f"Set {SETTINGS_PREFIX}url or {SETTINGS_PREFIX}catalogFolder.")
+        log.warning("%surl is not set: publishing to a scratch database", SETTINGS_PREFIX)
+        return cls(embedded_database(spark, os.path.abspath(folder.path)))

@@ -1,5 +1,7 @@
 """Publishing, against a Derby database inside the test's own JVM."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
@@ -93,3 +95,31 @@ def test_target_names_and_credentials_come_from_settings(spark, settings):
     assert (warehouse.target.url, warehouse.history_table) == (given["url"], "h")
     assert warehouse.target.options == {"password": "made-up"}
     assert "made-up" not in repr(warehouse)
+
+
+def test_months_are_replaced_and_emptied_in_either_target(spark, database, tmp_path):
+    days = ("31/12/2020", "01/01/2021", "31/01/2021", "01/02/2021", "01/03/2021", None)
+    old = conform_columns(typed(spark, *map(visit, days)), SILVER)
+    new = conform_columns(typed(spark, visit("15/01/2021")), SILVER)
+    for target in (database, CatalogTarget(str(tmp_path))):
+        target.replace(old, "prices")
+        target.replace_months(new, "prices", "collected_on", [(2021, 1), (2021, 3), None])
+        stored = target.read(spark, "prices", SILVER["collected_on"])
+        assert_same_rows(stored, old.where("month IN (12, 2)").union(new))
+
+
+@pytest.mark.parametrize("split_by", ["collected_on", "station_id"])
+def test_the_read_back_stays_even_with_a_stray_date(spark, database, split_by):
+    usual = [visit(f"{1 + n % 20:02}/01/2021", station_id=str(n)[::-1]) for n in range(98)]
+    table = conform_columns(typed(spark, *usual, visit("15/06/1900"), visit(None)), SILVER)
+    database.replace(table, "prices")
+    parts = replace(database, rows_per_read=20).read(spark, "prices", SILVER[split_by])
+    assert_same_rows(parts, table)
+    sizes = parts.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(sizes) == 5 and max(size for _, size in sizes) <= 25
+
+
+def test_a_cluster_does_not_publish_to_a_scratch_target(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="warehouse.url"):
+        Warehouse.configured_or_scratch(spark)
