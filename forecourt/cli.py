@@ -1,4 +1,4 @@
-"""The command line: land files, load them, refresh the dashboard, and run any named query."""
+"""The command line: load and maintain a lake, refresh the dashboard, or run a named query."""
 
 import argparse
 import logging
@@ -6,26 +6,38 @@ import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import filesystem
 from forecourt.analytics import dashboard
+from forecourt.functions.text import base_name
 from forecourt.lake import Lake
-from forecourt.plans.gold import rebuild_gold
+from forecourt.plans.compaction import compact
+from forecourt.plans.corrections import apply_corrections, withdraw
 from forecourt.plans.landing import land_files
 from forecourt.plans.load import run_load, run_manifests
-from forecourt.plans.publish import send_gold
+from forecourt.plans.publish import send_changes, send_gold
+from forecourt.plans.reconciliation import reconcile
 from forecourt.plans.resume import finished_files, load_new_files
-from forecourt.plans.silver import ingest_folder
+from forecourt.plans.silver import file_totals
+from forecourt.plans.sync import sync_lake
 from forecourt.quality.history import read_runs, summarise_runs
-from forecourt.schema import HISTORY
+from forecourt.schema import HISTORY, SOURCED_SILVER
 from forecourt.session import build_session
-from forecourt.sinks.warehouse import Warehouse
+from forecourt.sinks.warehouse import SETTINGS_PREFIX, Warehouse
 from forecourt.sources.folders import read_folder_files
-from forecourt.sources.manifests import manifest_entries, read_manifest_files
+from forecourt.sources.manifests import landed_names, manifest_entries, read_manifest_files
 from forecourt.sources.raw_files import with_endings
 from forecourt.sources.tables import read_stored
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land, check, load and publish the files that the manifests name and the lake lacks."""
+    entries = manifest_entries(read_manifest_files(spark, args.manifests))
+    fetched, lake = spark.read.parquet(args.fetched), Lake.under(args.lake)
+    return sync_lake(entries, fetched, args.landing, lake, Warehouse.from_settings(spark))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take the fetched files that the manifests name all the way to the warehouse."""
     manifests, files = read_manifest_files(spark, args.manifests), spark.read.parquet(args.fetched)
@@ -37,8 +49,8 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill the landing folder with the fetched files that the manifests name."""
     entries = manifest_entries(read_manifest_files(spark, args.manifests))
     filesystem.make_folder(spark, args.landing)
-    listing = read_folder_files(spark, args.landing)
-    return land_files(entries, spark.read.parquet(args.fetched), listing, args.landing)
+    present = landed_names(read_folder_files(spark, args.landing))
+    return land_files(entries, spark.read.parquet(args.fetched), present, args.landing)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -49,7 +61,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load only a folder's new files, unchecked, resuming after a stop; rebuild and publish."""
+    """Check and load only a folder's new files, resuming after a stop; rebuild and publish."""
     lake = Lake.under(args.lake)
     load_new_files(with_endings(read_folder_files(spark, args.landing)), lake)
     if warehouse := Warehouse.from_settings(spark):
@@ -58,11 +70,43 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load a folder of CSV files of any size, unchecked; rebuild gold and show control totals."""
+    """Do all that load does, but show control totals per file and month."""
+    _load(spark, args)
+    silver = read_stored(spark, Lake.under(args.lake).silver, SOURCED_SILVER)
+    return file_totals(silver.withColumn("file_name", base_name("path")))
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check and merge a table of deliveries, repair gold, and republish the changed months."""
+    deliveries = spark.read.parquet(args.deliveries)
+    apply_corrections(deliveries, Lake.under(args.lake), Warehouse.from_settings(spark))
+    return _verdicts(spark, args)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take the named files out of the lake, repair gold, and republish the changed months."""
     lake = Lake.under(args.lake)
-    totals = ingest_folder(spark, args.landing, lake.silver)
-    rebuild_gold(spark, lake)
-    return totals
+    record = withdraw(spark, lake, F.col("file_name").isin(args.files))
+    if warehouse := Warehouse.from_settings(spark):
+        send_changes(spark, lake, warehouse)
+    return record
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge silver's small files, and show each month's rows and files before."""
+    return compact(spark, Lake.under(args.lake).silver)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare the warehouse with gold, month by month."""
+    if not (warehouse := Warehouse.from_settings(spark)):
+        raise SystemExit(f"Set {SETTINGS_PREFIX}url to the warehouse to compare.")
+    return reconcile(spark, Lake.under(args.lake), warehouse)
+
+
+def _findings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the codes, headers and counts that failed checks saw."""
+    return spark.read.parquet(Lake.under(args.lake).findings)
 
 
 def _verdicts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,12 +139,18 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
+    command("sync", _sync, "manifests", "fetched", "landing", "lake")
     command("run", _run, "manifests", "fetched", "lake")
     command("land", _land, "manifests", "fetched", "landing")
     command("load", _load, "landing", "lake")
     command("update", _update, "landing", "lake")
     command("ingest", _ingest, "landing", "lake")
+    command("correct", _correct, "deliveries", "lake")
+    command("withdraw", _withdraw, "lake").add_argument("files", nargs="+")
+    command("compact", _compact, "lake")
+    command("reconcile", _reconcile, "lake")
     command("checks", _verdicts, "lake")
+    command("findings", _findings, "lake")
     panels = command("dashboard", _dashboard, "lake")
     panels.add_argument("--products", nargs="+", default=dashboard.DEFAULT_PRODUCTS)
     panels.add_argument("--brands", nargs="+", default=dashboard.DEFAULT_BRANDS)

@@ -95,6 +95,19 @@ def test_held_files_are_listed_with_their_failed_rules(spark, tmp_path):
     assert held["b.zip"] == "not_null:sale_price"
 
 
+def test_a_load_reads_each_file_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = fetched(spark, FILES)
+    run_load(files.mapInArrow(counted, files.schema), Lake.under(str(tmp_path)))
+    assert reads.value == len(FILES)
+
+
 def test_a_second_run_changes_no_row_and_adds_to_the_check_history(spark, tmp_path):
     lake, warehouse = Lake.under(str(tmp_path)), Warehouse(embedded_database(spark, str(tmp_path)))
 
@@ -154,7 +167,19 @@ def test_command_line_from_manifest_to_dashboard(spark, data_dir, tmp_path, monk
     assert "narrow" in run("load @landing @lake")
     assert "broken" in run("run @manifest.json @fetched @direct_lake")
     assert run("update @landing @ledger_lake").count("loaded") == 2
-    assert "b.csv" in run("ingest @landing @plain_lake")
+    run("ingest @landing @plain_lake --out @totals")
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/totals"),
+        [
+            ("a.csv", "a", 2021, 1, 2, 1, 2, 4.5, 4.6),
+            ("b.csv", "b", 2021, 1, 1, 1, 1, 5.0, 5.0),
+            ("b.csv", "b", 2021, 7, 1, 1, 0, None, None),
+        ],
+    )
+    for lake in (Lake.under(f"{tmp_path}/ledger_lake"), Lake.under(f"{tmp_path}/plain_lake")):
+        assert spark.read.parquet(lake.outcomes).count() == 3 * 15
+        headers = spark.read.parquet(lake.findings).where("rule = 'columns'")
+        assert rows_of(headers.select("observed")) == [("Produto",)]
     run("dashboard @lake --products GASOLINA --out @panels")
     weekly = spark.read.parquet(f"{tmp_path}/panels").where("panel = 'weekly_avg_price'")
     assert_same_rows(weekly.select("amount"), [(4.5,), (4.6,), (5.0,), (None,)])
