@@ -63,10 +63,15 @@ def local_premium(observations: DataFrame) -> DataFrame:
     market = ["state", "city", "product", "week_start"]
     rows = priced(observations, "state", "city", "brand").select("*", period_start("week"))
     counts = histogram(rows, *market, "brand", F.year("collected_on").alias("year"), "sale_price")
-    everyone, own_brand = Window.partitionBy(*market), Window.partitionBy(*market, "brand")
+    everyone = Window.partitionBy(*market)
+    counts = counts.withColumn("brand_no", F.dense_rank().over(everyone.orderBy("brand")))
 
     def of_rivals(amount: Column) -> Column:
-        return F.sum(amount).over(everyone) - F.sum(amount).over(own_brand)
+        # Taking the brand's own sum from the market's would let one absurd price wipe out the rest.
+        sides = (everyone.orderBy(order("brand_no")) for order in (F.asc, F.desc))
+        frames = (side.rangeBetween(Window.unboundedPreceding, -1) for side in sides)
+        sums = (F.sum(amount).over(frame) for frame in frames)
+        return sum(F.coalesce(part, F.lit(0)) for part in sums)
 
     rivals = {
         "rival_rows": of_rivals(F.col("row_count")),

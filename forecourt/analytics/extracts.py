@@ -1,6 +1,7 @@
 """Plain extracts of the observations, each the everyday use of one operator."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.analytics.dashboard import DEFAULT_BRANDS, DEFAULT_PRODUCTS
 from forecourt.functions.dates import days_between, period_start, utc_day
@@ -19,9 +20,10 @@ from forecourt.sources.tables import read_table
 
 
 def street_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's addresses with the street number as an integer; null for `S/N` and such."""
+    """Each station's addresses with the street number as an integer; null for `S/N` or `0`."""
     bronze = cast_columns(read_table(spark, data_dir, "survey_rows"), {"street_number": "int"})
-    return histogram(bronze, "station_id", "street", "street_number")
+    number = F.nullif("street_number", F.lit(0)).alias("street_number")
+    return histogram(bronze, "station_id", "street", number)
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

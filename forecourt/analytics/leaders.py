@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics.competition import DISTRICT, district_changes
 from forecourt.observations import read_observations
-from forecourt.operators.skew import Lookup, join_on
+from forecourt.operators.skew import Lookup
 from forecourt.schema import GASOLINE
+from forecourt.session import shuffle_tasks
 from forecourt.workspace import checkpoint
 
 _WAVE = (*DISTRICT, "week_start")
@@ -43,15 +44,33 @@ def _wave_members(rises: DataFrame) -> DataFrame:
     return checkpoint(Lookup(waves, _WAVE).attach(roles).drop(*_WAVE))
 
 
+def follower_masks(members: DataFrame) -> DataFrame:
+    """Each wave's leading `node` beside its followers, as a 64-station bit `mask` for each `word`.
+
+    A large wave is salted by word, in about as many ways as it has words of leaders.
+    """
+    tasks = shuffle_tasks(members.sparkSession)
+    members = members.withColumn("ways", F.least(F.ceil(F.col("leaders") / 64), F.lit(8 * tasks)))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("ways") - 1)).alias("salt")
+    leaders = members.where("leads").select("wave", "node", every_salt)
+    masks = (
+        members.where("follows")
+        .withColumn("word", F.shiftright("node", 6))
+        .groupBy("wave", "word", F.pmod("word", "ways").alias("salt"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(node & 63 AS INT)))").alias("mask"))
+    )
+    # An explicit count, because adaptive execution sees only the small inputs of this join.
+    left, right = (side.repartition(tasks, "wave", "salt") for side in (leaders, masks))
+    return left.join(right, ["wave", "salt"])
+
+
 def _count_followers(members: DataFrame) -> DataFrame:
-    """Each node's distinct `followers`, by uniting its waves' followers as 64-station bit masks."""
-    word = F.shiftright("node", 6)
+    """Each node's distinct `followers`, by uniting its waves' masks."""
     bit = F.expr("shiftleft(1L, CAST(node & 63 AS INT))")
-    masks = members.where("follows").groupBy("wave", word.alias("word"))
-    own_bit = F.when(F.col("word") == word, bit).otherwise(0)
+    own_bit = F.when(F.col("word") == F.shiftright("node", 6), bit).otherwise(0)
     others = F.col("mask").bitwiseAND(F.bitwise_not(own_bit))
     return (
-        join_on(members.where("leads"), masks.agg(F.bit_or(bit).alias("mask")), ["wave"])
+        follower_masks(members)
         .groupBy("node", "word")
         .agg(F.bit_or("mask").alias("mask"))
         .groupBy("node")

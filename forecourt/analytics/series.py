@@ -26,7 +26,7 @@ from forecourt.operators.quantiles import histogram
 from forecourt.operators.skew import repeat_rows
 from forecourt.operators.windows import value_runs
 from forecourt.schema import ETHANOL, GASOLINE, PRODUCTS, SERIES, VISIT
-from forecourt.workspace import checkpoint
+from forecourt.workspace import checkpoint, spill
 
 
 def weekly_changes(observations: DataFrame) -> DataFrame:
@@ -79,13 +79,13 @@ def visit_gaps(observations: DataFrame, long_gap_days: int = 28) -> DataFrame:
 
 def weekly_grid(observations: DataFrame, max_carried_weeks: int = 4) -> DataFrame:
     """A price for every week of a series: its last that week, or one carried over a short gap."""
-    newest = priced(observations, "station_id").agg(F.max("collected_on")).scalar()
+    daily = spill(daily_prices(observations))
+    newest = daily.agg(F.max("collected_on")).scalar()
     next_week = F.lead("week_start").over(Window.partitionBy(*SERIES).orderBy("collected_on"))
     last_day = F.coalesce(F.date_sub("next_week", 1), newest)
     weeks_covered = F.floor(days_between(last_day, "week_start") / 7).cast("int")
     return (
-        daily_prices(observations)
-        .select("*", period_start("week"))
+        daily.select("*", period_start("week"))
         .withColumn("next_week", next_week)
         .where(~F.col("next_week").eqNullSafe(F.col("week_start")))
         .withColumn("reach", F.least(weeks_covered, F.lit(max_carried_weeks)))

@@ -1,6 +1,6 @@
 -- The change of each station's lowest gasoline price in a district since the week before.
 WITH lows AS (
-    SELECT state, city, district, station_id, week_start, min(sale_price)::DECIMAL(24, 9) AS low
+    SELECT state, city, district, station_id, week_start, min(sale_price)::VARCHAR::DECIMAL(35, 15) AS low
     FROM {{priced_rows}}
     WHERE product = 'GASOLINA' AND state IS NOT NULL AND city IS NOT NULL
       AND district IS NOT NULL AND station_id IS NOT NULL

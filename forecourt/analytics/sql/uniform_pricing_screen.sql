@@ -3,7 +3,7 @@ WITH uniform AS (
     FROM {{city_lows}}
     GROUP BY ALL
     HAVING count(*) >= 5
-       AND max(sale_price)::DECIMAL(24, 9) <= 1.01 * min(sale_price)::DECIMAL(24, 9)
+       AND max(sale_price)::VARCHAR::DECIMAL(35, 15) <= 1.01 * min(sale_price)::VARCHAR::DECIMAL(35, 15)
 )
 SELECT state, city, product, min(week_start) AS first_week, max(week_start) AS last_week,
        count(*)::INT AS weeks, min(stations) AS min_stations

@@ -1,7 +1,8 @@
 """Exact arithmetic on prices, percentages and small medians.
 
-Prices are stored as doubles but stand for short decimals. A threshold is therefore worked out as
-a decimal and only then turned into a double, so a price that lies exactly on it compares equal.
+Prices are stored as doubles, and a double prints as the decimal that it was read from, to 15
+significant digits. Thresholds are worked out on those printed digits, at any magnitude, and only
+then turned into a double, so a price that lies exactly on one compares equal.
 """
 
 from decimal import Decimal
@@ -9,22 +10,54 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONEY = "decimal(28, 9)"
+from forecourt.functions.binding import let
 
 
-def exact(price: Column) -> Column:
-    """The decimal that a stored price stands for, to nine places."""
-    return price.try_cast(_MONEY)
+def _digits(value: Column) -> Column:
+    """A double's text before its exponent. It has at most seven digits before the point."""
+    return F.substring_index(value.cast("string"), "E", 1)
+
+
+def _exponent(value: Column) -> Column:
+    return F.coalesce(F.get(F.split(value.cast("string"), "E"), 1).cast("int"), F.lit(0))
+
+
+def _scaled(digits: Column, exponent: Column) -> Column:
+    return F.concat(digits.cast("string"), F.lit("E"), exponent.cast("string"))
+
+
+def _as_double(number: Column, exponent: Column) -> Column:
+    """A decimal times a power of ten. Without ANSI mode, a small decimal has an exponent too."""
+    return _scaled(_digits(number), exponent + _exponent(number)).cast("double")
 
 
 def exact_product(price: Column, factor: Decimal) -> Column:
     """`price` times `factor` without binary error: 1.1 times 4 equals 4.4."""
-    return F.coalesce((exact(price) * F.lit(factor)).cast("double"), price * float(factor))
+
+    def product(text: Column) -> Column:
+        digits = _digits(text).try_cast("decimal(28, 21)") * F.lit(factor)
+        return let(digits, lambda number: _as_double(number, _exponent(text)))
+
+    return let(price.cast("string"), product)
 
 
 def exact_difference(price: Column, other: Column) -> Column:
     """`price` minus `other` without binary error, so that equal steps are equal doubles."""
-    return F.coalesce((exact(price) - exact(other)).cast("double"), price - other)
+
+    def difference(texts: Column, exponent: Column) -> Column:
+        # What lies 30 places below the larger price cannot change the double that comes out.
+        left, right = (
+            _scaled(_digits(text), -F.least(F.abs(exponent - _exponent(text)), F.lit(40)))
+            for text in (texts[0], texts[1])
+        )
+        digits = left.try_cast("decimal(37, 29)") - right.try_cast("decimal(37, 29)")
+        return let(digits, lambda number: _as_double(number, exponent))
+
+    def aligned(texts: Column) -> Column:
+        exponents = (F.when(~texts[n].isin("0.0", "-0.0"), _exponent(texts[n])) for n in range(2))
+        return let(F.coalesce(F.greatest(*exponents), F.lit(0)), lambda top: difference(texts, top))
+
+    return let(F.array(price, other).cast("array<string>"), aligned)
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -1,5 +1,6 @@
 """Audits of the price distribution: single outliers, and shifts from month to month."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,10 +9,26 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import exact_difference, exact_product
 from forecourt.observations import complete, priced, read_observations
-from forecourt.operators.quantiles import histogram, quantile
+from forecourt.operators.quantiles import histogram
 from forecourt.operators.skew import Lookup
 
 
+def _with_median(counts: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add to counts of values their group's median, with the two middles averaged as decimals."""
+    everyone = Window.partitionBy(*group)
+    beyond_half = 2 * F.sum("row_count").over(everyone.orderBy(value)) - F.col("size")
+    low, high = (
+        F.min(F.when(F.col("beyond_half") >= least, F.col(value))).over(everyone)
+        for least in (0, 1)
+    )
+    mean = exact_difference(F.col("low"), -F.col("high")) / 2
+    return (
+        counts.withColumn("beyond_half", beyond_half)
+        .withColumns({"low": low, "high": high})
+        .withColumn(name, F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(mean))
+    )
+
+
 def outlying_prices(
     observations: DataFrame,
     mads: Decimal = Decimal(5),
@@ -28,12 +45,17 @@ def outlying_prices(
     rows = known.select("*", period_start("week"))
     price, median, mad = F.col("sale_price"), F.col("median_price"), F.col("mad")
     reach = F.greatest(exact_product(mad, mads), exact_product(F.abs(median), median_share))
-    fences = (
+    counts = (
         histogram(rows, *group, price)
-        .withColumn("median_price", quantile(price, 0.5).over(Window.partitionBy(*group)))
-        .groupBy(*group, median)
-        .agg(quantile(F.abs(price - median), 0.5).alias("mad"), F.sum("row_count").alias("size"))
+        .withColumn("size", F.sum("row_count").over(Window.partitionBy(*group)))
         .where(F.col("size") >= min_rows)
+    )
+    centred = _with_median(counts, group, "sale_price", "median_price")
+    deviations = centred.withColumn("deviation", F.abs(exact_difference(price, median)))
+    fences = (
+        _with_median(deviations, group, "deviation", "mad")
+        .select(*group, median, mad)
+        .distinct()
         .withColumn("low", exact_difference(median, reach))
         .withColumn("high", exact_difference(median, -reach))
     )

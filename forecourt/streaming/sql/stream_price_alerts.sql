@@ -8,5 +8,5 @@ SELECT received_at, station_id, product, collected_on, sale_price, base_date, ba
        sale_price / base_price AS price_ratio
 FROM {{typed_updates}} JOIN bases USING (station_id, product)
 WHERE sale_price > 0 AND collected_on > base_date
-  AND abs(sale_price::DECIMAL(24, 9) - base_price::DECIMAL(24, 9))
-      > 0.15 * base_price::DECIMAL(24, 9)
+  AND abs(sale_price::VARCHAR::DECIMAL(35, 15) - base_price::VARCHAR::DECIMAL(35, 15))
+      > 0.15 * base_price::VARCHAR::DECIMAL(35, 15)

@@ -9,7 +9,7 @@ import pytest
 
 from forecourt.analytics import dashboard, sketches
 from forecourt.analytics.identity import station_identity_clusters
-from forecourt.analytics.leaders import price_leader_rank, rank_leaders
+from forecourt.analytics.leaders import follower_masks, price_leader_rank, rank_leaders
 from forecourt.observations import read_observations
 from forecourt.plans.gold import link_observations
 from forecourt.quality.suites import check_bronze_suite
@@ -143,3 +143,10 @@ def test_frequent_price_points(spark, rough_dir, ask):
         else:
             assert count < 0.01 * total
     assert not result
+
+
+def test_one_large_wave_is_spread_over_all_tasks(spark):
+    roles = "id AS node", "0L AS wave", "true AS leads", "true AS follows", "2048L AS leaders"
+    pairs = follower_masks(spark.range(2048).selectExpr(*roles))
+    sizes = rows_of(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert sum(size for _, size in sizes) == 2048 * 32 and len(sizes) == 4

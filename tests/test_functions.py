@@ -72,6 +72,21 @@ def test_thresholds_are_exact_decimals(spark):
     assert apply(spark, lambda price: exact_product(price, Decimal(2)), [1e40]) == [2e40]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_decimals_are_exact_at_every_magnitude(spark, settings, ansi):
+    draw = random.Random(2)
+    pairs = [
+        [Decimal(draw.randrange(-(10**size), 10**size)).scaleb(exponent) for size in (13, digits)]
+        for exponent in (-200, -30, -16, -13, -9, -6, 0, 12, 200)
+        for digits in (0, 1, 5, 12, 13) * 10
+    ] + [[Decimal("4.0000000004"), Decimal("4.0000000003")], [Decimal(0), Decimal(0)]]
+    table = spark.createDataFrame([tuple(map(float, pair)) for pair in pairs], "a double, b double")
+    a, b = F.col("a"), F.col("b")
+    with settings({"spark.sql.ansi.enabled": ansi}):
+        found = table.select(exact_product(a, Decimal("1.01")), exact_difference(a, b)).collect()
+    assert found == [(float(x * Decimal("1.01")), float(x - y)) for x, y in pairs]
+
+
 def test_array_median(spark):
     assert apply(spark, array_median, [[3.0, 1.0, 9.0], [4.0, 1.0], []]) == [3.0, 2.5, None]
 

@@ -16,6 +16,9 @@ def _stated_queries() -> dict:
     """The functions of (spark, data_dir) beside which lies a statement of the same name."""
     found = {}
     for info in pkgutil.walk_packages(forecourt.__path__, "forecourt."):
+        # The corpus jobs read other tables, and are compared with their SQL in their own tests.
+        if info.name.startswith("forecourt.llm"):
+            continue
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
