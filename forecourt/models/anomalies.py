@@ -16,10 +16,12 @@ from forecourt.functions.numbers import array_median
 from forecourt.observations import priced, read_observations
 from forecourt.operators.quantiles import histogram, quantile
 from forecourt.operators.skew import Lookup
+from forecourt.operators.windows import running_total
 from forecourt.schema import SERIES, VISIT
 from forecourt.sinks.parquet import write_snapshot
 from forecourt.workspace import scratch_path, spill
 
+_SECTIONS_PER_POINT = 1_000
 _EXPECTATIONS = ("history", "fuels", "neighbours")
 VIEWS = tuple(f"{name}_deviation" for name in _EXPECTATIONS)
 
@@ -97,11 +99,12 @@ def rank_anomalies(deviations: DataFrame, tails: DataFrame) -> DataFrame:
         F.coalesce(F.get(F.lit(curve), _bin(F.col(view))), F.lit(_NEUTRAL_SURPRISE))
         for view, curve in curves.items()
     )
-    # Three decimals leave some tens of thousands of different scores, and only those are sorted.
-    scored = deviations.withColumn("anomaly_score", F.floor(score * 1000) / 1000)
-    at_least = F.sum("row_count").over(Window.orderBy(F.desc("anomaly_score")))
-    rank = (at_least - F.col("row_count") + 1).alias("review_rank")
-    ranks = histogram(scored, "anomaly_score").select("anomaly_score", rank)
+    scored = deviations.withColumn("anomaly_score", score)
+    counts, rows = spill(histogram(scored, "anomaly_score")), F.col("row_count")
+    section = F.floor(F.col("anomaly_score") * _SECTIONS_PER_POINT)
+    rank = (F.col("key_total") - F.col("total_before") - rows + 1).alias("review_rank")
+    totals = running_total(counts, [], ["anomaly_score"], rows, section)
+    ranks = totals.select("anomaly_score", rank)
     return Lookup(ranks, ["anomaly_score"]).attach(scored)
 
 

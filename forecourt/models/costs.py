@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt import filesystem
 from forecourt.functions.dates import period_start
 from forecourt.models.fitting import (
     HOLDOUT_START,
@@ -13,8 +14,9 @@ from forecourt.models.fitting import (
     clip,
     fit_regression,
     plausible,
+    predict,
     report_losses,
-    with_features,
+    store_model,
 )
 from forecourt.observations import complete, priced, read_observations
 from forecourt.operators.columns import filter_known
@@ -108,16 +110,17 @@ def fit_cost_model(visits: DataFrame, folder: str) -> None:
         )
         write_snapshot(totals, f"{folder}/{name}_totals")
     model = fit_regression(_with_effects(known, folder, residual), COST_FEATURES, F.col("ratio"))
-    model.save(f"{folder}/model")
+    store_model(model, folder)
 
 
 def estimate_costs(visits: DataFrame, folder: str) -> DataFrame:
     """Each visit's `estimated_purchase` by the model stored in `folder`."""
-    model = LinearRegressionModel.load(f"{folder}/model")
+    is_fitted = filesystem.exists(visits.sparkSession, f"{folder}/model")
+    model = LinearRegressionModel.load(f"{folder}/model") if is_fitted else None
     # A mistyped sale price says nothing about the cost; the market's price stands in for it.
     sale = F.when(F.isnull("premium"), F.exp("level")).otherwise(F.col("sale_price"))
     estimate = sale * F.exp(clip(F.col("prediction"), IMPLAUSIBLE_LOG_RATIO))
-    scored = model.transform(with_features(_with_effects(visits, folder), COST_FEATURES))
+    scored = predict(model, _with_effects(visits, folder), COST_FEATURES)
     prices = ["sale_price", "purchase_price", estimate.alias("estimated_purchase")]
     return scored.select(*VISIT, *prices)
 

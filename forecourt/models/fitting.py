@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.sinks.parquet import write_snapshot
+from forecourt.workspace import spill
 
 log = logging.getLogger(__name__)
 
@@ -40,29 +41,42 @@ def with_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*values)))
 
 
-def _examples(rows: DataFrame, names: Sequence[str], label: Column, classes: int) -> DataFrame:
-    """Labelled rows, and one neutral example per class so that even no history gives a model."""
-    labelled = rows.select(*names, label.cast("double").alias("label")).dropna(subset="label")
-    neutral = rows.sparkSession.range(classes, numPartitions=1).toDF("label")
-    return with_features(labelled.unionByName(neutral, allowMissingColumns=True), names)
+def _fit(learner: Estimator, rows: DataFrame, names: Sequence[str], label: Column) -> Model | None:
+    """Fit on the labelled rows, or give no model if there are none. Spark copes with one class."""
+    labelled = rows.select(*names, label.cast("double").alias("label"))
+    examples = spill(labelled.dropna(subset="label"))
+    return None if examples.isEmpty() else learner.fit(with_features(examples, names))
 
 
-def fit_regression(rows: DataFrame, names: Sequence[str], label: Column) -> LinearRegressionModel:
+def fit_regression(
+    rows: DataFrame, names: Sequence[str], label: Column
+) -> LinearRegressionModel | None:
     """Least squares by the normal equations: tasks exchange only a few sums."""
-    return LinearRegression(solver="normal", regParam=_RIDGE).fit(_examples(rows, names, label, 1))
+    return _fit(LinearRegression(solver="normal", regParam=_RIDGE), rows, names, label)
 
 
-def fit_classifier(rows: DataFrame, names: Sequence[str], label: Column) -> LogisticRegressionModel:
+def fit_classifier(
+    rows: DataFrame, names: Sequence[str], label: Column
+) -> LogisticRegressionModel | None:
     """Logistic regression on a boolean label."""
     learner = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
-    return learner.fit(_examples(rows, names, label, 2))
+    return _fit(learner, rows, names, label)
 
 
-def store_model(model: Model, folder: str) -> Model:
+def predict(model: Model | None, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add a model's `prediction`. Where there was no history to fit a model on, it is 0."""
+    if model is None:
+        return rows.withColumn("prediction", F.lit(0.0))
+    return model.transform(with_features(rows, names))
+
+
+def store_model(model: Model | None, folder: str) -> Model | None:
     """Save a model as `<folder>/model` and return it as stored.
 
     A freshly fitted model drags its training summary, and with that the session, into every task.
     """
+    if model is None:
+        return None
     model.save(f"{folder}/model")
     return type(model).load(f"{folder}/model")
 

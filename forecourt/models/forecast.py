@@ -18,9 +18,9 @@ from forecourt.models.fitting import (
     clip,
     fit_regression,
     plausible,
+    predict,
     report_losses,
     store_model,
-    with_features,
 )
 from forecourt.observations import priced, read_observations
 from forecourt.operators.quantiles import histogram, quantile
@@ -76,17 +76,17 @@ def week_features(observations: DataFrame) -> DataFrame:
     )
 
 
-def fit_forecast_model(weeks: DataFrame) -> LinearRegressionModel:
+def fit_forecast_model(weeks: DataFrame) -> LinearRegressionModel | None:
     """Learn the log step to next week's median, from weeks that no typo has distorted."""
     sound = weeks.where(plausible(F.col("pull_quarter")).isNotNull())
     step = plausible(F.log(F.col("actual_next") / F.col("current_price")))
     return fit_regression(sound, FORECAST_FEATURES, step)
 
 
-def forecast_weeks(model: LinearRegressionModel, weeks: DataFrame) -> DataFrame:
+def forecast_weeks(model: LinearRegressionModel | None, weeks: DataFrame) -> DataFrame:
     """Each week's `forecast_next` beside its `current_price` and `actual_next`."""
     forecast = F.col("current_price") * F.exp(clip(F.col("prediction"), 1.0))
-    scored = model.transform(with_features(weeks, FORECAST_FEATURES))
+    scored = predict(model, weeks, FORECAST_FEATURES)
     kept = ("state", "product", "week_start", "current_price", "actual_next")
     return scored.select(*kept, forecast.alias("forecast_next"))
 

@@ -19,14 +19,15 @@ from forecourt.models.fitting import (
     fit_classifier,
     fit_regression,
     plausible,
+    predict,
     report_losses,
     store_model,
-    with_features,
     write_report,
 )
 from forecourt.observations import daily_prices, read_observations, with_previous_visit
 from forecourt.operators.columns import filter_known
 from forecourt.operators.skew import Lookup
+from forecourt.operators.windows import running_total
 from forecourt.schema import SERIES, VISIT
 from forecourt.workspace import scratch_path, spill
 
@@ -36,7 +37,7 @@ CHANGE_FEATURES = ("change_chance", "log_gap", "rhythm", "strain", "market_pace"
 _MARKET_DAYS = 10
 _RECENT_VISITS = 26
 _MONTH_DAYS = 28
-_PROBABILITY_STEPS = 100_000
+_PROBABILITY_SECTIONS = 100_000
 
 
 def _market(daily: DataFrame) -> DataFrame:
@@ -94,43 +95,42 @@ def visit_features(observations: DataFrame) -> DataFrame:
     return described.withColumns(outlook).withColumns(features).select(*facts, *outlook, *features)
 
 
-def fit_price_model(visits: DataFrame) -> LinearRegressionModel:
+def fit_price_model(visits: DataFrame) -> LinearRegressionModel | None:
     """Learn the log step from the last price to the next one."""
     return fit_regression(visits, PRICE_FEATURES, plausible(F.log("sale_price") - F.col("anchor")))
 
 
-def predict_prices(model: LinearRegressionModel, visits: DataFrame) -> DataFrame:
+def predict_prices(model: LinearRegressionModel | None, visits: DataFrame) -> DataFrame:
     """Each visit's `predicted_price` beside its actual and previous price."""
     price = F.exp(F.col("anchor") + clip(F.col("prediction"), 1.0)).alias("predicted_price")
-    scored = model.transform(with_features(visits, PRICE_FEATURES))
+    scored = predict(model, visits, PRICE_FEATURES)
     return scored.select(*VISIT, "sale_price", "prev_sale_price", price)
 
 
-def fit_change_model(visits: DataFrame) -> LogisticRegressionModel:
+def fit_change_model(visits: DataFrame) -> LogisticRegressionModel | None:
     """Learn whether the price differs from the last one."""
     return fit_classifier(visits, CHANGE_FEATURES, F.col("changed"))
 
 
-def predict_changes(model: LogisticRegressionModel, visits: DataFrame) -> DataFrame:
+def predict_changes(model: LogisticRegressionModel | None, visits: DataFrame) -> DataFrame:
     """Each visit's `change_probability` beside whether the price had `changed`."""
-    probability = vector_to_array(F.col("probability"))[1].alias("change_probability")
-    scored = model.transform(with_features(visits, CHANGE_FEATURES))
-    return scored.select(*VISIT, "days_since_prev", "changed", probability)
+    probability = vector_to_array(F.col("probability"))[1] if model else F.lit(0.5)
+    scored = predict(model, visits, CHANGE_FEATURES).withColumn("change_probability", probability)
+    return scored.select(*VISIT, "days_since_prev", "changed", "change_probability")
 
 
 def area_under_curve(predictions: DataFrame) -> DataFrame:
-    """One row with the ROC `auc`. Probabilities count to five decimals, which bounds the window."""
-    step = F.floor(F.col("change_probability") * _PROBABILITY_STEPS).alias("step")
+    """One row with the exact ROC `auc`, in which a tie counts half."""
     changes, holds = F.col("changes"), F.col("holds")
+    counts = predictions.groupBy("change_probability").agg(
+        F.count_if("changed").alias("changes"), F.count_if(~F.col("changed")).alias("holds")
+    )
+    section = F.floor(F.col("change_probability") * _PROBABILITY_SECTIONS)
+    outranked = F.col("total_before") + holds / 2
     pairs = F.sum(changes).cast("double") * F.sum(holds)
-    return (
-        predictions.groupBy(step)
-        .agg(F.count_if("changed").alias("changes"), F.count_if(~F.col("changed")).alias("holds"))
-        .withColumn("outranked", F.sum(holds).over(Window.orderBy("step")) - holds / 2)
-        .agg(
-            F.sum(changes + holds).alias("judged_rows"),
-            F.try_divide(F.sum(changes * F.col("outranked")), pairs).alias("auc"),
-        )
+    return running_total(spill(counts), [], ["change_probability"], holds, section).agg(
+        F.sum(changes + holds).alias("judged_rows"),
+        F.try_divide(F.sum(changes * outranked), pairs).alias("auc"),
     )
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.models import anomalies, costs, forecast, next_visit, segments
+from forecourt.models import anomalies, costs, fitting, forecast, next_visit, segments
 from forecourt.models.effects import station_week_effects
 from forecourt.observations import read_observations
 from forecourt.schema import VISIT
@@ -196,3 +196,20 @@ def test_anomaly_scores_rank_every_price_and_put_tenfold_ones_first(spark, data_
     assert rows.row_count.sum() == usable
     assert list(rows.review_rank) == list(rows.anomaly_score.rank(method="min", ascending=False))
     assert (rows.review_rank[rows.sale_price > 20] <= len(rows) / 100).all()
+
+
+def test_fits_use_the_given_rows_alone_even_if_there_are_none_or_one_class(spark):
+    rows, line = spark.range(1, 4).toDF("x"), 2 * F.col("x") + 10
+    model = fitting.fit_regression(rows, ["x"], line)
+    assert (model.coefficients[0], model.intercept) == pytest.approx((2, 10), rel=1e-4)
+    for only_class in (False, True):
+        model = fitting.fit_classifier(rows, ["x"], F.lit(only_class))
+        assert fitting.predict(model, rows, ["x"]).first().probability[1] == only_class
+    assert fitting.fit_regression(rows.limit(0), ["x"], line) is None
+    assert fitting.predict(None, rows, ["x"]).first().prediction == 0
+
+
+def test_the_area_under_the_curve_tells_close_probabilities_apart(spark):
+    rows = [(0.5, False), (0.5 + 1e-9, True), (0.9, True), (0.9, False)]
+    predictions = spark.createDataFrame(rows, "change_probability double, changed boolean")
+    assert rows_of(next_visit.area_under_curve(predictions)) == [(4, 2.5 / 4)]
