@@ -2,10 +2,12 @@
 
 import base64
 import gzip
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,12 +20,19 @@ from forecourt.llm.corpus import read_pages
 from forecourt.llm.warc_records import Gap, Record, record_bytes, salvage, sha1_base32
 from forecourt.operators.skew import Lookup
 from forecourt.operators.windows import first_per_key
+from forecourt.session import shuffle_tasks
+from forecourt.sources.folders import read_folder_files
+from forecourt.sources.raw_files import with_endings
 from forecourt.workspace import scratch_path, spill
 
 GAP = "gap"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
+_RECORDS_PER_ARCHIVE = 50_000
+_READ_AHEAD_BYTES = 1 << 22
 _ROW = (
     "file string, offset long, record_type string, record_id string, refers_to_record string, "
     "page_id string, url string, headers map<string, string>, payload binary, payload_bytes long, "
@@ -81,7 +90,8 @@ def write_archives(
     Of pages with the same payload of at least `min_revisit_bytes`, the one with the largest id is
     the response and the others revisit it. Copies are dropped in each task before the one shuffle
     of payloads. Null html is an empty payload, a null id is the smallest, and a null URL is
-    `about:blank`. Of repeated rows exactly one is the response. Other columns are ignored.
+    `about:blank`. Of repeated rows exactly one is the response. Other columns are ignored, and an
+    empty table gives an archive without records.
     """
     spark, crawl = pages.sparkSession, uuid.uuid4()
     date = (crawled_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -94,7 +104,8 @@ def write_archives(
         yield {"line": (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]}
 
     lines = flat_map(_record_rows(pages, min_revisit_bytes), line, "line binary")
-    lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    writer = lines.select(F.col("line").cast("string")).write
+    writer.options(maxRecordsPerFile=_RECORDS_PER_ARCHIVE).text(folder, "none", lineSep="\0")
     for name in filesystem.child_names(spark, folder):
         if re.fullmatch(r"part-.*\.txt", name):
             archive = name.removesuffix(".txt") + ".warc.gz"
@@ -119,30 +130,46 @@ def _described(item: Record | Gap) -> dict:
     }
 
 
-def read_archives(
-    spark: SparkSession, path: str, with_content: bool = True, max_member_bytes: int = 1 << 30
+def _open(archive: dict) -> BinaryIO:
+    if "content" in archive:
+        return io.BytesIO(archive["content"] or b"")
+    system, inner_path = filesystem.task_filesystem(archive["path"])
+    return io.BufferedReader(system.open_input_file(inner_path), _READ_AHEAD_BYTES)
+
+
+def salvage_archives(
+    files: DataFrame, with_content: bool = True, max_record_bytes: int = 1 << 30
 ) -> DataFrame:
-    """A row for every intact record of the plain or gzipped archives at `path`, and for every gap.
+    """A row for every intact record of some plain or gzipped archives, and for every gap.
 
-    A gap has the `record_type` `gap`, its `file` and `offset`, the failed check in `damage`, and
-    its bytes as `payload`, so nothing in a file goes unreported. A gzip member that inflates beyond
-    `max_member_bytes` is such a gap. Without `with_content`, `payload` and `headers` are null.
+    `files` has each archive's `path`, from which one task streams it, however large it is. If it
+    has their `content` too, as Spark's `binaryFile` source gives it, no file is opened.
 
-    Each file is read by one task and must be under 2 GB. Files whose names begin with `_` or `.`
-    are Spark's markers and are not archives.
+    A gap has the `record_type` `gap`, its `file` and `offset`, the failed check in `damage`, and
+    its bytes as `payload`, so nothing in a file goes unreported. A record or gzip member above
+    `max_record_bytes` is such a gap. Without `with_content`, `payload` and `headers` are null.
     """
 
-    def rows(archive: pa.StructScalar) -> Iterator[dict]:
-        name = archive["path"].as_py()
-        for item in salvage(archive["content"].as_py(), max_member_bytes):
-            row = {"file": name, "offset": item.offset, **_described(item)}
-            payload = row["payload"]
-            row |= {"payload_bytes": len(payload), "payload_digest": sha1_base32(payload)}
-            yield row if with_content else row | {"payload": None, "headers": None}
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    records = flat_map(files.select("path", "content"), rows, _ROW)
-    return records.withColumn("page_id", F.col("page_id").try_cast("long"))
+    def rows(file: pa.StructScalar) -> Iterator[dict]:
+        archive = file.as_py()
+        with _open(archive) as stream:
+            for item in salvage(stream, max_record_bytes):
+                row = {"file": archive["path"], "offset": item.offset, **_described(item)}
+                payload = row["payload"]
+                row |= {"payload_bytes": len(payload), "payload_digest": sha1_base32(payload)}
+                yield row if with_content else row | {"payload": None, "headers": None}
+
+    if "content" in files.columns:
+        files = files.select("path", "content")
+    else:
+        files = files.select("path").repartition(shuffle_tasks(files.sparkSession))
+    return flat_map(files, rows, _ROW).withColumn("page_id", F.col("page_id").try_cast("long"))
+
+
+def read_archives(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
+    """Salvage all `.warc` and `.warc.gz` files of a folder."""
+    files = with_endings(read_folder_files(spark, folder), ".warc", ".warc.gz")
+    return salvage_archives(files, with_content)
 
 
 def quarantine_gaps(records: DataFrame, log: str) -> None:

@@ -2,23 +2,28 @@
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = rb"WARC/1\.[01]\r\n"
+_FIELD = rb"[!-9;-~]++:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+\r\n"
 _RECORD_START = re.compile(_VERSION_LINE)
 _MEMBER_OR_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE)
-_HEADER = re.compile(_VERSION_LINE + rb"((?:[!-9;-~]++:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+\r\n)++)\r\n")
+_HEADER = re.compile(rb"%s((?:%s)++)\r\n" % (_VERSION_LINE, _FIELD))
 _MANDATORY = frozenset({"warc-type", "warc-record-id", "warc-date", "content-length"})
-_INFLATE_STEP = 1 << 14
+
+_STEP_BYTES = 1 << 13
+_HEADER_BYTES = 1 << 22
+_GAP_ROW_BYTES = 1 << 24
 
 
 class Record(NamedTuple):
-    """An intact record. `offset` is that of its gzip member, if it has one; names are lower-case."""
+    """An intact record, with lower-case header names. `offset` is its gzip member's, if any."""
 
     offset: int
     headers: dict[str, str]
@@ -28,7 +33,8 @@ class Record(NamedTuple):
 class Gap(NamedTuple):
     """Bytes that hold no intact record, and the first check that they failed.
 
-    If they were inflated from a sound gzip member, `offset` is that of the member.
+    A gap above 16 MB comes as several. If it lies inside a sound gzip member, `offset` is that of
+    the member.
     """
 
     offset: int
@@ -47,86 +53,114 @@ def sha1_base32(content: bytes) -> str:
 
 def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     """A WARC 1.1 record, with its block's digest and length. Null headers are left out."""
-    checks = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**headers, **checks}.items() if value is not None]
+    digest = f"sha1:{sha1_base32(block)}"
+    fields = {**headers, "WARC-Block-Digest": digest, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(data: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
-    """Every intact record of an archive, and the gaps between them, in order.
+def salvage(archive: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
+    """Every intact record of a seekable archive, and the gaps between them, in order.
 
     After a failed check the search goes on one byte further, for the next gzip member or version
-    line that passes all checks. No length in a damaged record is trusted to skip anything.
+    line that passes all checks. No length in a damaged record is trusted to skip anything. Only one
+    record or member is held at a time, and one above `max_bytes` fails a check.
     """
-    return _scan(data, _MEMBER_OR_RECORD_START, max_member_bytes)
-
-
-def _scan(data: bytes, starts: re.Pattern, max_member_bytes: int) -> Iterator[Record | Gap]:
-    at, intact_end, reason = 0, 0, None
-    while at < len(data):
-        try:
-            if starts is _MEMBER_OR_RECORD_START and data.startswith(_GZIP_MAGIC, at):
-                inflated, end = _inflate(data, at, max_member_bytes)
-                found = _scan(inflated, _RECORD_START, max_member_bytes)
-            else:
-                record, end = _parse(data, at)
-                found = [record]
-        except _Damage as damage:
-            reason = reason or str(damage)
-            candidate = starts.search(data, at + 1)
-            at = candidate.start() if candidate else len(data)
-            continue
-        if reason:
-            yield Gap(intact_end, data[intact_end:at], reason)
-        for item in found:
-            yield item._replace(offset=at)
-        at, intact_end, reason = end, end, None
-    if reason:
-        yield Gap(intact_end, data[intact_end:], reason)
-
-
-def _inflate(data: bytes, at: int, max_bytes: int) -> tuple[bytes, int]:
-    """The content of the gzip member at `at`, whose CRC and length zlib checks, and its end."""
-    inflater, parts, size = zlib.decompressobj(zlib.MAX_WBITS | 16), [], 0
-    while not inflater.eof:
-        step = data[at : at + _INFLATE_STEP]
-        if not step:
-            raise _Damage("truncated gzip member")
-        try:
-            parts.append(inflater.decompress(step))
-        except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        at, size = at + len(step), size + len(parts[-1])
-        if size > max_bytes:
-            raise _Damage("oversized gzip member")
-    return b"".join(parts), at - len(inflater.unused_data)
-
-
-def _parse(data: bytes, at: int) -> tuple[Record, int]:
-    """The record at `at`, and its end."""
-    header = _HEADER.match(data, at)
-    if not header:
-        raise _Damage("malformed header" if _RECORD_START.match(data, at) else "no version line")
-    unfolded = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace"))
-    fields = (line.partition(":") for line in unfolded.split("\r\n")[:-1])
-    headers = {name.lower(): value.strip() for name, _, value in fields}
-    if not _MANDATORY <= headers.keys():
-        raise _Damage("missing mandatory field")
-    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
-        raise _Damage("wrong content length")
-    end = header.end() + int(headers["content-length"])
-    if not data.startswith(_BLANK_LINE, end):
-        raise _Damage("wrong content length")
-    block = data[header.end() : end]
-    if not _has_digest(block, headers.get("warc-block-digest", "")):
-        raise _Damage("wrong block digest")
-    return Record(at, headers, block), end + len(_BLANK_LINE)
+    return _Archive(archive, max_bytes, may_hold_members=True).items()
+
+
+class _Archive:
+    """A file, or the content of one of its gzip members."""
+
+    def __init__(self, stream: BinaryIO, max_bytes: int, may_hold_members: bool):
+        self.stream, self.size = stream, stream.seek(0, io.SEEK_END)
+        self.max_bytes, self.may_hold_members = max_bytes, may_hold_members
+
+    def items(self) -> Iterator[Record | Gap]:
+        """The records and gaps, as `salvage` describes them."""
+        at, intact_end, reason = 0, 0, None
+        while at < self.size:
+            try:
+                found, end = self._unit(at)
+            except _Damage as damage:
+                at, reason = self._next_start(at + 1), reason or str(damage)
+                continue
+            yield from self._gaps(intact_end, at, reason)
+            for item in found:
+                yield item._replace(offset=at)
+            at, intact_end, reason = end, end, None
+        yield from self._gaps(intact_end, self.size, reason)
+
+    def _read(self, at: int, size: int) -> bytes:
+        self.stream.seek(min(at, self.size))
+        return self.stream.read(size)
+
+    def _gaps(self, start: int, end: int, reason: str) -> Iterator[Gap]:
+        for at in range(start, end, _GAP_ROW_BYTES):
+            yield Gap(at, self._read(at, min(end - at, _GAP_ROW_BYTES)), reason)
+
+    def _next_start(self, first: int) -> int:
+        starts = _MEMBER_OR_RECORD_START if self.may_hold_members else _RECORD_START
+        for at in range(first, self.size, _STEP_BYTES):
+            if found := starts.search(self._read(at, _STEP_BYTES + len(_VERSION_LINE))):
+                return at + found.start()
+        return self.size
+
+    def _unit(self, at: int) -> tuple[Iterator[Record | Gap], int]:
+        """What the member or record at `at` holds, and its end."""
+        if self.may_hold_members and self._read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+            inflated, end = self._inflate(at)
+            return _Archive(inflated, self.max_bytes, may_hold_members=False).items(), end
+        record, end = self._record(at)
+        return iter([record]), end
+
+    def _inflate(self, at: int) -> tuple[BinaryIO, int]:
+        """The content of a gzip member, whose CRC and length zlib checks, and its end."""
+        inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), io.BytesIO()
+        while not inflater.eof:
+            if not (step := self._read(at, _STEP_BYTES)):
+                raise _Damage("truncated gzip member")
+            try:
+                content.write(inflater.decompress(step))
+            except zlib.error as error:
+                raise _Damage("corrupt gzip member") from error
+            if content.tell() > self.max_bytes:
+                raise _Damage("oversized gzip member")
+            at += len(step)
+        return content, at - len(inflater.unused_data)
+
+    def _headers(self, at: int) -> tuple[dict[str, str], int]:
+        start = self._read(at, _STEP_BYTES)
+        if not _RECORD_START.match(start):
+            raise _Damage("no version line")
+        header = _HEADER.match(start if _BLANK_LINE in start else self._read(at, _HEADER_BYTES))
+        if not header:
+            raise _Damage("malformed header")
+        unfolded = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace"))
+        fields = (line.partition(":") for line in unfolded.split("\r\n")[:-1])
+        return {name.lower(): value.strip() for name, _, value in fields}, at + header.end()
+
+    def _record(self, at: int) -> tuple[Record, int]:
+        headers, start = self._headers(at)
+        if not _MANDATORY <= headers.keys():
+            raise _Damage("missing mandatory field")
+        if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
+            raise _Damage("wrong content length")
+        length = int(headers["content-length"])
+        if self._read(start + length, len(_BLANK_LINE)) != _BLANK_LINE:
+            raise _Damage("wrong content length")
+        if length > self.max_bytes:
+            raise _Damage("oversized record")
+        block = self._read(start, length)
+        if not _has_digest(block, headers.get("warc-block-digest", "")):
+            raise _Damage("wrong block digest")
+        return Record(at, headers, block), start + length + len(_BLANK_LINE)
 
 
 def _has_digest(block: bytes, labelled: str) -> bool:
     """Whether a block has a digest, given in base 32 or 16. One of an unknown kind is believed."""
-    algorithm, _, stated = labelled.lower().partition(":")
+    algorithm, _, stated = labelled.lower().rstrip("=").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    return stated in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))

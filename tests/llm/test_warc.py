@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from forecourt.llm.warc import (
     quarantine_gaps,
     read_archives,
     resolve_revisits,
+    salvage_archives,
     write_archives,
 )
 from forecourt.llm.warc_records import Gap, Record, record_bytes, salvage
@@ -23,14 +25,14 @@ LIMIT = 1 << 20
 
 
 def record(number, block=None):
-    headers = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2020-01-01T00:00:00Z"}
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2020-01-01"}
     return record_bytes(headers, block or prose(number, 30).encode())
 
 
-def summary(data, limit=LIMIT):
+def summary(data):
     return [
         int(item.headers["warc-record-id"]) if isinstance(item, Record) else item.reason
-        for item in salvage(data, limit)
+        for item in salvage(io.BytesIO(data), LIMIT)
     ]
 
 
@@ -43,7 +45,8 @@ def plain_records(pages, min_bytes=0):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         ids.sort(key=lambda page_id: (page_id is not None, page_id or 0), reverse=True)
         for place, page_id in enumerate(ids):
-            kind = ("revisit", ids[0]) if place and len(payload) >= min_bytes else ("response", None)
+            is_revisit = place and len(payload) >= min_bytes
+            kind = ("revisit", ids[0]) if is_revisit else ("response", None)
             results[page_id, len(payload), digest, *kind] += 1
     return results
 
@@ -63,10 +66,12 @@ def test_damage_costs_only_the_record_that_it_hits(pack):
         at = len(member) - draw.randint(12, 100)
         junk = draw.randbytes(9) + b"\x1f\x8b\x08WARC/1.0\r\n"
         damaged = member[:at] + draw.choice([b"", junk + member[at:], member[at + 3 :]])
-        items = list(salvage(b"".join([*members[:hit], damaged, *members[hit + 1 :]]), LIMIT))
+        archive = io.BytesIO(b"".join([*members[:hit], damaged, *members[hit + 1 :]]))
+        items = list(salvage(archive, LIMIT))
         gap = items.pop(hit)
         assert isinstance(gap, Gap) and gap[:2] == (sum(map(len, members[:hit])), damaged)
-        assert [item.block for item in items] == [prose(n, 30).encode() for n in range(5) if n != hit]
+        others = [prose(number, 30).encode() for number in range(5) if number != hit]
+        assert [item.block for item in items] == others
 
 
 def test_each_check_names_its_failure():
@@ -79,6 +84,7 @@ def test_each_check_names_its_failure():
         "wrong block digest": good[:-6] + b"!" + good[-5:],
         "corrupt gzip member": gzip.compress(good)[:-8] + bytes(8),
         "oversized gzip member": gzip.compress(record(1, bytes(LIMIT))),
+        "oversized record": record(1, bytes(LIMIT + 1)),
     }
     for reason, data in damaged.items():
         assert summary(record(0) + data + gzip.compress(record(2))) == [0, reason, 2]
@@ -86,6 +92,12 @@ def test_each_check_names_its_failure():
     assert summary(b"") == []
 
 
+def test_the_next_record_is_found_after_a_gap_of_any_length():
+    for length in range(8170, 8210):
+        assert summary(bytes(length) + record(1)) == ["no version line", 1]
+    assert summary(bytes(17 << 20) + record(1)) == ["no version line"] * 2 + [1]
+
+
 def test_nested_archives_folded_headers_and_whole_file_gzip():
     nested = record(1, record(8) + gzip.compress(record(9)))
     folded = record(2).replace(b"WARC-Record-ID: ", b"warc-record-id:\r\n\t")
@@ -116,7 +128,9 @@ def test_gaps_are_logged_and_revisits_of_a_lost_response_stay(spark, tmp_path):
     damaged = plain.replace(prose(1).encode(), prose(1).upper().encode())
     (tmp_path / "damaged.warc").write_bytes(damaged)
 
-    records = read_archives(spark, str(tmp_path / "damaged.warc"))
+    records = salvage_archives(spark.read.load(str(tmp_path / "damaged.warc"), "binaryFile"))
+    streamed = read_archives(spark, str(tmp_path))
+    assert bag(records.select("offset", "damage")) == bag(streamed.select("offset", "damage"))
     quarantine_gaps(records, str(tmp_path / "gaps"))
     (gap,) = spark.read.parquet(str(tmp_path / "gaps")).collect()
     assert gap.damage == "wrong block digest"
