@@ -63,7 +63,8 @@ def fingerprint(text: Column | str, chunker: Chunker = Chunker()) -> Column:
     """The distinct chunks of a whole text, as an ascending array of longs.
 
     It depends on the text alone, so equal texts have equal fingerprints, and it needs no shuffle
-    and no other column. A null or empty text has an empty fingerprint.
+    and no other column. A null or empty text has an empty fingerprint, and a long one has about a
+    chunk for every 50 bytes. Repeated rows and empty tables need no care, as this is an expression.
     """
 
     def digests(texts: pa.Array) -> pa.Array:

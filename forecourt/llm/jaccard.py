@@ -49,7 +49,8 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     described = map_texts("text", profile, "struct<n_shingles: long, sketch: array<long>>")
-    return docs.select("doc_id", _text_key(), described.alias("set")).select("doc_id", "key", "set.*")
+    rows = docs.select("doc_id", _text_key(), described.alias("set"))
+    return rows.select("doc_id", "key", "set.*")
 
 
 def _linkable_texts(docs: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
@@ -143,9 +144,8 @@ def _candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
         .where(100 * F.size("shared") >= percent * F.array_min("sizes"))
         .select("group", "sizes", "tokens", "bits", "shared")
     )
-    probes = spill(
-        flat_map(reaching_out, partial(token_groups.probes, percent=percent), token_groups.PROBE_ROW)
-    )
+    probe = partial(token_groups.probes, percent=percent)
+    probes = spill(flat_map(reaching_out, probe, token_groups.PROBE_ROW))
     tasks = F.lit(shuffle_tasks(groups.sparkSession))
     ways = F.least(F.ceil(F.col("n_groups") / _GROUPS_PER_TASK), tasks)
     left = probes.select("pattern", F.pmod("group", ways), "group").toDF("pattern", "salt", "a")
@@ -202,7 +202,7 @@ def jaccard_join(
 
     A shorter text is one shingle. A text that is null or has no word links with nothing. Repeated
     rows are documents of their own, which link with each other. A null id names a component only
-    if it has no other. Other columns are ignored.
+    if it has no other. Other columns are ignored, and an empty table gives no rows.
     """
     profiles = spill(_profiles(docs, width))
     return (
@@ -225,10 +225,11 @@ def drop_near_duplicates(
     It is the row with the smallest id. Among rows that share that id, a hash decides.
     """
     texts = _linked_texts(docs, spill(_profiles(docs, width)), width, percent, group_size)
-    rows = docs.select("doc_id", _text_key(), F.struct("*").alias("row"))
-    smallest = texts.attach(rows).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    chosen = first_per_key(smallest, ["component"], ["key", F.xxhash64(F.col("row").cast("string"))])
-    return texts.attach(rows, "left_anti").select("row.*").union(chosen.select("row.*"))
+    rows = texts.attach(docs.select("doc_id", _text_key(), F.struct("*").alias("row")), "left")
+    smallest = rows.where("component IS NOT NULL AND doc_id <=> component_id")
+    draw = F.xxhash64(F.col("row").cast("string"))
+    chosen = first_per_key(smallest, ["component"], ["key", draw])
+    return rows.where("component IS NULL").select("row.*").union(chosen.select("row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

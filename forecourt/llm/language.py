@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.binding import let, once
 from forecourt.llm import web
 from forecourt.llm.corpus import read_documents, read_pages
-from forecourt.llm.expressions import let, once
 from forecourt.llm.language_model import (
     UNDETERMINED,
     LanguageModel,
@@ -53,7 +53,10 @@ def _total(values: Column) -> Column:
 
 
 def _normalised(weights: Column) -> Column:
-    return let(weights, lambda all_: let(_total(all_), lambda n: F.transform(all_, lambda w: w / n)))
+    def shares(values: Column) -> Column:
+        return let(_total(values), lambda total: F.transform(values, lambda value: value / total))
+
+    return let(weights, shares)
 
 
 def _text_votes(scores: Column) -> Column:
@@ -107,7 +110,8 @@ def identify_languages(rows: DataFrame, model: LanguageModel, strength: float =
 
     A null host or tag is no evidence. A text that is null, has no letters or is in none of the
     model's languages is `und`, with confidence 0. Every row gives one row and has one vote, also
-    if it is repeated. Of equally likely languages, the first in the alphabet wins.
+    if it is repeated. Of equally likely languages, the first in the alphabet wins. Long texts are
+    scored whole, and an empty table gives no rows.
     """
     scored = spill(
         rows.select(

@@ -80,7 +80,8 @@ def standard_templates() -> list[Template]:
         for version in versions:
             header = (
                 f"you can redistribute it and/or modify it under the terms of the {name} as "
-                f"published by the Free Software Foundation, either version {version} of the License"
+                f"published by the Free Software Foundation, either version {version} of the "
+                "License"
             )
             for text in (f"under the {name}, version {version}", header):
                 templates.append(Template(f"{short}-{float(version)}", "copyleft", text))

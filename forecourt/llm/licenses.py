@@ -36,7 +36,9 @@ _MATCH_FIELDS = {
     "end": pa.int32(),
     "containment": pa.float64(),
 }
-_MATCHES = "array<struct<license: string, usage: string, start: int, end: int, containment: double>>"
+_MATCHES = (
+    "array<struct<license: string, usage: string, start: int, end: int, containment: double>>"
+)
 
 
 def bands_needed(shingles: int, needed: int, collision_probability: float) -> int:
@@ -126,7 +128,8 @@ class LicenseScanner:
         templates, hits = self._retrieve(windows)
         passages: dict[int, list[_Passage]] = {}
         for template in np.unique(templates).tolist():
-            for text, passage in self._verify(template, hits[templates == template], windows, shingles):
+            own_hits = hits[templates == template]
+            for text, passage in self._verify(template, own_hits, windows, shingles):
                 passages.setdefault(text, []).append(passage)
         matches = [[] for _ in range(len(texts))]
         for text, found in passages.items():
@@ -195,7 +198,7 @@ def scan_licenses(
 
     Offsets are in code points from 0, and `end` is exclusive. A null or empty text has no matches.
     Rows are scanned whole and one by one, without a shuffle, so repeated rows stay. Of equally good
-    templates the later wins. A `license_matches` column is replaced.
+    templates the later wins. A `license_matches` column is replaced; an empty table gives no rows.
     """
     matches = map_texts(text, scanner or LicenseScanner(), _MATCHES, BLOCK_BYTES // 2)
     return docs.withColumn("license_matches", matches)

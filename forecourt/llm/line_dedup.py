@@ -85,6 +85,7 @@ def dedup_lines(
 
     Every input row gives one row, and no input column can clash. A null text is one empty line.
     Rows that share an id count as one document, and all keep what it owns; null is the lowest id.
+    An empty table gives no rows.
     """
     spark = docs.sparkSession
     lines = spill(line_hashes(docs, min_chars))

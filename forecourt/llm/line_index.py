@@ -102,7 +102,7 @@ class LineIndex:
             self._write(self._merged(newest), merged)
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        # Equal buckets meet without a shuffle. The filter is needed: Spark 4.1 plans a union of bare
+        # Equal buckets meet without a shuffle. Keep the filter: Spark 4.1 plans a union of bare
         # Parquet scans as if it paired their buckets, but then runs it without pairing them.
         tables = [self._read(run).where(F.col("n_docs") > 0) for run in runs]
         entries = reduce(DataFrame.union, tables, no_rows(self.spark, _ENTRY))

@@ -74,7 +74,8 @@ def pack_batches(
     and are numbered in sections, so that a bucket never meets in one task.
 
     A document whose length is null or not positive has one row, with 0 tokens and no batch.
-    Repeated rows and null ids are packed like any others. Other columns are ignored.
+    Repeated rows and null ids are packed like any others. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not 1 <= max_length <= batch_tokens or buckets < 1:
         raise ValueError("Need 1 <= max_length <= batch_tokens, and at least one bucket.")

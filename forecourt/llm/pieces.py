@@ -184,7 +184,8 @@ class PieceCodec:
         packed = [recall(segment) or self._learn(segment) for segment in distinct]
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         which = segments.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(bounds_of(sizes)[which], sizes[which])]
+        places = ranges(bounds_of(sizes)[which], sizes[which])
+        ids = np.frombuffer(b"".join(packed), np.int32)[places]
         offsets = bounds_of(sizes[which])[np.searchsorted(starts, bounds)]
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
@@ -253,7 +254,8 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, text: str = "text") -> Dat
 
     A text fails to decode back to itself if the model normalises it, lacks a character, or finds
     its own space mark in it. A null text is an empty one and has no ids. Rows are encoded one by
-    one, without a shuffle, so repeated rows stay; an `encoding` column is replaced.
+    one, without a shuffle, so repeated rows stay; an `encoding` column is replaced. Of unigram
+    paths that tie, the one with the longer last piece wins. An empty table gives no rows.
     """
 
     def encoding(texts: pa.Array) -> pa.Array:

@@ -52,7 +52,8 @@ def private_shingles(docs: DataFrame, width: int, share: float, total_shingles:
         ids, counts = np.unique(owners[owners != _SHARED], return_counts=True)
         return pa.table({"doc_id": ids, "n_private": counts})
 
-    dealt = docs.select("doc_id", "text").mapInArrow(deal, "shard long, tokens binary, owners binary")
+    packed_row = "shard long, tokens binary, owners binary"
+    dealt = docs.select("doc_id", "text").mapInArrow(deal, packed_row)
     return dealt.groupBy("shard").applyInArrow(count, "doc_id long, n_private long")
 
 

@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.binding import let, once
 from forecourt.llm.corpus import read_documents, read_labels
 from forecourt.llm.decision_lists import Rule, first_match, learn_rules
-from forecourt.llm.expressions import let, once
 from forecourt.llm.text_statistics import text_statistics
 
 MIN_WORDS = 20
@@ -74,7 +74,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule], text: str = "text") ->
 
     A text fails the base rules with under 20 words, or over 30% of them in repeated windows, so
     null and empty texts fail. `rule` is the first learned rule that rejects it, if any. Rows are
-    judged one by one, whatever their other columns hold; a `verdict` column is replaced.
+    judged one by one, whatever their other columns hold; a `verdict` column is replaced. Repeated
+    rows share a verdict, a value on a threshold is not above it, and an empty table gives no rows.
     """
 
     def verdict(counts: Column) -> Column:

@@ -110,7 +110,8 @@ class _Counter:
 
     def _kinds_of(self, points: np.ndarray, tokenizer: Tokenizer) -> np.ndarray:
         """Each character's class. The tokenizer is asked, as Unicode versions disagree on some."""
-        self.kinds = np.pad(self.kinds, (0, max(0, int(points.max(initial=0)) + 1 - len(self.kinds))))
+        lacking = int(points.max(initial=0)) + 1 - len(self.kinds)
+        self.kinds = np.pad(self.kinds, (0, max(lacking, 0)))
         kinds = self.kinds.take(points)
         if kinds.all():
             return kinds
@@ -150,7 +151,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     """Add `n_tokens`, the length of each whole text's encoding, without any shuffle.
 
     No begin or end token is added, and a special token's string inside a text counts 1. A null or
-    empty text counts 0. Every row stays, repeated or not; an `n_tokens` column is replaced.
+    empty text counts 0. Every row stays, repeated or not; an `n_tokens` column is replaced. An
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.tokenizer, vocabulary.whole))
     counter = _Counter(shared, vocabulary.special)

@@ -109,7 +109,7 @@ def probes(row: pa.StructScalar, percent: int) -> Iterator[dict]:
     each (the prefix filter). Boilerplate comes last, so it makes no candidates.
     """
     group, shared = Group.of(row), row["shared"].values
-    token, pattern, n_groups = (shared.field(n).to_numpy() for n in ("token", "pattern", "n_groups"))
+    token, pattern, n_groups = (field.to_numpy() for field in shared.flatten())
     order = np.lexsort((token, pattern, n_groups))
     places = np.searchsorted(group.tokens.view(np.uint64), token[order].view(np.uint64))
 

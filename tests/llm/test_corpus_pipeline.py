@@ -1,10 +1,14 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from forecourt.llm.corpus import read_documents
+from forecourt.llm.corpus import read_documents, tokenizer_file
+from forecourt.llm.token_counts import DEFAULT_TOKENIZER
 from forecourt.workspace import spill
-from tests.llm.samples import CLASHING_NAMES, ODD_TEXTS, stored_rows
+from tests.llm.samples import CLASHING_NAMES, stored_rows
 
 ROW = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,15 +52,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, clean_texts
     ]
 
 
-@pytest.mark.parametrize(
-    ("name", "expected"),
-    [("quality_rules", 0), ("language_id", None), ("line_dedup", 24), ("jaccard_join", 17), ("packing", None)],
-)
-def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, expected):
-    stage = dict(corpus_pipeline.STAGES)[name]
-    rows = [(None, text, None, None, None) for text in ODD_TEXTS] * 2
-    count = len(stage(spark, table(spark, rows), data_dir).collect())
-    assert count == expected if expected is not None else count % 2 == 0
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, clean_texts, name, stage):
+    texts = [None, "", " \n", "ꙮ" * 50_000, clean_texts[0]]
+    rows = [(None, text, None, None, None) for text in texts] * 2
+    result = stage(spark, table(spark, rows), data_dir).collect()
+    if name == "packing":
+        library = Tokenizer.from_file(tokenizer_file(DEFAULT_TOKENIZER))
+        tokens = sum(len(library.encode(text or "")) for text in texts)
+        assert sum(row.n_tokens for row in result) == 2 * tokens
+    else:
+        kept = {"line_dedup": texts * 2, "jaccard_join": texts + texts[:3]}.get(name, texts[4:] * 2)
+        assert Counter(row.text for row in result) == Counter(kept)
     assert stage(spark, table(spark, []), data_dir).collect() == []
 
 

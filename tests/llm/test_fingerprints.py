@@ -23,7 +23,8 @@ def plain_chunks(text, least=16, normal=48, greatest=256):
 
 
 def containments(spark, pairs):
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = spark.createDataFrame(numbered, "n int, a string, b string")
     scored = rows.select("n", containment(fingerprint("a"), fingerprint("b")))
     return [score for _, score in sorted(scored.collect())]
 

@@ -15,7 +15,7 @@ def scan(texts, scanner=None):
 
 def test_every_template_is_found_as_itself_at_every_alignment():
     cases = [(template, lead) for template in standard_templates() for lead in range(5)]
-    texts = [f"{prose(lead, lead)} é {template.text.upper()}\n{prose(9, lead)}" for template, lead in cases]
+    texts = [f"{prose(n, n)} é {template.text.upper()}\n{prose(9, n)}" for template, n in cases]
     for (template, _), text, matches in zip(cases, texts, scan(texts)):
         (match,) = matches
         assert (match["license"], match["containment"]) == (template.license, 1.0)
@@ -31,7 +31,8 @@ def test_bands_lose_no_edited_passage_that_brute_force_finds():
         words = template.text.split()
         edited = [word if draw.random() > 0.09 else "0" for word in words]
         kept = len(set(zip(words, words[1:])) & set(zip(edited, edited[1:])))
-        expected = [(template.license, kept / (len(words) - 1))] * (5 * kept >= 4 * (len(words) - 1))
+        size = len(words) - 1
+        expected = [(template.license, kept / size)] if 5 * kept >= 4 * size else []
         cases.append((" ".join([prose(100 + number, number % 9), *edited, "1 2"]), expected))
     found = scan([text for text, _ in cases], LicenseScanner(templates))
     assert [[(m["license"], m["containment"]) for m in matches] for matches in found] == [
@@ -73,7 +74,7 @@ def test_query_finds_the_notices_that_a_text_search_finds(spark, data_dir):
     found = {row.doc_id: row for row in result.collect()}
     for doc in stored_rows(data_dir, "documents"):
         row = found[doc["doc_id"]]
-        assert {name for name, notice in notices.items() if notice in doc["text"]} <= {*row.licenses}
+        assert {name for name in notices if notices[name] in doc["text"]} <= set(row.licenses)
         assert not row.licenses or re.search("(?i)license|rights|CC BY", doc["text"])
         assert (row.usage is None) == (not row.licenses)
     assert "Exchange" not in plan_of(result)

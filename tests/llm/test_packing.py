@@ -47,7 +47,8 @@ def test_no_choice_of_boundaries_pads_less():
     draw = random.Random(11)
     for _ in range(300):
         sizes = draw.sample(range(1, 40), draw.randint(1, 10))
-        histogram, buckets = {size: draw.choice([1, 1, 2, 50]) for size in sizes}, draw.randint(1, 5)
+        histogram = {size: draw.choice([1, 1, 2, 50]) for size in sizes}
+        buckets = draw.randint(1, 5)
         rest = sorted(sizes)[:-1]
         choices = ([*tops, max(sizes)] for tops in combinations(rest, min(buckets - 1, len(rest))))
         found = optimal_buckets(histogram, buckets)

@@ -37,7 +37,7 @@ def model_file(folder, scores, model_type):
         return bytes([number << 3 | 2, len(body)]) + body
 
     def piece(text, score, kind):
-        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
 
     pieces = [piece("<unk>", 0, 2), *(piece(text, score, 1) for text, score in scores.items())]
     path = folder / "made_up.model"
@@ -59,7 +59,8 @@ def test_bpe_ids_are_the_librarys(spark, codec, library):
 @pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
 def test_models_with_arbitrary_scores_and_unknown_characters(spark, tmp_path, model_type):
     draw = random.Random(3)
-    pieces = {*"abc▁", *("".join(draw.choices("abc", k=draw.randint(2, 5))) for _ in range(60)), "▁a"}
+    longer = ("".join(draw.choices("abc", k=draw.randint(2, 5))) for _ in range(60))
+    pieces = {*"abc▁", "▁a", *longer}
     path = model_file(tmp_path, {text: -draw.uniform(1, 9) for text in sorted(pieces)}, model_type)
     library = SentencePieceProcessor(model_file=path)
     texts = ["".join(draw.choices("aaabbbccc xy", k=draw.randint(1, 30))) for _ in range(1500)]
@@ -79,7 +80,7 @@ def test_decoding_matches_the_library_on_any_ids(spark, codec, library):
     lists = [draw.choices(range(420), k=draw.randint(0, 8)) for _ in range(2000)]
     odd = [None, [None], [-1, 32_000]]
     rows = spark.createDataFrame(enumerate([*lists, *odd]), "n long, piece_ids array<int>")
-    texts = [row.text for row in sorted(decode_pieces(rows, codec).collect(), key=lambda row: row.n)]
+    texts = [text for _, text in sorted(decode_pieces(rows, codec).select("n", "text").collect())]
     assert texts == [library.decode(ids) for ids in [*lists, [], [0], [0, 0]]]
 
 

@@ -46,7 +46,8 @@ def test_a_vocabulary_string_that_merges_cannot_reach_is_not_whole(spark, tmp_pa
 
     tiny = Vocabulary.load(str(path))
     assert {"ab", "bc", "abc"} & set(tiny.whole.to_pylist()) == {"ab", "bc"}
-    assert counts_of(spark, ["abc", "ab"], tiny) == library_counts(["abc", "ab"], str(path)) == [2, 1]
+    texts = ["abc", "ab"]
+    assert counts_of(spark, texts, tiny) == library_counts(texts, str(path)) == [2, 1]
 
 
 def test_other_kinds_of_tokenizer_are_refused():
