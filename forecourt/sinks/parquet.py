@@ -116,8 +116,8 @@ def append_once(
 ) -> None:
     """Add rows to the partitions of a table exactly once, marked with their `load_id`.
 
-    A second attempt under the same id also takes out the rows of the first, even if they have been
-    compacted since. `schema` is the table's.
+    A second attempt under the same id also takes out the files that hold rows of the first. Other
+    rows that a compaction has put in those files are written again. `schema` is the table's.
     """
     spark, note = df.sparkSession, f"_loads/{load_id}.json"
     _require_folders_by(df, path, by[0])
@@ -125,10 +125,13 @@ def append_once(
         rows = df.withColumn("load_id", F.lit(load_id))
         if earlier := json.loads(filesystem.read_text(spark, f"{path}/{note}") or "[]"):
             shared = in_partitions([label_of(folder) for folder in earlier], by)
-            is_other = shared & ~F.col("load_id").eqNullSafe(load_id)
-            others = read_stored(spark, path, schema).where(is_other)
+            stored = spark.read.schema(schema).parquet(path).where(shared)
+            file = F.substring_index("_metadata.file_path", "/", -len(by) - 1)
+            is_stale = F.col("load_id").eqNullSafe(load_id)
+            stale_files = stored.where(is_stale).agg(F.collect_set(file)).first()[0]
+            others = stored.where(file.isin(stale_files) & ~is_stale)
             rows = others.unionByName(rows, allowMissingColumns=True)
-            change.superseded.update(earlier)
+            change.superseded.update(stale_files)
         stage(rows, change.folder, by)
         change.note(note, json.dumps(swaps.partition_folders(spark, change.folder, len(by))))
 

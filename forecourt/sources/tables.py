@@ -50,14 +50,14 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """Read a lake table as last committed. Partition columns come back from the folder names."""
     parts = (
         spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
-        for root, folders in swaps.committed_folders(spark, path).items()
+        for root, folders in swaps.committed_paths(spark, path).items()
     )
     return reduce(DataFrame.union, parts)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that its first writer has perhaps not created yet."""
-    if any(filesystem.exists(spark, root) for root in swaps.committed_folders(spark, path)):
+    if any(filesystem.exists(spark, root) for root in swaps.committed_paths(spark, path)):
         return read_stored(spark, path, schema)
     return no_rows(spark, schema)
 

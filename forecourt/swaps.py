@@ -1,7 +1,7 @@
 """Changing a table's folders so that a stop at any point leaves either the old rows or the new.
 
-New files are first written to a hidden folder beside the table, with a list of the table's folders
-that they supersede. One rename, to `.<table>.incoming`, commits the change. The listed folders then
+New files are first written to a hidden folder beside the table, with a list of the folders or files
+that they supersede. One rename, to `.<table>.incoming`, commits the change. The listed paths then
 move to `.<table>.retired` and the new files move in. Readers see through a change that stopped
 halfway, and the next writer finishes it. Nothing is deleted: retired files are left to the
 storage's own expiry rules. A table must have one writer at a time.
@@ -95,13 +95,17 @@ def partition_folders(spark: SparkSession, root: str, depth: int | None = None)
     return found
 
 
-def committed_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The folders that hold a table's rows just now, by the root of their partition names."""
+def committed_paths(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The paths that hold a table's rows just now, by the root of their partition names."""
     incoming = _beside(path, "incoming")
     if not filesystem.exists(spark, incoming):
         return {path: [path]}
     text = filesystem.read_text(spark, f"{incoming}/{_PLAN}")
     superseded = set(json.loads(text)["paths"]) if text else set()
     staying = [] if WHOLE_TABLE in superseded else partition_folders(spark, path)
-    folders = [f"{path}/{inner}" for inner in staying if inner not in superseded]
-    return {incoming: [incoming], **({path: folders} if folders else {})}
+    thinned = {inner.rpartition("/")[0] for inner in superseded} & set(staying)
+    for folder in thinned:
+        names = filesystem.child_names(spark, f"{path}/{folder}")
+        staying += [f"{folder}/{name}" for name in names]
+    paths = [f"{path}/{inner}" for inner in staying if inner not in superseded | thinned]
+    return {incoming: [incoming], **({path: paths} if paths else {})}

@@ -28,7 +28,6 @@ from tests.support import (
     csv_file,
     data_files,
     fetched,
-    rewritten,
     rows_of,
     visit,
     zip_file,
@@ -145,7 +144,7 @@ def test_stopped_loads_leave_no_trace_and_finished_ones_stay(spark, tmp_path, mo
 
     run_load(fetched(spark, FILES), straight)
     assert_same_rows(spark.read.parquet(lake.history), spark.read.parquet(straight.history))
-    assert rewritten(first_load, lake.silver).isdisjoint(first_load)
+    assert all(names <= data_files(lake.silver)[month] for month, names in first_load.items())
     assert_same_rows(
         reconcile_files(spark, lake).select("path", "done_in_run", "silver_rows"),
         [("a.csv", 1, 2), ("b.zip", 2, 2), ("broken.zip", 2, 0), ("narrow.csv", 2, 0)],

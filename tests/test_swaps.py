@@ -46,6 +46,7 @@ WRITES = {
     "snapshot": (lambda new, path: write_snapshot(new, path, MONTH), "c1 c4"),
     "partitions": (lambda new, path: overwrite_partitions(new, path, MONTH), "a2 a3 b2 c1 c4"),
     "append": (lambda new, path: append_rows(new, path, MONTH), "a1 a2 a3 b1 b2 c1 c4"),
+    "retry": (lambda new, path: append_once(new, path, "b1", MONTH, TABLE), "a1 a2 a3 c1 c4"),
     "compaction": (lambda new, path: compact(new.sparkSession, path, TABLE), "a1 a2 a3 b1 b2"),
 }
 
@@ -56,7 +57,7 @@ def test_a_stop_at_any_rename_shows_all_old_rows_or_all_new_ones(spark, tmp_path
     for renames in count():
         path = f"{tmp_path}/{renames}"
         for labels in (["a1", "a2", "a3"], ["b1", "b2"]):
-            append_rows(rows(spark, *labels), path, MONTH)
+            append_once(rows(spark, *labels), path, labels[0], MONTH, TABLE)
         with stop_after(renames) as stopped:
             write(rows(spark, "c1", "c4"), path)
         seen = stored(spark, path)
