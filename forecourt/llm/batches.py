@@ -15,12 +15,23 @@ BLOCK_BYTES = 1 << 20
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of whole texts of about `block_bytes`, each with its first row. Null becomes empty."""
+    """Runs of whole texts of about `block_bytes`, each with its first row.
+
+    A null text becomes empty, and bytes that are not UTF-8, which Spark lets pass, become U+FFFD.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     block_of = bounds_of(sizes)[:-1] // block_bytes
     cuts = [0, *(np.flatnonzero(np.diff(block_of)) + 1).tolist(), len(texts)]
     for first, end in pairwise(cuts):
-        yield first, pa.concat_arrays([texts[first:end]]).fill_null("").cast(pa.string())
+        yield first, _valid(pa.concat_arrays([texts[first:end]]).fill_null("").cast(pa.string()))
+
+
+def _valid(texts: pa.Array) -> pa.Array:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array(raw.decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist())
+    return texts
 
 
 def map_texts(
@@ -35,7 +46,7 @@ def map_texts(
     def by_block(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(block) for _, block in text_blocks(texts, block_bytes)])
 
-    return by_block(text)
+    return by_block((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def flat_map(

@@ -1,7 +1,7 @@
 """Remove boilerplate: long lines that many documents share stay in only one of them.
 
-Everything here is DataFrame code. A crawl that arrives in batches calls `LineIndex.add` and
-`drop_common_lines` for each batch; `dedup_lines` does both for a corpus that is already whole.
+Everything here is DataFrame code. A crawl that arrives in batches calls `dedup_batch` for each of
+them. `dedup_lines` is for a corpus that is already whole, and judges every line by all of it.
 """
 
 import string
@@ -74,6 +74,16 @@ def drop_common_lines(docs: DataFrame, lines: DataFrame, index: LineIndex) -> Da
     )
 
 
+def dedup_batch(docs: DataFrame, index: LineIndex, batch_no: int, min_chars: int = 40) -> DataFrame:
+    """Add a batch to a lasting index, and remove from it the lines that are common so far.
+
+    Earlier batches keep the lines that were not yet common when they came.
+    """
+    lines = spill(line_hashes(docs, min_chars))
+    index.add(lines, batch_no)
+    return drop_common_lines(docs, lines, index)
+
+
 def dedup_lines(
     docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4
 ) -> DataFrame:

@@ -37,7 +37,7 @@ _PAIR_SLOTS = 1 << 20
 _MEMO_BYTES = 96 << 20
 _DECODE_ROWS = 256
 # Python reads an undecodable byte as a surrogate; SentencePiece shows it as U+FFFD.
-_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def _fields(message: bytes) -> list[tuple[int, int | bytes]]:

@@ -5,7 +5,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from forecourt import filesystem
-from forecourt.llm.line_dedup import dedup_lines, deduplicated_lines, drop_common_lines, line_hashes
+from forecourt.llm.line_dedup import (
+    dedup_batch,
+    dedup_lines,
+    deduplicated_lines,
+    drop_common_lines,
+    line_hashes,
+)
 from forecourt.llm.line_index import LineIndex
 from tests.llm.samples import ODD_TEXTS, ascii_lower, bag, documents, plan_of, prose, sql_bag
 
@@ -81,9 +87,9 @@ def test_index_takes_batches_in_any_id_order_and_survives_stops(spark, tmp_path,
         move(spark, source, target)
 
     def add(batch_no):
-        reopened().add(line_hashes(documents(spark, batches[batch_no])), batch_no)
+        return dedup_batch(documents(spark, batches[batch_no]), reopened(), batch_no)
 
-    add(0)
+    assert outcome(add(0)) == plain_dedup(batches[0], 3)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(filesystem, "move", stop_at_compaction)
         add(1)

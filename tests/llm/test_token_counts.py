@@ -61,6 +61,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark, vocabulary):
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, vocabulary):
+    # Damaged on purpose for the test.
+    damaged = spark.sql("SELECT CAST(X'6F6B20FF6F6B' AS STRING) AS text")
+    counted = count_tokens(damaged, vocabulary).select("n_tokens")
+    assert list(counted.first()) == library_counts(["ok \ufffdok"])
+
+
 def test_query_matches_the_library_without_a_shuffle(spark, data_dir):
     docs = stored_rows(data_dir, "documents")
     expected = [
