@@ -10,6 +10,12 @@ from forecourt import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this run has just made removed when the application ends."""
+    system, location = filesystem.resolve(spark, own_folder)
+    system.deleteOnExit(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names; a temporary one only on a single machine without it."""
     context = spark.sparkContext
@@ -18,6 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="forecourt-")
+        _remove_at_exit(spark, f"file:{folder}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -43,6 +50,5 @@ def spill(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, "spill")
     df.write.mode("errorifexists").parquet(path)
-    system, own_folder = filesystem.resolve(spark, path)
-    system.deleteOnExit(own_folder)
+    _remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -117,9 +117,3 @@ def test_the_read_back_stays_even_with_a_stray_date(spark, database, split_by):
     assert_same_rows(parts, table)
     sizes = parts.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert len(sizes) == 5 and max(size for _, size in sizes) <= 25
-
-
-def test_a_cluster_does_not_publish_to_a_scratch_target(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="warehouse.url"):
-        Warehouse.configured_or_scratch(spark)

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from forecourt.sinks.warehouse import CatalogTarget, Warehouse
+from forecourt.sinks.warehouse import SETTINGS_PREFIX, CatalogTarget, Warehouse
 from forecourt.workspace import CHECKPOINT_SETTING, scratch_path
 
 
@@ -36,7 +36,9 @@ def test_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch
     machine.sparkContext.setCheckpointDir.assert_called_once()
 
 
-def test_a_cluster_never_gets_a_database_that_only_one_process_sees():
-    warehouse = Warehouse.configured_or_scratch(stand_in_session("yarn", "/mnt/shared"))
-    assert isinstance(warehouse.target, CatalogTarget)
-    assert warehouse.target.location.startswith("/mnt/shared/")
+def test_a_cluster_publishes_only_where_its_settings_say():
+    cluster = stand_in_session("yarn", "/mnt/shared")
+    with pytest.raises(RuntimeError, match=f"{SETTINGS_PREFIX}url"):
+        Warehouse.configured_or_scratch(cluster)
+    cluster.conf.getAll = {f"{SETTINGS_PREFIX}catalogFolder": "/mnt/published"}
+    assert Warehouse.configured_or_scratch(cluster).target == CatalogTarget("/mnt/published")
