@@ -1,17 +1,41 @@
 """Run NumPy code inside tasks on small blocks of rows, however large Spark's batches are."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.workspace import spill
+
 BLOCK_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs run inside this block hand Python 4 MB at a time, instead of Spark's 64 MB.
+
+    A batch is copied several times outside the executor's heap, and that memory is rarely returned.
+    """
+    configured = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, 4 * BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, configured)
+
+
+def computed(df: DataFrame) -> DataFrame:
+    """Run a step that calls Python now, in small batches, into a table in the shared folder."""
+    with small_batches(df.sparkSession):
+        return spill(df)
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:

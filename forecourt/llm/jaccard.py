@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import token_groups
-from forecourt.llm.batches import flat_map, map_texts
+from forecourt.llm.batches import computed, flat_map, map_texts
 from forecourt.llm.corpus import read_documents
 from forecourt.llm.private_shingles import private_shingles
 from forecourt.llm.shingles import shingle_sets
@@ -145,7 +145,7 @@ def _candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
         .select("group", "sizes", "tokens", "bits", "shared")
     )
     probe = partial(token_groups.probes, percent=percent)
-    probes = spill(flat_map(reaching_out, probe, token_groups.PROBE_ROW))
+    probes = computed(flat_map(reaching_out, probe, token_groups.PROBE_ROW))
     tasks = F.lit(shuffle_tasks(groups.sparkSession))
     ways = F.least(F.ceil(F.col("n_groups") / _GROUPS_PER_TASK), tasks)
     left = probes.select("pattern", F.pmod("group", ways), "group").toDF("pattern", "salt", "a")
@@ -170,9 +170,9 @@ def _linked_texts(
     """By `key`, every text with a link: its `n_links`, `component` and `component_id`."""
     if not 1 <= percent <= 100 or min(width, group_size) < 1:
         raise ValueError("Need a percent from 1 to 100, and a positive width and group size.")
-    texts = spill(_linkable_texts(docs, profiles, width, percent))
-    groups = spill(_groups(docs, _partition(texts, group_size), width, percent))
-    between = spill(_links_between(groups, percent))
+    texts = computed(_linkable_texts(docs, profiles, width, percent))
+    groups = computed(_groups(docs, _partition(texts, group_size), width, percent))
+    between = computed(_links_between(groups, percent))
 
     members = groups.select(F.inline(F.arrays_zip("keys", "roots", "first_ids", "n_links")))
     counted = (
@@ -204,7 +204,7 @@ def jaccard_join(
     rows are documents of their own, which link with each other. A null id names a component only
     if it has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    profiles = spill(_profiles(docs, width))
+    profiles = computed(_profiles(docs, width))
     return (
         _linked_texts(docs, profiles, width, percent, group_size)
         .attach(profiles, "left")
@@ -224,7 +224,7 @@ def drop_near_duplicates(
 
     It is the row with the smallest id. Among rows that share that id, a hash decides.
     """
-    texts = _linked_texts(docs, spill(_profiles(docs, width)), width, percent, group_size)
+    texts = _linked_texts(docs, computed(_profiles(docs, width)), width, percent, group_size)
     rows = texts.attach(docs.select("doc_id", _text_key(), F.struct("*").alias("row")), "left")
     smallest = rows.where("component IS NOT NULL AND doc_id <=> component_id")
     draw = F.xxhash64(F.col("row").cast("string"))

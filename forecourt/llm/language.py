@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.binding import let, once
 from forecourt.llm import web
+from forecourt.llm.batches import computed
 from forecourt.llm.corpus import read_documents, read_pages
 from forecourt.llm.language_model import (
     UNDETERMINED,
@@ -24,7 +25,6 @@ from forecourt.llm.language_model import (
     train_language_model,
 )
 from forecourt.operators.skew import Lookup
-from forecourt.workspace import spill
 
 # The country suffixes under which one language prevails.
 SUFFIXES = {
@@ -113,7 +113,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, strength: float =
     if it is repeated. Of equally likely languages, the first in the alphabet wins. Long texts are
     scored whole, and an empty table gives no rows.
     """
-    scored = spill(
+    scored = computed(
         rows.select(
             "key",
             "host",

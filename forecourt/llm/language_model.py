@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import bounds_of, map_texts, text_blocks
+from forecourt.llm.batches import bounds_of, map_texts, small_batches, text_blocks
 
 UNDETERMINED = "und"
 
@@ -85,12 +85,9 @@ def train_language_model(examples: DataFrame, label: str = "lang") -> LanguageMo
     examples there are. Rows without a label or without letters teach nothing.
     """
     labelled = examples.select(language_code(label).alias("language"), "text").dropna()
-    profiles = (
-        labelled.mapInArrow(_count_trigrams, "language string, slot long, count long")
-        .groupBy("language", "slot")
-        .agg(F.sum("count").alias("count"))
-        .toArrow()
-    )
+    per_task = labelled.mapInArrow(_count_trigrams, "language string, slot long, count long")
+    with small_batches(examples.sparkSession):
+        profiles = per_task.groupBy("language", "slot").agg(F.sum("count").alias("count")).toArrow()
     languages, rows = np.unique(profiles["language"].to_numpy(), return_inverse=True)
     counts = np.zeros((len(languages), _SLOTS))
     counts[rows, profiles["slot"].to_numpy()] = profiles["count"].to_numpy()

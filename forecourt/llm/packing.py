@@ -7,10 +7,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.batches import computed
 from forecourt.llm.corpus import read_documents, tokenizer_file
 from forecourt.llm.token_counts import DEFAULT_TOKENIZER, Vocabulary, count_tokens
 from forecourt.operators.windows import running_total
-from forecourt.workspace import spill
 
 _SECTION_ROWS = 1_000_000
 _MIN_SECTION_BITS = 8
@@ -20,7 +20,7 @@ def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The at most `buckets` lengths to pad to that give the least padding, ascending.
 
     `cost[j]` is the least padded size of the `j` shortest lengths with the buckets so far. The best
-    start of the last bucket never moves left as `j` grows, so each round takes O(n log n).
+    start of the last bucket never moves left as `j` grows, so each bucket takes O(n log n).
     """
     lengths = np.array(sorted(histogram), np.int64)
     below = np.array([0, *accumulate(histogram[length] for length in lengths)], np.int64)
@@ -79,7 +79,7 @@ def pack_batches(
     """
     if not 1 <= max_length <= batch_tokens or buckets < 1:
         raise ValueError("Need 1 <= max_length <= batch_tokens, and at least one bucket.")
-    sizes = spill(docs.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("size")))
+    sizes = computed(docs.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("size")))
     sequences = _sequences(sizes, max_length)
     # At most `max_length` rows, whatever the size of the corpus.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())

@@ -39,7 +39,7 @@ def private_shingles(docs: DataFrame, width: int, share: float, total_shingles:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].cast(pa.int64()).fill_null(_SHARED).to_numpy()
-            for first, texts in text_blocks(batch["text"], 4 * BLOCK_BYTES):
+            for first, texts in text_blocks(batch["text"], 2 * BLOCK_BYTES):
                 sets = shingle_sets(texts, width)
                 owners = np.repeat(ids[first : first + len(texts)], sets.sizes)
                 compared = sets.values <= highest

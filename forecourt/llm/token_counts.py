@@ -2,27 +2,31 @@
 
 BPE never merges across pre-tokens, so a text's count is the sum over its pre-tokens. Before the
 job, every vocabulary string is encoded alone; those that come out as one token are proven whole.
-In the job a whole pre-token counts 1 by lookup, and each other one is merged once and remembered.
+In the job a whole pre-token counts 1 by lookup. The distinct others of a block of texts are merged
+side by side, one merge each per step.
 """
 
 import json
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, decoders
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
-from forecourt.llm.batches import BLOCK_BYTES, code_points, map_texts, run_sums, split_at
+from forecourt.llm.batches import bounds_of, code_points, map_texts, run_sums, split_at, utf8
 from forecourt.llm.corpus import read_documents, tokenizer_file
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 1024
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 # The endings that the byte-level pre-tokenizer keeps together with a preceding apostrophe.
@@ -30,29 +34,47 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The byte-level alphabet writes these unprintable bytes as the code points from 256 upwards.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
 _BYTE_ALPHABET = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
-_MEMO_BYTES = 64 << 20
+_NO_MERGE = 1 << 30
+# Merging side by side takes time quadratic in a pre-token's bytes. Longer ones go to the library.
+_SHORT_BYTES = 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A byte-level BPE tokenizer with the strings that it is proven to encode as one token."""
+    """A byte-level BPE tokenizer with the `whole` strings that it is proven to encode as one token.
 
-    tokenizer: Tokenizer
+    In order of rank, `pairs` holds the two ids of each merge as one number, `merged` its result.
+    """
+
+    definition: str
     whole: pa.Array
     special: tuple[str, ...]
+    byte_ids: np.ndarray
+    pairs: pd.Index
+    merged: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> Self:
         """Read a `tokenizers` JSON file and prove its whole tokens. Other kinds are refused."""
-        text = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(text)
+        definition = Path(path).read_text(encoding="utf-8")
+        spec = json.loads(definition)
         if not _is_plain_byte_level(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-        tokenizer, decoder = Tokenizer.from_str(text), decoders.ByteLevel()
-        strings = {decoder.decode([token]) for token in spec["model"]["vocab"]}
-        whole = sorted(string for string in strings if _merged_length(tokenizer.model, string) == 1)
-        special = sorted((token["content"] for token in spec["added_tokens"]), key=len)
-        return cls(tokenizer, pa.array(whole, pa.string()), tuple(reversed(special)))
+        model, ids = Tokenizer.from_str(definition).model, spec["model"]["vocab"]
+        strings = set(map(decoders.ByteLevel().decode, zip(ids)))
+        special = (token["content"] for token in spec["added_tokens"])
+        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
+        merged = np.array([ids[left + right] for left, right in merges], np.int32)
+        in_force = ~pairs.duplicated(keep="last")
+        return cls(
+            definition,
+            pa.array(sorted(string for string in strings if _merged_length(model, string) == 1)),
+            tuple(sorted(special, key=len, reverse=True)),
+            np.array([ids[chr(_BYTE_ALPHABET.get(byte, byte))] for byte in range(256)], np.int32),
+            pairs[in_force],
+            merged[in_force],
+        )
 
 
 def _is_plain_byte_level(spec: dict) -> bool:
@@ -62,6 +84,7 @@ def _is_plain_byte_level(spec: dict) -> bool:
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or spec["normalizer"] or model.get("dropout"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and not any(token[rule] for token in spec["added_tokens"] for rule in edge_rules)
     )
 
@@ -70,52 +93,82 @@ def _merged_length(model, pre_token: str) -> int:
     return len(model.tokenize(pre_token.encode().decode("latin-1").translate(_BYTE_ALPHABET)))
 
 
+def _merge_side_by_side(pre_tokens: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    """How many tokens each pre-token ends as. In a step, each merges its leftmost best pair."""
+    data, bounds = utf8(pre_tokens)
+    symbols, lengths = vocabulary.byte_ids.take(data), np.diff(bounds)
+
+    def ranks_at(places: np.ndarray, step: int) -> np.ndarray:
+        pairs = symbols[places].astype(np.int64) << 32 | symbols[places + step]
+        found = vocabulary.pairs.get_indexer(pairs)
+        return np.where(found < 0, _NO_MERGE, found)
+
+    ranks = np.empty(len(symbols), np.int64)
+    ranks[:-1] = ranks_at(np.arange(len(symbols) - 1), 1)
+    ranks[bounds[1:] - 1] = _NO_MERGE
+    unfinished = np.arange(len(lengths))
+    while len(unfinished):
+        bounds = bounds_of(lengths[unfinished])
+        best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1])
+        merges = best >> 32 < _NO_MERGE
+        at, stays = best[merges] & 0xFFFF_FFFF, np.repeat(merges, lengths[unfinished])
+        symbols[at], ranks[at], stays[at + 1] = vocabulary.merged[ranks[at]], _NO_MERGE, False
+        before, followed = at[at > bounds[:-1][merges]] - 1, at[at + 2 < bounds[1:][merges]]
+        ranks[before], ranks[followed] = ranks_at(before, 1), ranks_at(followed, 2)
+        kept, unfinished = np.flatnonzero(stays), unfinished[merges]
+        symbols, ranks = symbols[kept], ranks[kept]
+        lengths[unfinished] -= 1
+    return lengths
+
+
 class _Counter:
-    """Counts the tokens of blocks of texts. Each task has its own, with its own memo."""
+    """Counts the tokens of blocks of texts. Each task has its own."""
 
-    def __init__(self, shared: Broadcast, special: tuple[str, ...]):
+    def __init__(self, shared: Broadcast):
         self.shared = shared
-        self.special = "|".join(map(re.escape, special))
         self.kinds = np.zeros(0, np.uint8)
-        self.memo: dict[str, int] = {}
-        self.memo_bytes = 0
+
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        """The broadcast vocabulary."""
+        return Vocabulary(**self.shared.value)
+
+    @cached_property
+    def model(self):
+        """The library's own merger, which is large and so is loaded only when it is needed."""
+        return Tokenizer.from_str(self.vocabulary.definition).model
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if not self.special:
+        if not self.vocabulary.special:
             return pa.array(self._ordinary_counts(texts))
-        parts = pc.split_pattern_regex(texts, self.special)
+        parts = pc.split_pattern_regex(texts, "|".join(map(re.escape, self.vocabulary.special)))
         with_separator = self._ordinary_counts(parts.flatten()) + 1
         return pa.array(run_sums(with_separator, parts.offsets.to_numpy()) - 1)
 
     def _ordinary_counts(self, texts: pa.Array) -> np.ndarray:
-        tokenizer, whole = self.shared.value
         points, bounds = code_points(texts)
-        starts = _pre_token_starts(points, self._kinds_of(points, tokenizer), bounds)
+        starts = _pre_token_starts(points, self._kinds_of(points), bounds)
         pre_tokens = split_at(texts, starts).dictionary_encode()
-        rest = pc.indices_nonzero(pc.invert(pc.is_in(pre_tokens.dictionary, whole)))
-        lengths = np.ones(len(pre_tokens.dictionary), np.int64)
-        lengths[rest.to_numpy()] = self._merge(pre_tokens.dictionary.take(rest), tokenizer.model)
+        lengths = self._lengths(pre_tokens.dictionary)
         return run_sums(lengths[pre_tokens.indices.to_numpy()], np.searchsorted(starts, bounds))
 
-    def _merge(self, pre_tokens: pa.Array, model) -> list[int]:
-        if self.memo_bytes > _MEMO_BYTES:
-            self.memo, self.memo_bytes = {}, 0
-
-        def learn(pre_token: str) -> int:
-            self.memo_bytes += len(pre_token) + 100
-            return self.memo.setdefault(pre_token, _merged_length(model, pre_token))
-
-        known = self.memo.get
-        return [known(text) or learn(text) for text in pre_tokens.to_numpy(zero_copy_only=False)]
-
-    def _kinds_of(self, points: np.ndarray, tokenizer: Tokenizer) -> np.ndarray:
-        """Each character's class. The tokenizer is asked, as Unicode versions disagree on some."""
+    def _lengths(self, distinct: pa.Array) -> np.ndarray:
+        is_whole = pc.is_in(distinct, self.vocabulary.whole).to_numpy(zero_copy_only=False)
+        is_long = pc.binary_length(distinct).to_numpy() > _SHORT_BYTES
+        lengths, rest = np.ones(len(distinct), np.int64), ~is_whole & ~is_long
+        lengths[rest] = _merge_side_by_side(distinct.filter(rest), self.vocabulary)
+        for place in np.flatnonzero(~is_whole & is_long):
+            lengths[place] = _merged_length(self.model, distinct[place].as_py())
+        return lengths
+
+    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
+        """Each character's class. The library is asked, as Unicode versions disagree on some."""
         lacking = int(points.max(initial=0)) + 1 - len(self.kinds)
         self.kinds = np.pad(self.kinds, (0, max(lacking, 0)))
         kinds = self.kinds.take(points)
         if kinds.all():
             return kinds
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         samples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
         for point in np.unique(points[kinds == _UNSEEN]).tolist():
             joins = (kind for kind, text in samples.items() if len(split(text + chr(point))) == 1)
@@ -154,17 +207,16 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     empty text counts 0. Every row stays, repeated or not; an `n_tokens` column is replaced. An
     empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.tokenizer, vocabulary.whole))
-    counter = _Counter(shared, vocabulary.special)
-    return docs.withColumn("n_tokens", map_texts(text, counter, "long", 2 * BLOCK_BYTES))
+    counter = _Counter(docs.sparkSession.sparkContext.broadcast(vars(vocabulary)))
+    return docs.withColumn("n_tokens", map_texts(text, counter, "long"))
 
 
-def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds the context length."""
     vocabulary = Vocabulary.load(tokenizer_file(DEFAULT_TOKENIZER))
     return count_tokens(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens",
-        (F.col("n_tokens") > limit).alias("over_limit"),
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
