@@ -3,12 +3,19 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 4], ' ')
-        FOR i IN range(1, greatest(len(words) - 3, least(len(words), 1) + 1))
-    ]) AS shingles
+), places AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM worded
+), runs AS (
+    SELECT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+                             lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM places
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sets AS (
+    SELECT doc_id, list_distinct(list(shingle)) AS shingles
+    FROM documents LEFT JOIN runs USING (doc_id) GROUP BY doc_id
 ), postings AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
 ), links AS (

@@ -2,12 +2,11 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 import corpus_pipeline
-from forecourt.llm.corpus import read_documents, tokenizer_file
-from forecourt.llm.token_counts import DEFAULT_TOKENIZER
+from forecourt.llm.corpus import read_documents
 from forecourt.workspace import spill
+from tests.llm.brute_force import library_counts, plain_components, plain_dedup
 from tests.llm.samples import CLASHING_NAMES, stored_rows
 
 ROW = "doc_id long, text string, lang string, source string, n_chars long"
@@ -58,16 +57,21 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, clean_texts
     rows = [(None, text, None, None, None) for text in texts] * 2
     result = stage(spark, table(spark, rows), data_dir).collect()
     if name == "packing":
-        library = Tokenizer.from_file(tokenizer_file(DEFAULT_TOKENIZER))
-        tokens = sum(len(library.encode(text or "")) for text in texts)
-        assert sum(row.n_tokens for row in result) == 2 * tokens
+        assert sum(row.n_tokens for row in result) == 2 * sum(library_counts(texts))
     else:
         kept = {"line_dedup": texts * 2, "jaccard_join": texts + texts[:3]}.get(name, texts[4:] * 2)
         assert Counter(row.text for row in result) == Counter(kept)
     assert stage(spark, table(spark, []), data_dir).collect() == []
 
 
-def test_run_packs_most_documents_and_no_two_equal_ones(spark, data_dir):
+def test_run_packs_the_tokens_that_brute_force_leaves_of_the_filtered_texts(spark, data_dir):
     docs = read_documents(spark, data_dir)
-    packed = docs.join(corpus_pipeline.run(spark, data_dir), "doc_id", "left_semi")
-    assert 0.6 * docs.count() < packed.count() == packed.select("text").distinct().count()
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = spill(stage(spark, docs, data_dir))
+    cleaned = sorted(row[:2] for row in plain_dedup(docs.select("doc_id", "text").collect()))
+    survivors = [cleaned[min(component)] for component in set(plain_components(cleaned)[2])]
+    expected = zip((doc_id for doc_id, _ in survivors), library_counts(t for _, t in survivors))
+
+    packed = corpus_pipeline.run(spark, data_dir).groupBy("doc_id").sum("n_tokens")
+    assert dict(packed.collect()) == dict(expected)
+    assert len(survivors) > 0.6 * len(stored_rows(data_dir, "documents"))

@@ -4,26 +4,8 @@ from collections import Counter
 import pytest
 
 from forecourt.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
-from tests.llm.samples import ODD_TEXTS, ascii_lower, bag, documents, prose, sql_bag, words_of
-
-
-def plain_components(rows, width=5, percent=75):
-    """Each row's shingles, linked rows and component, from all pairs."""
-    sets = []
-    for _, text in rows:
-        words = words_of(ascii_lower(text or ""))
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[at : at + width]) for at in starts})
-    links = [
-        {j for j, b in enumerate(sets) if i != j and a and 100 * len(a & b) >= percent * len(a | b)}
-        for i, a in enumerate(sets)
-    ]
-    components = [frozenset([row]) for row in range(len(rows))]
-    for row, partners in enumerate(links):
-        merged = components[row].union(*(components[partner] for partner in partners))
-        for member in merged:
-            components[member] = merged
-    return sets, links, components
+from tests.llm.brute_force import plain_components
+from tests.llm.samples import ODD_TEXTS, bag, documents, prose, sql_bag
 
 
 def plain_join(rows, **settings):

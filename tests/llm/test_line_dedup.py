@@ -1,6 +1,5 @@
 import random
 import re
-from collections import Counter, defaultdict
 
 import pytest
 
@@ -13,32 +12,12 @@ from forecourt.llm.line_dedup import (
     line_hashes,
 )
 from forecourt.llm.line_index import LineIndex
-from tests.llm.samples import ODD_TEXTS, ascii_lower, bag, documents, plan_of, prose, sql_bag
+from tests.llm.brute_force import plain_dedup
+from tests.llm.samples import ODD_TEXTS, bag, documents, plan_of, prose, sql_bag
 
 FOOTER = "Subscribe to our newsletter for more of the same"
 
 
-def plain_dedup(rows, min_docs=5):
-    def key(line):
-        return ascii_lower(line.strip(" \t\n\v\f\r"))
-
-    holders = defaultdict(set)
-    for doc_id, text in rows:
-        for line in (text or "").split("\n"):
-            holders[key(line)].add(doc_id)
-    owners = {
-        line: max(ids - {None})
-        for line, ids in holders.items()
-        if len(line) >= 40 and len(ids) >= min_docs
-    }
-    results = Counter()
-    for doc_id, text in rows:
-        lines = (text or "").split("\n")
-        kept = [line for line in lines if owners.get(key(line), doc_id) == doc_id]
-        results[doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
-    return results
-
-
 def outcome(cleaned):
     return bag(cleaned.select("row.doc_id", "kept_text", "n_lines", "n_dropped"))
 

@@ -2,10 +2,11 @@ import json
 import random
 
 import pytest
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import pre_tokenizers
 
 from forecourt.llm.corpus import tokenizer_file
 from forecourt.llm.token_counts import DEFAULT_TOKENIZER, Vocabulary, count_tokens, token_counts
+from tests.llm.brute_force import library_counts
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, stored_rows
 
 
@@ -14,11 +15,6 @@ def vocabulary():
     return Vocabulary.load(tokenizer_file(DEFAULT_TOKENIZER))
 
 
-def library_counts(texts, path=None):
-    library = Tokenizer.from_file(path or tokenizer_file(DEFAULT_TOKENIZER))
-    return [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
-
-
 def counts_of(spark, texts, vocabulary):
     counted = count_tokens(documents(spark, enumerate(texts)), vocabulary)
     return [count for _, count in sorted(counted.select("doc_id", "n_tokens").collect())]
