@@ -29,14 +29,13 @@ def file_type(path: Column | str) -> Column:
     return F.substring_index(path, ".", -1)
 
 
-def unescape_line_breaks(text: str) -> Column:
-    r"""Read `\n`, `\r` and `\\` in a column as a line feed, a carriage return and a backslash."""
+def unescape_line_breaks(text: Column) -> Column:
+    r"""Read `\n`, `\r` and `\\` in a text as a line feed, a carriage return and a backslash."""
 
     def with_breaks(part: Column) -> Column:
         return F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(r"\r"), F.lit("\r"))
 
-    unescaped = F.array_join(F.transform(F.split(text, r"\\\\"), with_breaks), "\\")
-    return F.when(F.col(text).contains("\\"), unescaped).otherwise(F.col(text))
+    return F.array_join(F.transform(F.split(text, r"\\\\"), with_breaks), "\\")
 
 
 def digits(text: Column | str) -> Column:

@@ -132,13 +132,13 @@ def run_suite(
     for rule_no, rule in enumerate(rules):
         success, unexpected, observed = F.lit(False), F.lit(None), F.lit(None)
         if isinstance(rule, BatchRule):
-            success = rule.passes(F.col("row_count"), columns)
+            success = rule.passes(F.col("row_count"), F.col("_columns"))
             observed = rule.observed(F.col("row_count"), header)
         elif rule.column in available:
             counter = f"_unexpected_{rule_no}"
             violations = is_record & rule.is_unexpected(F.col(rule.column))
             counters.append(F.count_if(violations).alias(counter))
-            unexpected = F.when(F.array_contains(columns, rule.column), F.col(counter))
+            unexpected = F.when(F.array_contains("_columns", rule.column), F.col(counter))
             success = unexpected.eqNullSafe(0)
         outcomes.append(
             F.struct(
@@ -151,7 +151,8 @@ def run_suite(
             )
         )
 
-    batches = rows.groupBy(*by).agg(*counters).withColumn("_outcomes", F.array(*outcomes))
+    counted = rows.groupBy(*by).agg(*counters).withColumn("_columns", columns)
+    batches = counted.withColumn("_outcomes", F.array(*outcomes))
     verdict = F.array_min("_outcomes.success").alias("batch_success")
     listed = batches.select(*by, "row_count", verdict, F.inline("_outcomes"))
     return listed.select(*by, "rule_no", *OUTCOME_COLUMNS, "observed", "batch_success")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt import filesystem
-from forecourt.functions.text import base_name, unescape_line_breaks
+from forecourt.functions.text import base_name
 from forecourt.schema import SURVEY_COLUMNS
 from forecourt.sources.raw_files import file_records, with_endings
 from forecourt.workspace import checkpoint
@@ -51,7 +51,6 @@ def read_csv_folder(
     Large files are split between tasks, so a record is always one line. With `backslash_escapes`,
     `\n`, `\r` and `\\` in a value stand for the line breaks and the backslash.
     """
-    records = file_records(with_endings(read_folder_files(spark, folder), ".csv"), sep, encoding)
-    if backslash_escapes:
-        records = records.withColumns({name: unescape_line_breaks(name) for name in SURVEY_COLUMNS})
+    files = with_endings(read_folder_files(spark, folder), ".csv")
+    records = file_records(files, sep=sep, encoding=encoding, backslash_escapes=backslash_escapes)
     return records.select(base_name("path").alias("file_name"), *SURVEY_COLUMNS)

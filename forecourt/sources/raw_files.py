@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt import filesystem
 from forecourt.functions.parsing import split_fields
-from forecourt.functions.text import empty_to_null
+from forecourt.functions.text import empty_to_null, unescape_line_breaks
 from forecourt.operators.columns import filter_known
 from forecourt.operators.skew import Lookup
 from forecourt.schema import HEADER_NAMES, SURVEY_COLUMNS
@@ -124,6 +124,7 @@ def file_lines(
     block_bytes: int = BLOCK_BYTES,
     encoding: str = "utf-8",
     split: bool = True,
+    backslash_escapes: bool = False,
 ) -> DataFrame:
     """Every line below a header, split into `fields` and bound to the 16 columns by header name.
 
@@ -137,7 +138,11 @@ def file_lines(
     if _leaves_cores_idle(files):
         blocks = blocks.repartition("path", "first_line_no")
     numbered = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")
-    lines = blocks.select("*", numbered).withColumn("fields", split_fields(F.col("line"), sep))
+    fields = split_fields(F.col("line"), sep)
+    if backslash_escapes:
+        unescaped = F.transform(fields, unescape_line_breaks)
+        fields = F.when(F.col("line").contains("\\"), unescaped).otherwise(fields)
+    lines = blocks.select("*", numbered).withColumn("fields", fields)
     return lines.select(
         "path",
         "member_name",
@@ -161,9 +166,12 @@ def decode_once(files: DataFrame) -> DataFrame:
     return spill(file_lines(files).drop("member_name", "header", "line", "fields"))
 
 
-def file_records(files: DataFrame, sep: str = ";", encoding: str = "utf-8") -> DataFrame:
-    """One row per record: `path`, `member_name` and the 16 columns as text, null where absent."""
-    records = file_lines(files, sep, encoding=encoding).where("is_record")
+def file_records(files: DataFrame, **options) -> DataFrame:
+    """One row per record: `path`, `member_name` and the 16 columns as text, null where absent.
+
+    `options` are those of `file_lines`.
+    """
+    records = file_lines(files, **options).where("is_record")
     return records.select("path", "member_name", *SURVEY_COLUMNS)
 
 

@@ -43,7 +43,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared columns and types. A missing column is an error."""
     stored = spark.read.parquet(table_path(data_dir, name))
-    return conform_columns(stored, StructType.fromDDL(INPUT_SCHEMAS[name]))
+    declared = StructType.fromDDL(INPUT_SCHEMAS[name])
+    return stored if stored.schema == declared else conform_columns(stored, declared)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
