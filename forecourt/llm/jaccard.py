@@ -8,6 +8,8 @@ The matrix is that of LES3 (Li, Yu and Koudas, 2021), spread over a cluster:
 4. The columns of each text's rarest shingles name the groups that could hold a partner.
 5. The text's overlap with such a group's union bounds its overlap with every member, and only
    where that bound reaches the threshold is the group opened and compared exactly.
+6. A crowd of near copies fills many groups. Those whose members all lie close to one centre are
+   bounded from below as well: all their members link, so they are counted and never paired.
 
 How texts are grouped changes the cost, never the result. Shingles are compared by 64-bit hashes.
 """
@@ -81,8 +83,8 @@ def _linkable_texts(docs: DataFrame, profiles: DataFrame, width: int, percent: i
     )
 
 
-def _partition(texts: DataFrame, group_size: int) -> DataFrame:
-    """Give each text a `group`: texts with the same anchor, split evenly if they are too many.
+def _anchored(texts: DataFrame) -> DataFrame:
+    """Give each text the `anchor` by which it is grouped.
 
     The anchor is the shingle of the sketch that is in the median number of sketches. It is thus
     neither part of an edit, which is rare, nor of boilerplate, and near copies tend to agree on it.
@@ -92,40 +94,64 @@ def _partition(texts: DataFrame, group_size: int) -> DataFrame:
     ranked = F.col("ranked")
     median = ranked[F.shiftright(F.size(ranked), 1)]["count"]
     anchor = F.filter(ranked, lambda mark: mark["count"] == median)[0]["token"]
-    anchored = spill(
+    return spill(
         Lookup(marks.groupBy("token").count(), ["token"])
         .attach(marks)
         .groupBy(*columns)
         .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranked"))
         .select(*columns, anchor.alias("anchor"))
     )
+
+
+def _partition(anchored: DataFrame, group_size: int) -> DataFrame:
+    """Give each text a `group`: those with one anchor, split evenly if the anchor `is_crowded`."""
     weight = F.sum(F.greatest("n_shingles", F.lit(_MEMBER_SHINGLES)))
     parts = F.ceil(weight / (group_size * _MEMBER_SHINGLES)).alias("parts")
     crowded = anchored.groupBy("anchor").agg(parts).where("parts > 1")
-    part = F.pmod(F.xxhash64("key"), "parts")
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), "parts"))
     return (
         Lookup(crowded, ["anchor"])
         .attach(anchored, "left")
-        .select("key", "copies", "first_id", F.xxhash64("anchor", part).alias("group"))
+        .withColumns({"group": group, "is_crowded": F.col("parts").isNotNull()})
+        .drop("anchor", "parts", "n_shingles")
     )
 
 
-def _groups(docs: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
-    members = (
-        Lookup(placed, ["key"])
-        .attach(docs.select("doc_id", _text_key(), "text"))
+def _members(texts: DataFrame) -> DataFrame:
+    # A set, so that each task drops repeated rows before the shuffle.
+    members = F.collect_set(F.struct("key", "copies", "first_id", "text"))
+    return texts.groupBy("group", "centre").agg(F.sort_array(members).alias("members"))
+
+
+def _around_centres(texts: DataFrame, width: int, percent: int, group_size: int) -> DataFrame:
+    """Regroup texts, so that those close to one `centre` share their groups with no others."""
+    locate = partial(token_groups.locate_members, width=width, percent=percent)
+    located = computed(flat_map(_members(texts), locate, token_groups.LOCATION_ROW))
+    placed = Lookup(_partition(located, group_size), ["key"])
+    return placed.attach(texts.select("key", "copies", "first_id", "text"))
+
+
+def _groups(
+    docs: DataFrame, linkable: DataFrame, width: int, percent: int, group_size: int
+) -> DataFrame:
+    """The rows of the matrix: the stored groups of the `linkable` texts."""
+    placed = Lookup(_partition(_anchored(linkable), group_size), ["key"])
+    texts = (
+        placed.attach(docs.select("doc_id", _text_key(), "text"))
         .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy("group")
-        # A set, so that each task drops repeated rows before the shuffle.
-        .agg(F.collect_set(F.struct("key", "copies", "first_id", "text")).alias("members"))
-        .withColumn("members", F.sort_array("members"))
+        .drop("doc_id")
+        .withColumn("centre", F.lit(None).cast("long"))
     )
+    if not placed.table.where("is_crowded").isEmpty():
+        stored = spill(texts)
+        crowds = _around_centres(stored.where("is_crowded"), width, percent, group_size)
+        texts = stored.where("NOT is_crowded").unionByName(crowds)
     build = partial(token_groups.build_group, width=width, percent=percent)
-    return flat_map(members, build, token_groups.GROUP_ROW)
+    return flat_map(_members(texts), build, token_groups.GROUP_ROW)
 
 
-def _candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """The groups `a` < `b` in which members have a common token among their rarest.
+def _probes(groups: DataFrame, percent: int) -> DataFrame:
+    """For each group, the tokens that are among a member's rarest and also in another group.
 
     Tokens that are in the same groups have the same `pattern`, and are looked up as one.
     """
@@ -142,20 +168,43 @@ def _candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
     reaching_out = (
         groups.join(shared, "group")
         .where(100 * F.size("shared") >= percent * F.array_min("sizes"))
-        .select("group", "sizes", "tokens", "bits", "shared")
+        .select("group", "centre", "sizes", "tokens", "bits", "shared")
     )
     probe = partial(token_groups.probes, percent=percent)
-    probes = computed(flat_map(reaching_out, probe, token_groups.PROBE_ROW))
-    tasks = F.lit(shuffle_tasks(groups.sparkSession))
+    return computed(flat_map(reaching_out, probe, token_groups.PROBE_ROW))
+
+
+def _candidate_pairs(probes: DataFrame) -> DataFrame:
+    """The groups `a` < `b` that probe with the same pattern and have no common centre.
+
+    The groups of a pattern's commonest centre are on one side of the join only, so never meet.
+    """
+    commonest = (
+        probes.dropna(subset="centre")
+        .groupBy("pattern", "centre")
+        .count()
+        .groupBy("pattern")
+        .agg(F.max(F.struct("count", "centre"))["centre"].alias("centre"))
+    )
+    tasks = F.lit(shuffle_tasks(probes.sparkSession))
     ways = F.least(F.ceil(F.col("n_groups") / _GROUPS_PER_TASK), tasks)
-    left = probes.select("pattern", F.pmod("group", ways), "group").toDF("pattern", "salt", "a")
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
-    right = probes.select("pattern", every_salt, "group").toDF("pattern", "salt", "b")
-    return left.join(right, ["pattern", "salt"]).where("a < b").select("a", "b").distinct()
+    side = F.struct("group", F.coalesce("centre", "group").alias("clique"))
+    others = probes.join(commonest, ["pattern", "centre"], "left_anti")
+    left = others.select("pattern", F.pmod("group", ways), side).toDF("pattern", "salt", "a")
+    right = probes.select("pattern", every_salt, side).toDF("pattern", "salt", "b")
+    return (
+        left.join(right, ["pattern", "salt"])
+        .where("a.clique <> b.clique")
+        .select(F.least("a.group", "b.group"), F.greatest("a.group", "b.group"))
+        .toDF("a", "b")
+        .distinct()
+    )
 
 
 def _links_between(groups: DataFrame, percent: int) -> DataFrame:
-    pairs = _candidate_pairs(groups, percent)
+    """The links between groups without a common centre, found by opening those that qualify."""
+    pairs = _candidate_pairs(_probes(groups, percent))
     content = F.struct("keys", "roots", "copies", "sizes", "tokens", "bits")
     for side in "ab":
         stored = groups.select(F.col("group").alias(side), content.alias("content")).hint("merge")
@@ -164,6 +213,21 @@ def _links_between(groups: DataFrame, percent: int) -> DataFrame:
     return flat_map(pairs, compare, token_groups.LINK_ROW)
 
 
+def _links_around_centres(groups: DataFrame) -> DataFrame:
+    """The links between groups with a common centre, where every row links with every other."""
+    rows = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copies: total + copies)
+    close = groups.dropna(subset="centre").select(
+        "centre", "keys", F.col("roots")[0].alias("a"), rows.alias("own_rows")
+    )
+    totals = close.groupBy("centre").agg(F.sum("own_rows").alias("rows"), F.min("a").alias("b"))
+    return (
+        Lookup(totals, ["centre"])
+        .attach(close)
+        .select(F.explode("keys"), F.col("rows") - F.col("own_rows"), "a", "b")
+        .toDF("key", "n_links", "a", "b")
+    )
+
+
 def _linked_texts(
     docs: DataFrame, profiles: DataFrame, width: int, percent: int, group_size: int
 ) -> Lookup:
@@ -171,8 +235,8 @@ def _linked_texts(
     if not 1 <= percent <= 100 or min(width, group_size) < 1:
         raise ValueError("Need a percent from 1 to 100, and a positive width and group size.")
     texts = computed(_linkable_texts(docs, profiles, width, percent))
-    groups = computed(_groups(docs, _partition(texts, group_size), width, percent))
-    between = computed(_links_between(groups, percent))
+    groups = computed(_groups(docs, texts, width, percent, group_size))
+    between = computed(_links_between(groups, percent).union(_links_around_centres(groups)))
 
     members = groups.select(F.inline(F.arrays_zip("keys", "roots", "first_ids", "n_links")))
     counted = (
@@ -197,8 +261,8 @@ def jaccard_join(
 
     Two rows link if their sets of `width`-word shingles, with A-Z lower-cased, have a Jaccard
     similarity of at least `percent`; a tie links. `component_id` is the smallest id within reach.
-    Counting the links of n different near copies takes (n / `group_size`) squared comparisons of
-    groups, which are spread over the cluster. Exact copies cost nothing more.
+    Exact copies, and near copies within half the allowed distance of their common text, take linear
+    work however many they are. Looser ones are compared group by group, all over the cluster.
 
     A shorter text is one shingle. A text that is null or has no word links with nothing. Repeated
     rows are documents of their own, which link with each other. A null id names a component only

@@ -9,14 +9,17 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
+from forecourt.llm.batches import run_sums
 from forecourt.llm.shingles import shingle_sets
 
 GROUP_ROW = (
-    "group long, keys array<binary>, roots array<binary>, first_ids array<long>, "
+    "group long, centre long, keys array<binary>, roots array<binary>, first_ids array<long>, "
     "copies array<long>, sizes array<long>, n_links array<long>, tokens array<long>, bits binary"
 )
-PROBE_ROW = "group long, pattern long, n_groups long"
+LOCATION_ROW = "key binary, n_shingles long, centre long, anchor long"
+PROBE_ROW = "group long, centre long, pattern long, n_groups long"
 LINK_ROW = "key binary, n_links long, a binary, b binary"
 
 _STEP_TOKENS = 4096
@@ -77,6 +80,25 @@ def _leaders(linked: np.ndarray) -> np.ndarray:
         leaders = lowest[lowest]
 
 
+def locate_members(row: pa.StructScalar, width: int, percent: int) -> Iterator[dict]:
+    """Each member's `centre`, if it is close to it, and an `anchor` that sets such members apart.
+
+    The centre is the set of shingles that most members have, named by its hash, so the groups of
+    one crowd agree on it without meeting. Jaccard distance is a metric: any two sets within half
+    the allowed distance of the same centre link.
+    """
+    members = row["members"].values
+    sets = shingle_sets(members.field("text"), width)
+    tokens, places, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
+    in_centre = 2 * holders > len(members)
+    shared = run_sums(in_centre[places], sets.bounds)
+    is_close = 200 * shared >= (100 + percent) * (sets.sizes + in_centre.sum() - shared)
+    name = xxh3_64_intdigest(tokens[in_centre].tobytes()) >> 1
+    for key, size, close in zip(members.field("key").to_pylist(), sets.sizes, is_close):
+        centre, anchor = (name, name) if close else (None, ~name)
+        yield {"key": key, "n_shingles": size, "centre": centre, "anchor": anchor}
+
+
 def build_group(row: pa.StructScalar, width: int, percent: int) -> Iterator[dict]:
     """Store a group of texts, with each member's links inside it and its component's root."""
     members = row["members"].values
@@ -90,6 +112,7 @@ def build_group(row: pa.StructScalar, width: int, percent: int) -> Iterator[dict
     keys, copies = members.field("key").to_pylist(), members.field("copies").to_numpy()
     yield {
         "group": row["group"].as_py(),
+        "centre": row["centre"].as_py(),
         "keys": keys,
         "roots": [keys[leader] for leader in _leaders(linked)],
         "first_ids": members.field("first_id").to_pylist(),
@@ -122,8 +145,9 @@ def probes(row: pa.StructScalar, percent: int) -> Iterator[dict]:
         in_prefix.append((part & (ranks <= room)).any(axis=1))
         room = room - ranks[-1]
     chosen = order[np.concatenate(in_prefix)]
+    own = {name: row[name].as_py() for name in ("group", "centre")}
     for one, count in set(zip(pattern[chosen].tolist(), n_groups[chosen].tolist())):
-        yield {"group": row["group"].as_py(), "pattern": one, "n_groups": count}
+        yield {**own, "pattern": one, "n_groups": count}
 
 
 def compare_groups(row: pa.StructScalar, percent: int) -> Iterator[dict]:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from forecourt.llm import token_groups
 from forecourt.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from tests.llm.brute_force import plain_components
 from tests.llm.samples import ODD_TEXTS, bag, documents, prose, sql_bag
@@ -54,6 +55,32 @@ def test_other_widths_and_thresholds_on_a_small_vocabulary(spark):
     assert bag(found) == plain_join(rows, width=2, percent=60)
 
 
+def crowd(seed, size, most_edits, words=200):
+    """Near copies of one text, each with a few words replaced."""
+    draw = random.Random(size)
+    for _ in range(size):
+        copy = prose(seed, words).split()
+        for _ in range(draw.randint(1, most_edits)):
+            copy[draw.randrange(words)] = draw.choice(["the", "of", "and"])
+        yield " ".join(copy)
+
+
+def test_a_tight_crowd_is_counted_without_opening_a_pair_of_groups(spark, monkeypatch):
+    def refuse(row, percent):
+        raise AssertionError("Two groups were opened.")
+
+    monkeypatch.setattr(token_groups, "compare_groups", refuse)
+    texts = [f"{prose(11, 200)} {n % 300}" for n in range(400)]
+    found = jaccard_join(documents(spark, enumerate(texts)), group_size=32)
+    assert bag(found) == Counter((n, 197, 0, 399) for n in range(400))
+
+
+def test_loose_crowds_and_neighbouring_centres_match_all_pairs(spark):
+    # The second crowd's text is the start of the first's, so only some of their copies link.
+    rows = list(enumerate([*crowd(12, 150, 6), *crowd(12, 120, 3, words=170), *crowd(13, 60, 1)]))
+    assert bag(jaccard_join(documents(spark, rows), group_size=8)) == plain_join(rows)
+
+
 def test_one_row_of_each_component_stays(spark):
     rows = tangled_rows()
     docs = documents(spark, rows)
