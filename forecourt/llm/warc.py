@@ -31,6 +31,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
+_ENDINGS = (".warc", ".warc.gz")
 _RECORDS_PER_ARCHIVE = 50_000
 _READ_AHEAD_BYTES = 1 << 22
 _ROW = (
@@ -166,9 +167,27 @@ def salvage_archives(
     return flat_map(files, rows, _ROW).withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
+def _whole_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's archives with their `content`. Those that Spark would pass over are an error."""
+    for name in filesystem.child_names(spark, folder):
+        if name.startswith(("_", ".")) and name.endswith(_ENDINGS):
+            raise ValueError(f"Spark takes {folder}/{name} for a hidden file. Rename it.")
+    return spark.read.load(folder, "binaryFile", pathGlobFilter="*{%s}" % ",".join(_ENDINGS))
+
+
 def read_archives(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
-    """Salvage all `.warc` and `.warc.gz` files of a folder."""
-    files = with_endings(read_folder_files(spark, folder), ".warc", ".warc.gz")
+    """Salvage all `.warc` and `.warc.gz` files of a folder.
+
+    Tasks stream them through PyArrow. From a store for which only Spark has a connector they are
+    read whole instead, and one above 2 GB is an error.
+    """
+    root = filesystem.qualified(spark, folder)
+    try:
+        filesystem.task_filesystem(root)
+    except (pa.ArrowInvalid, OSError):
+        files = _whole_archives(spark, root)
+    else:
+        files = with_endings(read_folder_files(spark, root), *_ENDINGS)
     return salvage_archives(files, with_content)
 
 

@@ -139,6 +139,19 @@ def test_gaps_are_logged_and_revisits_of_a_lost_response_stay(spark, tmp_path):
     assert bag(found).keys() == {(1, None, "revisit"), (3, len(prose(3)), "response")}
 
 
+def test_round_trip_through_a_store_that_only_spark_can_open(spark, tmp_path):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.crawls.link./data", tmp_path.as_uri())
+    folder = "viewfs://crawls/data/crawl"
+    pages = [(n, "u", text) for n, text in enumerate([*ODD_TEXTS, *ODD_TEXTS])]
+    write_archives(pages_table(spark, pages), folder)
+    assert bag(resolve_revisits(read_archives(spark, folder))) == plain_records(pages)
+
+    (tmp_path / "crawl" / "_late.warc").write_bytes(record(1))
+    with pytest.raises(ValueError, match="_late.warc"):
+        read_archives(spark, folder)
+
+
 def test_empty_table(spark, tmp_path):
     write_archives(pages_table(spark, []), str(tmp_path / "crawl"))
     assert resolve_revisits(read_archives(spark, str(tmp_path / "crawl"))).collect() == []
