@@ -1,7 +1,7 @@
 """Readers for the input tables and for the Parquet tables of the lake."""
 
 from datetime import date
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +40,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+@lru_cache(maxsize=128)
+def _stored_schema(spark: SparkSession, path: str, version: int) -> StructType:
+    """Finding a table's columns takes a Spark job, so it is done once for each `version`."""
+    return spark.read.parquet(path).schema
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared columns and types. A missing column is an error."""
-    stored = spark.read.parquet(table_path(data_dir, name))
+    path, reader = table_path(data_dir, name), spark.read
+    if version := filesystem.modified_at(spark, path):
+        reader = reader.schema(_stored_schema(spark, path, version))
+    stored = reader.parquet(path)
     declared = StructType.fromDDL(INPUT_SCHEMAS[name])
     return stored if stored.schema == declared else conform_columns(stored, declared)
 

@@ -1,0 +1,29 @@
+import pytest
+
+from forecourt.sources.tables import INPUT_SCHEMAS, read_table, table_path
+
+
+@pytest.fixture
+def manifests(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "{}")], INPUT_SCHEMAS["manifests"])
+    rows.write.parquet(table_path(str(tmp_path), "manifests"))
+    return rows
+
+
+def test_opening_an_unchanged_table_again_starts_no_job(spark, tmp_path, manifests):
+    read_table(spark, str(tmp_path), "manifests")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "reopening")
+    try:
+        again = read_table(spark, str(tmp_path), "manifests")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert again.collect() == manifests.collect()
+    assert not context.statusTracker().getJobIdsForGroup("reopening")
+
+
+def test_a_column_lost_since_the_last_read_is_noticed(spark, tmp_path, manifests):
+    read_table(spark, str(tmp_path), "manifests")
+    manifests.drop("body").write.parquet(table_path(str(tmp_path), "manifests"), mode="overwrite")
+    with pytest.raises(ValueError, match="body"):
+        read_table(spark, str(tmp_path), "manifests")
