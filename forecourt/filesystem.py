@@ -35,12 +35,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds; 0 if it is absent or has no time."""
-    system, location = resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime() if system.exists(location) else 0
-
-
 def size(spark: SparkSession, uri: str) -> int:
     """The bytes of a file, named as `DataFrame.inputFiles` names it."""
     system, location = resolve(spark, unquote(uri))
