@@ -11,13 +11,13 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt import filesystem
 from forecourt.llm.batches import flat_map
 from forecourt.llm.corpus import read_pages
-from forecourt.llm.warc_records import Gap, Record, record_bytes, salvage, sha1_base32
+from forecourt.llm.warc_records import Gap, Record, cross_range, record_bytes, salvage, sha1_base32
 from forecourt.operators.skew import Lookup
 from forecourt.operators.windows import first_per_key
 from forecourt.session import shuffle_tasks
@@ -34,6 +34,9 @@ _HTTP_HEAD = (
 _ENDINGS = (".warc", ".warc.gz")
 _RECORDS_PER_ARCHIVE = 50_000
 _READ_AHEAD_BYTES = 1 << 22
+_MAX_RECORD_BYTES = 1 << 30
+# Twice the customary size of an archive, so that those are read only once.
+_PART_BYTES = 1 << 31
 _ROW = (
     "file string, offset long, record_type string, record_id string, refers_to_record string, "
     "page_id string, url string, headers map<string, string>, payload binary, payload_bytes long, "
@@ -138,13 +141,50 @@ def _open(archive: dict) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(inner_path), _READ_AHEAD_BYTES)
 
 
+def split_archives(
+    files: DataFrame, part_bytes: int = _PART_BYTES, max_record_bytes: int = _MAX_RECORD_BYTES
+) -> DataFrame:
+    """Cut archives (`path`, `size_bytes`) into parts of about `part_bytes`, from `start` to `end`.
+
+    The parts give exactly the records and gaps of the whole. Tasks enter a large archive at even
+    distances, as if after damage, and each reads across its range. A cut is proven while every task
+    has left its range just where the next one entered. That fails only inside a record that holds
+    an archive itself; from there on the file is one part. A cut archive is thus read twice.
+    """
+
+    def cross(row: pa.StructScalar) -> Iterator[dict]:
+        archive = row.as_py()
+        with _open(archive) as stream:
+            guess = archive["guess"]
+            entered, left = cross_range(stream, max_record_bytes, guess, guess + part_bytes)
+        yield {**archive, "entered": entered, "left": left}
+
+    zero = F.lit(0).cast("long")
+    starts = files.select("path", zero.alias("start"))
+    large = files.where(F.col("size_bytes") > part_bytes)
+    if large.isEmpty():
+        return starts.withColumn("end", F.lit(None).cast("long"))
+    guess = F.explode(F.sequence(zero, F.col("size_bytes") - 1, F.lit(part_bytes))).alias("guess")
+    guesses = large.select("path", guess).repartition(shuffle_tasks(files.sparkSession))
+    in_order = Window.partitionBy("path").orderBy("guess")
+    cuts = (
+        flat_map(guesses, cross, "path string, guess long, entered long, left long")
+        .withColumn("disagrees", F.lag("left").over(in_order) != F.col("entered"))
+        .withColumn("is_proven", F.count_if("disagrees").over(in_order) == 0)
+        .where("is_proven")
+        .select("path", "left")
+    )
+    following = F.lead("start").over(Window.partitionBy("path").orderBy("start"))
+    return spill(starts.union(cuts).distinct().withColumn("end", following))
+
+
 def salvage_archives(
-    files: DataFrame, with_content: bool = True, max_record_bytes: int = 1 << 30
+    files: DataFrame, with_content: bool = True, max_record_bytes: int = _MAX_RECORD_BYTES
 ) -> DataFrame:
     """A row for every intact record of some plain or gzipped archives, and for every gap.
 
-    `files` has each archive's `path`, from which one task streams it, however large it is. If it
-    has their `content` too, as Spark's `binaryFile` source gives it, no file is opened.
+    `files` has each archive's `path`, or the parts of `split_archives`, and a task streams each. If
+    it has their `content` too, as Spark's `binaryFile` source gives it, no file is opened.
 
     A gap has the `record_type` `gap`, its `file` and `offset`, the failed check in `damage`, and
     its bytes as `payload`, so nothing in a file goes unreported. A record or gzip member above
@@ -152,9 +192,9 @@ def salvage_archives(
     """
 
     def rows(file: pa.StructScalar) -> Iterator[dict]:
-        archive = file.as_py()
+        archive = {"start": 0, "end": None} | file.as_py()
         with _open(archive) as stream:
-            for item in salvage(stream, max_record_bytes):
+            for item in salvage(stream, max_record_bytes, archive["start"], archive["end"]):
                 row = {"file": archive["path"], "offset": item.offset, **_described(item)}
                 payload = row["payload"]
                 row |= {"payload_bytes": len(payload), "payload_digest": sha1_base32(payload)}
@@ -163,7 +203,8 @@ def salvage_archives(
     if "content" in files.columns:
         files = files.select("path", "content")
     else:
-        files = files.select("path").repartition(shuffle_tasks(files.sparkSession))
+        parts = files if files.columns == ["path", "start", "end"] else files.select("path")
+        files = parts.repartition(shuffle_tasks(files.sparkSession))
     return flat_map(files, rows, _ROW).withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -175,11 +216,13 @@ def _whole_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.load(folder, "binaryFile", pathGlobFilter="*{%s}" % ",".join(_ENDINGS))
 
 
-def read_archives(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, with_content: bool = True, part_bytes: int = _PART_BYTES
+) -> DataFrame:
     """Salvage all `.warc` and `.warc.gz` files of a folder.
 
-    Tasks stream them through PyArrow. From a store for which only Spark has a connector they are
-    read whole instead, and one above 2 GB is an error.
+    Tasks stream them through PyArrow, and share an archive above `part_bytes`. From a store for
+    which only Spark has a connector they are read whole instead, and one above 2 GB is an error.
     """
     root = filesystem.qualified(spark, folder)
     try:
@@ -187,7 +230,7 @@ def read_archives(spark: SparkSession, folder: str, with_content: bool = True) -
     except (pa.ArrowInvalid, OSError):
         files = _whole_archives(spark, root)
     else:
-        files = with_endings(read_folder_files(spark, root), *_ENDINGS)
+        files = split_archives(with_endings(read_folder_files(spark, root), *_ENDINGS), part_bytes)
     return salvage_archives(files, with_content)
 
 

@@ -6,6 +6,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -42,6 +43,15 @@ class Gap(NamedTuple):
     reason: str
 
 
+class _Unit(NamedTuple):
+    """A sound gzip member or plain record, and the first check that failed in the gap before it."""
+
+    start: int
+    end: int
+    items: Iterator[Record | Gap]
+    damage_before: str | None
+
+
 class _Damage(Exception):
     """A failed check."""
 
@@ -59,14 +69,30 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(archive: BinaryIO, max_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    archive: BinaryIO, max_bytes: int, start: int = 0, end: int | None = None
+) -> Iterator[Record | Gap]:
     """Every intact record of a seekable archive, and the gaps between them, in order.
 
     After a failed check the search goes on one byte further, for the next gzip member or version
     line that passes all checks. No length in a damaged record is trusted to skip anything. Only one
     record or member is held at a time, and one above `max_bytes` fails a check.
+
+    `start` and `end` choose a part. They must be places at which a reading of the whole archive
+    finds a sound member or record.
+    """
+    return _Archive(archive, max_bytes, may_hold_members=True).items(start, end)
+
+
+def cross_range(archive: BinaryIO, max_bytes: int, start: int, end: int) -> tuple[int, int]:
+    """Where a reading from any byte `start` first finds something sound, and where from `end` on.
+
+    Either is the archive's size if nothing sound follows.
     """
-    return _Archive(archive, max_bytes, may_hold_members=True).items()
+    reader = _Archive(archive, max_bytes, may_hold_members=True)
+    found = (unit.start for unit in reader.units(start, reader.size))
+    entry = next(found)
+    return entry, next((at for at in chain([entry], found) if at >= end), reader.size)
 
 
 class _Archive:
@@ -76,20 +102,27 @@ class _Archive:
         self.stream, self.size = stream, stream.seek(0, io.SEEK_END)
         self.max_bytes, self.may_hold_members = max_bytes, may_hold_members
 
-    def items(self) -> Iterator[Record | Gap]:
+    def items(self, start: int = 0, end: int | None = None) -> Iterator[Record | Gap]:
         """The records and gaps, as `salvage` describes them."""
-        at, intact_end, reason = 0, 0, None
-        while at < self.size:
+        intact_end = start
+        for unit in self.units(start, self.size if end is None else end):
+            yield from self._gaps(intact_end, unit.start, unit.damage_before)
+            for item in unit.items:
+                yield item._replace(offset=unit.start)
+            intact_end = unit.end
+
+    def units(self, at: int, stop: int) -> Iterator[_Unit]:
+        """The sound units that begin from `at` up to `stop`, and then an empty one at `stop`."""
+        reason = None
+        while at < stop:
             try:
                 found, end = self._unit(at)
             except _Damage as damage:
                 at, reason = self._next_start(at + 1), reason or str(damage)
                 continue
-            yield from self._gaps(intact_end, at, reason)
-            for item in found:
-                yield item._replace(offset=at)
-            at, intact_end, reason = end, end, None
-        yield from self._gaps(intact_end, self.size, reason)
+            yield _Unit(at, end, found, reason)
+            at, reason = end, None
+        yield _Unit(stop, stop, iter(()), reason)
 
     def _read(self, at: int, size: int) -> bytes:
         self.stream.seek(min(at, self.size))

@@ -16,9 +16,11 @@ from forecourt.llm.warc import (
     read_archives,
     resolve_revisits,
     salvage_archives,
+    split_archives,
     write_archives,
 )
 from forecourt.llm.warc_records import Gap, Record, record_bytes, salvage
+from forecourt.sources.folders import read_folder_files
 from tests.llm.samples import CLASHING_NAMES, ODD_TEXTS, bag, prose, stored_rows
 
 LIMIT = 1 << 20
@@ -139,6 +141,37 @@ def test_gaps_are_logged_and_revisits_of_a_lost_response_stay(spark, tmp_path):
     assert bag(found).keys() == {(1, None, "revisit"), (3, len(prose(3)), "response")}
 
 
+def test_tasks_that_share_an_archive_find_what_one_task_finds(spark, tmp_path):
+    draw = random.Random(2)
+
+    def worn(member):
+        return member if draw.random() < 0.7 else member[: draw.randrange(len(member))]
+
+    inner = b"".join(map(record, range(100, 120)))
+    archives = {
+        "plain.warc": b"".join(worn(record(number)) for number in range(60)),
+        "members.warc.gz": b"".join(worn(gzip.compress(record(number))) for number in range(60)),
+        "long.warc": bytes(3000) + record(1, b"x" * 5000) + bytes(4000) + record(2) + bytes(2500),
+        "nested.warc": inner + record(1, inner) + inner,
+        "one_member.warc.gz": gzip.compress(inner),
+        "junk.warc": bytes(5000),
+        "small.warc": record(1),
+        "empty.warc": b"",
+    }
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+
+    def found(**options):
+        records = read_archives(spark, str(tmp_path), with_content=False, **options)
+        return bag(records.drop("headers"))
+
+    assert found(part_bytes=1000) == found()
+    parts = split_archives(read_folder_files(spark, str(tmp_path)), part_bytes=1000).collect()
+    counts = Counter(part.path.rpartition("/")[2] for part in parts)
+    assert min(counts["plain.warc"], counts["members.warc.gz"]) > 10
+    assert 1 < counts["nested.warc"] <= len(inner) // 1000 + 3
+
+
 def test_round_trip_through_a_store_that_only_spark_can_open(spark, tmp_path):
     mounts = spark._jsc.hadoopConfiguration()
     mounts.set("fs.viewfs.mounttable.crawls.link./data", tmp_path.as_uri())
