@@ -37,14 +37,13 @@ def split_fields(line: Column, sep: str = ";") -> Column:
     """Split one delimited line into all of its fields, empty ones included.
 
     A field wrapped in double quotes loses them and may hold the separator or a doubled quote.
-    Any other quote is ordinary text.
+    Any other quote is ordinary text. No lambda is used, as one would take the whole reader out of
+    Spark's generated code: fields are put on lines of their own, and unwrapped all at once.
     """
     mark = re.escape(sep)
-    padded = F.concat(line, F.lit(sep))
-    fields = F.regexp_extract_all(padded, F.lit(f"({_QUOTED}|[^{mark}]*){mark}"))
-
-    def unwrap(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
-
-    return F.when(line.contains('"'), F.transform(fields, unwrap)).otherwise(F.split(line, mark))
+    field = rf"{mark}({_QUOTED}(?={mark}|\z)|[^{mark}]*)"
+    listed = F.regexp_replace(F.concat(F.lit(sep), line), field, "\n$1")
+    # A wrapped field is a chain of quoted runs, and one quote stays wherever two of them meet.
+    run = rf'(?:(?<=\n)(?={_QUOTED}(?:\n|\z))|\G)"([^"]*+)"(?=("?))'
+    unwrapped = F.substr(F.regexp_replace(listed, run, "$1$2"), F.lit(2))
+    return F.when(line.contains('"'), F.split(unwrapped, "\n")).otherwise(F.split(line, mark))

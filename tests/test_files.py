@@ -241,6 +241,10 @@ def test_a_table_of_many_files_is_read_unshuffled(spark, settings, tmp_path, bro
         assert_same_rows(records.select("sale_price"), [(str(n),) for n in range(10, 40)])
 
 
+def test_lines_are_split_into_fields_without_leaving_generated_code(spark, rough_dir):
+    assert "lambda" not in plan_of(read_delimited(spark, rough_dir))
+
+
 def test_the_header_check_reads_no_line_below_the_header(spark, rough_dir):
     assert not re.search("Exchange|Generate", plan_of(check_columns(spark, rough_dir)))
 
