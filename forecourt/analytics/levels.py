@@ -9,7 +9,7 @@ from forecourt.functions.dates import month_number, period_start, time_bucket
 from forecourt.functions.numbers import exact_difference
 from forecourt.observations import priced, read_observations
 from forecourt.operators.columns import filter_known
-from forecourt.operators.quantiles import histogram, quantile
+from forecourt.operators.quantiles import distributed_quantiles, histogram
 from forecourt.operators.skew import join_on
 from forecourt.schema import SERIES
 
@@ -69,15 +69,9 @@ def weekly_bulletin(observations: DataFrame) -> DataFrame:
 def monthly_percentiles(observations: DataFrame) -> DataFrame:
     """Exact price percentiles per state, product and month."""
     rows = priced(observations, "state")
-    values = quantile("sale_price", [rank / 100 for rank in _PERCENTILES])
-    return (
-        histogram(rows, "state", "product", period_start("month"), "sale_price")
-        .groupBy("state", "product", "month_start")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(values[place].alias(f"p{rank}") for place, rank in enumerate(_PERCENTILES)),
-        )
-    )
+    counts = histogram(rows, "state", "product", period_start("month"), "sale_price")
+    shares = {f"p{rank}": rank / 100 for rank in _PERCENTILES}
+    return distributed_quantiles(counts, ["state", "product", "month_start"], "sale_price", shares)
 
 
 def monthly_ratios(observations: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ from forecourt.observations import (
     with_previous_visit,
 )
 from forecourt.operators.columns import filter_in, filter_known
-from forecourt.operators.quantiles import histogram
-from forecourt.operators.skew import repeat_rows
+from forecourt.operators.skew import Lookup, crowded_keys, join_on
 from forecourt.operators.windows import value_runs
 from forecourt.schema import ETHANOL, GASOLINE, PRODUCTS, SERIES, VISIT
 from forecourt.workspace import checkpoint, spill
@@ -95,23 +94,36 @@ def weekly_grid(observations: DataFrame, max_carried_weeks: int = 4) -> DataFram
     )
 
 
-def trailing_prices(observations: DataFrame, days: int = 28) -> DataFrame:
-    """Every priced row beside the count, mean and extremes of its series over the last `days`.
-
-    The window holds one count per day and distinct price. The rows are only repeated at the end.
-    """
-    price, count = F.col("sale_price"), F.col("row_count")
+def _trailing(parts: DataFrame, days: int) -> DataFrame:
+    """Replace the `rows`, `total`, `low` and `high` of parts of a series by those of its window."""
     timeline = Window.partitionBy(*SERIES).orderBy("day")
     span = timeline.rangeBetween(1 - days, Window.currentRow)
     figures = {
-        "window_rows": F.sum(count).over(span),
-        f"avg_{days}d": F.sum(count * price).over(span) / F.sum(count).over(span),
-        f"min_{days}d": F.min(price).over(span),
-        f"max_{days}d": F.max(price).over(span),
+        "window_rows": F.sum("rows").over(span),
+        f"avg_{days}d": F.sum("total").over(span) / F.sum("rows").over(span),
+        f"min_{days}d": F.min("low").over(span),
+        f"max_{days}d": F.max("high").over(span),
     }
-    points = histogram(priced(observations, "station_id"), *VISIT, price)
-    trailing = points.withColumn("day", F.unix_date("collected_on")).withColumns(figures)
-    return repeat_rows(trailing.drop("day"), "row_count")
+    dated = parts.withColumn("day", F.unix_date("collected_on"))
+    return dated.withColumns(figures).drop("day", "rows", "total", "low", "high")
+
+
+def trailing_prices(observations: DataFrame, days: int = 28) -> DataFrame:
+    """Every priced row beside the count, mean and extremes of its series over the last `days`.
+
+    Ordinary series take one window. A crowded one is reduced to days, which its rows then look up.
+    """
+    price = F.col("sale_price")
+    rows = priced(observations, "station_id").select(*VISIT, price)
+    alone = {"rows": F.lit(1), "total": price, "low": price, "high": price}
+    crowded = crowded_keys(observations, SERIES)
+    if crowded is None:
+        return _trailing(rows.withColumns(alone), days)
+    ordinary = _trailing(join_on(rows, crowded, SERIES, "left_anti").withColumns(alone), days)
+    large = join_on(rows, crowded, SERIES, "left_semi")
+    daily = large.groupBy(*VISIT).agg(F.count("*"), F.sum(price), F.min(price), F.max(price))
+    by_day = Lookup(_trailing(daily.toDF(*VISIT, *alone), days), VISIT)
+    return ordinary.unionByName(by_day.attach(large))
 
 
 def fuel_parity(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import array_median
 from forecourt.observations import priced, read_observations
-from forecourt.operators.quantiles import histogram, quantile
+from forecourt.operators.quantiles import distributed_median, histogram
 from forecourt.operators.skew import Lookup
 from forecourt.operators.windows import running_total
 from forecourt.schema import SERIES, VISIT
@@ -40,12 +40,12 @@ def price_deviations(observations: DataFrame) -> DataFrame:
     """Each distinct price of a visit, its `row_count`, and its log deviation in all `VIEWS`."""
     counts = spill(histogram(priced(observations, "station_id"), *_POINT))
     points = counts.select("*", period_start("week"))
-    log_median = F.log(quantile("sale_price", 0.5))
     week, market = ["product", "week_start"], ["state", "city", "product", "week_start"]
-    country = Lookup(points.groupBy(*week).agg(log_median.alias("country")), week)
+    national = distributed_median(points, week, "sale_price")
+    country = Lookup(national.select(*week, F.log("median").alias("country")), week)
     cities = (
-        points.groupBy(*market)
-        .agg(log_median.alias("neighbours"), F.sum("row_count").alias("size"))
+        distributed_median(points, market, "sale_price")
+        .select(*market, F.log("median").alias("neighbours"), F.col("row_count").alias("size"))
         .where(F.col("size") >= _MIN_NEIGHBOUR_ROWS)
     )
 

@@ -23,7 +23,7 @@ from forecourt.models.fitting import (
     store_model,
 )
 from forecourt.observations import priced, read_observations
-from forecourt.operators.quantiles import histogram, quantile
+from forecourt.operators.quantiles import distributed_quantiles, histogram
 from forecourt.operators.skew import Lookup
 from forecourt.workspace import checkpoint, scratch_path
 
@@ -38,13 +38,11 @@ def week_features(observations: DataFrame) -> DataFrame:
     price = F.col("current_price")
     change = F.log(price / F.max(price).over(weeks.rangeBetween(-7, -7)))
     rows = priced(observations, "state")
+    counts = histogram(rows, "state", "product", period_start("week"), "sale_price")
+    week = ["state", "product", "week_start"]
     medians = checkpoint(
-        histogram(rows, "state", "product", period_start("week"), "sale_price")
-        .groupBy("state", "product", "week_start")
-        .agg(
-            quantile("sale_price", 0.5).alias("current_price"),
-            F.sqrt(F.sum("row_count")).alias("weight"),
-        )
+        distributed_quantiles(counts, week, "sale_price", {"current_price": 0.5})
+        .select(*week, "current_price", F.sqrt("row_count").alias("weight"))
         .withColumn("actual_next", F.max(price).over(weeks.rangeBetween(7, 7)))
         .withColumn("change", clip(change, _MAX_WEEKLY_CHANGE))
     )

@@ -1,6 +1,6 @@
 """Exact order statistics, computed from counts of values and never from a group's rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from forecourt.operators.skew import Lookup
 from forecourt.workspace import spill
 
-# Sections per unit of the natural logarithm: neighbours differ by about 0.006%.
-_SECTIONS_PER_LOG_UNIT = 2**14
+# Sections per unit of log(1 + value): around 1, neighbours differ by about 0.006%.
+_SECTIONS_PER_LOG_UNIT = 2**15
 
 
 def histogram(df: DataFrame, *columns: Column | str) -> DataFrame:
@@ -17,44 +17,67 @@ def histogram(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
-def quantile(value: Column | str, fractions: float | Sequence[float]) -> Column:
-    """Aggregate a `histogram` into exact, linearly interpolated quantiles.
-
-    A group's distinct values meet in one task. That suits prices, which are quoted to a tenth of
-    a cent and so take a few thousand values however many rows there are. For values that are
-    nearly all different use `distributed_median`.
-    """
-    return F.percentile(value, fractions, F.col("row_count"))
-
-
 def most_frequent(value: Column, count: Column) -> Column:
     """Aggregate counted values into the most frequent non-null one; ties take the smallest."""
     ranked = F.struct((-count).alias("rank"), value.alias("value"))
     return F.min(F.when(value.isNotNull(), ranked))["value"]
 
 
-def _at_the_middle(counts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-    """The one or two counts that hold the middle of `_total` rows, after `_below` earlier ones."""
-    count = F.col("row_count")
-    earlier = F.sum(count).over(Window.partitionBy(*within).orderBy(order)) - count
-    placed = counts.withColumn("_below", F.col("_below") + earlier)
-    return placed.where(F.col("_total").between(2 * F.col("_below"), 2 * (F.col("_below") + count)))
+def value_section(value: str) -> Column:
+    """A number's narrow, logarithmic section, which never falls as the number rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _SECTIONS_PER_LOG_UNIT)
 
 
-def distributed_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` and total `row_count` per key of positive values with a `row_count`.
+def _is_beside(fraction: float) -> Column:
+    """Whether a count, after `_below` earlier rows, holds a row next to a quantile of `_total`."""
+    offset = fraction * (F.col("_total") - 1) - F.col("_below")
+    return (offset > -1) & (offset < F.col("row_count"))
 
-    The values are first only counted, in narrow logarithmic sections. Then just the distinct values
-    of the section that holds a key's middle are shuffled and sorted.
+
+def quantile_neighbours(
+    counts: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per key, the total `row_count` and the `low` and `high` value around each named quantile.
+
+    `counts` has non-null values with a `row_count`. They are first only counted, in sections. Then
+    just the distinct values of the sections that hold a quantile are shuffled and sorted.
     """
+
+    def beside_any(counted: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        so_far = F.sum("row_count").over(Window.partitionBy(*within).orderBy(order))
+        placed = counted.withColumn("_below", F.col("_below") + so_far - F.col("row_count"))
+        return placed.where(F.array_max(F.array(*map(_is_beside, fractions.values()))))
+
+    def neighbours(name: str) -> Column:
+        beside = F.when(_is_beside(fractions[name]), F.col(value))
+        return F.struct(F.min(beside).alias("low"), F.max(beside).alias("high")).alias(name)
+
     section, rows = [*keys, "_section"], F.sum("row_count").alias("row_count")
-    values = spill(counts.withColumn("_section", F.floor(F.log(value) * _SECTIONS_PER_LOG_UNIT)))
+    values = spill(counts.select(*keys, value, "row_count", value_section(value).alias("_section")))
     start = {"_below": F.lit(0), "_total": F.sum("row_count").over(Window.partitionBy(*keys))}
-    middle = _at_the_middle(values.groupBy(*section).agg(rows).withColumns(start), keys, "_section")
-    nearby = Lookup(middle.drop("row_count"), section).attach(values)
-    distinct = nearby.groupBy(*section, *start, value).agg(rows)
+    holding = beside_any(values.groupBy(*section).agg(rows).withColumns(start), keys, "_section")
+    nearby = Lookup(holding.drop("row_count"), section).attach(values)
     return (
-        _at_the_middle(distinct, section, value)
+        beside_any(nearby.groupBy(*section, *start, value).agg(rows), section, value)
         .groupBy(*keys)
-        .agg(F.max("_total").alias("row_count"), F.avg(value).alias("median"))
+        .agg(F.max("_total").alias("row_count"), *map(neighbours, fractions))
     )
+
+
+def distributed_quantiles(
+    counts: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per key, the total `row_count` and each named quantile, exact and linearly interpolated."""
+
+    def interpolated(name: str) -> Column:
+        low, high = F.col(name)["low"], F.col(name)["high"]
+        share = fractions[name] * (F.col("row_count") - 1) % 1
+        return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+
+    around = quantile_neighbours(counts, keys, value, fractions)
+    return around.withColumns({name: interpolated(name) for name in fractions})
+
+
+def distributed_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The total `row_count` and exact `median` per key."""
+    return distributed_quantiles(counts, keys, value, {"median": 0.5})

@@ -3,30 +3,24 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import exact_difference, exact_product
 from forecourt.observations import complete, priced, read_observations
-from forecourt.operators.quantiles import histogram
+from forecourt.operators.quantiles import histogram, quantile_neighbours, value_section
 from forecourt.operators.skew import Lookup
+from forecourt.operators.windows import running_total
+from forecourt.workspace import spill
 
 
-def _with_median(counts: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add to counts of values their group's median, with the two middles averaged as decimals."""
-    everyone = Window.partitionBy(*group)
-    beyond_half = 2 * F.sum("row_count").over(everyone.orderBy(value)) - F.col("size")
-    low, high = (
-        F.min(F.when(F.col("beyond_half") >= least, F.col(value))).over(everyone)
-        for least in (0, 1)
-    )
-    mean = exact_difference(F.col("low"), -F.col("high")) / 2
-    return (
-        counts.withColumn("beyond_half", beyond_half)
-        .withColumns({"low": low, "high": high})
-        .withColumn(name, F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(mean))
-    )
+def _medians(counts: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's `row_count` and median, with the two middle values averaged as decimals."""
+    low, high = F.col("middle.low"), F.col("middle.high")
+    median = F.when(low == high, low).otherwise(exact_difference(low, -high) / 2)
+    middles = quantile_neighbours(counts, group, value, {"middle": 0.5})
+    return middles.select(*group, "row_count", median.alias(name))
 
 
 def outlying_prices(
@@ -45,17 +39,13 @@ def outlying_prices(
     rows = known.select("*", period_start("week"))
     price, median, mad = F.col("sale_price"), F.col("median_price"), F.col("mad")
     reach = F.greatest(exact_product(mad, mads), exact_product(F.abs(median), median_share))
-    counts = (
-        histogram(rows, *group, price)
-        .withColumn("size", F.sum("row_count").over(Window.partitionBy(*group)))
-        .where(F.col("size") >= min_rows)
-    )
-    centred = _with_median(counts, group, "sale_price", "median_price")
-    deviations = centred.withColumn("deviation", F.abs(exact_difference(price, median)))
+    counts = spill(histogram(rows, *group, price))
+    medians = _medians(counts, group, "sale_price", "median_price")
+    centres = Lookup(medians.where(F.col("row_count") >= min_rows).drop("row_count"), group)
+    centred = centres.attach(counts).withColumn("deviation", F.abs(exact_difference(price, median)))
     fences = (
-        _with_median(deviations, group, "deviation", "mad")
-        .select(*group, median, mad)
-        .distinct()
+        _medians(centred, [*group, "median_price"], "deviation", "mad")
+        .drop("row_count")
         .withColumn("low", exact_difference(median, reach))
         .withColumn("high", exact_difference(median, -reach))
     )
@@ -70,25 +60,27 @@ def outlying_prices(
 def monthly_drift(observations: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each product's successive months.
 
-    The windows run over a month's distinct prices, not over its rows.
+    The distributions are summed over distinct prices, in sections that tasks share.
     """
     counts = histogram(priced(observations), "product", period_start("month"), "sale_price")
     # Each count serves its own month, and as the earlier side of the next month's comparison.
     sides = counts.withColumn("shift", F.explode(F.lit([0, 1]))).withColumn(
         "month_start", F.add_months("month_start", "shift")
     )
-    steps = sides.groupBy("product", "month_start", "sale_price").agg(
-        F.sum(F.col("row_count") * (1 - F.col("shift"))).alias("now"),
-        F.sum(F.col("row_count") * F.col("shift")).alias("before"),
+    month = ["product", "month_start"]
+    steps = spill(
+        sides.groupBy(*month, "sale_price").agg(
+            F.sum(F.col("row_count") * (1 - F.col("shift"))).alias("now"),
+            F.sum(F.col("row_count") * F.col("shift")).alias("before"),
+        )
     )
-    month = Window.partitionBy("product", "month_start")
-
-    def share_so_far(side: str) -> Column:
-        return F.try_divide(F.sum(side).over(month.orderBy("sale_price")), F.sum(side).over(month))
-
+    for side in ("now", "before"):
+        sums = running_total(steps, month, ["sale_price"], F.col(side), value_section("sale_price"))
+        share = F.try_divide(F.col("total_before") + F.col(side), "key_total")
+        steps = sums.select(*steps.columns, share.alias(f"share_{side}"))
     return (
-        steps.withColumn("gap", F.abs(share_so_far("now") - share_so_far("before")))
-        .groupBy("product", "month_start")
+        steps.withColumn("gap", F.abs(F.col("share_now") - F.col("share_before")))
+        .groupBy(*month)
         .agg(
             F.sum("now").alias("row_count"),
             F.sum("before").alias("prev_row_count"),

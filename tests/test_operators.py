@@ -5,15 +5,16 @@ import statistics
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.columns import cast_columns, conform_columns, filter_in
 from forecourt.operators.graph import connected_components
-from forecourt.operators.quantiles import distributed_median
+from forecourt.operators.quantiles import distributed_median, distributed_quantiles
 from forecourt.operators.similarity import correlated_pairs, edit_distance_pairs
-from forecourt.operators.skew import Lookup, crowded_keys, join_on, repeat_rows
+from forecourt.operators.skew import Lookup, crowded_keys, join_on
 from forecourt.operators.windows import previous_values, running_total
 from forecourt.schema import layout
 from tests.support import assert_same_rows, components, rows_of
@@ -60,13 +61,6 @@ def test_large_lookup_equals_a_plain_join(spark, large_scale_plans, how):
     assert_same_rows(lookup.attach(rows, how), join_on(rows, table, ["key"], how))
 
 
-def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
-    counts = spark.createDataFrame([("a", 1001), ("b", 1), ("c", 0)], "key string, n long")
-    rows = repeat_rows(counts, "n", chunk_rows=10).withColumn("task", F.spark_partition_id())
-    assert_same_rows(rows.groupBy("key").count(), [("a", 1001), ("b", 1)])
-    assert max(row[1] for row in rows_of(rows.groupBy("task").count())) < 500
-
-
 def test_running_total_equals_a_plain_window(spark):
     rows = [(*row, place) for place, row in enumerate(random_rows(300, ["a", None], [0, 1, 7]))]
     df = spark.createDataFrame(rows, "key string, amount int, place int")
@@ -86,6 +80,22 @@ def test_distributed_median(spark):
     assert_same_rows(distributed_median(counts, ["key"], "value"), expected)
 
 
+def test_distributed_quantiles_of_values_with_any_sign_and_any_number_of_decimals(spark):
+    draw = random.Random(3)
+    choices = [-1e30, -2.5, -1e-9, 0.0, 1e-9, 7e12, *(4 + draw.random() / 500 for _ in range(30))]
+    rows = [*random_rows(400, [None, *range(12)], choices, [1, 1, 2, 9]), (99, 4.5, 1)]
+    fractions = {"least": 0.0, "p10": 0.1, "p75": 0.75, "most": 1.0}
+    values = defaultdict(list)
+    for key, value, count in rows:
+        values[key] += [value] * count
+    expected = [
+        (key, len(found), *np.quantile(found, list(fractions.values())).tolist())
+        for key, found in values.items()
+    ]
+    counts = spark.createDataFrame(rows, "key int, value double, row_count long")
+    assert_same_rows(distributed_quantiles(counts, ["key"], "value", fractions), expected)
+
+
 def test_connected_components_of_a_long_chain_a_star_and_noise(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)]
     edges += random_rows(80, list(range(2000, 2100)), list(range(2100, 2200)))

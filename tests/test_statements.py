@@ -34,9 +34,11 @@ ADAPTIVE = [
     "brand_premium",
     "duplicate_observations",
     "incremental_price_history",
+    "moving_avg_price",
     "price_comovement_pairs",
     "price_history",
     "price_outliers",
+    "price_percentiles",
     "rebrand_price_effect",
     "similar_station_names",
     "stream_price_alerts",
