@@ -70,8 +70,11 @@ _CREATIVE_COMMONS = {
 
 
 def standard_templates() -> list[Template]:
-    """The built-in templates. A notice that names no known version has a license without one."""
-    templates = [Template("All-Rights-Reserved", "reserved", "All rights reserved")]
+    """The built-in templates: every license's wordings, and the SPDX tag that source files carry.
+
+    A notice that names no known version has a license without one.
+    """
+    templates = []
     for usage, wordings in (("permissive", _PERMISSIVE), ("copyleft", _COPYLEFT)):
         templates += [Template(name, usage, text) for name in wordings for text in wordings[name]]
     for short, (name, versions) in _GNU.items():
@@ -90,4 +93,6 @@ def standard_templates() -> list[Template]:
             templates.append(Template(f"CC-{short}", usage, text))
             for version in ("3.0", "4.0"):
                 templates.append(Template(f"CC-{short}-{version}", usage, f"{text} {version}"))
-    return templates
+    usages = {template.license: template.usage for template in templates}
+    tags = [Template(name, usages[name], f"SPDX-License-Identifier: {name}") for name in usages]
+    return [Template("All-Rights-Reserved", "reserved", "All rights reserved"), *templates, *tags]

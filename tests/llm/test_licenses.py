@@ -45,6 +45,19 @@ def test_scattered_words_and_mere_mentions_are_no_notice():
     assert scan([scattered, "All rights of way are reserved", "a driving license"]) == [[], [], []]
 
 
+def test_tags_in_source_files_name_the_most_specific_license():
+    tags = {
+        "MIT": ("MIT", "permissive"),
+        "BSD-3-Clause": ("BSD", "permissive"),
+        "GPL-2.0-or-later": ("GPL-2.0", "copyleft"),
+        "GPL-1.0-only": ("GPL", "copyleft"),
+        "CC-BY-NC-SA-4.0": ("CC-BY-NC-SA-4.0", "non-commercial"),
+    }
+    found = scan([f"/* SPDX-License-Identifier: {tag} */\nint main() {{}}" for tag in tags])
+    assert [(match["license"], match["usage"]) for (match,) in found] == list(tags.values())
+    assert scan(["# SPDX-License-Identifier: LicenseRef-Own"]) == [[]]
+
+
 def test_bad_settings_are_refused():
     for settings in ({"templates": []}, {"min_containment": 0}, {"collision_probability": 1}):
         with pytest.raises(ValueError):
