@@ -32,6 +32,12 @@ def _single_machine(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         SHUFFLE_SETTING: str(cores),
+        # Batch jobs want throughput rather than short pauses, and the code generated for a wide
+        # table is too long for the JVM to compile by default. Only Linux knows huge pages.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:-DontCompileHugeMethods -XX:ReservedCodeCacheSize=512m "
+            "-XX:MetaspaceSize=256m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
         # Price rows compress about twentyfold, so the usual floors of 4 MB per scan task and
         # 1 MB per shuffle task would leave most cores idle on a small table.
         "spark.sql.files.openCostInBytes": "256k",
