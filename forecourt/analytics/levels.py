@@ -12,11 +12,13 @@ from forecourt.operators.columns import filter_known
 from forecourt.operators.quantiles import distributed_quantiles, histogram
 from forecourt.operators.skew import join_on
 from forecourt.schema import SERIES
+from forecourt.workspace import spill
 
 _AREAS = ("region", "state", "city")
 _BULLETIN_LINE = ("week_start", "product", "area_level", *_AREAS)
 _MEASURES = {"avg_price": F.avg, "min_price": F.min, "max_price": F.max, "stddev_price": F.stddev}
 _PERCENTILES = (10, 25, 50, 75, 90)
+_PRICES = ("sale_price", "purchase_price")
 
 
 def _per_area(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
@@ -124,23 +126,23 @@ def matched_index(observations: DataFrame) -> DataFrame:
 def monthly_margins(observations: DataFrame) -> DataFrame:
     """Gross margins per brand, product and month, over the rows whose purchase price is known."""
     sale, cost, count = F.col("sale_price"), F.col("purchase_price"), F.col("row_count")
-    counts = histogram(
-        priced(observations, "brand"),
-        "brand",
-        "product",
-        period_start("month"),
-        F.when(cost > 0, sale).alias("sale_price"),
-        F.when(cost > 0, cost).alias("purchase_price"),
-    )
+    group = ["brand", "product", "month_start"]
+    rows = priced(observations, "brand").select("*", period_start("month"))
+    if_costed = (F.when(cost > 0, F.col(name)).alias(name) for name in _PRICES)
+    counts = spill(histogram(rows, *group, *if_costed))
     costed_rows = F.sum(F.when(cost.isNotNull(), count).otherwise(0))
-    return counts.groupBy("brand", "product", "month_start").agg(
+    totals = counts.groupBy(*group).agg(
         F.sum(count).alias("row_count"),
         costed_rows.alias("costed_rows"),
         F.try_divide(F.sum(sale * count), costed_rows).alias("avg_sale"),
         F.try_divide(F.sum(cost * count), costed_rows).alias("avg_purchase"),
-        quantile(exact_difference(sale, cost), 0.5).alias("median_margin"),
         F.sum(F.when(sale < cost, count).otherwise(0)).alias("loss_rows"),
     )
+    costed = counts.where(cost.isNotNull()).withColumn("margin", exact_difference(sale, cost))
+    medians = distributed_quantiles(costed, group, "margin", {"median_margin": 0.5})
+    return totals.join(medians.drop("row_count"), group, "left").select(
+        *group, "row_count", "costed_rows", "avg_sale", "avg_purchase", "median_margin", "loss_rows"
+    )
 
 
 def price_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
