@@ -39,22 +39,58 @@ def latest_per_key(
 
 
 def previous_values(
-    df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], ties: Sequence[str] = ()
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    ties: Sequence[str] = (),
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Add the preceding row's `order` and `columns` to every row, as `prev_<name>`.
 
     A key's rows are sorted by `order`, `columns` and `ties`, ascending with nulls first. Ordinary
     keys take one window. Crowded keys give the same result without meeting in one task.
+
+    `together` names some of the `keys` to shuffle by, instead of all. Rows that have most of their
+    text in common take far less room if they travel and are stored side by side.
     """
-    point = [order, *columns]
-    series = Window.partitionBy(*keys).orderBy(*point, *ties)
-    lags = {f"prev_{name}": F.lag(name).over(series) for name in point}
-    crowded = crowded_keys(df, keys)
+    point, home = [order, *columns], together or keys
+
+    def lagged(rows: DataFrame, *section: str) -> DataFrame:
+        series = Window.partitionBy(*keys, *section).orderBy(*point, *ties)
+        dealt = rows.repartition(*together, *section) if together else rows
+        return dealt.withColumns({f"prev_{name}": F.lag(name).over(series) for name in point})
+
+    crowded = crowded_keys(df, home)
     if crowded is None:
-        return df.withColumns(lags)
-    ordinary = join_on(df, crowded, keys, "left_anti").withColumns(lags)
-    large = join_on(df, crowded, keys, "left_semi")
-    return ordinary.unionByName(_previous_values_by_point(large, keys, point, ties))
+        return lagged(df)
+
+    def by_sections(rows: DataFrame) -> DataFrame:
+        linked = lagged(_cut_into_sections(rows, crowded, keys, point), "_section")
+        return linked.where(F.isnull("_is_opening")).drop("_section", "_is_opening")
+
+    crowded_days = crowded_keys(join_on(df, crowded, home, "left_semi"), [*home, order])
+    if crowded_days is None:
+        return by_sections(df)
+    large, others = (join_on(df, crowded_days, home, how) for how in ("left_semi", "left_anti"))
+    return by_sections(others).unionByName(_previous_values_by_point(large, keys, point, ties))
+
+
+def _cut_into_sections(
+    df: DataFrame, crowded: DataFrame, keys: Sequence[str], point: Sequence[str]
+) -> DataFrame:
+    """Make each day of a `crowded` key a `_section`, opened by the last point of the day before."""
+    marked = join_on(df, crowded.withColumn("_is_cut", F.lit(True)), crowded.columns, "left")
+    rows = marked.withColumn("_section", F.when(F.col("_is_cut"), F.col(point[0])))
+    openings = (
+        rows.where("_is_cut")
+        .groupBy(*keys, "_section")
+        .agg(F.max(F.struct(*point)).alias("_end"))
+        .withColumn("_end", F.lag("_end").over(Window.partitionBy(*keys).orderBy("_section")))
+        .where(F.isnotnull("_end"))
+        .select(*keys, "_section", "_end.*", F.lit(True).alias("_is_opening"))
+    )
+    return rows.drop("_is_cut").unionByName(openings, allowMissingColumns=True)
 
 
 def _previous_values_by_point(

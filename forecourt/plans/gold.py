@@ -8,6 +8,7 @@ from forecourt.functions.dates import days_between
 from forecourt.lake import Lake
 from forecourt.observations import current_stations, read_observations
 from forecourt.operators.columns import conform_columns
+from forecourt.operators.skew import is_small_scan
 from forecourt.operators.windows import previous_values
 from forecourt.schema import HISTORY, MONTH, SERIES, SILVER, STATIONS, SURVEY_COLUMNS, VISIT
 from forecourt.sinks.parquet import write_snapshot
@@ -24,14 +25,19 @@ _TIES = [
 def link_observations(observations: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Give every row the price and date of the row before it in its series, and the day gap."""
     ties = [column for column in _TIES if column in observations.columns]
-    linked = previous_values(observations, keys, "collected_on", ["sale_price"], ties)
+    station = [key for key in keys if key == "station_id"]
+    linked = previous_values(observations, keys, "collected_on", ["sale_price"], ties, station)
     return linked.withColumn("days_since_prev", days_between("collected_on", "prev_collected_on"))
 
 
 def write_history(silver: DataFrame, path: str) -> DataFrame:
-    """Replace the stored price history with that of `silver`, and return it."""
+    """Replace the stored price history with that of `silver`, and return it.
+
+    Rows are shuffled once, by station, and written by the task that links them. Only a small table
+    is shuffled again, into one file for each month.
+    """
     history = link_observations(conform_columns(silver, SILVER))
-    return write_snapshot(conform_columns(history, HISTORY), path, MONTH)
+    return write_snapshot(conform_columns(history, HISTORY), path, MONTH, is_small_scan(silver))
 
 
 def write_stations(silver: DataFrame, path: str) -> DataFrame:

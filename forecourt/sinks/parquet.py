@@ -5,6 +5,7 @@ Every write takes effect as a whole or not at all (see `forecourt.swaps`), and m
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from forecourt import filesystem, swaps
 from forecourt.operators.skew import Lookup
+from forecourt.session import unsorted_writes
 from forecourt.sources.tables import read_or_empty, read_stored
 
 _NULL_LABEL, _NULL_FOLDER = "-", "__HIVE_DEFAULT_PARTITION__"
@@ -47,7 +49,8 @@ def stage(df: DataFrame, folder: str, by: Sequence[str], rebalance: bool = True)
     """Write the new files of a change."""
     # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
     sized = df.hint("rebalance", *by) if by and rebalance else df
-    sized.write.parquet(folder, partitionBy=list(by))
+    with nullcontext() if rebalance else unsorted_writes(df.sparkSession):
+        sized.write.parquet(folder, partitionBy=list(by))
 
 
 def stage_partitions(
@@ -76,10 +79,15 @@ def _require_folders_by(df: DataFrame, path: str, column: str) -> None:
             raise ValueError(f"{path} is stored in folders by {key}, not by {column}.")
 
 
-def write_snapshot(df: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Replace a whole table, optionally in folders `by` some columns, and return it as stored."""
+def write_snapshot(
+    df: DataFrame, path: str, by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrame:
+    """Replace a whole table, optionally in folders `by` some columns, and return it as stored.
+
+    Without `rebalance` no row is shuffled, and each task writes a file in each of its folders.
+    """
     with swaps.changing(df.sparkSession, path) as change:
-        stage(df, change.folder, by)
+        stage(df, change.folder, by, rebalance)
         change.superseded.add(swaps.WHOLE_TABLE)
     return read_stored(df.sparkSession, path, df.schema)
 

@@ -3,11 +3,12 @@ from contextlib import chdir, contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt.operators.skew import BROADCAST_BYTES_SETTING, CROWDED_ROWS_SETTING
 from forecourt.session import build_session
 from tests.rough_data import write_rough_tables
-from tests.support import connect
+from tests.support import connect, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +79,24 @@ def large_scale_plans(settings):
     }
     with settings(forced):
         yield
+
+
+@pytest.fixture
+def large_tables(settings):
+    """Make small data take the plans meant for large tables in which no key is crowded."""
+    with settings({BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plans of the tables of whole observations that a test writes, in order."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(self, *arguments, **options):
+        if "street" in self._df.columns:
+            plans.append(plan_of(self._df))
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
