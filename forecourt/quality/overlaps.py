@@ -7,7 +7,7 @@ from forecourt.functions.numbers import percent
 from forecourt.observations import read_observations, type_observations
 from forecourt.operators.columns import filter_known
 from forecourt.operators.quantiles import histogram
-from forecourt.operators.skew import Lookup, join_on
+from forecourt.operators.skew import SparseLookup, join_on
 from forecourt.schema import MONTH, SURVEY_COLUMNS, VISIT
 from forecourt.sources.tables import read_table
 
@@ -19,9 +19,10 @@ def repeated_visits(bronze: DataFrame) -> DataFrame:
     few rows that have them are compared in full.
     """
     keyed = filter_known(bronze, *VISIT)
-    repeats = Lookup(histogram(keyed, *VISIT).where(F.col("row_count") > 1).select(*VISIT), VISIT)
+    is_repeated = F.col("row_count") > 1
+    repeats = SparseLookup(histogram(keyed, *VISIT).where(is_repeated).select(*VISIT), VISIT)
     variant = F.struct(*(column for column in SURVEY_COLUMNS if column not in VISIT))
-    rows = type_observations(repeats.attach(keyed, "left_semi").withColumn("variant", variant))
+    rows = type_observations(repeats.candidates(keyed).withColumn("variant", variant))
     return (
         filter_known(rows, "collected_on")
         .groupBy(*VISIT)
@@ -32,6 +33,7 @@ def repeated_visits(bronze: DataFrame) -> DataFrame:
             F.min("sale_price").alias("min_price"),
             F.max("sale_price").alias("max_price"),
         )
+        .where(is_repeated)
         .withColumn("price_conflict", ~F.col("min_price").eqNullSafe(F.col("max_price")))
     )
 
