@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import period_start
 from forecourt.functions.numbers import array_median
 from forecourt.observations import priced, read_observations
-from forecourt.operators.quantiles import distributed_median, histogram
-from forecourt.operators.skew import Lookup
+from forecourt.operators.quantiles import distributed_median, histogram, with_median
+from forecourt.operators.skew import Lookup, crowded_keys, join_on
 from forecourt.operators.windows import running_total
 from forecourt.schema import SERIES, VISIT
 from forecourt.sinks.parquet import write_snapshot
@@ -26,6 +26,8 @@ _EXPECTATIONS = ("history", "fuels", "neighbours")
 VIEWS = tuple(f"{name}_deviation" for name in _EXPECTATIONS)
 
 _POINT = (*VISIT, "state", "city", "sale_price")
+_CITY_WEEK = ("state", "city", "week_start")
+_MARKET = (*_CITY_WEEK, "product")
 _NEARBY_VISITS = 4
 _MIN_NEIGHBOUR_ROWS = 3
 # Deviations are counted in bins that widen by 5% each; the last takes everything beyond.
@@ -36,21 +38,33 @@ _SMALLEST_DEVIATION = 0.001
 _NEUTRAL_SURPRISE = 1.0
 
 
-def price_deviations(observations: DataFrame) -> DataFrame:
-    """Each distinct price of a visit, its `row_count`, and its log deviation in all `VIEWS`."""
-    counts = spill(histogram(priced(observations, "station_id"), *_POINT))
-    points = counts.select("*", period_start("week"))
-    week, market = ["product", "week_start"], ["state", "city", "product", "week_start"]
-    national = distributed_median(points, week, "sale_price")
-    country = Lookup(national.select(*week, F.log("median").alias("country")), week)
-    cities = (
-        distributed_median(points, market, "sale_price")
-        .select(*market, F.log("median").alias("neighbours"), F.col("row_count").alias("size"))
-        .where(F.col("size") >= _MIN_NEIGHBOUR_ROWS)
-    )
+def _city_points(observations: DataFrame) -> DataFrame:
+    """Each distinct price of a visit, its `row_count`, and the `city_price`: its market's median.
 
-    # A visit's premium is its log price less the country's, which makes weeks and fuels comparable.
-    log_mean = F.avg(F.log("sale_price"))
+    An ordinary city's week is counted and sorted after one shuffle. A crowded one stays spread.
+    """
+
+    def located(points: DataFrame) -> DataFrame:
+        median = F.when(F.col("key_rows") >= _MIN_NEIGHBOUR_ROWS, F.col("median"))
+        return points.select(*_POINT, "row_count", median.alias("city_price"))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        points = histogram(rows.repartition(*_CITY_WEEK), *_POINT, "week_start")
+        return located(with_median(points, _MARKET, "sale_price"))
+
+    rows = priced(observations, "station_id").select(*_POINT, period_start("week"))
+    crowded = crowded_keys(rows, _CITY_WEEK)
+    if crowded is None:
+        return gathered(rows)
+    large, others = (join_on(rows, crowded, _CITY_WEEK, how) for how in ("left_semi", "left_anti"))
+    points = spill(histogram(large, *_POINT, "week_start"))
+    medians = distributed_median(points, _MARKET, "sale_price")
+    markets = Lookup(medians.withColumnRenamed("row_count", "key_rows"), _MARKET)
+    return gathered(others).unionByName(located(markets.attach(points)))
+
+
+def _with_expectations(visits: DataFrame, country: Lookup) -> DataFrame:
+    """Add the log prices that a visit's `history` and its station's other `fuels` suggest."""
     series = Window.partitionBy(*SERIES).orderBy("collected_on")
     nearby = F.concat(
         F.collect_list("premium").over(series.rowsBetween(-_NEARBY_VISITS, -1)),
@@ -58,20 +72,49 @@ def price_deviations(observations: DataFrame) -> DataFrame:
     )
     same_day = Window.partitionBy("station_id", "collected_on")
     other_fuels = F.filter("fuels", lambda fuel: fuel["product"] != F.col("product"))["premium"]
-    visits = (
-        country.attach(points.groupBy(*VISIT, "week_start").agg(log_mean.alias("log_price")))
+    # A visit's premium is its log price less the country's, which makes weeks and fuels comparable.
+    return (
+        country.attach(visits.select("*", period_start("week")))
         .withColumn("premium", F.col("log_price") - F.col("country"))
-        .repartition("station_id")
         .withColumn("nearby", nearby)
         .withColumn("fuels", F.collect_list(F.struct("product", "premium")).over(same_day))
         .select(
-            *VISIT,
+            *visits.columns,
             (F.col("country") + array_median(F.col("nearby"))).alias("history"),
             (F.col("country") + array_median(other_fuels)).alias("fuels"),
         )
     )
-    with_neighbours = Lookup(cities, market).attach(points, "left")
-    expected = with_neighbours.join(visits.hint("merge"), list(VISIT))
+
+
+def _station_points(points: DataFrame, country: Lookup) -> DataFrame:
+    """Give every point the expectations of its visit.
+
+    An ordinary station's points travel with their visits, through one shuffle. Those of a crowded
+    station stay where they are, and only its visits, which the calendar bounds, meet in a task.
+    """
+    log_price, station = F.avg(F.log("sale_price")).alias("log_price"), ["station_id"]
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        packed = F.collect_list(F.struct(*rows.drop(*VISIT).columns)).alias("points")
+        visits = rows.repartition(*station).groupBy(*VISIT).agg(log_price, packed)
+        return _with_expectations(visits, country).select("*", F.inline("points")).drop("points")
+
+    crowded = crowded_keys(points, station)
+    if crowded is None:
+        return gathered(points)
+    large, others = (join_on(points, crowded, station, how) for how in ("left_semi", "left_anti"))
+    visits = Lookup(_with_expectations(large.groupBy(*VISIT).agg(log_price), country), VISIT)
+    return gathered(others).unionByName(visits.attach(large))
+
+
+def price_deviations(observations: DataFrame) -> DataFrame:
+    """Each distinct price of a visit, its `row_count`, and its log deviation in all `VIEWS`."""
+    points, week = spill(_city_points(observations)), ["product", "week_start"]
+    prices = points.groupBy("product", period_start("week"), "sale_price")
+    counts = prices.agg(F.sum("row_count").alias("row_count"))
+    national = distributed_median(counts, week, "sale_price")
+    country = Lookup(national.select(*week, F.log("median").alias("country")), week)
+    expected = _station_points(points, country).withColumn("neighbours", F.log("city_price"))
     deviations = {f"{name}_deviation": F.log("sale_price") - F.col(name) for name in _EXPECTATIONS}
     return expected.withColumns(deviations).select(*_POINT, "row_count", *VIEWS)
 
@@ -99,13 +142,22 @@ def rank_anomalies(deviations: DataFrame, tails: DataFrame) -> DataFrame:
         F.coalesce(F.get(F.lit(curve), _bin(F.col(view))), F.lit(_NEUTRAL_SURPRISE))
         for view, curve in curves.items()
     )
-    scored = deviations.withColumn("anomaly_score", score)
-    counts, rows = spill(histogram(scored, "anomaly_score")), F.col("row_count")
+    places = {f"_{view}_bin": F.coalesce(_bin(F.col(view)), F.lit(_BINS)) for view in VIEWS}
+    scored = deviations.withColumns({"anomaly_score": score, **places})
+    counts, rows = spill(histogram(scored, *places, "anomaly_score")), F.col("row_count")
     section = F.floor(F.col("anomaly_score") * _SECTIONS_PER_POINT)
-    rank = (F.col("key_total") - F.col("total_before") - rows + 1).alias("review_rank")
-    totals = running_total(counts, [], ["anomaly_score"], rows, section)
-    ranks = totals.select("anomaly_score", rank)
-    return Lookup(ranks, ["anomaly_score"]).attach(scored)
+    rank = F.col("key_total") - F.col("total_before") - rows + 1
+    *outer, inner = places
+    # A score follows from the three bins, so their number bounds this table, whatever the input.
+    ranks = (
+        running_total(counts, [], ["anomaly_score"], rows, section)
+        .withColumn("rank", F.min(rank).over(Window.partitionBy("anomaly_score")))
+        .groupBy(*outer)
+        .agg(F.map_from_entries(F.collect_list(F.struct(inner, "rank"))).alias("_ranks"))
+    )
+    return scored.join(F.broadcast(ranks), outer).select(
+        *deviations.columns, "anomaly_score", F.col("_ranks")[F.col(inner)].alias("review_rank")
+    )
 
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,12 @@ def _is_beside(fraction: float) -> Column:
     return (offset > -1) & (offset < F.col("row_count"))
 
 
+def _between(low: Column, high: Column, fraction: float, total: str) -> Column:
+    """A quantile of `total` rows, interpolated between the two values next to it."""
+    share = fraction * (F.col(total) - 1) % 1
+    return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+
+
 def quantile_neighbours(
     counts: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
@@ -68,16 +74,32 @@ def distributed_quantiles(
     counts: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """Per key, the total `row_count` and each named quantile, exact and linearly interpolated."""
+    around = quantile_neighbours(counts, keys, value, fractions)
 
     def interpolated(name: str) -> Column:
-        low, high = F.col(name)["low"], F.col(name)["high"]
-        share = fractions[name] * (F.col("row_count") - 1) % 1
-        return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+        return _between(F.col(name)["low"], F.col(name)["high"], fractions[name], "row_count")
 
-    around = quantile_neighbours(counts, keys, value, fractions)
     return around.withColumns({name: interpolated(name) for name in fractions})
 
 
 def distributed_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The total `row_count` and exact `median` per key."""
     return distributed_quantiles(counts, keys, value, {"median": 0.5})
+
+
+def with_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Give every count its key's exact `median` and `key_rows`, by one sort and no join.
+
+    A key's counts meet in one task, so crowded keys belong in `distributed_median`.
+    """
+    key = Window.partitionBy(*keys)
+    earlier = key.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("row_count").over(earlier), F.lit(0))
+    beside = F.when(_is_beside(0.5), F.col(value))
+    median = _between(F.min(beside).over(key), F.max(beside).over(key), 0.5, "_total")
+    return (
+        counts.withColumns({"_below": below, "_total": F.sum("row_count").over(key)})
+        .withColumn("median", median)
+        .withColumnRenamed("_total", "key_rows")
+        .drop("_below")
+    )
