@@ -1,6 +1,6 @@
 """Merging the small files that appends leave in a table stored by year and month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,10 +32,15 @@ def compact(
     schema: StructType = TRACED_SILVER,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Rewrite the months that have more files than their rows need; return the usage before."""
+    """Rewrite the months that have more files than their rows need; return the usage before.
+
+    Every new file has a task of its own, so no task reads much more than `rows_per_file` rows.
+    """
     usage = checkpoint(file_usage(spark, path, schema))
     targets = usage.withColumn("_needed", F.ceil(F.col("row_count") / rows_per_file))
-    scattered = Lookup(targets.where("files > _needed").select(*MONTH, "_needed"), MONTH)
+    # One row for each month, so the calendar bounds this window.
+    first = (F.sum("_needed").over(Window.orderBy(*MONTH)) - F.col("_needed")).alias("_first")
+    scattered = Lookup(targets.where("files > _needed").select(*MONTH, "_needed", first), MONTH)
     months = partitions_of(scattered.table, MONTH)
     if not months:
         return usage
@@ -44,9 +49,10 @@ def compact(
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
     rows = spark.read.schema(schema).parquet(path).where(in_partitions(months, MONTH))
     file_count = scattered.table.agg(F.sum("_needed")).first()[0]
+    file_no = (F.col("_first") + F.pmod("_place", "_needed")).cast("int")
     merged = (
         scattered.attach(rows.select("*", place))
-        .repartition(file_count, *MONTH, F.pmod("_place", "_needed"))
+        .repartitionById(file_count, file_no)
         .select(*schema.names)
     )
     overwrite_partitions(merged, path, MONTH, rebalance=False)
