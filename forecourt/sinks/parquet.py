@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import filesystem, swaps
-from forecourt.operators.skew import Lookup
+from forecourt.operators.skew import SparseLookup
 from forecourt.session import unsorted_writes
 from forecourt.sources.tables import read_or_empty, read_stored
 
@@ -167,7 +167,7 @@ def upsert(
     `schema` is the table's, if it has more columns than the changes bring.
     """
     columns = list(dict.fromkeys([*keys, *by]))
-    changed = Lookup(changes.select(*columns).distinct(), columns)
+    changed = SparseLookup(changes.select(*columns).distinct(), columns)
     if touched := partitions_of(changed.table, by):
         swaps.finish(changes.sparkSession, path)
         stored = read_or_empty(changes.sparkSession, path, schema or changes.schema)
