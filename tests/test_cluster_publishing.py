@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.plans.corrections import correct_and_republish
+from forecourt.plans.publish import publish_price_history
 from forecourt.plans.sync import land_and_load
 from forecourt.schema import PUBLISHED_HISTORY, STATION_COLUMNS
 from forecourt.sinks.warehouse import CatalogTarget, Warehouse
@@ -98,3 +99,9 @@ def test_correct_and_republish(cluster, tables):
 def test_land_and_load(cluster, tables):
     report = land_and_load(cluster, tables).drop("path", "failed_rules")
     assert_same_rows(report, [("a.csv", "loaded", 1, 1, 1, 1), ("b.csv", "loaded", 2, 2, 3, 1)])
+
+
+def test_publish_price_history(cluster, tables):
+    published = publish_price_history(cluster, tables)
+    assert published.schema == PUBLISHED_HISTORY
+    assert_same_rows(published.select(PRICES), [(None, 3), (3, 4), (4, 6)])
