@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.plans.corrections import correct_and_republish
-from forecourt.plans.publish import publish_price_history
+from forecourt.plans.publish import publish_price_history, publish_stations
 from forecourt.plans.sync import land_and_load
 from forecourt.schema import PUBLISHED_HISTORY, STATION_COLUMNS
 from forecourt.sinks.warehouse import CatalogTarget, Warehouse
@@ -105,3 +105,8 @@ def test_publish_price_history(cluster, tables):
     published = publish_price_history(cluster, tables)
     assert published.schema == PUBLISHED_HISTORY
     assert_same_rows(published.select(PRICES), [(None, 3), (3, 4), (4, 6)])
+
+
+def test_publish_stations(cluster, tables):
+    current = bronze(cluster, VISITS[-1]).select(*STATION_COLUMNS)
+    assert_same_rows(publish_stations(cluster, tables), current)
