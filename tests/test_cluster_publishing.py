@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.plans.corrections import correct_and_republish
+from forecourt.plans.load import survey_etl_run
 from forecourt.plans.publish import publish_price_history, publish_stations
 from forecourt.plans.sync import land_and_load
 from forecourt.schema import PUBLISHED_HISTORY, STATION_COLUMNS
@@ -110,3 +111,7 @@ def test_publish_price_history(cluster, tables):
 def test_publish_stations(cluster, tables):
     current = bronze(cluster, VISITS[-1]).select(*STATION_COLUMNS)
     assert_same_rows(publish_stations(cluster, tables), current)
+
+
+def test_survey_etl_run(cluster, tables):
+    assert_same_rows(survey_etl_run(cluster, tables).select(PRICES), [(None, 3), (3, 4), (4, 6)])
