@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.plans.corrections import correct_and_republish
 from forecourt.plans.load import survey_etl_run
 from forecourt.plans.publish import publish_price_history, publish_stations
+from forecourt.plans.reconciliation import warehouse_reconciliation
 from forecourt.plans.sync import land_and_load
 from forecourt.schema import PUBLISHED_HISTORY, STATION_COLUMNS
 from forecourt.sinks.warehouse import CatalogTarget, Warehouse
@@ -115,3 +116,11 @@ def test_publish_stations(cluster, tables):
 
 def test_survey_etl_run(cluster, tables):
     assert_same_rows(survey_etl_run(cluster, tables).select(PRICES), [(None, 3), (3, 4), (4, 6)])
+
+
+def test_warehouse_reconciliation(cluster, tables):
+    report = warehouse_reconciliation(cluster, tables)
+    assert_same_rows(
+        report.select("month", "missing_rows", "extra_rows", "in_sync"),
+        [(12, 0, 0, True), (1, 1, 1, False), (3, 1, 1, False), (None, 1, 1, False)],
+    )
