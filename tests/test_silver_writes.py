@@ -1,7 +1,8 @@
 """How silver's rows reach the folders of their months."""
 
 from forecourt.plans.silver import write_silver
-from tests.support import assert_same_rows, bronze, data_files, visit
+from forecourt.sources.folders import read_csv_folder
+from tests.support import assert_same_rows, bronze, csv_file, data_files, visit
 
 ROWS = [visit(day) for day in ("04/01/2021", "01/03/2021", None)] * 8
 
@@ -16,3 +17,16 @@ def test_a_small_table_gets_one_file_for_each_month(spark, tmp_path):
     bronze(spark, *ROWS).repartition(4).write.parquet(f"{tmp_path}/bronze")
     write_silver(spark.read.parquet(f"{tmp_path}/bronze"), f"{tmp_path}/silver")
     assert [len(names) for names in data_files(tmp_path / "silver").values()] == [1, 1, 1]
+
+
+def test_a_larger_folder_gets_more_tasks_and_not_longer_ones(spark, settings, tmp_path):
+    def most_rows_in_a_task(rows: int) -> int:
+        (folder := tmp_path / str(rows)).mkdir()
+        (folder / "a.csv").write_bytes(csv_file(*[visit("04/01/2021")] * rows))
+        with settings({"spark.sql.files.maxPartitionBytes": "256k"}):
+            tasks = read_csv_folder(spark, str(folder)).selectExpr("spark_partition_id() AS task")
+            sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+        assert sum(sizes) == rows
+        return max(sizes)
+
+    assert most_rows_in_a_task(40_000) < 1.1 * most_rows_in_a_task(10_000)
