@@ -1,12 +1,14 @@
 """Publishing without a warehouse setting, where executors cannot reach an embedded database."""
 
 import json
+import re
 from datetime import UTC, datetime
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt import filesystem
 from forecourt.plans.corrections import correct_and_republish
 from forecourt.plans.load import survey_etl_run
 from forecourt.plans.publish import publish_price_history, publish_stations
@@ -15,6 +17,7 @@ from forecourt.plans.sync import land_and_load
 from forecourt.schema import PUBLISHED_HISTORY, STATION_COLUMNS
 from forecourt.sinks.warehouse import CatalogTarget, Warehouse
 from forecourt.sources.tables import INPUT_SCHEMAS, table_path
+from forecourt.workspace import CHECKPOINT_SETTING
 from tests.support import (
     assert_same_rows,
     bronze,
@@ -37,6 +40,15 @@ def cluster(spark, monkeypatch):
     return spark
 
 
+@pytest.fixture
+def several_machines(spark, settings, monkeypatch, tmp_path):
+    """The test session, passing for a cluster that names no shared folder but `tmp_path`."""
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(unlocked), settings({CHECKPOINT_SETTING: str(tmp_path)}):
+        yield spark
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory) -> str:
     """A data folder with three visits, a correction of the second, and a station that is gone."""
@@ -67,11 +79,11 @@ def test_a_trial_run_leaves_other_catalog_tables_alone(cluster):
 
 
 def test_several_machines_need_a_sql_warehouse_that_is_named(spark):
-    machines = Mock(_jvm=spark._jvm)
+    machines = Mock(_jvm=spark._jvm, _jsc=spark._jsc)
     machines.sparkContext.master, machines.conf.get.return_value = "yarn", "/mnt/shared"
     machines.conf.getAll = spark.conf.getAll
-    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
-        Warehouse.configured_or_scratch(machines)
+    address = Warehouse.configured_or_scratch(machines).target.address
+    assert re.fullmatch(r"file:/mnt/shared/warehouse-\w{32}/forecourt_trial_\w{32}\.db", address)
     machines.conf.getAll = {"spark.sql.warehouse.dir": "hdfs:///tables"}
     assert Warehouse.configured_or_scratch(machines).target.address.startswith("hdfs:///tables/")
 
@@ -124,3 +136,19 @@ def test_warehouse_reconciliation(cluster, tables):
         report.select("month", "missing_rows", "extra_rows", "in_sync"),
         [(12, 0, 0, True), (1, 1, 1, False), (3, 1, 1, False), (None, 1, 1, False)],
     )
+
+
+def test_a_trial_database_lies_with_its_tables(several_machines, settings, tmp_path):
+    with settings({CHECKPOINT_SETTING: f"{tmp_path}/team's folder"}):
+        trial = Warehouse.configured_or_scratch(several_machines)
+    trial.replace(several_machines.range(2), trial.stations_table)
+    assert trial.target.address.startswith(f"file:{tmp_path}/team's folder/")
+    assert several_machines.table(trial.stations_table).count() == 2
+    several_machines.sql(f"DROP DATABASE {trial.stations_table.partition('.')[0]} CASCADE")
+    assert not filesystem.exists(several_machines, trial.target.address)
+
+
+def test_stations_are_published_to_the_checkpoint_folder(several_machines, tables, tmp_path):
+    published = publish_stations(several_machines, tables)
+    assert_same_rows(published, bronze(several_machines, VISITS[-1]).select(*STATION_COLUMNS))
+    assert all(file.startswith(tmp_path.as_uri()) for file in published.inputFiles())

@@ -1,5 +1,6 @@
 """Where scratch data goes."""
 
+import re
 import tempfile
 from unittest.mock import Mock
 
@@ -36,9 +37,10 @@ def test_a_single_machine_falls_back_to_a_temporary_folder(tmp_path, monkeypatch
     machine.sparkContext.setCheckpointDir.assert_called_once()
 
 
-def test_a_cluster_publishes_only_where_its_settings_say():
+def test_a_cluster_publishes_only_where_its_settings_say(spark):
     cluster = stand_in_session("yarn", "/mnt/shared")
-    with pytest.raises(RuntimeError, match=f"{SETTINGS_PREFIX}url"):
-        Warehouse.configured_or_scratch(cluster)
+    cluster._jvm, cluster._jsc = spark._jvm, spark._jsc
+    address = Warehouse.configured_or_scratch(cluster).target.address
+    assert re.fullmatch(r"file:/mnt/shared/warehouse-\w{32}/forecourt_trial_\w{32}\.db", address)
     cluster.conf.getAll = {f"{SETTINGS_PREFIX}catalogFolder": "/mnt/published"}
     assert Warehouse.configured_or_scratch(cluster).target == CatalogTarget("/mnt/published")
