@@ -152,3 +152,10 @@ def test_stations_are_published_to_the_checkpoint_folder(several_machines, table
     published = publish_stations(several_machines, tables)
     assert_same_rows(published, bronze(several_machines, VISITS[-1]).select(*STATION_COLUMNS))
     assert all(file.startswith(tmp_path.as_uri()) for file in published.inputFiles())
+
+
+def test_the_history_is_published_to_the_checkpoint_folder(several_machines, tables, tmp_path):
+    published = publish_price_history(several_machines, tables)
+    assert published.schema == PUBLISHED_HISTORY
+    assert_same_rows(published.select(PRICES), [(None, 3), (3, 4), (4, 6)])
+    assert all(file.startswith(tmp_path.as_uri()) for file in published.inputFiles())
