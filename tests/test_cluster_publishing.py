@@ -159,3 +159,11 @@ def test_the_history_is_published_to_the_checkpoint_folder(several_machines, tab
     assert published.schema == PUBLISHED_HISTORY
     assert_same_rows(published.select(PRICES), [(None, 3), (3, 4), (4, 6)])
     assert all(file.startswith(tmp_path.as_uri()) for file in published.inputFiles())
+
+
+def test_reconciling_needs_only_a_checkpoint_folder(several_machines, tables):
+    report = warehouse_reconciliation(several_machines, tables)
+    assert_same_rows(
+        report.select("month", "missing_rows", "extra_rows", "in_sync"),
+        [(12, 0, 0, True), (1, 1, 1, False), (3, 1, 1, False), (None, 1, 1, False)],
+    )
