@@ -167,3 +167,8 @@ def test_reconciling_needs_only_a_checkpoint_folder(several_machines, tables):
         report.select("month", "missing_rows", "extra_rows", "in_sync"),
         [(12, 0, 0, True), (1, 1, 1, False), (3, 1, 1, False), (None, 1, 1, False)],
     )
+
+
+def test_the_whole_load_needs_only_a_checkpoint_folder(several_machines, tables):
+    published = survey_etl_run(several_machines, tables)
+    assert_same_rows(published.select(PRICES), [(None, 3), (3, 4), (4, 6)])
