@@ -172,3 +172,8 @@ def test_reconciling_needs_only_a_checkpoint_folder(several_machines, tables):
 def test_the_whole_load_needs_only_a_checkpoint_folder(several_machines, tables):
     published = survey_etl_run(several_machines, tables)
     assert_same_rows(published.select(PRICES), [(None, 3), (3, 4), (4, 6)])
+
+
+def test_landing_and_loading_need_only_a_checkpoint_folder(several_machines, tables):
+    report = land_and_load(several_machines, tables).drop("path", "failed_rules")
+    assert_same_rows(report, [("a.csv", "loaded", 1, 1, 1, 1), ("b.csv", "loaded", 2, 2, 3, 1)])
