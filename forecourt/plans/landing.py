@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt import filesystem
+from forecourt.functions.text import base_name
 from forecourt.operators.columns import filter_known
 from forecourt.operators.windows import first_per_key
+from forecourt.sinks.files import PIECE, cut_pieces, refused_names, write_files
 from forecourt.sources.archives import UnreadableArchive, chunks, open_payload
+from forecourt.sources.folders import read_folder_files
 from forecourt.sources.manifests import landed_names, read_manifest
 from forecourt.sources.raw_files import join_files
 from forecourt.sources.tables import read_table
@@ -32,6 +35,7 @@ _REPORT = pa.schema(
         "sha256": pa.string(),
     }
 )
+_UNPACKED = pa.unify_schemas([_REPORT, PIECE])
 # Names that would leave the folder, or that no file can have.
 _UNSAFE_NAME = r"[/\x00]|\A\.{0,2}\z"
 # How HDFS and S3 say what a local file system says with ENAMETOOLONG.
@@ -89,6 +93,47 @@ def _land(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pylist(reports, _REPORT)
 
 
+def _report_and_pieces(entry: dict) -> Iterator[dict]:
+    if entry["content"] is None:
+        yield {"status": "missing"}
+        return
+    try:
+        _, payload = open_payload(entry["content"], entry["zipped"])
+    except UnreadableArchive:
+        yield {"status": "unreadable"}
+        return
+    yield {"status": "landed", **_fingerprint(payload)}
+    yield from cut_pieces(payload)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for entry in batch.to_pylist():
+            for row in _report_and_pieces(entry):
+                yield pa.RecordBatch.from_pylist([entry | row], _UNPACKED)
+
+
+def _land_by_tasks(due: DataFrame, folder: str) -> DataFrame:
+    # The checkpoint writes the files now, and keeps readers of the report from doing it again.
+    return checkpoint(due.mapInArrow(partial(_land, folder=folder), from_arrow_schema(_REPORT)))
+
+
+def _land_by_spark(due: DataFrame, folder: str) -> DataFrame:
+    """Land files in a store that Python tasks cannot open: they unpack, and Spark writes."""
+    numbered = due.withColumn("file_no", F.monotonically_increasing_id())
+    unpacked = spill(numbered.mapInArrow(_unpack, from_arrow_schema(_UNPACKED)))
+    report = filter_known(unpacked, "status").select(*_REPORT.names)
+    stored = read_folder_files(due.sparkSession, folder).select(
+        base_name("path").alias("name"), F.sha2("content", 256).alias("sha256")
+    )
+    unchanged = spill(report.join(stored, ["name", "sha256"], "left_semi").select("name"))
+    pieces = filter_known(unpacked, "piece_no").join(unchanged, "name", "left_anti")
+    absent = report.where(F.col("status") != "landed")
+    is_refused = F.col("name").isin(write_files(pieces, folder) + refused_names(absent, folder))
+    refused = report.where(is_refused).select("name", "path", F.lit("unsupported").alias("status"))
+    return report.where(~is_refused).unionByName(refused, allowMissingColumns=True)
+
+
 def land_files(entries: DataFrame, files: DataFrame, present: DataFrame, folder: str) -> DataFrame:
     """Write each manifest name's file to `folder`, unpacked, and report what became of every name.
 
@@ -106,17 +151,16 @@ def land_files(entries: DataFrame, files: DataFrame, present: DataFrame, folder:
         .select("name", "path", zipped.alias("zipped"), "is_served", obstacle.alias("status"))
     )
     filesystem.make_folder(entries.sparkSession, folder)
-    land = partial(_land, folder=filesystem.qualified(entries.sparkSession, folder))
     due = plan.where(F.col("status").isNull())
     attempts = (
         join_files(files, due)
         .unionByName(due.where(F.col("is_served").isNull()), allowMissingColumns=True)
         .select("name", "path", "zipped", "content")
-        .mapInArrow(land, from_arrow_schema(_REPORT))
     )
-    # The checkpoint writes the files now, and keeps readers of the report from doing it again.
+    root = filesystem.qualified(entries.sparkSession, folder)
+    land = _land_by_tasks if filesystem.tasks_can_open(root) else _land_by_spark
     passed_over = filter_known(plan, "status").drop("zipped", "is_served")
-    return checkpoint(attempts).unionByName(passed_over, allowMissingColumns=True)
+    return land(attempts, root).unionByName(passed_over, allowMissingColumns=True)
 
 
 def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from forecourt.plans.resume import load_new_files, reconcile_files
 from forecourt.sinks.warehouse import Warehouse
 from forecourt.sources.folders import read_folder_files
 from forecourt.sources.manifests import read_manifest
+from forecourt.sources.raw_files import join_files
 from forecourt.sources.tables import read_table
 from forecourt.workspace import scratch_path
 
@@ -37,13 +38,14 @@ def sync_lake(
 
     filesystem.make_folder(spark, landing)
     report = land_files(entries, fetched, copies().select("name"), landing)
+    landed = copies()
+    named = landed.select("path", "name").join(report, "name", "left_semi")
     # A copy has been unpacked already, whatever its name ends in.
-    named = copies().join(report, "name", "left_semi").withColumn("zipped", F.lit(False))
-    load_new_files(named, lake)
+    load_new_files(join_files(landed, named.select("path", F.lit(False).alias("zipped"))), lake)
     if warehouse:
         send_gold(spark, lake, warehouse)
 
-    loaded = reconcile_files(spark, lake).join(named.select("path", "name"), "path").drop("path")
+    loaded = reconcile_files(spark, lake).join(named, "path").drop("path")
     return report.withColumnRenamed("status", "obstacle").join(loaded, "name", "left").select(
         "name",
         "path",

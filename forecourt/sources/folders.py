@@ -5,17 +5,52 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt import filesystem
 from forecourt.functions.text import base_name
 from forecourt.schema import SURVEY_COLUMNS
 from forecourt.sources.raw_files import file_records, with_endings
-from forecourt.workspace import checkpoint
+from forecourt.workspace import checkpoint, scratch_path
 
 _LISTING = pa.schema(
     {"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
 )
+# The paths of files that Spark's readers pass over.
+_HIDDEN = r"/[._][^/]*\z|\._COPYING_\z"
+
+
+def _read_by_spark(spark: SparkSession, root: str) -> DataFrame:
+    """A folder's files with their `content`. One with a hidden name is read from a scratch copy."""
+    path, is_empty = F.col("path"), F.col("size_bytes") == 0
+    children = spark.createDataFrame(
+        filesystem.child_files(spark, root), "name STRING, size_bytes BIGINT, millis BIGINT"
+    )
+    listing = checkpoint(
+        children.select(
+            F.concat(F.lit(f"{root}/"), "name").alias("path"),
+            "size_bytes",
+            F.timestamp_millis("millis").alias("modified_at"),
+        )
+    )
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    is_child = path == F.concat(F.lit(f"{root}/"), base_name("path"))
+    files = (
+        reader.load(root)
+        .where(is_child & ~path.rlike(_HIDDEN) & (F.col("length") > 0))
+        .select("path", "length", "modificationTime", "content")
+        .toDF(*listing.columns, "content")
+        .union(listing.where(is_empty).withColumn("content", F.lit(b"")))
+    )
+    hidden = listing.where(path.rlike(_HIDDEN) & ~is_empty).withColumn("copy", F.sha2(path, 256))
+    if hidden.isEmpty():
+        return files
+    scratch = scratch_path(spark, "hidden-files")
+    for file in hidden.toLocalIterator():
+        filesystem.copy(spark, file.path, f"{scratch}/{file['copy']}")
+    copies = reader.load(scratch).select(base_name("path").alias("copy"), "content")
+    return files.unionByName(copies.join(F.broadcast(hidden), "copy").drop("copy"))
 
 
 def read_folder_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +58,11 @@ def read_folder_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A task asks the file system itself, because Spark's own listing leaves out empty files and names
     that begin with `_` or `.`. The readers of `raw_files` take the result as a table of files.
+    Where tasks cannot open the store, it also has each file's `content`, which Spark reads whole.
     """
     root = filesystem.qualified(spark, folder)
+    if not filesystem.tasks_can_open(root):
+        return _read_by_spark(spark, root)
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, inner_path = filesystem.task_filesystem(root)

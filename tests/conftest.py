@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import chdir, contextmanager
 from pathlib import Path
 
@@ -69,6 +70,15 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def spark_only_folder(spark, tmp_path) -> str:
+    """`tmp_path` by an address that Spark can open and PyArrow cannot."""
+    store = f"store{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{store}.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{store}/shared"
+
+
 @pytest.fixture
 def large_scale_plans(settings):
     """Make small data take the plans meant for crowded keys and for large lookup tables."""

@@ -177,3 +177,11 @@ def test_the_whole_load_needs_only_a_checkpoint_folder(several_machines, tables)
 def test_landing_and_loading_need_only_a_checkpoint_folder(several_machines, tables):
     report = land_and_load(several_machines, tables).drop("path", "failed_rules")
     assert_same_rows(report, [("a.csv", "loaded", 1, 1, 1, 1), ("b.csv", "loaded", 2, 2, 3, 1)])
+
+
+def test_landing_and_loading_need_no_store_that_pyarrow_opens(
+    several_machines, tables, settings, spark_only_folder
+):
+    with settings({CHECKPOINT_SETTING: spark_only_folder}):
+        report = land_and_load(several_machines, tables).drop("path", "failed_rules")
+    assert_same_rows(report, [("a.csv", "loaded", 1, 1, 1, 1), ("b.csv", "loaded", 2, 2, 3, 1)])
